@@ -11,8 +11,10 @@ from fleetledger.functions.clock import MINUTE, ceil_time, month_of, plus_second
 from fleetledger.operators import history as log
 from fleetledger.operators import incidents
 from fleetledger.operators.alerts import mailed_failures
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY, SENT
+from fleetledger.scratch import materialize
 
 
 def reconcile_ledger(history: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def reconcile_ledger(history: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise("count_differs")
     )
     # Copies are removed after the join, where few rows are left, rather than from all history.
-    retained = history.select(*HISTORY_KEY, "job_id_guid").join(differences, HISTORY_KEY)
+    retained = lookup(history.select(*HISTORY_KEY, "job_id_guid"), differences, HISTORY_KEY)
     return retained.distinct().withColumn("verdict", verdict)
 
 
@@ -81,10 +83,14 @@ def pair_split_incidents(history: DataFrame, *, max_skew_seconds: int = 5) -> Da
     A job has at most one step-only incident per second, so trying each possible skew is an
     equi-join with at most one match per try.
     """
-    staged = log.stage_failures(history)
+    unpaired = materialize(
+        incidents.classify_failures(log.stage_failures(history))
+        .where(~incidents.is_kind(incidents.STEP_CAUSED))
+        .select(*incidents.CORRELATION_KEY, "instance_id", "job_failure_step_name", "failure_kind")
+    )
     skews = [skew for skew in range(-max_skew_seconds, max_skew_seconds + 1) if skew]
     tries = (
-        incidents.job_only_failures(staged)
+        unpaired.where(incidents.is_kind(incidents.JOB_ONLY))
         .select(
             *JOB_KEY,
             F.col("instance_id").alias("outcome_instance_id"),
@@ -93,14 +99,14 @@ def pair_split_incidents(history: DataFrame, *, max_skew_seconds: int = 5) -> Da
         )
         .withColumn("job_failure_time", plus_seconds("outcome_time", -F.col("skew_seconds")))
     )
-    steps = incidents.step_only_failures(staged).select(
+    steps = unpaired.where(incidents.is_kind(incidents.STEP_ONLY)).select(
         *incidents.CORRELATION_KEY,
         F.col("instance_id").alias("step_instance_id"),
         "job_failure_step_name",
     )
     outcome = ["server_name", "outcome_instance_id"]
     nearest_then_earliest = [F.abs("skew_seconds"), F.desc("skew_seconds")]
-    pairs = tries.join(steps, incidents.CORRELATION_KEY)
+    pairs = lookup(tries, steps, incidents.CORRELATION_KEY)
     return first_per_key(pairs, outcome, nearest_then_earliest).select(
         *outcome,
         "job_id_guid",
@@ -137,7 +143,7 @@ def incidents_by_job(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every job with its number of logged incidents of each kind, and their first and last time."""
     kinds = list(incidents.FAILURE_KINDS)
     logged = ledger.groupBy("job_id").agg(
-        *[F.count_if(F.col("failure_kind") == kind).alias(kind) for kind in kinds],
+        *[F.count_if(incidents.is_kind(kind)).alias(kind) for kind in kinds],
         F.min("job_failure_time").alias("first_failure_time"),
         F.max("job_failure_time").alias("last_failure_time"),
     )

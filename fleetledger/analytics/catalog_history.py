@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds
-from fleetledger.operators.joins import asof_join
+from fleetledger.operators.joins import asof_join, lookup
 from fleetledger.schemas import JOB_KEY
 
 TRACKED = ["job_name", "enabled", "category_id"]
@@ -33,8 +33,7 @@ def job_versions(archive: DataFrame) -> DataFrame:
     survives = holds(F.lead("snapshot_at").over(timeline) == F.col("next_snapshot"))
     fate = F.when(survives, "changed").when(F.col("next_snapshot").isNotNull(), "removed")
     return (
-        _sightings(archive)
-        .join(snapshots, ["server_name", "snapshot_at"])
+        lookup(_sightings(archive), snapshots, ["server_name", "snapshot_at"])
         .withColumns({"begins": ~continues, "fate": fate})
         .withColumn("version_no", F.count_if("begins").over(timeline).cast("int"))
         .groupBy(*JOB_KEY, "version_no", *TRACKED)
@@ -46,11 +45,14 @@ def job_versions(archive: DataFrame) -> DataFrame:
     )
 
 
-def failures_with_catalog_as_of(ledger: DataFrame, jobs: DataFrame, archive: DataFrame) -> DataFrame:
+def failures_with_catalog_as_of(
+    ledger: DataFrame, jobs: DataFrame, archive: DataFrame
+) -> DataFrame:
     """Each ledger row with its job as the last snapshot before the failure showed it."""
     current = jobs.select("job_id", *JOB_KEY, F.col("job_name").alias("name_now"))
-    failures = ledger.select("job_failure_id", "job_id", "job_failure_time").join(current, "job_id")
-    return asof_join(failures, _sightings(archive), JOB_KEY, "job_failure_time", "snapshot_at").select(
+    failures = lookup(ledger.drop("server_name"), current, ["job_id"])
+    dated = asof_join(failures, _sightings(archive), JOB_KEY, "job_failure_time", "snapshot_at")
+    return dated.select(
         "job_failure_id",
         "job_id",
         "job_failure_time",

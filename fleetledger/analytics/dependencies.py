@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.basic import or_zero, quotient
 from fleetledger.functions.clock import HOUR, MINUTE, period_number, plus_seconds
 from fleetledger.operators.graphs import connected_components
-from fleetledger.operators.joins import tiled_join
+from fleetledger.operators.joins import lookup, tiled_join
 from fleetledger.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -33,7 +33,10 @@ def co_failing_job_pairs(
         return F.greatest(_ceil_share(size + other_size, share), F.lit(min_shared_hours))
 
     entries = profiles.select(
-        "server_name", "job_id", F.size("hours").alias("size"), F.posexplode("hours").alias("at", "hour")
+        "server_name",
+        "job_id",
+        F.size("hours").alias("size"),
+        F.posexplode("hours").alias("at", "hour"),
     ).select(
         "server_name",
         "hour",
@@ -41,7 +44,9 @@ def co_failing_job_pairs(
     )
     size, remaining = F.col("job.size"), F.col("job.remaining")
     smaller = entries.where(remaining >= needed(size, size))
-    larger = entries.where(remaining >= F.greatest(_ceil_share(size, min_overlap), F.lit(min_shared_hours)))
+    larger = entries.where(
+        remaining >= F.greatest(_ceil_share(size, min_overlap), F.lit(min_shared_hours))
+    )
     meetings = tiled_join(
         larger.withColumnRenamed("job", "large"),
         smaller.withColumnRenamed("job", "small"),
@@ -63,7 +68,7 @@ def co_failing_job_pairs(
 
     for side in "ab":
         hours = profiles.select(F.col("job_id").alias(f"job_id_{side}"), F.col("hours").alias(side))
-        candidates = candidates.join(hours, f"job_id_{side}")
+        candidates = lookup(candidates, hours, [f"job_id_{side}"])
     hours_a, hours_b, shared = F.col("hours_a"), F.col("hours_b"), F.col("shared_hours")
     return (
         candidates.select(
@@ -94,10 +99,8 @@ def co_failure_groups(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.sum("ledger_rows").alias("group_ledger_rows"))
     )
-    return (
-        members.join(links, "job_id")
-        .join(groups, "group_id")
-        .select("job_id", "group_id", "group_size", "linked_jobs", "group_ledger_rows")
+    return lookup(members.join(links, "job_id"), groups, ["group_id"]).select(
+        "job_id", "group_id", "group_size", "linked_jobs", "group_ledger_rows"
     )
 
 
@@ -114,14 +117,14 @@ def rank_root_causes(
         F.count("*").alias("blames"), F.sum("weight").alias("total_weight")
     )
     shares = materialize(
-        blame.join(outgoing, "job_id").select(
+        lookup(blame, outgoing, ["job_id"]).select(
             "job_id", "culprit", (F.col("weight") / F.col("total_weight")).alias("share")
         )
     )
     # Only blamed jobs receive anything, so the others need no row until the end.
     score, received = F.lit(1.0), None
     for iteration in range(1, iterations + 1):
-        senders = shares if received is None else shares.join(received, "job_id", "left")
+        senders = shares if received is None else lookup(shares, received, ["job_id"], "left")
         received = senders.groupBy(F.col("culprit").alias("job_id")).agg(
             F.sum(score * F.col("share")).alias("received"), F.count("*").alias("blamed_by")
         )
@@ -147,7 +150,7 @@ def _failing_hours(ledger: DataFrame) -> DataFrame:
     cells = ledger.select("server_name", "job_id", hour).distinct()
     crowds = cells.groupBy("server_name", "hour").agg(F.count("*").alias("crowd"))
     return (
-        cells.join(crowds, ["server_name", "hour"])
+        lookup(cells, crowds, ["server_name", "hour"])
         .groupBy("server_name", "job_id")
         .agg(F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"].alias("hours"))
     )
@@ -170,6 +173,7 @@ def _blame(ledger: DataFrame, within_seconds: int) -> DataFrame:
         .distinct()
         .withColumn("period", period_number(time, within_seconds))
     )
+    blamed_until = plus_seconds(time, within_seconds)
     suspects = (
         failures.withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(
@@ -179,7 +183,7 @@ def _blame(ledger: DataFrame, within_seconds: int) -> DataFrame:
         )
         .agg(
             F.min(F.when(F.col("ahead") == 0, time)).alias("suspect_after"),
-            plus_seconds(F.max(F.when(F.col("ahead") == 1, time)), within_seconds).alias("suspect_until"),
+            F.max(F.when(F.col("ahead") == 1, blamed_until)).alias("suspect_until"),
         )
     )
     follows = (time > F.col("suspect_after")) | (time <= F.col("suspect_until"))

@@ -22,12 +22,15 @@ from fleetledger.analytics.backup_sets import (
 from fleetledger.functions.basic import holds
 from fleetledger.functions.clock import moment
 from fleetledger.operators.graphs import follow_chains, follow_to_root
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import highest, lowest, scan, total
 from fleetledger.schemas import DATABASE_KEY
 from fleetledger.scratch import materialize
 
 _FINISH = "backup_finish_date"
-_STEP_COLUMNS = ["backup_set_guid", "backup_type", "backup_path", "set_position", "last_lsn", _FINISH]
+_STEP_COLUMNS = [
+    "backup_set_guid", "backup_type", "backup_path", "set_position", "last_lsn", _FINISH
+]
 
 
 def log_chain_gaps(headers: DataFrame) -> DataFrame:
@@ -35,7 +38,10 @@ def log_chain_gaps(headers: DataFrame) -> DataFrame:
     beginnings = (
         _logs(set_catalog(headers))
         .groupBy(*DATABASE_KEY, "first_lsn")
-        .agg(F.max(F.struct("last_lsn", _FINISH)).alias("reach"), F.min(_FINISH).alias("resumed_time"))
+        .agg(
+            F.max(F.struct("last_lsn", _FINISH)).alias("reach"),
+            F.min(_FINISH).alias("resumed_time"),
+        )
     )
     return (
         scan(beginnings, DATABASE_KEY, ["first_lsn"], covered=highest("reach"))
@@ -59,7 +65,10 @@ def fork_lineage(headers: DataFrame) -> DataFrame:
     forks = (
         mentions.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.min("parent").alias("parent"), F.count_distinct("backup_set_guid").alias("backup_sets"))
+        .agg(
+            F.min("parent").alias("parent"),
+            F.count_distinct("backup_set_guid").alias("backup_sets"),
+        )
     )
     return (
         follow_to_root(forks)
@@ -94,10 +103,9 @@ def restore_chains(headers: DataFrame, target: datetime) -> DataFrame:
     )
     base_steps = bases.select(*DATABASE_KEY, F.posexplode("steps").alias("phase", "step"))
     log_steps = visited.select(*DATABASE_KEY, F.lit(2).alias("phase"), "node", "step")
-    steps = (
-        base_steps.unionByName(log_steps, allowMissingColumns=True)
-        .join(endings, DATABASE_KEY)
-        .where(F.col("step").isNotNull() & ~holds(F.col("node") > F.col("last_node")))
+    offered = base_steps.unionByName(log_steps, allowMissingColumns=True)
+    steps = lookup(offered, endings, DATABASE_KEY).where(
+        F.col("step").isNotNull() & ~holds(F.col("node") > F.col("last_node"))
     )
     return scan(steps, DATABASE_KEY, ["phase", "node"], earlier_steps=total(F.lit(1))).select(
         *DATABASE_KEY,
@@ -113,15 +121,16 @@ def _logs(sets: DataFrame) -> DataFrame:
 
 def _chain_bases(sets: DataFrame, target: datetime) -> DataFrame:
     """Each database's full and possibly null differential ``steps``, and the LSN they lead to."""
-    finished = sets.where(F.col(_FINISH) <= moment(target)).withColumn("step", F.struct(*_STEP_COLUMNS))
+    finished = sets.where(F.col(_FINISH) <= moment(target)).withColumn(
+        "step", F.struct(*_STEP_COLUMNS)
+    )
     fulls = newest_per_database(usable(finished, FULL)).select(
         *DATABASE_KEY,
         F.col("backup_set_guid").alias("differential_base_guid"),
         F.col("step").alias("full"),
     )
-    on_top = usable(finished, DIFFERENTIAL).join(
-        fulls, [*DATABASE_KEY, "differential_base_guid"], "left_semi"
-    )
+    base = [*DATABASE_KEY, "differential_base_guid"]
+    on_top = lookup(usable(finished, DIFFERENTIAL), fulls, base, "left_semi")
     differentials = newest_per_database(on_top).select(*DATABASE_KEY, "step")
     return fulls.join(differentials, DATABASE_KEY, "left").select(
         *DATABASE_KEY,
@@ -136,10 +145,14 @@ def _log_positions(sets: DataFrame, bases: DataFrame) -> DataFrame:
     A position that no log spans is marked ``is_start``: a restore that gets that far cannot skip
     it. In a chain without overlapping logs, that is every position.
     """
-    logs = _logs(sets).join(bases, DATABASE_KEY).where(F.col("last_lsn") > F.col("base_lsn"))
-    furthest_first = F.struct((-F.col("last_lsn")).alias("rank"), F.struct(*_STEP_COLUMNS).alias("step"))
+    logs = lookup(_logs(sets), bases, DATABASE_KEY).where(F.col("last_lsn") > F.col("base_lsn"))
+    furthest_first = F.struct(
+        (-F.col("last_lsn")).alias("rank"), F.struct(*_STEP_COLUMNS).alias("step")
+    )
     offers = logs.select(
-        *DATABASE_KEY, F.greatest("first_lsn", "base_lsn").alias("node"), furthest_first.alias("offer")
+        *DATABASE_KEY,
+        F.greatest("first_lsn", "base_lsn").alias("node"),
+        furthest_first.alias("offer"),
     )
     stands = logs.select(*DATABASE_KEY, F.col("last_lsn").alias("node")).unionByName(
         bases.select(*DATABASE_KEY, F.col("base_lsn").alias("node"))

@@ -111,9 +111,14 @@ def slow_runs(
 
 
 def overdue_jobs(
-    history: DataFrame, snapshot: DataFrame, as_of: datetime, *, factor: int = 3, min_starts: int = 3
+    history: DataFrame,
+    snapshot: DataFrame,
+    as_of: datetime,
+    *,
+    factor: int = 3,
+    min_starts: int = 3,
 ) -> DataFrame:
-    """Enabled jobs that never ran, or have been silent for over ``factor`` times their usual gap."""
+    """Enabled jobs that never ran, or are silent for over ``factor`` times their usual gap."""
     past_runs = job_runs(history).where(F.col("start_time") <= moment(as_of))
     starts = scan(
         past_runs.select(*JOB_KEY, "start_time").distinct(),
@@ -138,12 +143,19 @@ def overdue_jobs(
         .withColumn("verdict", F.when(F.isnull("starts"), "never_ran").when(is_overdue, "overdue"))
         .where(F.col("verdict").isNotNull())
         .select(
-            *JOB_KEY, "job_name", "verdict", "last_start_time", "silent_seconds", "usual_gap_seconds"
+            *JOB_KEY,
+            "job_name",
+            "verdict",
+            "last_start_time",
+            "silent_seconds",
+            "usual_gap_seconds",
         )
     )
 
 
-def failure_rate_around_edits(history: DataFrame, snapshots: DataFrame, *, days: int = 7) -> DataFrame:
+def failure_rate_around_edits(
+    history: DataFrame, snapshots: DataFrame, *, days: int = 7
+) -> DataFrame:
     """Each job's failure rate in the ``days`` before and after every edit seen in a snapshot.
 
     Runs are not paired with edits. Running totals are read off at the three boundaries of each

@@ -16,6 +16,7 @@ from fleetledger.analytics.backup_sets import (
 from fleetledger.functions import commands
 from fleetledger.functions.basic import holds, or_zero
 from fleetledger.functions.commands import Quoting
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.restore import relocate_files
 from fleetledger.operators.sequences import highest, scan
 from fleetledger.schemas import BACKUP_KEY, DATABASE_KEY
@@ -58,7 +59,9 @@ def restore_readiness(headers: DataFrame, files: DataFrame, servers: DataFrame)
         "no_separator": F.col("no_separator"),
         "too_long": has_command & (command_length > commands.VERBATIM_LENGTH),
     }
-    problems = F.array_compact(F.array(*[F.when(applies, name) for name, applies in checks.items()]))
+    problems = F.array_compact(
+        F.array(*[F.when(applies, name) for name, applies in checks.items()])
+    )
     return (
         described.join(listed, BACKUP_KEY, "full")
         .select(*BACKUP_KEY, "database_name", problems.alias("problems"))
@@ -121,11 +124,14 @@ def database_file_changes(headers: DataFrame, files: DataFrame) -> DataFrame:
     change = ["backup_set_guid", "file_id", *DATABASE_KEY, "previous_set_guid"]
     both_backups = F.posexplode(F.array("previous.backup_path", "backup_path"))
     sides = successions.select(
-        "backup_set_guid", *DATABASE_KEY, "previous_set_guid", both_backups.alias("side", "backup_path")
+        "backup_set_guid",
+        *DATABASE_KEY,
+        "previous_set_guid",
+        both_backups.alias("side", "backup_path"),
     )
     file = F.struct("logical_name", "size_bytes")
     compared = (
-        sides.join(listed, BACKUP_KEY)
+        lookup(listed, sides, BACKUP_KEY)
         .groupBy(change)
         .agg(
             F.max(F.when(F.col("side") == 0, file)).alias("old"),
@@ -165,8 +171,10 @@ def key_inventory(headers: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("server_name", "key_use", "thumbprint")
         .agg(F.count("*").alias("backup_count"), F.max("finished").alias("last_backup_time"))
     )
-    spread = needed.groupBy("thumbprint").agg(F.count_distinct("server_name").alias("fleet_servers"))
-    return per_server.join(spread, "thumbprint").select(*per_server.columns, "fleet_servers")
+    spread = needed.groupBy("thumbprint").agg(
+        F.count_distinct("server_name").alias("fleet_servers")
+    )
+    return lookup(per_server, spread, ["thumbprint"]).select(*per_server.columns, "fleet_servers")
 
 
 def _current_files(
@@ -175,4 +183,4 @@ def _current_files(
     """The relocated files of each database's newest usable full set."""
     newest = newest_per_database(usable(set_catalog(headers), FULL))
     relocated = relocate_files(files, servers, *extra_columns)
-    return relocated.join(newest.select(*BACKUP_KEY, "database_name"), BACKUP_KEY)
+    return lookup(relocated, newest.select(*BACKUP_KEY, "database_name"), BACKUP_KEY)

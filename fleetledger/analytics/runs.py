@@ -26,7 +26,10 @@ def reconstruct_runs(history: DataFrame) -> DataFrame:
         .groupBy(*JOB_KEY, "run_id")
         .agg(
             F.max("instance_id").alias("last_instance_id"),
-            *[F.max(F.when(is_outcome(), F.col(name))).alias(name) for name in ["run_status", *times]],
+            *[
+                F.max(F.when(is_outcome(), F.col(name))).alias(name)
+                for name in ["run_status", *times]
+            ],
             F.count_if(is_step()).alias("step_rows"),
             F.count_distinct(F.when(is_step(), F.col("step_id"))).alias("distinct_steps"),
             F.count_if(failed_step).alias("failed_steps"),
@@ -81,7 +84,9 @@ def retry_effectiveness(history: DataFrame) -> DataFrame:
 def masked_step_failures(history: DataFrame) -> DataFrame:
     """Each step-only incident with its run's real outcome; masked if that reported success."""
     step = ["job_failure_step_number", "job_failure_step_name"]
-    lone_steps = step_only_failures(log.stage_failures(history)).select(*JOB_KEY, "instance_id", *step)
+    lone_steps = step_only_failures(log.stage_failures(history)).select(
+        *JOB_KEY, "instance_id", *step
+    )
     outcomes = history.where(is_outcome()).select(*JOB_KEY, "instance_id", "run_status").distinct()
     timeline = lone_steps.unionByName(outcomes, allowMissingColumns=True)
     outcome = F.when(F.col("run_status").isNotNull(), F.struct("instance_id", "run_status"))

@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from fleetledger.functions.messages import signature
 from fleetledger.functions.packed import FAILED, RETRIED, SUCCEEDED
 from fleetledger.operators.history import has_status, is_step, job_runs
+from fleetledger.operators.joins import lookup
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY
 
 PERCENTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 TRAILING_DAYS = {"jobs_1_day": 1, "jobs_7_days": 7, "jobs_30_days": 30}
 
 
-def duration_percentiles(history: DataFrame, jobs: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
+def duration_percentiles(
+    history: DataFrame, jobs: DataFrame, *, accuracy: int = 10_000
+) -> DataFrame:
     """Median and tail durations of successful runs, per job category and for the whole fleet.
 
     Each value is a duration that occurred, with a rank error of about ``1 / accuracy``.
     """
-    categorised = (
-        job_runs(history, SUCCEEDED)
-        .where(F.col("duration_seconds") >= 0)
-        .join(jobs.select(*JOB_KEY, "job_category_name"), JOB_KEY, "left")
-        .fillna("", ["job_category_name"])
-    )
+    runs = job_runs(history, SUCCEEDED).where(F.col("duration_seconds") >= 0)
+    categories = jobs.select(*JOB_KEY, "job_category_name")
+    categorised = lookup(runs, categories, JOB_KEY, "left").fillna("", ["job_category_name"])
     summaries = categorised.rollup("job_category_name").agg(
         F.when(F.grouping_id() == 0, "category").otherwise("fleet").alias("scope"),
         F.count("*").alias("run_count"),
@@ -63,7 +63,9 @@ def distinct_failing_jobs(sketches: DataFrame, *, log2_size: int = 14) -> DataFr
     return (
         sketches.withColumn("age", F.explode(ages))
         .groupBy(F.date_add("failure_date", "age").alias("failure_date"))
-        .agg(F.max(F.when(F.col("age") == 0, F.col("ledger_rows"))).alias("ledger_rows"), *estimates)
+        .agg(
+            F.max(F.when(F.col("age") == 0, F.col("ledger_rows"))).alias("ledger_rows"), *estimates
+        )
         .where(F.col("ledger_rows").isNotNull())
     )
 

@@ -20,6 +20,7 @@ from fleetledger.functions.clock import (
 )
 from fleetledger.functions.messages import signature
 from fleetledger.operators import history as log
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import top_per_key
 from fleetledger.schemas import HISTORY_KEY, SENT
 
@@ -54,7 +55,8 @@ def failure_rollup(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def daily_failure_trend(ledger: DataFrame) -> DataFrame:
     """Each server's failures per day, quiet days included, against the two weeks up to that day."""
-    active_days = ledger.groupBy("server_name", F.col("job_failure_time").cast("date").alias("day")).agg(
+    day = F.col("job_failure_time").cast("date").alias("day")
+    active_days = ledger.groupBy("server_name", day).agg(
         F.count("*").alias("ledger_rows"), F.count_distinct("job_id").alias("failing_jobs")
     )
     next_active = F.lead("day").over(Window.partitionBy("server_name").orderBy("day"))
@@ -158,12 +160,15 @@ def failure_bursts(
     reach = plus_seconds(F.lag("last_time").over(timeline), max_gap_seconds)
     periods = (
         cells.groupBy(place)
-        .agg(F.min("first.job_failure_time").alias("first_time"), F.max("last_time").alias("last_time"))
+        .agg(
+            F.min("first.job_failure_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+        )
         .withColumn("begins", ~holds(F.col("first_time") <= reach))
         .select(*place, F.count_if("begins").over(timeline).alias("burst"))
     )
     burst = ["server_name", "burst"]
-    members = cells.join(periods, place)
+    members = lookup(cells, periods, place)
     bursts = members.groupBy(burst).agg(
         F.min("first").alias("first"),
         F.max("last_time").alias("burst_end"),
@@ -196,13 +201,18 @@ def fleet_wide_errors(
     history: DataFrame, *, baseline_days: int = 7, factor: int = 3, min_servers: int = 2
 ) -> DataFrame:
     """Hours in which an error hit ``factor`` times as many servers as it usually does then."""
-    columns = [*HISTORY_KEY, "job_id_guid", "sql_message_id", "run_date", "run_time", "run_duration"]
+    columns = [
+        *HISTORY_KEY, "job_id_guid", "sql_message_id", "run_date", "run_time", "run_duration"
+    ]
     failed_steps = log.filter_failed(history).where(log.is_step() & (F.col("sql_message_id") > 0))
     hourly = (
         log.decode_times(failed_steps.select(columns).distinct())
         .where(F.col("end_time").isNotNull())
         .groupBy(
-            "sql_message_id", period_number("end_time", HOUR).alias("hour"), "server_name", "job_id_guid"
+            "sql_message_id",
+            period_number("end_time", HOUR).alias("hour"),
+            "server_name",
+            "job_id_guid",
         )
         .agg(F.count("*").alias("failed_steps"))
         .groupBy("sql_message_id", "hour")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +32,17 @@ def split_at(steps: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return steps.where(is_training), steps.where(~is_training)
 
 
-def train(training: DataFrame, model_path: str, *, vocabulary_size: int = 4096) -> None:
+def train(training: DataFrame, model_path: str, *, word_slots: int = 4096) -> None:
     """Fit a naive Bayes classifier on at least one row and save it to a new path.
 
-    The model has one weight per word and error number, so its size does not grow with the rows.
+    The model has one weight per word slot and error number, however many rows there are.
     """
     texts = training.groupBy("words", F.col("sql_message_id").cast("string")).count()
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots),
         StringIndexer(inputCol="sql_message_id", outputCol="label", stringOrderType="alphabetAsc"),
-        NaiveBayes(weightCol="count"),
+        # Most slots stay empty, so the usual smoothing of 1 would drown rare error numbers.
+        NaiveBayes(weightCol="count", smoothing=0.05),
     ]
     Pipeline(stages=stages).fit(texts).save(model_path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.messages import signature, words
+from fleetledger.operators.joins import lookup
 from fleetledger.scratch import materialize
 
 _MESSAGE = "job_step_failure_message"
@@ -37,8 +38,13 @@ def cluster_signatures(ledger: DataFrame, *, clusters: int = 40, seed: int = 7)
         ]
     )
     points = vectorizer.transform(signatures.withColumn("words", words("signature")))
-    kmeans = KMeans(k=clusters, seed=seed, weightCol="ledger_rows", predictionCol="cluster_id")
-    return materialize(kmeans.fit(points).transform(points).select(*signatures.columns, "cluster_id"))
+    # The default solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(
+        k=clusters, seed=seed, solver="row", weightCol="ledger_rows", predictionCol="cluster_id"
+    )
+    return materialize(
+        kmeans.fit(points).transform(points).select(*signatures.columns, "cluster_id")
+    )
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
@@ -51,11 +57,9 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
 
 def assign_clusters(ledger: DataFrame, clustered: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each ledger row that has a step message, with its cluster and that cluster's size."""
-    lookup = clustered.join(clusters, "cluster_id").select("signature", "cluster_id", "cluster_rows")
-    return (
-        _signed(ledger)
-        .join(lookup, "signature")
-        .select("job_failure_id", "job_step_message_id", "cluster_id", "cluster_rows")
+    sized = lookup(clustered, clusters, ["cluster_id"])
+    return lookup(_signed(ledger), sized, ["signature"]).select(
+        "job_failure_id", "job_step_message_id", "cluster_id", "cluster_rows"
     )
 
 

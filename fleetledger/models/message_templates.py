@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds
 from fleetledger.functions.messages import NUMBER, QUOTED_NAME
+from fleetledger.operators.joins import lookup
 from fleetledger.schemas import HISTORY_KEY
 from fleetledger.scratch import materialize
 
@@ -32,10 +33,8 @@ def tag_messages(history: DataFrame, *, min_variants: int = 4, max_passes: int =
     templates = materialize(_mine(shapes, min_variants, max_passes))
     tokens = F.regexp_extract_all("message", F.lit(_TOKEN), 0)
     values = F.array_compact(F.zip_with(tokens, "is_slot", lambda token, slot: F.when(slot, token)))
-    return (
-        rows.select("*", _shape())
-        .join(templates, "shape", "left")
-        .select(*HISTORY_KEY, "template_id", "template", values.alias("slot_values"))
+    return lookup(rows.select("*", _shape()), templates, ["shape"], "left").select(
+        *HISTORY_KEY, "template_id", "template", values.alias("slot_values")
     )
 
 
@@ -45,7 +44,9 @@ def _shape() -> Column:
 
 def _mine(shapes: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
     """Each shape's template, and for each of its words whether it ``is_slot``."""
-    occurrences = shapes.select("shape", F.posexplode(F.split("shape", r"[\r\n]+")).alias("place", "line"))
+    occurrences = shapes.select(
+        "shape", F.posexplode(F.split("shape", r"[\r\n]+")).alias("place", "line")
+    )
     lines = occurrences.select("line").distinct()
     lines = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
     for _ in range(max_passes):
@@ -54,7 +55,7 @@ def _mine(shapes: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
             break
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
-    assembled = occurrences.join(lines, "line").groupBy("shape").agg(in_order.alias("lines"))
+    assembled = lookup(occurrences, lines, ["line"]).groupBy("shape").agg(in_order.alias("lines"))
     unrepeated = F.filter("lines", lambda line, place: ~holds(line == F.get("lines", place - 1)))
     template = F.array_join(F.transform(unrepeated, lambda line: F.array_join(line, " ")), "\n")
     return assembled.select(
@@ -85,13 +86,13 @@ def _generalise(lines: DataFrame, min_variants: int) -> DataFrame:
         .where(F.col("variants") >= min_variants)
     )
     slots = (
-        words.where(F.col("token") != SLOT)
-        .join(varying, "context", "left_semi")
+        lookup(words.where(F.col("token") != SLOT), varying, ["context"], "left_semi")
         .groupBy("line_id")
         .agg(F.collect_list("place").alias("slots"))
     )
     generalised = F.transform(
-        "tokens", lambda token, place: F.when(F.array_contains("slots", place), SLOT).otherwise(token)
+        "tokens",
+        lambda token, place: F.when(F.array_contains("slots", place), SLOT).otherwise(token),
     )
     return (
         lines.withColumn("line_id", F.xxhash64("line"))

@@ -22,12 +22,14 @@ def with_past(runs: DataFrame, **folds: Fold) -> DataFrame:
     moments = F.array("start_time", F.greatest("start_time", "end_time"))
     timeline = runs.select("*", F.posexplode(moments).alias("phase", "at"))
     is_result = F.col("phase") == 1
-    of_results = {name: replace(fold, value=F.when(is_result, fold.value)) for name, fold in folds.items()}
+    of_results = {
+        name: replace(fold, value=F.when(is_result, fold.value)) for name, fold in folds.items()
+    }
     informed = scan(timeline, JOB_KEY, ["at", "phase", "instance_id"], **of_results)
     return informed.where(~is_result).drop("phase", "at")
 
 
 def split_at(runs: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The runs that lie wholly before the cutoff, to learn from, and those that start from it on."""
+    """The runs wholly before the cutoff, to learn from, and those that start from it on."""
     is_over = F.greatest("start_time", "end_time") < moment(cutoff)
     return runs.where(is_over), runs.where(F.col("start_time") >= moment(cutoff))

@@ -28,7 +28,7 @@ _UNCALIBRATED_MULTIPLE = 2.0
 
 
 def examples(history: DataFrame) -> DataFrame:
-    """Every successful run with its ``label`` and the ``signals`` and ``spread`` known at its start."""
+    """Each successful run's ``label``, and the ``signals`` and ``spread`` known at its start."""
     label = F.col("label")
     runs = (
         job_runs(history, SUCCEEDED)
@@ -46,7 +46,9 @@ def examples(history: DataFrame) -> DataFrame:
     scatter = F.greatest(F.col("square_sum") - F.col("label_sum") ** 2 / seen, F.lit(0.0))
     variance = (scatter + _PRIOR_VARIANCE * _PRIOR_RUNS) / (seen - 1 + _PRIOR_RUNS)
     spread = F.when(seen > 0, F.sqrt(variance * (1 + 1 / seen))).otherwise(_UNSEEN_JOB_SPREAD)
-    return informed.select(*runs.columns, F.array(*_signals()).alias("signals"), spread.alias("spread"))
+    return informed.select(
+        *runs.columns, F.array(*_signals()).alias("signals"), spread.alias("spread")
+    )
 
 
 def train(training: DataFrame, model_path: str, *, coverage: float = 0.96) -> None:
@@ -61,14 +63,18 @@ def train(training: DataFrame, model_path: str, *, coverage: float = 0.96) -> No
 
     surprise = (F.col("label") - F.col("prediction")) / F.col("spread")
     multiple = F.coalesce(F.percentile_approx(surprise, coverage), F.lit(_UNCALIBRATED_MULTIPLE))
-    calibration = model.transform(_vectorised(training)).agg(F.greatest(multiple, F.lit(0.0)).alias("multiple"))
+    calibration = model.transform(_vectorised(training)).agg(
+        F.greatest(multiple, F.lit(0.0)).alias("multiple")
+    )
     calibration.write.parquet(f"{model_path}/calibration")
 
 
 def score(runs: DataFrame, model_path: str) -> DataFrame:
     """The ``expected_seconds`` and ``limit_seconds`` of each run under a saved model."""
     model = LinearRegressionModel.load(f"{model_path}/regression")
-    calibration = runs.sparkSession.read.schema("multiple DOUBLE").parquet(f"{model_path}/calibration")
+    calibration = runs.sparkSession.read.schema("multiple DOUBLE").parquet(
+        f"{model_path}/calibration"
+    )
     expected = F.greatest("prediction", F.lit(0.0))
     limit = expected + calibration.first().multiple * F.col("spread")
     return model.transform(_vectorised(runs)).select(

@@ -57,7 +57,9 @@ def detect_anomalies(
 
     strongest = F.greatest(*map(departure, measures))
     return (
-        daily.withColumns({f"{name}_off": level - F.median(level).over(server) for name, level in levels.items()})
+        daily.withColumns(
+            {f"{name}_off": level - F.median(level).over(server) for name, level in levels.items()}
+        )
         .withColumns({f"{name}_off": standardised(name) for name in measures})
         .select(
             "server_name",
@@ -68,12 +70,15 @@ def detect_anomalies(
             F.when(strongest["score"] > 0, strongest["signal"]).alias("main_signal"),
         )
         .withColumn(
-            "is_anomaly", (F.col("baseline_days") >= min_days) & (F.col("anomaly_score") >= threshold)
+            "is_anomaly",
+            (F.col("baseline_days") >= min_days) & (F.col("anomaly_score") >= threshold),
         )
     )
 
 
-def _daily_measures(history: DataFrame, headers: DataFrame, since: datetime, until: datetime) -> DataFrame:
+def _daily_measures(
+    history: DataFrame, headers: DataFrame, since: datetime, until: datetime
+) -> DataFrame:
     """One row per server and day from its first activity on, so that silent days count too."""
     in_range = (F.col("day") >= since.date()) & (F.col("day") < until.date())
     columns = ["step_id", "run_status", "sql_message_id", "run_date", "run_time", "run_duration"]
@@ -99,7 +104,10 @@ def _daily_measures(history: DataFrame, headers: DataFrame, since: datetime, unt
         .withColumn("day", F.col("backup_finish_date").cast("date"))
         .where(in_range)
         .groupBy(F.coalesce("source_server", "server_name").alias("server_name"), "day")
-        .agg(F.count("*").alias("backup_sets"), F.sum("backup_size").cast("double").alias("backup_bytes"))
+        .agg(
+            F.count("*").alias("backup_sets"),
+            F.sum("backup_size").cast("double").alias("backup_bytes"),
+        )
     )
     next_active = F.lead("day").over(Window.partitionBy("server_name").orderBy("day"))
     is_active = F.col("covered_day") == F.col("day")

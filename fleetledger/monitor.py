@@ -19,6 +19,7 @@ from fleetledger.operators import alerts, catalog, history, incidents, ledger, r
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.constraints import References, Unique, enforce_constraints
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
+from fleetledger.operators.joins import lookup
 from fleetledger.schemas import BOOLEAN, DATE, HISTORY_KEY, LONG, SENT, STRING, TIME, declare
 from fleetledger.scratch import materialize, scratch_scope
 from fleetledger.sources.store import Store, Table
@@ -208,8 +209,13 @@ class Monitor:
     def logged_incidents(self) -> DataFrame:
         """The ledger rows that this monitor logged itself, with their job's GUID."""
         own_rows = self.ledger.where(F.col("logged_at").isNotNull())
-        return own_rows.join(self.jobs.select("job_id", "job_id_guid"), "job_id").select(
-            "job_failure_id", "logged_at", "server_name", "job_id", *incidents.INCIDENT_DETAILS, SENT
+        return lookup(own_rows, self.jobs.select("job_id", "job_id_guid"), ["job_id"]).select(
+            "job_failure_id",
+            "logged_at",
+            "server_name",
+            "job_id",
+            *incidents.INCIDENT_DETAILS,
+            SENT,
         )
 
     def repair_step_only_rows(self, run_history: DataFrame) -> None:

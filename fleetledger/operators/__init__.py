@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
 They expect lower-case GUIDs, which every reader in :mod:`fleetledger.sources` delivers; pass rows
-from elsewhere through :func:`fleetledger.sources.tables.conform`. Redelivered rows are fine.
+from elsewhere through :func:`fleetledger.sources.tables.lower_guids`. Redelivered rows are fine.
 None of them reads the clock: the present moment is always an argument.
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import html
 from fleetledger.functions.clock import HOUR, floor_time
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.ledger import filter_pending
 
 # Alerts show this many characters of a job's name.
@@ -57,7 +58,9 @@ def resolve_recipients(jobs: DataFrame, default: str | None = None) -> DataFrame
 
 def count_pending(ledger: DataFrame) -> DataFrame:
     """The number of unsent rows of each server that has any."""
-    return filter_pending(ledger).groupBy("server_name").agg(F.count("*").alias("server_unsent_rows"))
+    return (
+        filter_pending(ledger).groupBy("server_name").agg(F.count("*").alias("server_unsent_rows"))
+    )
 
 
 def distinct_pending_jobs(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def distinct_pending_jobs(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 def pending_backlog(ledger: DataFrame, jobs: DataFrame, default: str | None = None) -> DataFrame:
     """What the next alert run would report about each job, and to whom."""
     addressed = resolve_recipients(distinct_pending_jobs(ledger, jobs), default)
-    return addressed.join(count_pending(ledger), "server_name").select(
+    return lookup(addressed, count_pending(ledger), ["server_name"]).select(
         "job_id",
         "server_name",
         "job_name",
@@ -100,7 +103,7 @@ def format_alert_times(ledger: DataFrame) -> DataFrame:
 
 def render_failure_rows(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """The unsent ledger rows, each with its table row as ``row_html``."""
-    return _render(filter_pending(ledger).join(jobs.select("job_id", "job_name"), "job_id"))
+    return _render(lookup(filter_pending(ledger), jobs.select("job_id", "job_name"), ["job_id"]))
 
 
 def collect_digest_rows(
@@ -119,7 +122,7 @@ def collect_digest_rows(
     named = sizes.join(jobs.select("job_id", "job_name"), "job_id")
     # An oversized backlog is salted by row id, and markup is added only after the shuffle.
     spread = (
-        pending.join(named, key)
+        lookup(pending, named, key)
         .withColumn("part", F.pmod(F.xxhash64("job_failure_id"), "parts"))
         .repartition(*key, "part")
     )
@@ -142,9 +145,9 @@ def render_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
 
     The banner counts the unsent rows of the whole server, ``failure_count`` those in the message.
     """
-    envelopes = _envelopes(jobs, policy).join(count_pending(ledger), "server_name")
-    digests = collect_digest_rows(ledger, jobs, policy.rows_per_message).join(envelopes, "job_id")
-    return digests.withColumns(
+    envelopes = lookup(_envelopes(jobs, policy), count_pending(ledger), ["server_name"])
+    digests = collect_digest_rows(ledger, jobs, policy.rows_per_message)
+    return lookup(digests, envelopes, ["job_id"]).withColumns(
         {
             "profile_name": F.lit(policy.profile),
             "body_format": F.lit("html"),
@@ -163,7 +166,7 @@ def hourly_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
     by_hour = ledger.withColumn("hour_start", floor_time("job_failure_time", HOUR))
     digests = collect_digest_rows(by_hour, jobs, policy.rows_per_message, ["hour_start"])
     envelopes = _envelopes(jobs, policy).where(F.col("recipients").isNotNull())
-    return digests.join(envelopes, "job_id").select(
+    return lookup(digests, envelopes, ["job_id"]).select(
         "job_id",
         "hour_start",
         "recipients",
@@ -179,7 +182,8 @@ def settled_failures(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) ->
     addressed = resolve_recipients(jobs, policy.default_recipient)
     if policy.keep_unrouted:
         addressed = addressed.where(F.col("recipients").isNotNull())
-    return filter_pending(ledger).join(addressed, "job_id", "left_semi").select("job_failure_id")
+    settled = lookup(filter_pending(ledger), addressed, ["job_id"], "left_semi")
+    return settled.select("job_failure_id")
 
 
 def mailed_failures(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import assign_keys
 from fleetledger.schemas import JOB_KEY, JOBS
 
@@ -24,7 +25,7 @@ SNAPSHOT_TO_DIMENSION = {
 
 def enrich_category(snapshot: DataFrame, categories: DataFrame) -> DataFrame:
     """Each snapshot row once, with ``job_category_name``; an unknown category is ``''``."""
-    named = snapshot.distinct().join(categories, ["server_name", "category_id"], "left")
+    named = lookup(snapshot.distinct(), categories, ["server_name", "category_id"], "left")
     return named.select(
         *snapshot.columns, F.coalesce("category_name", F.lit("")).alias("job_category_name")
     )
@@ -56,7 +57,9 @@ def jobs_out_of_sync(jobs: DataFrame, snapshot: DataFrame) -> DataFrame:
     is_unseen = F.col("job_id").isNull()
     is_newer = F.col("date_modified") > F.col("job_last_modified_datetime")
     has_vanished = F.col("date_modified").isNull() & (F.col("is_enabled") | ~F.col("is_deleted"))
-    return jobs.join(live, JOB_KEY, "full").where(is_unseen | is_newer | has_vanished).select(JOB_KEY)
+    return (
+        jobs.join(live, JOB_KEY, "full").where(is_unseen | is_newer | has_vanished).select(JOB_KEY)
+    )
 
 
 def catalog_drift(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -85,7 +88,9 @@ def catalog_drift(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("went_backwards", _live(modified) < F.col(modified))
         .select("*", F.inline(F.array(*comparisons)))
         .where(F.col("stored_value") != F.col("live_value"))
-        .select("job_id", "attribute", "server_name", "stored_value", "live_value", "went_backwards")
+        .select(
+            "job_id", "attribute", "server_name", "stored_value", "live_value", "went_backwards"
+        )
     )
 
 

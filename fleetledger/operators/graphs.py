@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds
+from fleetledger.operators.joins import lookup
 from fleetledger.scratch import materialize
 
 
@@ -38,16 +39,12 @@ def follow_to_root(nodes: DataFrame) -> DataFrame:
         above = state.select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("above")
         )
-        climbed = (
-            state.where(~F.col("done"))
-            .join(above, "ancestor")
-            .select(
-                "node",
-                "parent",
-                "above.ancestor",
-                (F.col("depth") + F.col("above.depth")).alias("depth"),
-                "above.done",
-            )
+        climbed = lookup(state.where(~F.col("done")), above, ["ancestor"]).select(
+            "node",
+            "parent",
+            "above.ancestor",
+            (F.col("depth") + F.col("above.depth")).alias("depth"),
+            "above.done",
         )
         state = materialize(state.where("done").unionByName(climbed))
     return state.select(
@@ -67,8 +64,8 @@ def follow_chains(links: DataFrame, key: Sequence[str]) -> DataFrame:
     place = [*key, "node"]
     starts = links.where("is_start").select(place)
     jumps = (
-        links.where(F.col("next").isNotNull())
-        .join(starts.withColumnRenamed("node", "next"), [*key, "next"], "left_anti")
+        lookup(links, starts.withColumnRenamed("node", "next"), [*key, "next"], "left_anti")
+        .where(F.col("next").isNotNull())
         .select(*place, "next", F.col("is_start").alias("is_visited"))
     )
     visited = [starts]
@@ -77,7 +74,7 @@ def follow_chains(links: DataFrame, key: Sequence[str]) -> DataFrame:
         visited.append(reached)
         onward = jumps.select(*key, F.col("node").alias("next"), F.col("next").alias("beyond"))
         jumps = (
-            jumps.join(onward, [*key, "next"])
+            lookup(jumps, onward, [*key, "next"])
             .join(reached.withColumn("is_reached", F.lit(True)), place, "left")
             .select(
                 *place,
@@ -89,7 +86,7 @@ def follow_chains(links: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges between ``a`` and ``b``, each ``node`` with its least ``component`` node.
+    """For edges between ``a`` and ``b``, each ``node`` with the least node of its ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node.
@@ -122,7 +119,7 @@ def _is_star_forest(downward: DataFrame) -> bool:
 def _large_star(downward: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows."""
     least = downward.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))
-    relinked = downward.join(least, "other", "left")
+    relinked = lookup(downward, least, ["other"], "left")
     return relinked.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
@@ -130,5 +127,5 @@ def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = downward.groupBy("node").agg(F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    relinked = downward.join(least, "node")
+    relinked = lookup(downward, least, ["node"])
     return relinked.select(moved.alias("node"), F.col("least").alias("other")).distinct()

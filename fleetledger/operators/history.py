@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions import packed
 from fleetledger.functions.basic import all_present, or_zero
 from fleetledger.functions.clock import moment, plus_seconds
+from fleetledger.operators.joins import lookup
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY
 
 DEFAULT_LOOKBACK_MINUTES = 1440
@@ -147,7 +148,7 @@ def rejected_failures(
         .when(F.col("is_known").isNull(), "unknown_job")
     )
     return (
-        failed.join(known, JOB_KEY, "left")
+        lookup(failed, known, JOB_KEY, "left")
         .select(*history.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .distinct()

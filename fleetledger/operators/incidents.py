@@ -10,10 +10,11 @@ same second. That gives three kinds of incident:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.history import is_outcome, is_step
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import JOB_KEY
 
@@ -64,59 +65,66 @@ def last_failed_step(staged: DataFrame) -> DataFrame:
 
 
 def classify_failures(staged: DataFrame) -> DataFrame:
-    """All incidents among staged failures: one per failed outcome and one per lone failed step."""
-    # One full outer join would do, but Spark can neither split nor spill a large key in it.
-    return _failed_outcomes(staged).unionByName(step_only_failures(staged))
+    """All incidents among staged failures: one per failed outcome and one per lone failed step.
+
+    Each job and second is reduced to its top step, and that is joined back to the single rows.
+    Both sides come from the same shuffle, so history is scanned once, and no group is collected.
+    """
+    step_number = "job_failure_step_number"
+    outcome, rows = is_outcome(step_number), staged.distinct()
+    step = F.struct(
+        step_number,
+        "instance_id",
+        F.col("step_name").alias("job_failure_step_name"),
+        F.col("failure_message").alias("job_step_failure_message"),
+        "job_step_severity",
+        F.col("sql_message_id").alias("job_step_message_id"),
+        "retries_attempted",
+    )
+    groups = rows.groupBy(CORRELATION_KEY).agg(
+        F.max(F.when(is_step(step_number), step)).alias("top"),
+        F.count_if(outcome).alias("outcomes"),
+    )
+    members = rows.select(
+        *CORRELATION_KEY,
+        "job_start_time",
+        F.col("instance_id").alias("incident_id"),
+        outcome.alias("is_outcome"),
+        F.when(outcome, F.col("failure_message")).otherwise("").alias("job_failure_message"),
+    )
+    is_lone_step = (F.col("outcomes") == 0) & (F.col("incident_id") == F.col("top.instance_id"))
+    kind = F.when(is_lone_step, STEP_ONLY).when(F.isnull("top"), JOB_ONLY).otherwise(STEP_CAUSED)
+    return (
+        lookup(members, groups, CORRELATION_KEY)
+        .where(F.col("is_outcome") | is_lone_step)
+        .withColumns(
+            {
+                "failure_kind": kind,
+                "instance_id": F.coalesce("top.instance_id", "incident_id"),
+                **{
+                    name: F.coalesce(f"top.{name}", F.lit(blank)) for name, blank in NO_STEP.items()
+                },
+            }
+        )
+        .select(INCIDENT_COLUMNS)
+    )
 
 
 def step_caused_failures(staged: DataFrame) -> DataFrame:
     """Failed outcomes, each with the step that failed in the same second."""
-    return _failed_outcomes(staged).where(F.col("failure_kind") == STEP_CAUSED)
+    return classify_failures(staged).where(is_kind(STEP_CAUSED))
 
 
 def job_only_failures(staged: DataFrame) -> DataFrame:
     """Failed outcomes that no failed step explains."""
-    return _failed_outcomes(staged).where(F.col("failure_kind") == JOB_ONLY)
+    return classify_failures(staged).where(is_kind(JOB_ONLY))
 
 
 def step_only_failures(staged: DataFrame) -> DataFrame:
     """Failed steps with which no run of their job failed."""
-    outcomes, _ = split_outcomes_steps(staged)
-    lone_steps = _causes(staged).join(
-        outcomes.select(CORRELATION_KEY).distinct(), CORRELATION_KEY, "left_anti"
-    )
-    return lone_steps.withColumns(
-        {
-            "incident_id": F.col("instance_id"),
-            "job_failure_message": F.lit(""),
-            "failure_kind": F.lit(STEP_ONLY),
-        }
-    ).select(INCIDENT_COLUMNS)
-
-
-def _causes(staged: DataFrame) -> DataFrame:
-    return last_failed_step(staged).withColumnsRenamed(
-        {
-            "step_name": "job_failure_step_name",
-            "failure_message": "job_step_failure_message",
-            "sql_message_id": "job_step_message_id",
-        }
-    )
+    return classify_failures(staged).where(is_kind(STEP_ONLY))
 
 
-def _failed_outcomes(staged: DataFrame) -> DataFrame:
-    outcomes, _ = split_outcomes_steps(staged)
-    runs = outcomes.select(
-        *CORRELATION_KEY,
-        "job_start_time",
-        F.col("instance_id").alias("incident_id"),
-        F.col("failure_message").alias("job_failure_message"),
-    ).distinct()
-    explained = runs.join(_causes(staged).drop("job_start_time"), CORRELATION_KEY, "left")
-    return explained.withColumns(
-        {
-            "failure_kind": F.when(F.col("instance_id").isNull(), JOB_ONLY).otherwise(STEP_CAUSED),
-            "instance_id": F.coalesce("instance_id", "incident_id"),
-            **{name: F.coalesce(name, F.lit(blank)) for name, blank in NO_STEP.items()},
-        }
-    ).select(INCIDENT_COLUMNS)
+def is_kind(kind: str) -> Column:
+    """True for incidents of the given kind."""
+    return F.col("failure_kind") == kind

@@ -1,4 +1,4 @@
-"""Joins that Spark has no operator for."""
+"""Joins that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -13,6 +13,18 @@ from fleetledger.operators.sequences import highest, scan
 _ROWS_PER_TILE = 256
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, many of which may share a key, to a table that has each key once or a few times.
+
+    Spark broadcasts the table if it measures it to be small, and otherwise splits the partitions
+    of frequent keys. But it splits only a join that has shuffles of its own, not one that shares
+    them with an aggregation on the same key. Joining on the key's hash as well ensures that.
+    """
+    key_hash = F.xxhash64(*key)
+    rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return rows.join(table, ["_key_hash", *key], how).drop("_key_hash")
+
+
 def asof_join(
     events: DataFrame, versions: DataFrame, key: Sequence[str], event_time: str, version_time: str
 ) -> DataFrame:
@@ -23,16 +35,22 @@ def asof_join(
     """
     attributes = [column for column in versions.columns if column not in (*key, version_time)]
     changes = versions.select(
-        *key, F.col(version_time).alias("_at"), F.struct(version_time, *attributes).alias("_version")
+        *key,
+        F.col(version_time).alias("_at"),
+        F.struct(version_time, *attributes).alias("_version"),
     )
     probes = events.select(*key, F.col(event_time).alias("_at")).distinct()
     timeline = changes.unionByName(probes, allowMissingColumns=True)
     is_probe = F.col("_version").isNull()
     in_force = scan(
-        timeline, key, ["_at", is_probe], slice_by=period_number("_at", DAY), _then=highest("_version")
+        timeline,
+        key,
+        ["_at", is_probe],
+        slice_by=period_number("_at", DAY),
+        _then=highest("_version"),
     )
     answers = in_force.where(is_probe).select(*key, F.col("_at").alias(event_time), "_then.*")
-    return events.join(answers, [*key, event_time], "left")
+    return lookup(events, answers, [*key, event_time], "left")
 
 
 def tiled_join(
@@ -46,12 +64,14 @@ def tiled_join(
     """
     key = list(key)
     tiles = right.groupBy(key).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
-    salted = right.join(tiles, key).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), "_tiles"))
+    salted = lookup(right, tiles, key).withColumn(
+        "_tile", F.pmod(F.xxhash64(*right.columns), "_tiles")
+    )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    visiting = left.join(tiles, key).withColumn("_tile", every_tile)
+    visiting = lookup(left, tiles, key).withColumn("_tile", every_tile)
 
     # A stated partition count keeps Spark from merging these small partitions back into one.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = [*key, "_tile"]
-    visiting, salted = (side.drop("_tiles").repartition(tasks, *place) for side in (visiting, salted))
-    return visiting.join(salted, place).drop("_tile")
+    matches = visiting.repartition(tasks, *place).join(salted.repartition(tasks, *place), place)
+    return matches.drop("_tile", "_tiles")

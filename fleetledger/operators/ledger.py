@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from fleetledger.functions.basic import holds
 from fleetledger.operators.history import is_step
 from fleetledger.operators.incidents import step_caused_failures
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import assign_keys, first_per_key
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY, SENT
 
 
 def attach_job_key(incidents: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``job_id``. Deleted and disabled jobs match; incidents of unknown jobs are left out."""
-    return incidents.join(jobs.select(*JOB_KEY, "job_id"), JOB_KEY)
+    return lookup(incidents, jobs.select(*JOB_KEY, "job_id"), JOB_KEY)
 
 
 def exclude_logged(incidents: DataFrame, ledger: DataFrame) -> DataFrame:
     """Drop incidents whose history row is in the ledger, so that lookbacks may overlap."""
-    return incidents.join(ledger.select(HISTORY_KEY).distinct(), HISTORY_KEY, "left_anti")
+    return lookup(incidents, ledger.select(HISTORY_KEY).distinct(), HISTORY_KEY, "left_anti")
 
 
 def new_ledger_rows(incidents: DataFrame, jobs: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def filter_pending(ledger: DataFrame) -> DataFrame:
 
 
 def acknowledge(ledger: DataFrame, covered: DataFrame) -> DataFrame:
-    """Turn the sent flag on for the rows that ``covered`` lists, once each, by ``job_failure_id``."""
+    """Turn the sent flag on for the distinct ``job_failure_id`` values that ``covered`` lists."""
     marks = covered.select("job_failure_id", F.lit(True).alias("is_covered"))
     return (
         ledger.join(marks, "job_failure_id", "left")
@@ -56,7 +57,7 @@ def late_outcome_repairs(ledger: DataFrame, staged: DataFrame) -> DataFrame:
     incomplete = ledger.where(
         is_step("job_failure_step_number") & (F.col("job_failure_message") == "")
     ).select("job_failure_id", *HISTORY_KEY, F.col("job_start_time").alias("old_start_time"), SENT)
-    return incomplete.join(outcomes.select(*HISTORY_KEY, *run_values), HISTORY_KEY).select(
+    return lookup(incomplete, outcomes.select(*HISTORY_KEY, *run_values), HISTORY_KEY).select(
         "job_failure_id", *HISTORY_KEY, "old_start_time", *run_values, SENT
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import quotient
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import scan, total
 
 _VALUES_PER_SLICE = 1 << 14
@@ -19,12 +20,14 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) ->
     Spark's own ``median`` merges all of a key's distinct values in one task's memory. This counts
     each value first and finds the middle through running totals of the counts.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("n"))
+    histogram = (
+        rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("n"))
+    )
     sizes = histogram.groupBy(*key).agg(F.sum("n").alias("size"))
     slices = quotient(value, _VALUES_PER_SLICE)
     ranked = scan(histogram, key, [value], slice_by=slices, smaller=total("n"))
     is_middle = F.col("size").between(2 * F.col("smaller"), 2 * (F.col("smaller") + F.col("n")))
-    return ranked.join(sizes, list(key)).where(is_middle).groupBy(*key).agg(F.avg(value).alias(name))
+    return lookup(ranked, sizes, key).where(is_middle).groupBy(*key).agg(F.avg(value).alias(name))
 
 
 def sorted_array_median(values: Column | str) -> Column:

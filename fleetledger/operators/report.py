@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import number_rows
 from fleetledger.schemas import SENT
 
@@ -25,7 +26,7 @@ REPORT_COLUMNS = [
 
 def join_failure_details(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add each job's current name, category and flags to its ledger rows."""
-    return ledger.join(jobs.select("job_id", *JOB_ATTRIBUTES), "job_id")
+    return lookup(ledger, jobs.select("job_id", *JOB_ATTRIBUTES), ["job_id"])
 
 
 def number_failures(details: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import commands
 from fleetledger.functions.commands import Quoting
-from fleetledger.operators.sequences import first_per_key
+from fleetledger.operators.joins import lookup
+from fleetledger.operators.sequences import first_per_key, top_per_key
 from fleetledger.schemas import BACKUP_KEY
 
 # The columns that a plan depends on.
@@ -38,24 +39,24 @@ def relocate_files(files: DataFrame, servers: DataFrame, *extra_columns: str) ->
     is_log = F.col("file_type") == commands.LOG_FILE
     directory = F.when(is_log, F.col("default_log_path")).otherwise(F.col("default_data_path"))
     path = F.concat(directory, "logical_name", commands.file_extension("file_type", "file_id"))
-    return (
-        files.select(columns)
-        .distinct()
-        .join(servers, "server_name", "left")
-        .select(*columns, directory.alias("target_directory"), path.alias("target_path"))
-    )
+    placed = lookup(files.select(columns).distinct(), servers, ["server_name"], "left")
+    return placed.select(*columns, directory.alias("target_directory"), path.alias("target_path"))
 
 
 def join_backup_manifest(headers: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
     """Each restorable backup with its relocated files. One without files keeps a single row."""
-    return _restorable(headers).join(relocate_files(files, servers), BACKUP_KEY, "left")
+    backups = _restorable(headers)
+    listed = lookup(relocate_files(files, servers), backups, BACKUP_KEY)
+    bare = backups.join(files.select(BACKUP_KEY).distinct(), BACKUP_KEY, "left_anti")
+    return bare.unionByName(listed, allowMissingColumns=True)
 
 
 def collect_move_clauses(relocated: DataFrame, quoting: Quoting = Quoting.QUOTED) -> DataFrame:
     """Each backup's ``file_count`` and its ``move_clauses`` in file order.
 
     The clauses are null if any file cannot be placed: a partial list would restore that file to
-    wherever it lay on the server that was backed up.
+    wherever it lay on the server that was backed up. A command is a single value, so its clauses
+    have to meet in one task; a database has at most 32,767 files.
     """
     clauses = relocated.withColumn(
         "clause", commands.move_clause("logical_name", "target_path", quoting)
@@ -86,9 +87,20 @@ def plan_restores(
 ) -> DataFrame:
     """One restore command for every backup whose last set names a database."""
     quoting = Quoting(quoting)
-    moves = collect_move_clauses(relocate_files(files, servers), quoting)
+    relocated = relocate_files(files, servers)
+    if quoting == Quoting.VERBATIM:
+        relocated = _files_before_the_cut(relocated)
+    moves = collect_move_clauses(relocated, quoting)
     return render_restore_commands(_restorable(headers), moves, quoting)
 
 
+def _files_before_the_cut(relocated: DataFrame) -> DataFrame:
+    """The files that decide a verbatim command: unplaced ones, then all that can show in it."""
+    shortest_clause = commands.MOVE_CLAUSE.format(logical_name="", target_path="")
+    enough = commands.VERBATIM_LENGTH // len(shortest_clause) + 1
+    order = [F.col("target_path").isNotNull(), "file_id"]
+    return top_per_key(relocated, BACKUP_KEY, order, enough, "rank")
+
+
 def _restorable(headers: DataFrame) -> DataFrame:
     return filter_restorable(pick_backup_header(headers)).select(*BACKUP_KEY, "database_name")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.basic import as_column, or_zero
+from fleetledger.functions.basic import all_present, as_column, or_zero
 from fleetledger.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -64,6 +64,9 @@ def scan(
     """
     sliced = rows.withColumn(_SLICE, slice_by) if slice_by is not None else _cut(rows, key, order)
     place = [*key, _SLICE]
+    # The join below implies this filter for the summaries alone. Stating it for both uses of the
+    # rows keeps their plans alike, so that they share any shuffle upstream.
+    sliced = sliced.where(all_present(*place))
     before = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(*before)
     earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(*before)

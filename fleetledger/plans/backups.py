@@ -24,7 +24,9 @@ def plan_restores(
 ) -> DataFrame:
     """Store one restore command per backup, in place of any earlier plans, and return them."""
     tables = FleetTables(spark, data_dir, export_format)
-    plans = restore.plan_restores(tables.backup_headers, tables.backup_files, tables.servers, quoting)
+    plans = restore.plan_restores(
+        tables.backup_headers, tables.backup_files, tables.servers, quoting
+    )
     return publish_result(plans, output_dir, "restore_plans")
 
 
@@ -51,19 +53,25 @@ def relocate_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what would go wrong with each backup's restore command."""
     tables = FleetTables(spark, data_dir)
-    return restore_checks.restore_readiness(tables.backup_headers, tables.backup_files, tables.servers)
+    return restore_checks.restore_readiness(
+        tables.backup_headers, tables.backup_files, tables.servers
+    )
 
 
 def restore_path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that would overwrite each other if a server restored all its databases."""
     tables = FleetTables(spark, data_dir)
-    return restore_checks.path_collisions(tables.backup_headers, tables.backup_files, tables.servers)
+    return restore_checks.path_collisions(
+        tables.backup_headers, tables.backup_files, tables.servers
+    )
 
 
 def restore_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the disk space that each server directory needs for a complete restore."""
     tables = FleetTables(spark, data_dir)
-    return restore_checks.restore_capacity(tables.backup_headers, tables.backup_files, tables.servers)
+    return restore_checks.restore_capacity(
+        tables.backup_headers, tables.backup_files, tables.servers
+    )
 
 
 def restore_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

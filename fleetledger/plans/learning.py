@@ -105,4 +105,6 @@ def detect_server_anomalies(
 
 
 def _report(metrics: DataFrame, folder: str) -> None:
-    _LOG.info("Model in %s: %s", folder, publish_result(metrics, folder, "metrics").first().asDict())
+    _LOG.info(
+        "Model in %s: %s", folder, publish_result(metrics, folder, "metrics").first().asDict()
+    )

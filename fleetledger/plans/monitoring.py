@@ -40,10 +40,14 @@ def recent_incidents(
 
 def classify_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate failed outcomes with failed steps over all retained history."""
-    return incidents.classify_failures(history.stage_failures(FleetTables(spark, data_dir).run_history))
+    return incidents.classify_failures(
+        history.stage_failures(FleetTables(spark, data_dir).run_history)
+    )
 
 
-def sync_job_catalog(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def sync_job_catalog(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Merge the schedulers' catalog into the stored job dimension and return the dimension."""
     tables = FleetTables(spark, data_dir)
     monitor = _open_monitor(tables, state_dir)
@@ -59,7 +63,7 @@ def monitor_failures(
     as_of: datetime = AS_OF,
     minutes: int = DEFAULT_LOOKBACK_MINUTES,
 ) -> DataFrame:
-    """Sync the catalog, log the lookback's new incidents and return the rows logged at ``as_of``."""
+    """Sync the catalog, log the lookback's new incidents and return this run's ledger rows."""
     tables = FleetTables(spark, data_dir)
     monitor = _open_monitor(tables, state_dir)
     monitor.sync_catalog(tables.job_snapshot, tables.job_categories)

@@ -24,6 +24,6 @@ def expand(sql: str) -> str:
     return _MENTION.sub(lambda mention: f"(\n{statement(mention[1])})", sql)
 
 
-def stated_jobs(module: str) -> list[str]:
-    """The names of the jobs that have a statement, among those of a module in ``plans``."""
-    return sorted(name for name, path in _FILES.items() if path.parent.name == module)
+def has_statement(name: str) -> bool:
+    """Whether the named job's result is stated in SQL. Estimates and models are not."""
+    return name in _FILES

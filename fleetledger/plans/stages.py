@@ -125,7 +125,9 @@ def stage_failures(
     minutes: int = DEFAULT_LOOKBACK_MINUTES,
 ) -> DataFrame:
     """Show the usable failed rows of the lookback, from which a monitor run forms incidents."""
-    return history.stage_failures(FleetTables(spark, data_dir).run_history, as_of, minutes).distinct()
+    return history.stage_failures(
+        FleetTables(spark, data_dir).run_history, as_of, minutes
+    ).distinct()
 
 
 def split_outcomes_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +218,9 @@ def resolve_recipients(
     spark: SparkSession, data_dir: str, *, policy: AlertPolicy = ALERT_POLICY
 ) -> DataFrame:
     """Show who is told about each job."""
-    addressed = alerts.resolve_recipients(FleetTables(spark, data_dir).jobs, policy.default_recipient)
+    addressed = alerts.resolve_recipients(
+        FleetTables(spark, data_dir).jobs, policy.default_recipient
+    )
     return addressed.select("job_id", "server_name", "job_alert_send_email", "recipients")
 
 
@@ -269,7 +273,9 @@ def filter_restorable(spark: SparkSession, data_dir: str) -> DataFrame:
 def relocate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each backed-up file lay, how large it is and where a restore puts it."""
     tables = FleetTables(spark, data_dir)
-    return restore.relocate_files(tables.backup_files, tables.servers, "physical_name", "size_bytes")
+    return restore.relocate_files(
+        tables.backup_files, tables.servers, "physical_name", "size_bytes"
+    )
 
 
 def join_backup_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,5 +55,5 @@ class FileSystem:
             raise FileExistsError(path)
 
     def remove_tree(self, folder: str) -> None:
-        """Remove a scratch folder that this run has made."""
+        """Remove a folder that this run has made itself, under a new random name."""
         self._files.delete(self._path(folder), True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds
 from fleetledger.operators.catalog import enrich_category
+from fleetledger.operators.joins import lookup
 from fleetledger.schemas import BACKUP_KEY
 from fleetledger.sources.store import publish_result
 from fleetledger.sources.tables import FleetTables
@@ -39,5 +40,5 @@ def load_backup_files(
     """
     files = FleetTables(spark, export_dir, fmt).backup_files.distinct()
     known = headers.select(BACKUP_KEY).distinct().withColumn("has_header", F.lit(True))
-    flagged = files.join(known, BACKUP_KEY, "left").withColumn("has_header", holds("has_header"))
+    flagged = lookup(files, known, BACKUP_KEY, "left").withColumn("has_header", holds("has_header"))
     return publish_result(flagged, output_dir, "backup_files")

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from fleetledger.functions.basic import all_of, all_present, holds
+from fleetledger.functions.basic import all_of, all_present
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import HISTORY_EXPORTS, HISTORY_KEY, HISTORY_RECORD, STRING, declare
-from fleetledger.sources.tables import conform
+from fleetledger.sources.tables import lower_guids
 
 REQUIRED_COLUMNS = ("server_name", "instance_id", "job_id_guid", "step_id", "run_status")
 
@@ -24,6 +23,9 @@ _CSV_RECORD = r"\A{}\z".format(
     ",".join(_CSV_TEXT if field.dataType == STRING else _CSV_INTEGER for field in HISTORY_RECORD)
 )
 
+_UNPARSED = "unparsed"
+_PARSED_RECORD = declare(HISTORY_RECORD, **{_UNPARSED: STRING})
+
 
 def parse_records(exports: DataFrame) -> DataFrame:
     """Add the history columns and ``is_malformed`` to each raw record.
@@ -31,18 +33,22 @@ def parse_records(exports: DataFrame) -> DataFrame:
     Only malformed records keep their ``raw_record``, so that the text is not carried twice.
     """
     raw, fmt = F.col("raw_record"), F.col("export_format")
+    schema, options = _PARSED_RECORD.simpleString(), {"columnNameOfCorruptRecord": _UNPARSED}
     # Inside brackets, text that trails the JSON object is an error or a second element.
-    as_array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    bracketed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    record = F.when(
+        (fmt == "csv") & raw.rlike(_CSV_RECORD), F.from_csv(raw, schema, {**options, "escape": '"'})
+    ).when(_is_strict_json(F.col("json")), F.from_json(raw, schema, options))
     parsed = (
-        exports.withColumn("json", F.when(fmt == "json", as_array))
-        .withColumn("csv", F.when((fmt == "csv") & raw.rlike(_CSV_RECORD), _csv_fields(raw)))
-        .withColumn("record", F.coalesce(_csv_record(F.col("csv")), _json_record(F.col("json"))))
+        exports.withColumn("json", F.when(fmt == "json", bracketed))
+        .withColumn("record", record)
         .select(*HISTORY_EXPORTS.names, "record.*")
     )
+    is_malformed = F.col(_UNPARSED).isNotNull() | ~all_present(*REQUIRED_COLUMNS)
     return (
-        conform(parsed, declare(HISTORY_EXPORTS, HISTORY_RECORD))
-        .withColumn("is_malformed", ~all_present(*REQUIRED_COLUMNS))
-        .withColumn("raw_record", F.when(F.col("is_malformed"), raw))
+        lower_guids(parsed)
+        .withColumns({"is_malformed": is_malformed, "raw_record": F.when(is_malformed, raw)})
+        .drop(_UNPARSED)
     )
 
 
@@ -58,30 +64,14 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_malformed").select(HISTORY_EXPORTS.names)
 
 
-def _csv_fields(raw: Column) -> Column:
-    all_text = ", ".join(f"{name} STRING" for name in HISTORY_RECORD.names)
-    return F.from_csv(raw, all_text, {"escape": '"'})
-
-
-def _csv_record(fields: Column) -> Column:
-    """Type the fields of a CSV record; null if a number is out of range."""
-    values = {field.name: fields[field.name].try_cast(field.dataType) for field in HISTORY_RECORD}
-    in_range = all_of(fields[name].isNull() | value.isNotNull() for name, value in values.items())
-    record = F.struct(*[value.alias(name) for name, value in values.items()])
-    return F.when(fields.isNotNull() & in_range, record)
-
-
-def _json_record(array: Column) -> Column:
-    """Type the members of a lone JSON object; null if one is of another type or out of range."""
-    values, fits = zip(*[_json_member(array, field) for field in HISTORY_RECORD])
-    stands_alone = F.try_variant_get(array, "$[1]", "variant").isNull()
-    return F.when(stands_alone & all_of(fits), F.struct(*values))
+def _is_strict_json(array: Column) -> Column:
+    """Whether the array has one element, in which no text column holds another kind of value."""
 
+    def kind_at(path: str) -> Column:
+        return F.coalesce(
+            F.schema_of_variant(F.try_variant_get(array, path, "variant")), F.lit("VOID")
+        )
 
-def _json_member(array: Column, field: StructField) -> tuple[Column, Column]:
-    member = F.try_variant_get(array, f"$[0].{field.name}", "variant")
-    value = member.try_cast(field.dataType)
-    expected_type = "STRING" if field.dataType == STRING else "BIGINT"
-    is_absent = member.isNull() | F.is_variant_null(member)
-    is_typed = (F.schema_of_variant(member) == expected_type) & value.isNotNull()
-    return value.alias(field.name), is_absent | holds(is_typed)
+    texts = [field.name for field in HISTORY_RECORD if field.dataType == STRING]
+    stands_alone = array.isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull()
+    return stands_alone & all_of(kind_at(f"$[0].{name}").isin("STRING", "VOID") for name in texts)

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a folder that it is reading, and a job can die between two writes. So rows
 always go to a fresh folder, and a small numbered JSON file, written last, lists the folders that
-make up each table. Folders that no such file lists are invisible, and nothing is ever deleted.
+make up each table. Folders that it does not list are invisible. Nothing published is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.concurrency import side_by_side
 from fleetledger.scratch import new_folder
 from fleetledger.sources.filesystem import FileSystem
-from fleetledger.sources.tables import conform
+from fleetledger.sources.tables import lower_guids
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,11 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether any folder is published for the table."""
-        return bool(self._folders.get(table.name))
+        return table.name in self._folders
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up the named table."""
+        return list(self._folders.get(name, []))
 
     def mark(self, name: str) -> str | int | None:
         """A progress note, such as the last batch that was published."""
@@ -59,19 +63,18 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table's published rows. Later changes do not affect the returned DataFrame."""
         home = f"{self.root}/{table.name}/"
-        folders = self._folders.get(table.name, [])
+        folders = self.folders(table.name)
         written = [folder for folder in folders if folder.startswith(home)]
         adopted = [folder for folder in folders if not folder.startswith(home)]
         parts = [
-            conform(self.spark.read.schema(table.schema).parquet(path), table.schema)
+            lower_guids(self.spark.read.schema(table.schema).parquet(path))
             for path in adopted
         ]
         if written:
             reader = self.spark.read.schema(table.schema).option("basePath", home)
-            parts.append(reader.parquet(*written).select(table.schema.names))
+            parts.append(reader.parquet(*written).to(table.schema))
         if not parts:
-            nulls = [F.lit(None).cast(col.dataType).alias(col.name) for col in table.schema]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
+            return self.spark.range(0).limit(0).to(table.schema)
         return functools.reduce(DataFrame.unionByName, parts)
 
     def publish(
@@ -82,16 +85,23 @@ class Store:
         clear: Iterable[Table] = (),
         marks: Mapping[str, str | int] | None = None,
     ) -> None:
-        """Write the given rows, then make all changes and marks visible in one step."""
-        changed: dict[str, list[str]] = {table.name: [] for table in clear}
-        for table, rows in (replace or {}).items():
-            changed[table.name] = [self._write(table, rows)]
-        for table, rows in (append or {}).items():
-            changed[table.name] = [*self._folders.get(table.name, []), self._write(table, rows)]
-        self._commit(changed, marks or {})
+        """Write the given rows, then make all changes and marks visible in one step.
+
+        Appending no rows is no change, and without any change there is no new version.
+        """
+        append, replace = append or {}, replace or {}
+
+        def write(table: Table) -> tuple[str, list[str]]:
+            if table in replace:
+                return table.name, [self._write(table, replace[table])]
+            added = self._write_unless_empty(table, append[table])
+            return table.name, self.folders(table.name) + added
+
+        written = dict(side_by_side(self.spark, write, [*replace, *append]))
+        self._commit({table.name: [] for table in clear} | written, marks or {})
 
     def adopt(self, paths: Mapping[Table, str]) -> None:
-        """Start an empty store from existing Parquet tables, which are neither copied nor changed."""
+        """Start an empty store from existing Parquet tables, without copying or changing them."""
         if self.version:
             raise ValueError(f"{self.root} already holds tables")
         folders = {
@@ -107,16 +117,26 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.root}/{table.name}/batch=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows = rows.select([F.col(col.name).cast(col.dataType) for col in table.schema])
+        rows = rows.to(table.schema)
         if table.partition_by:
             # Unlike a repartition, a rebalance spreads one large value over several tasks.
             rows = rows.hint("rebalance", table.partition_by)
         rows.write.parquet(folder, partitionBy=table.partition_by)
         return folder
 
+    def _write_unless_empty(self, table: Table, rows: DataFrame) -> list[str]:
+        folder = self._write(table, rows)
+        if not self.spark.read.schema(table.schema).parquet(folder).isEmpty():
+            return [folder]
+        self._files.remove_tree(folder)
+        return []
+
     def _commit(self, changed: Mapping[str, list[str]], marks: Mapping[str, str | int]) -> None:
+        folders = {name: paths for name, paths in {**self._folders, **changed}.items() if paths}
+        marks = {**self._marks, **marks}
+        if (folders, marks) == (self._folders, self._marks):
+            return
         version = self.version + 1
-        folders, marks = {**self._folders, **changed}, {**self._marks, **marks}
         listing = json.dumps({"version": version, "folders": folders, "marks": marks}, indent=1)
         self._files.create_text(f"{self.root}/_versions/{version:012d}.json", listing)
         self.version, self._folders, self._marks = version, folders, marks
@@ -128,6 +148,15 @@ def publish_result(rows: DataFrame, root: str | None, name: str) -> DataFrame:
     Without a ``root`` the table goes to a new scratch folder.
     """
     spark = rows.sparkSession
-    store, table = Store(spark, root or new_folder(spark, name)), Table(name, rows.schema)
+    store = Store(spark, root or new_folder(spark, name))
+    table = Table(name, rows.schema.toNullable())
     store.publish(replace={table: rows})
     return store.read(table)
+
+
+def read_result(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table that :func:`publish_result` stored."""
+    folders = Store(spark, root).folders(name)
+    if not folders:
+        raise FileNotFoundError(f"{root} holds no table {name!r}")
+    return spark.read.parquet(*folders)

@@ -6,17 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetledger import schemas
 from fleetledger.sources.exports import read_export
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Keep the schema's columns and lower-case the GUIDs among them, as all operators expect."""
-    return rows.select(
-        [F.lower(name).alias(name) if name in schemas.GUID_COLUMNS else name for name in schema.names]
-    )
+def lower_guids(rows: DataFrame) -> DataFrame:
+    """Lower-case the GUID columns, as all operators expect."""
+    guids = schemas.GUID_COLUMNS.intersection(rows.columns)
+    return rows.withColumns({name: F.lower(name) for name in guids})
 
 
 def _table(name: str, doc: str) -> property:
@@ -53,5 +51,6 @@ class FleetTables:
         """Scan the named table."""
         schema, path = schemas.TABLES[name], self.path(name)
         if self.export_format:
-            return conform(read_export(self.spark, path, schema, self.export_format), schema)
-        return conform(self.spark.read.schema(schema).parquet(path), schema)
+            return lower_guids(read_export(self.spark, path, schema, self.export_format))
+        # A folder that is split by a column yields that column last, so the order is restored.
+        return lower_guids(self.spark.read.schema(schema).parquet(path).to(schema))

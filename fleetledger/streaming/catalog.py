@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger import schemas
 from fleetledger.functions.basic import holds
 from fleetledger.operators.catalog import SNAPSHOT_TO_DIMENSION, enrich_category
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import assign_keys
 from fleetledger.schemas import JOB_KEY, LONG, STRING, TIME, declare, subset
 from fleetledger.scratch import materialize
@@ -55,9 +56,10 @@ class CatalogSyncStream(StoreStreamJob):
         )
         is_deleted = F.col("sightings") < F.col("snapshots_since")
         return (
-            store.read(TRACKED_JOBS)
-            .join(chances, ["server_name", "applied_at"])
-            .withColumns({"is_enabled": F.col("is_enabled") & ~is_deleted, "is_deleted": is_deleted})
+            lookup(store.read(TRACKED_JOBS), chances, ["server_name", "applied_at"])
+            .withColumns(
+                {"is_enabled": F.col("is_enabled") & ~is_deleted, "is_deleted": is_deleted}
+            )
             .select(*JOB_KEY, "job_id", *_MIRRORED, "is_deleted", "applied_at")
         )
 
@@ -68,7 +70,9 @@ class CatalogSyncStream(StoreStreamJob):
         inserted = assign_keys(merged.where(is_new).drop("job_id"), stored, "job_id", JOB_KEY)
         snapshots = store.read(SNAPSHOTS).union(rows.select(SNAPSHOTS.schema.names)).distinct()
         store.publish(
-            replace={TRACKED_JOBS: merged.where(~is_new).unionByName(inserted), SNAPSHOTS: snapshots},
+            replace={
+                TRACKED_JOBS: merged.where(~is_new).unionByName(inserted), SNAPSHOTS: snapshots
+            },
             marks=marks,
         )
 

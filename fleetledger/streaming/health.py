@@ -11,6 +11,7 @@ from fleetledger.analytics.reliability import number_streaks
 from fleetledger.functions.basic import holds, or_zero
 from fleetledger.functions.packed import FAILED, SUCCEEDED
 from fleetledger.operators.history import has_status, is_outcome
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key, top_per_key
 from fleetledger.schemas import JOB_KEY, LONG, RUN_HISTORY, STRING, declare, subset
 from fleetledger.scratch import materialize
@@ -57,7 +58,9 @@ class JobHealthStream(StoreStreamJob):
             .select(*JOB_KEY, "last.*", "failed_runs")
         )
         went_down = (
-            top_per_key(runs.where(has_status(FAILED)), [*JOB_KEY, "streak"], _ORDER, self.threshold, "n")
+            top_per_key(
+                runs.where(has_status(FAILED)), [*JOB_KEY, "streak"], _ORDER, self.threshold, "n"
+            )
             .withColumn("failed_runs", F.col("carried") + F.col("n"))
             .where(F.col("failed_runs") == self.threshold)
             .withColumn("new_state", F.lit("down"))
@@ -77,8 +80,7 @@ def _continue_streaks(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """The unseen outcomes with their ``streak``, and the failures ``carried`` into that streak."""
     before = stored.select(*JOB_KEY, F.struct(*_ORDER).alias("seen_up_to"), "failed_runs")
     unseen = (
-        outcomes.distinct()
-        .join(before, JOB_KEY, "left")
+        lookup(outcomes.distinct(), before, JOB_KEY, "left")
         .where(~holds(F.struct(*_ORDER) <= F.col("seen_up_to")))
         .drop("seen_up_to")
     )

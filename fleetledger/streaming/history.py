@@ -70,7 +70,9 @@ class FailureRateStream(FileStreamJob):
             self.clock.watermark(runs, history, "end_time", self.wait_seconds)
             .dropDuplicates([*HISTORY_KEY, EVENT_TIME])
             .groupBy("server_name", F.window(EVENT_TIME, self.period, self.slide))
-            .agg(F.count("*").alias("run_count"), F.count_if(has_status(FAILED)).alias("failed_runs"))
+            .agg(
+                F.count("*").alias("run_count"), F.count_if(has_status(FAILED)).alias("failed_runs")
+            )
             .where(F.col("failed_runs") > 0)
             .withColumn("period_start", as_wall_clock("window.start"))
             .withColumn("failure_rate", F.col("failed_runs") / F.col("run_count"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fleetledger import schemas
 from fleetledger.scratch import materialize, scratch_scope
 from fleetledger.sources.store import Store
-from fleetledger.sources.tables import conform
+from fleetledger.sources.tables import lower_guids
 
 
 def read_stream(
@@ -23,7 +23,7 @@ def read_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return conform(reader.parquet(path), schema)
+    return lower_guids(reader.parquet(path))
 
 
 class StreamJob(ABC):

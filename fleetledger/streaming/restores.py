@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger import schemas
 from fleetledger.functions.commands import Quoting
 from fleetledger.operators import restore
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import BACKUP_KEY, LONG, STRING, declare, subset
 from fleetledger.sources.store import Store, Table
@@ -44,7 +45,11 @@ class RestorePlanStream(StoreStreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, servers: DataFrame, quoting: Quoting = Quoting.QUOTED
+        self,
+        spark: SparkSession,
+        folder: str,
+        servers: DataFrame,
+        quoting: Quoting = Quoting.QUOTED,
     ) -> None:
         super().__init__(spark, folder)
         self.servers, self.quoting = servers, quoting
@@ -62,7 +67,7 @@ class RestorePlanStream(StoreStreamJob):
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         touched = rows.select(BACKUP_KEY).distinct()
-        known = store.read(MANIFESTS).join(touched, BACKUP_KEY, "left_semi").unionByName(rows)
+        known = lookup(store.read(MANIFESTS), touched, BACKUP_KEY, "left_semi").unionByName(rows)
         is_file = F.col("file_id").isNotNull()
         relocated = restore.relocate_files(known.where(is_file), self.servers)
         revisions = restore.render_restore_commands(

@@ -54,7 +54,9 @@ class ArrivalClock:
     ) -> DataFrame:
         """Add a watermarked ``event_time`` to ``rows``, which were derived from ``source``."""
         delay = f"{delay_seconds + self._disorder_seconds} seconds"
-        beats = self._spark.readStream.schema(f"{EVENT_TIME} TIMESTAMP").parquet(f"{self._heartbeats}/*")
+        beats = self._spark.readStream.schema(f"{EVENT_TIME} TIMESTAMP").parquet(
+            f"{self._heartbeats}/*"
+        )
         ticks = source.select(as_instant(self._arrival).alias(EVENT_TIME)).unionByName(beats)
         events = rows.withColumns({EVENT_TIME: as_instant(event_time), "is_event": F.lit(True)})
         # Ticks are dropped once they have moved the watermark. The filter names the event time,
