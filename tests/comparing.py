@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,19 +15,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each fleet table in the folder."""
     connection = duckdb.connect()
     for name in schemas.TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Require the same columns, types and rows, in any row order."""
+    """Require the same columns, types and rows, in any row order, and at least one row."""
     actual = result.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"\n{got}\n!=\n{wanted}"
 
@@ -41,7 +38,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [place for place, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
+    exact = [
+        place for place, field in enumerate(table.schema) if not pa.types.is_floating(field.type)
+    ]
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[place] is None, row[place]) for place in exact])
 
