@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,58 +15,40 @@ from fleetledger.operators.joins import lookup, tiled_join
 from fleetledger.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
+_BITMAP_WORDS = 8
 
 
-def co_failing_job_pairs(
-    ledger: DataFrame, *, min_shared_hours: int = 3, min_overlap: Fraction = Fraction(1, 4)
-) -> DataFrame:
-    """Pairs of jobs on one server whose sets of failing hours largely coincide.
+@dataclass(frozen=True)
+class Similarity:
+    """Two jobs fail together if they share enough hours, in number and as a part of all theirs."""
 
-    An exact similarity join with prefix and position filters (Xiao et al., "Efficient Similarity
-    Joins for Near Duplicate Detection", 2008). Each job's hours are ordered from rare to crowded.
-    Two similar jobs must share one of their rarest hours, so only those are joined, and the hour
-    of an outage that hit every job does not pair every job with every other.
-    """
-    profiles = materialize(_failing_hours(ledger).where(F.size("hours") >= min_shared_hours))
+    min_shared_hours: int = 3
+    min_overlap: Fraction = Fraction(1, 4)
 
-    def needed(size: Column, other_size: Column) -> Column:
-        share = min_overlap / (1 + min_overlap)
-        return F.greatest(_ceil_share(size + other_size, share), F.lit(min_shared_hours))
+    def needed(self, hours: Column, other_hours: Column) -> Column:
+        """How many hours two jobs with these numbers of failing hours must share."""
+        return self._at_least(hours + other_hours, self.min_overlap / (1 + self.min_overlap))
 
-    entries = profiles.select(
-        "server_name",
-        "job_id",
-        F.size("hours").alias("size"),
-        F.posexplode("hours").alias("at", "hour"),
-    ).select(
-        "server_name",
-        "hour",
-        F.struct("size", "job_id", (F.col("size") - F.col("at")).alias("remaining")).alias("job"),
-    )
-    size, remaining = F.col("job.size"), F.col("job.remaining")
-    smaller = entries.where(remaining >= needed(size, size))
-    larger = entries.where(
-        remaining >= F.greatest(_ceil_share(size, min_overlap), F.lit(min_shared_hours))
-    )
-    meetings = tiled_join(
-        larger.withColumnRenamed("job", "large"),
-        smaller.withColumnRenamed("job", "small"),
-        ["server_name", "hour"],
-    )
-    could_share = F.least("small.remaining", "large.remaining")
-    candidates = (
-        meetings.where(
-            (F.col("small") < F.col("large"))
-            & (could_share >= needed(F.col("small.size"), F.col("large.size")))
-        )
-        .select(
-            "server_name",
-            F.least("small.job_id", "large.job_id").alias("job_id_a"),
-            F.greatest("small.job_id", "large.job_id").alias("job_id_b"),
-        )
-        .distinct()
-    )
+    def needed_with_any(self, hours: Column) -> Column:
+        """How many hours a job must share with a partner, however few that has."""
+        return self._at_least(hours, self.min_overlap)
 
+    def _at_least(self, count: Column, share: Fraction) -> Column:
+        rounded_up = quotient(count * share.numerator + share.denominator - 1, share.denominator)
+        return F.greatest(rounded_up, F.lit(self.min_shared_hours))
+
+
+def co_failing_job_pairs(ledger: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Pairs of jobs on one server whose sets of failing hours largely coincide.
+
+    The result is exact: candidates are ruled out only by bounds that no true pair can break.
+    """
+    profiles = materialize(
+        _failing_hours(ledger)
+        .where(F.size("hours") >= similarity.min_shared_hours)
+        .withColumn("bitmap", _bitmap("hours"))
+    )
+    candidates = _candidate_pairs(profiles, similarity)
     for side in "ab":
         hours = profiles.select(F.col("job_id").alias(f"job_id_{side}"), F.col("hours").alias(side))
         candidates = lookup(candidates, hours, [f"job_id_{side}"])
@@ -79,7 +62,7 @@ def co_failing_job_pairs(
             F.size("b").cast("long").alias("hours_b"),
             F.size(F.array_intersect("a", "b")).cast("long").alias("shared_hours"),
         )
-        .where(shared >= needed(hours_a, hours_b))
+        .where(shared >= similarity.needed(hours_a, hours_b))
         .withColumn("overlap", shared / (hours_a + hours_b - shared))
     )
 
@@ -156,8 +139,59 @@ def _failing_hours(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _ceil_share(count: Column, share: Fraction) -> Column:
-    return quotient(count * share.numerator + share.denominator - 1, share.denominator)
+def _bitmap(hours: str) -> Column:
+    """A few 64-bit words in which each hour sets one bit."""
+    bits = F.transform(hours, lambda hour: F.pmod(F.hash(hour), F.lit(64 * _BITMAP_WORDS)))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def word(number: Column) -> Column:
+        own = F.filter(bits, lambda bit: quotient(bit, 64) == number)
+        masks = F.transform(own, lambda bit: F.call_function("shiftleft", one, bit % 64))
+        return F.aggregate(masks, zero, lambda so_far, mask: so_far.bitwiseOR(mask))
+
+    return F.transform(F.lit(list(range(_BITMAP_WORDS))), word)
+
+
+def _candidate_pairs(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that could be similar, found without pairing all jobs of a server or of an hour.
+
+    Two similar jobs must share one of their rarest hours, so only those are joined, and an outage
+    that hit every job pairs none (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). Each bit in which two bitmaps differ is an hour that is not shared, which
+    dismisses chance meetings before any shuffle (Sandes et al., "Bitmap Filter", 2017).
+    """
+    size, remaining = F.col("job.size"), F.col("job.remaining")
+    job = F.struct("size", "job_id", (F.col("size") - F.col("at")).alias("remaining"), "bitmap")
+    entries = profiles.select(
+        "*", F.size("hours").alias("size"), F.posexplode("hours").alias("at", "hour")
+    ).select("server_name", "hour", job.alias("job"))
+    as_larger = entries.where(remaining >= similarity.needed_with_any(size))
+    as_smaller = entries.where(remaining >= similarity.needed(size, size))
+    meetings = tiled_join(
+        as_larger.withColumnRenamed("job", "large"),
+        as_smaller.withColumnRenamed("job", "small"),
+        ["server_name", "hour"],
+    )
+    small, large = F.col("small"), F.col("large")
+    unshared = sum(
+        F.bit_count(small["bitmap"][word].bitwiseXOR(large["bitmap"][word]))
+        for word in range(_BITMAP_WORDS)
+    )
+    could_share = F.least(
+        small["remaining"],
+        large["remaining"],
+        quotient(small["size"] + large["size"] - unshared, 2),
+    )
+    is_possible = could_share >= similarity.needed(small["size"], large["size"])
+    return (
+        meetings.where((small < large) & is_possible)
+        .select(
+            "server_name",
+            F.least("small.job_id", "large.job_id").alias("job_id_a"),
+            F.greatest("small.job_id", "large.job_id").alias("job_id_b"),
+        )
+        .distinct()
+    )
 
 
 def _blame(ledger: DataFrame, within_seconds: int) -> DataFrame:

@@ -15,16 +15,19 @@ from fleetledger.analytics.backup_sets import (
     DIFFERENTIAL,
     FULL,
     LOG,
+    is_type,
     newest_per_database,
     set_catalog,
     usable,
 )
-from fleetledger.functions.basic import holds
+from fleetledger.functions import commands
+from fleetledger.functions.basic import fill_template, holds
 from fleetledger.functions.clock import moment
 from fleetledger.operators.graphs import follow_chains, follow_to_root
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.restore import collect_move_clauses, relocate_files
 from fleetledger.operators.sequences import highest, lowest, scan, total
-from fleetledger.schemas import DATABASE_KEY
+from fleetledger.schemas import BACKUP_KEY, DATABASE_KEY
 from fleetledger.scratch import materialize
 
 _FINISH = "backup_finish_date"
@@ -115,6 +118,43 @@ def restore_chains(headers: DataFrame, target: datetime) -> DataFrame:
     )
 
 
+def restore_script(
+    headers: DataFrame, files: DataFrame, servers: DataFrame, target: datetime
+) -> DataFrame:
+    """The ``statement`` for each step of :func:`restore_chains`, naming every stripe of its set.
+
+    The full set's files are moved if its backup lists them, and its statement is null if one of
+    them cannot be placed. Only the log that reaches the target recovers the database, so that a
+    chain that ends early can still be continued.
+    """
+    steps = restore_chains(headers, target)
+    device = fill_template(commands.DEVICE, path=commands.escape_literal("backup_path"))
+    # A set has at most 64 stripes.
+    devices = (
+        headers.where(F.col("backup_set_guid").isNotNull())
+        .groupBy("backup_set_guid")
+        .agg(F.array_join(F.sort_array(F.collect_set(device)), ", ").alias("devices"))
+    )
+    moves = collect_move_clauses(relocate_files(files, servers))
+    is_listed = (F.col("set_position") == 1) & F.col("file_count").isNotNull()
+    move_clauses = F.when(is_listed, F.col("move_clauses")).otherwise("")
+    stop = f"STOPAT = N'{target.isoformat(timespec='milliseconds')}', RECOVERY"
+    statement = fill_template(
+        commands.CHAIN_STEP,
+        subject=F.when(is_type(LOG), "LOG").otherwise("DATABASE"),
+        database=commands.bracketed("database_name"),
+        devices=F.col("devices"),
+        position=F.col("set_position"),
+        options=(
+            F.when(is_type(FULL), F.concat(F.lit("REPLACE, NORECOVERY"), move_clauses))
+            .when(is_type(LOG) & (F.col(_FINISH) >= moment(target)), stop)
+            .otherwise("NORECOVERY")
+        ),
+    )
+    placed = lookup(steps.join(devices, "backup_set_guid"), moves, BACKUP_KEY, "left")
+    return placed.select(*DATABASE_KEY, "step_no", statement.alias("statement"), "reaches_target")
+
+
 def _logs(sets: DataFrame) -> DataFrame:
     return usable(sets, LOG).where(F.col("first_lsn") < F.col("last_lsn"))
 

@@ -20,11 +20,12 @@ from fleetledger.plans import (
     learning,
     monitoring,
     stages,
+    streams,
 )
 from fleetledger.session import build_session
 from fleetledger.sources.exports import FORMATS
 
-JOB_MODULES = (monitoring, ingestion, backups, job_reports, failure_reports, learning, stages)
+_MODULES = (monitoring, ingestion, backups, job_reports, failure_reports, learning, streams, stages)
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 # The option for each keyword that some job takes.
@@ -35,6 +36,8 @@ _OPTIONS = {
     "collected_at": {**_TIME, "help": "when the delivery arrived (default: now)"},
     "target": {**_TIME, "required": True, "help": "the moment to restore to"},
     "cutoff": {**_TIME, "required": True, "help": "learn from what happened before this moment"},
+    "first_poll": {**_TIME, "required": True, "help": "when the polling schedule begins"},
+    "poll_minutes": {"type": int, "help": "time between polls"},
     "minutes": {"type": int, "help": "length of the lookback"},
     "retention_days": {"type": int, "help": "how far back restores must remain possible"},
     "quoting": {"choices": [mode.value for mode in Quoting], "help": "how names are written"},
@@ -65,7 +68,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-to-run job by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

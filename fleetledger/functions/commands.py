@@ -12,6 +12,8 @@ from fleetledger.functions.basic import as_column, fill_template
 # The syntax of a restore command and the extensions of restored files.
 OPENING = "RESTORE DATABASE {database} FROM DISK = N'{path}' WITH REPLACE,STATS=2,RECOVERY"
 MOVE_CLAUSE = ", MOVE N'{logical_name}' TO N'{target_path}'"
+CHAIN_STEP = "RESTORE {subject} {database} FROM {devices} WITH FILE = {position}, {options}"
+DEVICE = "DISK = N'{path}'"
 PRIMARY_EXTENSION, SECONDARY_EXTENSION, LOG_EXTENSION = ".mdf", ".ndf", ".ldf"
 DATA_FILE, LOG_FILE = "D", "L"
 PRIMARY_FILE_ID = 1

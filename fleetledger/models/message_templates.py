@@ -19,11 +19,12 @@ from fleetledger.scratch import materialize
 
 SLOT = "<*>"
 
+_VALUE = f"{QUOTED_NAME}|{NUMBER}"
 _TOKEN = rf"(?:{QUOTED_NAME}|\S)++"
 
 
 def tag_messages(history: DataFrame, *, min_variants: int = 4, max_passes: int = 3) -> DataFrame:
-    """Each history row once, with its template and the ``slot_values``: the words that fill it.
+    """Each history row once, with its template and the ``slot_values`` that fill it.
 
     All three are null for a row without a message. ``template_id`` depends only on the template.
     Each pass can find variables that were hidden by others in the same line.
@@ -32,18 +33,28 @@ def tag_messages(history: DataFrame, *, min_variants: int = 4, max_passes: int =
     shapes = materialize(history.select("message").dropna().distinct().select(_shape()).distinct())
     templates = materialize(_mine(shapes, min_variants, max_passes))
     tokens = F.regexp_extract_all("message", F.lit(_TOKEN), 0)
-    values = F.array_compact(F.zip_with(tokens, "is_slot", lambda token, slot: F.when(slot, token)))
+    values = F.flatten(F.zip_with(tokens, "pattern", _slot_values))
     return lookup(rows.select("*", _shape()), templates, ["shape"], "left").select(
         *HISTORY_KEY, "template_id", "template", values.alias("slot_values")
     )
 
 
 def _shape() -> Column:
-    return F.regexp_replace("message", f"{QUOTED_NAME}|{NUMBER}", SLOT).alias("shape")
+    return F.regexp_replace("message", _VALUE, SLOT).alias("shape")
+
+
+def _slot_values(token: Column, pattern: Column) -> Column:
+    """What one word of a message puts into the slots of the template's word in its place."""
+    inner_values = F.regexp_extract_all(token, F.lit(_VALUE), 0)
+    return (
+        F.when(pattern == SLOT, F.array(token))
+        .when(pattern.contains(SLOT), inner_values)
+        .otherwise(F.array())
+    )
 
 
 def _mine(shapes: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
-    """Each shape's template, and for each of its words whether it ``is_slot``."""
+    """Each shape's template, and as ``pattern`` the template's word for each word of the shape."""
     occurrences = shapes.select(
         "shape", F.posexplode(F.split("shape", r"[\r\n]+")).alias("place", "line")
     )
@@ -62,7 +73,7 @@ def _mine(shapes: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
         "shape",
         F.xxhash64(template).alias("template_id"),
         template.alias("template"),
-        F.transform(F.flatten("lines"), lambda token: token.contains(SLOT)).alias("is_slot"),
+        F.flatten("lines").alias("pattern"),
     )
 
 

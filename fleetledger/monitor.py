@@ -167,12 +167,16 @@ class Monitor:
 
         Failed rows with impossible times, missing values or unknown jobs are quarantined.
         """
-        jobs = self.jobs
-        logged = self.store.read(LEDGER).unionByName(self.archive.drop("failure_month"))
-        found = incidents.classify_failures(history.stage_failures(run_history, as_of, minutes))
+        jobs, live, archive = self.jobs, self.store.read(LEDGER), self.archive
+        staged = history.stage_failures(run_history, as_of, minutes)
         rejected = history.rejected_failures(run_history, jobs, as_of, minutes)
         with scratch_scope(self.spark):
-            new_rows = ledger.new_ledger_rows(found, jobs, logged)
+            unlogged = ledger.exclude_logged(incidents.classify_failures(staged), live)
+            if self.store.has(ARCHIVE):
+                archived = history.within_instances_of(archive, staged)
+                unlogged = ledger.exclude_logged(unlogged, archived)
+            ever_logged = live.unionByName(archive.drop("failure_month"))
+            new_rows = ledger.new_ledger_rows(unlogged, jobs, ever_logged)
             self.store.publish(
                 append={
                     LEDGER: new_rows.withColumn("logged_at", moment(as_of)),

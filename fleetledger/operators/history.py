@@ -16,6 +16,7 @@ from fleetledger.functions.basic import all_present, or_zero
 from fleetledger.functions.clock import moment, plus_seconds
 from fleetledger.operators.joins import lookup
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY
+from fleetledger.scratch import materialize
 
 DEFAULT_LOOKBACK_MINUTES = 1440
 
@@ -153,3 +154,19 @@ def rejected_failures(
         .where(F.col("reason").isNotNull())
         .distinct()
     )
+
+
+def within_instances_of(stored: DataFrame, recent: DataFrame) -> DataFrame:
+    """The keys in a large table that lie within each server's range of recent instance ids.
+
+    Instance ids grow with time, so few do. The ranges are one row per server and are written out
+    first, so that Spark knows their size and can filter the large table without shuffling it.
+    """
+    ranges = recent.groupBy("server_name").agg(
+        F.min("instance_id").alias("first_id"), F.max("instance_id").alias("last_id")
+    )
+    return (
+        lookup(stored.select(HISTORY_KEY), materialize(ranges), ["server_name"])
+        .where(F.col("instance_id").between(F.col("first_id"), F.col("last_id")))
+        .select(HISTORY_KEY)
+    )

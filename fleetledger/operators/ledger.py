@@ -23,11 +23,11 @@ def exclude_logged(incidents: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(incidents, ledger.select(HISTORY_KEY).distinct(), HISTORY_KEY, "left_anti")
 
 
-def new_ledger_rows(incidents: DataFrame, jobs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows to append for the incidents of known jobs that are not logged yet."""
-    unlogged = attach_job_key(exclude_logged(incidents, ledger), jobs)
+def new_ledger_rows(unlogged: DataFrame, jobs: DataFrame, ever_logged: DataFrame) -> DataFrame:
+    """Unsent ledger rows for the incidents of known jobs, with ids that were never used before."""
     order = ["job_start_time", "server_name", "incident_id"]
-    return assign_keys(unlogged, ledger, "job_failure_id", order).withColumn(SENT, F.lit(False))
+    keyed = assign_keys(attach_job_key(unlogged, jobs), ever_logged, "job_failure_id", order)
+    return keyed.withColumn(SENT, F.lit(False))
 
 
 def filter_pending(ledger: DataFrame) -> DataFrame:

@@ -23,10 +23,7 @@ def plan_restores(
     export_format: str | None = None,
 ) -> DataFrame:
     """Store one restore command per backup, in place of any earlier plans, and return them."""
-    tables = FleetTables(spark, data_dir, export_format)
-    plans = restore.plan_restores(
-        tables.backup_headers, tables.backup_files, tables.servers, quoting
-    )
+    plans = restore.plan_restores(*_manifests(spark, data_dir, export_format), quoting)
     return publish_result(plans, output_dir, "restore_plans")
 
 
@@ -52,26 +49,17 @@ def relocate_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what would go wrong with each backup's restore command."""
-    tables = FleetTables(spark, data_dir)
-    return restore_checks.restore_readiness(
-        tables.backup_headers, tables.backup_files, tables.servers
-    )
+    return restore_checks.restore_readiness(*_manifests(spark, data_dir))
 
 
 def restore_path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that would overwrite each other if a server restored all its databases."""
-    tables = FleetTables(spark, data_dir)
-    return restore_checks.path_collisions(
-        tables.backup_headers, tables.backup_files, tables.servers
-    )
+    return restore_checks.path_collisions(*_manifests(spark, data_dir))
 
 
 def restore_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the disk space that each server directory needs for a complete restore."""
-    tables = FleetTables(spark, data_dir)
-    return restore_checks.restore_capacity(
-        tables.backup_headers, tables.backup_files, tables.servers
-    )
+    return restore_checks.restore_capacity(*_manifests(spark, data_dir))
 
 
 def restore_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +94,13 @@ def point_in_time_restore_chain(
     return recovery.restore_chains(FleetTables(spark, data_dir).backup_headers, target)
 
 
+def point_in_time_restore_script(
+    spark: SparkSession, data_dir: str, *, target: datetime = RESTORE_TARGET
+) -> DataFrame:
+    """Write out the statements that restore each database to ``target``, stripes included."""
+    return recovery.restore_script(*_manifests(spark, data_dir), target)
+
+
 def recovery_fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each recovery fork to its origin, to tell which backups share a line of history."""
     return recovery.fork_lineage(FleetTables(spark, data_dir).backup_headers)
@@ -140,3 +135,10 @@ def obsolete_backup_paths(
     headers = FleetTables(spark, data_dir).backup_headers
     obsolete = backup_health.obsolete_paths(headers, as_of - timedelta(days=retention_days))
     return publish_result(obsolete, output_dir, "obsolete_backup_paths")
+
+
+def _manifests(
+    spark: SparkSession, data_dir: str, export_format: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    tables = FleetTables(spark, data_dir, export_format)
+    return tables.backup_headers, tables.backup_files, tables.servers

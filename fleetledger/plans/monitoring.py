@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.analytics import audits
+from fleetledger.concurrency import side_by_side
 from fleetledger.functions.basic import holds
 from fleetledger.functions.clock import moment
 from fleetledger.monitor import Monitor, Stage
@@ -93,14 +94,19 @@ def acknowledge_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime =
     ``sent_after_careful`` if they are kept for when their job gets an address.
     """
     tables = FleetTables(spark, data_dir)
-    flags = []
-    for name, keep_unrouted in (("sent_after", False), ("sent_after_careful", True)):
+
+    def rehearse(keep_unrouted: bool) -> Monitor:
         monitor = _open_monitor(tables, None)
         monitor.write_alerts(as_of, AlertPolicy(keep_unrouted=keep_unrouted))
         monitor.mark_sent()
-        flags.append(monitor.ledger.select("job_failure_id", F.col(SENT).alias(name)))
-    deliveries = audits.alert_deliveries(tables.failures, monitor.outbox)
-    return deliveries.join(flags[0], "job_failure_id").join(flags[1], "job_failure_id")
+        return monitor
+
+    sweeping, careful = side_by_side(spark, rehearse, [False, True])
+    deliveries = audits.alert_deliveries(tables.failures, careful.outbox)
+    for name, monitor in (("sent_after", sweeping), ("sent_after_careful", careful)):
+        flags = monitor.ledger.select("job_failure_id", F.col(SENT).alias(name))
+        deliveries = deliveries.join(flags, "job_failure_id")
+    return deliveries
 
 
 def failure_report(spark: SparkSession, data_dir: str, *, view: str = REPORT_VIEW) -> DataFrame:

@@ -171,7 +171,7 @@ def exclude_logged(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id that a backfill would give each incident that the ledger lacks."""
     tables = FleetTables(spark, data_dir)
-    new_rows = ledger.new_ledger_rows(_incidents(spark, data_dir), tables.jobs, tables.failures)
+    new_rows = ledger.new_ledger_rows(exclude_logged(spark, data_dir), tables.jobs, tables.failures)
     return new_rows.select("job_failure_id", "server_name", "incident_id", "job_start_time")
 
 

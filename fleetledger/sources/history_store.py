@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import moment
 from fleetledger.operators.constraints import Unique, enforce_constraints
+from fleetledger.operators.history import within_instances_of
 from fleetledger.schemas import HISTORY_EXPORTS, HISTORY_KEY, LONG, RUN_HISTORY, STRING, declare
 from fleetledger.scratch import materialize, scratch_scope
 from fleetledger.sources.raw_history import accepted_records, malformed_records, parse_records
@@ -67,7 +68,7 @@ class HistoryStore:
         """
         with scratch_scope(self.store.spark):
             parsed = materialize(parse_records(exports))
-            landed = self.rows.select(*HISTORY_KEY, F.lit(True).alias("has_landed"))
+            landed = within_instances_of(self.rows, parsed).withColumn("has_landed", F.lit(True))
             accepted = materialize(accepted_records(parsed).join(landed, HISTORY_KEY, "left"))
             unseen = accepted.where(F.col("has_landed").isNull())
             self.store.publish(

@@ -13,7 +13,7 @@ from fleetledger.operators.alerts import AlertPolicy, hourly_digests, settled_fa
 from fleetledger.operators.ledger import filter_pending
 from fleetledger.schemas import LONG, STRING, TIME, declare
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import StoreStreamJob
+from fleetledger.streaming.jobs import SideTable, StoreStreamJob, current
 from fleetledger.streaming.watermarks import DEFAULT_DISORDER_SECONDS, ArrivalClock
 
 OUTBOX = Table(
@@ -38,7 +38,7 @@ class HourlyAlertStream(StoreStreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        jobs: DataFrame,
+        jobs: SideTable,
         policy: AlertPolicy = AlertPolicy(),
         disorder_seconds: int = DEFAULT_DISORDER_SECONDS,
     ) -> None:
@@ -61,9 +61,10 @@ class HourlyAlertStream(StoreStreamJob):
         return self.clock.hold(filter_pending(ledger), ledger, until=end_of_hour)
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
+        jobs = current(self.jobs)
         output = {
-            OUTBOX: hourly_digests(rows, self.jobs, self.policy),
-            ACKNOWLEDGED: settled_failures(rows, self.jobs, self.policy),
+            OUTBOX: hourly_digests(rows, jobs, self.policy),
+            ACKNOWLEDGED: settled_failures(rows, jobs, self.policy),
         }
         store.publish(append=output, marks=marks)
 

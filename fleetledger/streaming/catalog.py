@@ -15,7 +15,7 @@ from fleetledger.operators.sequences import assign_keys
 from fleetledger.schemas import JOB_KEY, LONG, STRING, TIME, declare, subset
 from fleetledger.scratch import materialize
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import StoreStreamJob
+from fleetledger.streaming.jobs import SideTable, StoreStreamJob, current
 
 _MIRRORED = list(SNAPSHOT_TO_DIMENSION.values())
 
@@ -40,7 +40,7 @@ class CatalogSyncStream(StoreStreamJob):
     than the job was seen in. That also holds when one snapshot is spread over several batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, categories: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, categories: SideTable) -> None:
         super().__init__(spark, folder)
         self.categories = categories
 
@@ -65,7 +65,8 @@ class CatalogSyncStream(StoreStreamJob):
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         stored = store.read(TRACKED_JOBS)
-        merged = materialize(_merge_sightings(stored, enrich_category(rows, self.categories)))
+        sightings = enrich_category(rows, current(self.categories))
+        merged = materialize(_merge_sightings(stored, sightings))
         is_new = F.col("job_id").isNull()
         inserted = assign_keys(merged.where(is_new).drop("job_id"), stored, "job_id", JOB_KEY)
         snapshots = store.read(SNAPSHOTS).union(rows.select(SNAPSHOTS.schema.names)).distinct()

@@ -68,8 +68,10 @@ class FailureRateStream(FileStreamJob):
         )
         return (
             self.clock.watermark(runs, history, "end_time", self.wait_seconds)
-            .dropDuplicates([*HISTORY_KEY, EVENT_TIME])
-            .groupBy("server_name", F.window(EVENT_TIME, self.period, self.slide))
+            # Unlike dropDuplicates, an aggregation merges a row's copies before it shuffles them.
+            .groupBy(*HISTORY_KEY, "run_status", F.window(EVENT_TIME, "1 second"))
+            .count()
+            .groupBy("server_name", F.window("window", self.period, self.slide))
             .agg(
                 F.count("*").alias("run_count"), F.count_if(has_status(FAILED)).alias("failed_runs")
             )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +14,17 @@ from fleetledger.scratch import materialize, scratch_scope
 from fleetledger.sources.store import Store
 from fleetledger.sources.tables import lower_guids
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A table beside a stream. A DataFrame keeps the files that it found when it was made, so a query
+# that runs for long should be given a function that reads the table anew.
+SideTable = DataFrame | Callable[[], DataFrame]
+
+
+def current(table: SideTable) -> DataFrame:
+    """A side table as it is now."""
+    return table if isinstance(table, DataFrame) else table()
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None
@@ -33,12 +44,25 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query. ``trigger`` is passed on, as in ``availableNow=True``."""
-        writer = self._sink(self._transform(*streams)).option(
-            "checkpointLocation", f"{self.folder}/_checkpoint"
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(
+        self, *streams: DataFrame, state_partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start or resume the query. ``trigger`` is passed on, as in ``availableNow=True``.
+
+        The first start fixes for good into how many parts the query's state is split. That is the
+        session's number of shuffle partitions, unless ``state_partitions`` says otherwise.
+        """
+        writer = self._sink(self._transform(*streams))
+        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
+        if trigger:
+            writer = writer.trigger(**trigger)
+        # A query takes a copy of the session's settings as it starts.
+        usual_partitions = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, state_partitions or usual_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual_partitions)
 
     def finish(self, query: StreamingQuery) -> None:
         """End the input: process what has arrived, emit all that still waits, and stop."""

@@ -13,12 +13,12 @@ from fleetledger.functions.clock import moment
 from fleetledger.monitor import Monitor
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
-from fleetledger.schemas import RUN_HISTORY
+from fleetledger.schemas import HISTORY_KEY, RUN_HISTORY
 from fleetledger.sources.store import Store, Table
 from fleetledger.sources.tables import FleetTables
 from fleetledger.streaming.jobs import StoreStreamJob
 
-# History as it arrived, copies included. A poll reads only the folders of its lookback.
+# Each history row once. A poll reads only the folders of its lookback.
 LANDED = Table("run_history", RUN_HISTORY, "run_date")
 
 
@@ -58,9 +58,14 @@ class MonitorStream(StoreStreamJob):
         return self.store.read(LANDED)
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
-        newest = rows.agg(F.max("collected_at")).first()[0].isoformat()
-        reached = max(newest, store.mark("collected_up_to") or newest)
-        store.publish(append={LANDED: rows}, marks={**marks, "collected_up_to": reached})
+        oldest, newest = rows.agg(F.min("collected_at"), F.max("collected_at")).first()
+        reached, unseen = self._marked_time("collected_up_to"), rows.distinct()
+        # A copy has its original's collected_at, so only an overlap in that can repeat landed rows.
+        if reached and oldest <= reached:
+            overlap = store.read(LANDED).where(F.col("collected_at") >= moment(oldest))
+            unseen = unseen.join(overlap, HISTORY_KEY, "left_anti")
+        progress = {"collected_up_to": max(newest, reached or newest).isoformat()}
+        store.publish(append={LANDED: unseen}, marks={**marks, **progress})
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         super()._on_batch(batch, batch_id)

@@ -14,7 +14,7 @@ from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import BACKUP_KEY, LONG, STRING, declare, subset
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import StoreStreamJob
+from fleetledger.streaming.jobs import SideTable, StoreStreamJob, current
 
 # Header rows and file rows side by side; each leaves the other's columns null.
 MANIFESTS = Table(
@@ -48,7 +48,7 @@ class RestorePlanStream(StoreStreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        servers: DataFrame,
+        servers: SideTable,
         quoting: Quoting = Quoting.QUOTED,
     ) -> None:
         super().__init__(spark, folder)
@@ -69,7 +69,7 @@ class RestorePlanStream(StoreStreamJob):
         touched = rows.select(BACKUP_KEY).distinct()
         known = lookup(store.read(MANIFESTS), touched, BACKUP_KEY, "left_semi").unionByName(rows)
         is_file = F.col("file_id").isNotNull()
-        relocated = restore.relocate_files(known.where(is_file), self.servers)
+        relocated = restore.relocate_files(known.where(is_file), current(self.servers))
         revisions = restore.render_restore_commands(
             restore.pick_backup_header(known.where(~is_file)),
             restore.collect_move_clauses(relocated, self.quoting),

@@ -138,14 +138,14 @@ def test_fewer_messages_than_clusters(spark, tmp_path, messages):
 def test_templates_are_found_with_their_slots(spark):
     hosts, users = ["ash", "birch", "cedar", "dogwood"], ["ann", "bo", "cy", "di"]
     messages = [f"Login of {user} on {host} failed" for user in users for host in hosts]
-    messages += ["Copy of 'my file' took 12 s", "Run ended well", "Run ended badly", None, ""]
+    messages += ["Copy of 'my file' took 1:12.", "Run ended well", "Run ended badly", None, ""]
     messages += ["Crash\r\n" + "\tat line 7\r\n" * depth for depth in (1, 3)]
     rows = [history_row(number, message=text) for number, text in enumerate(messages)]
     tagged = message_templates.tag_messages(frame(spark, "run_history", rows + rows))
     found = [row[1:] for row in values(tagged, "instance_id", "template", "slot_values")]
     assert found == [
         *[("Login of <*> on <*> failed", [user, host]) for user in users for host in hosts],
-        ("Copy of <*> took <*> s", ["'my file'", "12"]),
+        ("Copy of <*> took <*>:<*>.", ["'my file'", "1", "12"]),
         ("Run ended well", []),
         ("Run ended badly", []),
         (None, None),

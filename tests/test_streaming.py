@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetledger import AlertPolicy, FleetTables, streaming
+from fleetledger.plans import streams
 from fleetledger.schemas import SENT
 from tests.builders import (
     NOW,
@@ -44,7 +45,7 @@ class Feed:
                 arrow_table(table, rows), self.inboxes / table / f"{self.deliveries}.parquet"
             )
         streams = [streaming.read_stream(self.spark, str(self.inboxes / t), t) for t in tables]
-        return job.start(*streams, **trigger)
+        return job.start(*streams, state_partitions=2, **trigger)
 
     def deliver(self, job, **tables):
         """Process one delivery and return how many rows the stateful operators then hold."""
@@ -64,8 +65,7 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "2")
+def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
@@ -127,8 +127,9 @@ def test_failure_rates_close_with_arrivals_or_heartbeats(spark, feed):
 
 
 def test_an_hour_split_over_deliveries_gets_one_digest(spark, feed):
+    jobs = [job_row(1, "a")]
     job = streaming.HourlyAlertStream(
-        spark, str(feed.folder), frame(spark, "jobs", [job_row(1, "a")]), TO_OPS
+        spark, str(feed.folder), lambda: frame(spark, "jobs", jobs), TO_OPS
     )
     feed.deliver(
         job, failures=[failure_row(2, at=at(0)), failure_row(9, at=at(0.1), **{SENT: True})]
@@ -137,9 +138,14 @@ def test_an_hour_split_over_deliveries_gets_one_digest(spark, feed):
     assert values(job.outbox, "hour_start", "job_failure_ids") == [(at(0), [2, 1])]
 
     feed.forget_last_commit()
-    feed.finish(job, failures=[failure_row(4, at=at(2)), failure_row(5, job_id=7, at=at(2))])
-    assert values(job.outbox, "hour_start", "job_failure_ids") == [(at(0), [2, 1]), (at(2), [3, 4])]
-    assert values(job.acknowledged, "job_failure_id") == [1, 2, 3, 4]
+    jobs.append(job_row(2, "created meanwhile"))
+    feed.finish(job, failures=[failure_row(3 + job_id, job_id, at(2)) for job_id in (1, 2, 3)])
+    assert values(job.outbox, "hour_start", "job_failure_ids") == [
+        (at(0), [2, 1]),
+        (at(2), [3, 4]),
+        (at(2), [5]),
+    ]
+    assert values(job.acknowledged, "job_failure_id") == [1, 2, 3, 4, 5]
 
 
 def test_streaks_continue_across_deliveries(spark, feed):
@@ -220,11 +226,13 @@ def test_polls_see_exactly_what_was_collected_by_their_time(spark, feed, tmp_pat
         at(2),
         policy=TO_OPS,
     )
-    feed.deliver(job, run_history=[history_row(1, "a", step=1, start=at(0), collected_at=at(1))])
+    step = history_row(1, "a", step=1, start=at(0), collected_at=at(1))
+    feed.deliver(job, run_history=[step, step])
     assert job.monitor.ledger.isEmpty()
 
     feed.forget_last_commit()
     rows = [
+        step,
         history_row(2, "b", start=at(0), collected_at=at(1)),
         history_row(3, "a", start=at(0), collected_at=at(1.5)),
         history_row(4, "c", start=at(2)),
@@ -238,3 +246,36 @@ def test_polls_see_exactly_what_was_collected_by_their_time(spark, feed, tmp_pat
     ]
     assert values(job.landed, "instance_id") == [1, 2, 3, 4, 5]
     assert job.monitor.outbox.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("catch_up", "table", "row_at", "options"),
+    [
+        (streams.stream_rates, "run_history", lambda n: history_row(n, start=at(n)), {}),
+        (streams.stream_digests, "failures", lambda n: failure_row(n, at=at(n)), {}),
+        (
+            streams.stream_catalog,
+            "job_snapshot_archive",
+            lambda n: snapshot_row(str(n), snapshot_at=at(n)),
+            {},
+        ),
+        (
+            streams.stream_polls,
+            "run_history",
+            lambda n: history_row(n, start=at(n)),
+            {"first_poll": at(1), "poll_minutes": 10_000},
+        ),
+    ],
+)
+def test_a_catch_up_run_continues_from_the_last(spark, tmp_path, catch_up, table, row_at, options):
+    folder = write_tables(tmp_path, jobs=[job_row(1, "a")], job_snapshot=[snapshot_row("a")])
+    inbox = tmp_path / f"{table}.parquet"
+    inbox.unlink()
+    inbox.mkdir()
+    sizes = []
+    for hour in (0, 48):
+        pq.write_table(arrow_table(table, [row_at(hour)]), inbox / f"{hour}.parquet")
+        sizes.append(catch_up(spark, folder, state_dir=str(tmp_path / "state"), **options).count())
+    # The first row's output waits for the second, except that a snapshot applies at once.
+    expected = {streams.stream_rates: [0, 4], streams.stream_catalog: [1, 2]}
+    assert sizes == expected.get(catch_up, [0, 1])
