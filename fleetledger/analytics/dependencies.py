@@ -92,6 +92,7 @@ def rank_root_causes(
     *,
     within_seconds: int = 10 * MINUTE,
     iterations: int = 10,
+    base_score: float = 0.15,
     damping: float = 0.85,
 ) -> DataFrame:
     """Score jobs by PageRank over blame: a job blames those that failed just before it did."""
@@ -111,7 +112,7 @@ def rank_root_causes(
         received = senders.groupBy(F.col("culprit").alias("job_id")).agg(
             F.sum(score * F.col("share")).alias("received"), F.count("*").alias("blamed_by")
         )
-        score = (1 - damping) + damping * or_zero("received")
+        score = base_score + damping * or_zero("received")
         if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
             received = materialize(received)
     return (

@@ -18,18 +18,25 @@ from fleetledger.scratch import materialize
 
 def scorecard(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Every live job's run counts, failure rate, median duration and latest result."""
-    runs = job_runs(history)
-    latest_status = F.max_by("run_status", F.struct("end_time", "instance_id"))
-    totals = runs.groupBy(JOB_KEY).agg(
-        F.count("*").alias("run_count"),
-        F.count_if(has_status(FAILED)).alias("failed_runs"),
-        F.count_if(has_status(SUCCEEDED)).alias("successful_runs"),
-        F.count_if(has_status(CANCELED)).alias("canceled_runs"),
-        status_label(latest_status).alias("last_status"),
-        F.max(F.when(has_status(SUCCEEDED), F.col("end_time"))).alias("last_success_time"),
+    successful_seconds = F.when(has_status(SUCCEEDED), F.col("duration_seconds")).alias("seconds")
+    tallies = materialize(
+        job_runs(history)
+        .groupBy(*JOB_KEY, "run_status", successful_seconds)
+        .agg(F.count("*").alias("n"), F.max(F.struct("end_time", "instance_id")).alias("latest"))
     )
-    successes = runs.where(has_status(SUCCEEDED))
-    medians = exact_median(successes, JOB_KEY, "duration_seconds", "median_seconds")
+
+    def runs_with(status: int) -> Column:
+        return F.sum(F.when(has_status(status), F.col("n")))
+
+    totals = tallies.groupBy(JOB_KEY).agg(
+        F.sum("n").alias("run_count"),
+        runs_with(FAILED).alias("failed_runs"),
+        runs_with(SUCCEEDED).alias("successful_runs"),
+        runs_with(CANCELED).alias("canceled_runs"),
+        status_label(F.max_by("run_status", "latest")).alias("last_status"),
+        F.max(F.when(has_status(SUCCEEDED), F.col("latest.end_time"))).alias("last_success_time"),
+    )
+    medians = exact_median(tallies, JOB_KEY, "seconds", "median_seconds")
     counts = ["run_count", "failed_runs", "successful_runs", "canceled_runs"]
     decided_runs = F.col("failed_runs") + F.col("successful_runs")
     return (
@@ -127,10 +134,14 @@ def overdue_jobs(
         slice_by=period_number("start_time", DAY),
         previous_start=highest("start_time"),
     )
-    gap = seconds_between("previous_start", "start_time")
-    gaps = materialize(starts.select(*JOB_KEY, "start_time", gap.alias("gap")))
+    gap = seconds_between("previous_start", "start_time").alias("gap")
+    gaps = materialize(
+        starts.groupBy(*JOB_KEY, gap).agg(
+            F.count("*").alias("n"), F.max("start_time").alias("last")
+        )
+    )
     activity = gaps.groupBy(JOB_KEY).agg(
-        F.count("*").alias("starts"), F.max("start_time").alias("last_start_time")
+        F.sum("n").alias("starts"), F.max("last").alias("last_start_time")
     )
     is_overdue = (F.col("starts") >= min_starts) & (
         F.col("silent_seconds") > factor * F.col("usual_gap_seconds")

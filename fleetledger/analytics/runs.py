@@ -21,6 +21,8 @@ def reconstruct_runs(history: DataFrame) -> DataFrame:
     """One row per run with its outcome and step counts; steps still awaiting one form a run too."""
     times = ["run_date", "run_time", "run_duration"]
     failed_step = is_step() & has_status(FAILED)
+    # A job has few step numbers however many rows a run has, and a set of them saves a shuffle.
+    step_numbers = F.collect_set(F.when(is_step(), F.col("step_id")))
     runs = (
         _rows_by_run(history, *times)
         .groupBy(*JOB_KEY, "run_id")
@@ -31,7 +33,7 @@ def reconstruct_runs(history: DataFrame) -> DataFrame:
                 for name in ["run_status", *times]
             ],
             F.count_if(is_step()).alias("step_rows"),
-            F.count_distinct(F.when(is_step(), F.col("step_id"))).alias("distinct_steps"),
+            F.size(step_numbers).cast("long").alias("distinct_steps"),
             F.count_if(failed_step).alias("failed_steps"),
             F.count_if(is_step() & has_status(RETRIED)).alias("retry_rows"),
             F.min(F.when(failed_step, F.col("step_id"))).alias("first_failed_step"),

@@ -19,6 +19,8 @@ from fleetledger.operators.ledger import filter_pending
 # Alerts show this many characters of a job's name.
 JOB_NAME_WIDTH = 100
 
+_TEXT_CELLS = ("job_failure_step_name", "job_failure_message", "job_step_failure_message")
+
 MESSAGE_COLUMNS = [
     "job_id",
     "server_name",
@@ -43,12 +45,14 @@ class AlertPolicy:
             their job has an address. Otherwise they are marked sent with all the others.
         rows_per_message: A job with a larger backlog gets several messages of about this many
             rows, which together list every row. A single Spark value cannot exceed 2 GB.
+        bytes_per_message: The same limit for the size of the rows' texts.
     """
 
     default_recipient: str | None = None
     profile: str = "Default Public Profile"
     keep_unrouted: bool = True
     rows_per_message: int = 200_000
+    bytes_per_message: int = 128 << 20
 
 
 def resolve_recipients(jobs: DataFrame, default: str | None = None) -> DataFrame:
@@ -109,7 +113,7 @@ def render_failure_rows(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 def collect_digest_rows(
     ledger: DataFrame,
     jobs: DataFrame,
-    rows_per_message: int = AlertPolicy.rows_per_message,
+    policy: AlertPolicy = AlertPolicy(),
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Gather the unsent rows of each job, or of each job ``within`` more columns, oldest first.
@@ -118,7 +122,11 @@ def collect_digest_rows(
     """
     key = ["job_id", *within]
     pending = filter_pending(ledger)
-    sizes = pending.groupBy(key).agg(F.ceil(F.count("*") / rows_per_message).alias("parts"))
+    text_bytes = F.sum(sum(F.octet_length(column) for column in _TEXT_CELLS))
+    fullness = F.greatest(
+        F.count("*") / policy.rows_per_message, text_bytes / policy.bytes_per_message
+    )
+    sizes = pending.groupBy(key).agg(F.ceil(fullness).alias("parts"))
     named = sizes.join(jobs.select("job_id", "job_name"), "job_id")
     # An oversized backlog is salted by row id, and markup is added only after the shuffle.
     spread = (
@@ -146,7 +154,7 @@ def render_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
     The banner counts the unsent rows of the whole server, ``failure_count`` those in the message.
     """
     envelopes = lookup(_envelopes(jobs, policy), count_pending(ledger), ["server_name"])
-    digests = collect_digest_rows(ledger, jobs, policy.rows_per_message)
+    digests = collect_digest_rows(ledger, jobs, policy)
     return lookup(digests, envelopes, ["job_id"]).withColumns(
         {
             "profile_name": F.lit(policy.profile),
@@ -164,7 +172,7 @@ def outbox_messages(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) ->
 def hourly_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
     """The rendered unsent rows of each job and clock hour, for jobs that have a recipient."""
     by_hour = ledger.withColumn("hour_start", floor_time("job_failure_time", HOUR))
-    digests = collect_digest_rows(by_hour, jobs, policy.rows_per_message, ["hour_start"])
+    digests = collect_digest_rows(by_hour, jobs, policy, ["hour_start"])
     envelopes = _envelopes(jobs, policy).where(F.col("recipients").isNotNull())
     return lookup(digests, envelopes, ["job_id"]).select(
         "job_id",
@@ -192,14 +200,8 @@ def mailed_failures(messages: DataFrame) -> DataFrame:
 
 
 def _render(named: DataFrame) -> DataFrame:
-    row = html.table_row(
-        F.substring("job_name", 1, JOB_NAME_WIDTH),
-        "start_text",
-        "failure_text",
-        "job_failure_step_name",
-        "job_failure_message",
-        "job_step_failure_message",
-    )
+    job_name = F.substring("job_name", 1, JOB_NAME_WIDTH)
+    row = html.table_row(job_name, "start_text", "failure_text", *_TEXT_CELLS)
     return format_alert_times(named).withColumn("row_html", row)
 
 

@@ -20,6 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     of frequent keys. But it splits only a join that has shuffles of its own, not one that shares
     them with an aggregation on the same key. Joining on the key's hash as well ensures that.
     """
+    for name in key:
+        if rows.schema[name].dataType != table.schema[name].dataType:
+            raise TypeError(f"Key {name} must have one type on both sides, or its hashes differ")
     key_hash = F.xxhash64(*key)
     rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return rows.join(table, ["_key_hash", *key], how).drop("_key_hash")

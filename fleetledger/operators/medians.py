@@ -14,15 +14,13 @@ from fleetledger.operators.sequences import scan, total
 _VALUES_PER_SLICE = 1 << 14
 
 
-def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(counted: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
     """Each key's median of a whole-number column; the mean of the middle two for an even count.
 
-    Spark's own ``median`` merges all of a key's distinct values in one task's memory. This counts
-    each value first and finds the middle through running totals of the counts.
+    ``counted`` has one row per key and value, with its number ``n`` of occurrences. Spark's own
+    ``median`` merges all those in one task's memory. This finds the middle by running totals.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("n"))
-    )
+    histogram = counted.where(F.col(value).isNotNull()).select(*key, value, "n")
     sizes = histogram.groupBy(*key).agg(F.sum("n").alias("size"))
     slices = quotient(value, _VALUES_PER_SLICE)
     ranked = scan(histogram, key, [value], slice_by=slices, smaller=total("n"))

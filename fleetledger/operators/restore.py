@@ -35,12 +35,7 @@ def relocate_files(files: DataFrame, servers: DataFrame, *extra_columns: str) ->
     The directory is used as registered, so it should end in a separator. Both values are null if
     the server or its directory is unknown.
     """
-    columns = [*FILE_COLUMNS, *extra_columns]
-    is_log = F.col("file_type") == commands.LOG_FILE
-    directory = F.when(is_log, F.col("default_log_path")).otherwise(F.col("default_data_path"))
-    path = F.concat(directory, "logical_name", commands.file_extension("file_type", "file_id"))
-    placed = lookup(files.select(columns).distinct(), servers, ["server_name"], "left")
-    return placed.select(*columns, directory.alias("target_directory"), path.alias("target_path"))
+    return _place(files.select(*FILE_COLUMNS, *extra_columns).distinct(), servers)
 
 
 def join_backup_manifest(headers: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
@@ -58,13 +53,11 @@ def collect_move_clauses(relocated: DataFrame, quoting: Quoting = Quoting.QUOTED
     wherever it lay on the server that was backed up. A command is a single value, so its clauses
     have to meet in one task; a database has at most 32,767 files.
     """
-    clauses = relocated.withColumn(
-        "clause", commands.move_clause("logical_name", "target_path", quoting)
-    )
-    in_file_order = F.sort_array(F.collect_list(F.struct("file_id", "clause")))["clause"]
-    is_complete = F.count("clause") == F.count("*")
-    return clauses.groupBy(BACKUP_KEY).agg(
-        F.count("*").alias("file_count"),
+    clause = commands.move_clause("logical_name", "target_path", quoting).alias("clause")
+    in_file_order = F.sort_array(F.collect_set(F.struct("file_id", clause)))["clause"]
+    is_complete = F.bool_and(F.col("target_path").isNotNull())
+    return relocated.groupBy(BACKUP_KEY).agg(
+        F.size(in_file_order).cast("long").alias("file_count"),
         F.when(is_complete, F.array_join(in_file_order, "")).alias("move_clauses"),
     )
 
@@ -87,9 +80,11 @@ def plan_restores(
 ) -> DataFrame:
     """One restore command for every backup whose last set names a database."""
     quoting = Quoting(quoting)
-    relocated = relocate_files(files, servers)
     if quoting == Quoting.VERBATIM:
-        relocated = _files_before_the_cut(relocated)
+        relocated = _files_before_the_cut(relocate_files(files, servers))
+    else:
+        # Collecting the clauses removes repeated rows anyway, so they need no shuffle of their own.
+        relocated = _place(files.select(FILE_COLUMNS), servers)
     moves = collect_move_clauses(relocated, quoting)
     return render_restore_commands(_restorable(headers), moves, quoting)
 
@@ -102,5 +97,14 @@ def _files_before_the_cut(relocated: DataFrame) -> DataFrame:
     return top_per_key(relocated, BACKUP_KEY, order, enough, "rank")
 
 
+def _place(files: DataFrame, servers: DataFrame) -> DataFrame:
+    is_log = F.col("file_type") == commands.LOG_FILE
+    directory = F.when(is_log, F.col("default_log_path")).otherwise(F.col("default_data_path"))
+    path = F.concat(directory, "logical_name", commands.file_extension("file_type", "file_id"))
+    return lookup(files, servers, ["server_name"], "left").select(
+        *files.columns, directory.alias("target_directory"), path.alias("target_path")
+    )
+
+
 def _restorable(headers: DataFrame) -> DataFrame:
     return filter_restorable(pick_backup_header(headers)).select(*BACKUP_KEY, "database_name")

@@ -19,7 +19,7 @@ from fleetledger.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_SLICE = "_slice"
+_SLICE, _SLICE_HASH = "_slice", "_slice_hash"
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -63,10 +63,12 @@ def scan(
     it, slices of equal size are found by sampling, which costs one more pass over the rows.
     """
     sliced = rows.withColumn(_SLICE, slice_by) if slice_by is not None else _cut(rows, key, order)
-    place = [*key, _SLICE]
     # The join below implies this filter for the summaries alone. Stating it for both uses of the
     # rows keeps their plans alike, so that they share any shuffle upstream.
-    sliced = sliced.where(all_present(*place))
+    sliced = sliced.where(all_present(*key, _SLICE))
+    # Sorting is much faster when it starts with a number than with a server's name.
+    sliced = sliced.withColumn(_SLICE_HASH, F.xxhash64(*key, _SLICE))
+    place = [_SLICE_HASH, *key, _SLICE]
     before = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(*before)
     earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(*before)
@@ -92,7 +94,7 @@ def scan(
         sliced.withColumns(local)
         .join(carries, place, "left")
         .withColumns(merged)
-        .drop(_SLICE, *carried)
+        .drop(_SLICE_HASH, _SLICE, *carried)
     )
 
 

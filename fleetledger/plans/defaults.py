@@ -13,5 +13,5 @@ ALERT_POLICY = AlertPolicy(default_recipient="ops@example.com")
 # The moment that point-in-time restores aim for.
 RESTORE_TARGET = datetime(2024, 1, 27, 12)
 
-# Models learn from what happened before this moment and are judged on what came after.
+# Models learn from what happened before this moment and are tested on what came after.
 TRAINING_CUTOFF = datetime(2024, 1, 24)

@@ -21,6 +21,8 @@ from fleetledger.scratch import new_folder
 from fleetledger.sources.filesystem import FileSystem
 from fleetledger.sources.tables import lower_guids
 
+_BATCH = "batch=v"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,7 +56,11 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up the named table."""
-        return list(self._folders.get(name, []))
+        # The store's own folders are listed by name alone, so that its root can be moved.
+        return [
+            f"{self.root}/{name}/{entry}" if entry.startswith(_BATCH) else entry
+            for entry in self._folders.get(name, [])
+        ]
 
     def mark(self, name: str) -> str | int | None:
         """A progress note, such as the last batch that was published."""
@@ -66,13 +72,9 @@ class Store:
         folders = self.folders(table.name)
         written = [folder for folder in folders if folder.startswith(home)]
         adopted = [folder for folder in folders if not folder.startswith(home)]
-        parts = [
-            lower_guids(self.spark.read.schema(table.schema).parquet(path))
-            for path in adopted
-        ]
+        parts = [lower_guids(self._scan(table, path)) for path in adopted]
         if written:
-            reader = self.spark.read.schema(table.schema).option("basePath", home)
-            parts.append(reader.parquet(*written).to(table.schema))
+            parts.append(self._scan(table, *written, basePath=home))
         if not parts:
             return self.spark.range(0).limit(0).to(table.schema)
         return functools.reduce(DataFrame.unionByName, parts)
@@ -90,12 +92,19 @@ class Store:
         Appending no rows is no change, and without any change there is no new version.
         """
         append, replace = append or {}, replace or {}
+        batch = f"{_BATCH}{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
         def write(table: Table) -> tuple[str, list[str]]:
+            folder = f"{self.root}/{table.name}/{batch}"
             if table in replace:
-                return table.name, [self._write(table, replace[table])]
-            added = self._write_unless_empty(table, append[table])
-            return table.name, self.folders(table.name) + added
+                _write(replace[table], table, folder)
+                return table.name, [batch]
+            _write(append[table], table, folder)
+            earlier = self._folders.get(table.name, [])
+            if self._scan(table, folder).isEmpty():
+                self._files.remove_tree(folder)
+                return table.name, earlier
+            return table.name, [*earlier, batch]
 
         written = dict(side_by_side(self.spark, write, [*replace, *append]))
         self._commit({table.name: [] for table in clear} | written, marks or {})
@@ -111,25 +120,20 @@ class Store:
         self._commit(folders, {})
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced versions and by interrupted writes, for a retention policy."""
-        used = {folder for folders in self._folders.values() for folder in folders}
-        return [path for path in self._files.matches(f"{self.root}/*/batch=*") if path not in used]
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.root}/{table.name}/batch=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows = rows.to(table.schema)
-        if table.partition_by:
-            # Unlike a repartition, a rebalance spreads one large value over several tasks.
-            rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(folder, partitionBy=table.partition_by)
-        return folder
-
-    def _write_unless_empty(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self._write(table, rows)
-        if not self.spark.read.schema(table.schema).parquet(folder).isEmpty():
-            return [folder]
-        self._files.remove_tree(folder)
-        return []
+        """Folders left by replaced versions and by interrupted writes, for a retention policy.
+
+        Those of a later version are not listed, since a writer may be about to publish them.
+        """
+        used = {folder for name in self._folders for folder in self.folders(name)}
+        return [
+            folder
+            for folder in self._files.matches(f"{self.root}/*/{_BATCH}*")
+            if folder not in used and int(folder.split(_BATCH)[-1].split("-")[0]) <= self.version
+        ]
+
+    def _scan(self, table: Table, *folders: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(table.schema).options(**options)
+        return reader.parquet(*folders).to(table.schema)
 
     def _commit(self, changed: Mapping[str, list[str]], marks: Mapping[str, str | int]) -> None:
         folders = {name: paths for name, paths in {**self._folders, **changed}.items() if paths}
@@ -160,3 +164,13 @@ def read_result(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not folders:
         raise FileNotFoundError(f"{root} holds no table {name!r}")
     return spark.read.parquet(*folders)
+
+
+def _write(rows: DataFrame, table: Table, folder: str) -> None:
+    if missing := set(table.schema.names).difference(rows.columns):
+        raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
+    rows = rows.to(table.schema)
+    if table.partition_by:
+        # Unlike a repartition, a rebalance spreads one large value over several tasks.
+        rows = rows.hint("rebalance", table.partition_by)
+    rows.write.parquet(folder, partitionBy=table.partition_by)

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from fleetledger.operators import alerts
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.schemas import SENT
@@ -48,11 +50,12 @@ def test_only_a_missing_address_falls_back(spark):
     ]
 
 
-def test_an_oversized_backlog_is_split_without_losing_rows(spark):
+@pytest.mark.parametrize("limit", [{"rows_per_message": 50}, {"bytes_per_message": 1250}])
+def test_an_oversized_backlog_is_split_without_losing_rows(spark, limit):
     backlog = [failure_row(n, at=NOW - timedelta(minutes=n)) for n in range(1, 201)]
     ledger = frame(spark, "failures", [*backlog, failure_row(500, job_id=2)])
     jobs = frame(spark, "jobs", [job_row(1, "a"), job_row(2, "b")])
-    policy = AlertPolicy("ops@x.example", rows_per_message=50)
+    policy = AlertPolicy("ops@x.example", **limit)
     messages = alerts.outbox_messages(ledger, jobs, policy).collect()
 
     parts = [message.job_failure_ids for message in messages if message.job_id == 1]

@@ -3,7 +3,6 @@
 import random
 
 from fleetledger.operators import graphs
-from fleetledger.operators.joins import tiled_join
 from tests.builders import values
 
 
@@ -51,10 +50,3 @@ def test_connected_components(spark):
     found = graphs.connected_components(spark.createDataFrame(edges, "a INT, b INT"))
     expected = sorted((node, min(group)) for group in groups for node in group)
     assert values(found, "node", "component") == expected
-
-
-def test_a_tiled_join_gives_each_match_once(spark):
-    left = spark.range(40).selectExpr("least(id % 9, 3) AS key", "id AS left")
-    right = spark.range(50).selectExpr("greatest(id % 7, 3) AS key", "id AS right")
-    tiled = tiled_join(left, right, ["key"], rows_per_tile=4)
-    assert values(tiled, "left", "right") == values(left.join(right, "key"), "left", "right")

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must not see what they predict."""
+"""Models are scored on held-out rows, and must not see what they predict."""
 
 import math
 import statistics
@@ -67,7 +67,7 @@ def test_a_run_knows_nothing_of_itself_or_of_unfinished_runs(spark, model, chang
         return NOW + timedelta(seconds=second)
 
     past = [history_row(n, status=1, start=at(-100 * n), seconds=n) for n in range(1, 6)]
-    judged = history_row(10, status=1, start=NOW, seconds=5)
+    current = history_row(10, status=1, start=NOW, seconds=5)
     unfinished = [
         history_row(11, status=1, start=at(-9), seconds=9),
         history_row(12, status=1, start=at(-9), seconds=50),
@@ -78,9 +78,9 @@ def test_a_run_knows_nothing_of_itself_or_of_unfinished_runs(spark, model, chang
         examples = model.examples(frame(spark, "run_history", rows))
         return examples.where("instance_id = 10").first().signals
 
-    informed = signals([*past, judged])
-    assert signals([*past, {**judged, **change}, *unfinished]) == pytest.approx(informed)
-    assert signals([judged]) != pytest.approx(informed)
+    informed = signals([*past, current])
+    assert signals([*past, {**current, **change}, *unfinished]) == pytest.approx(informed)
+    assert signals([current]) != pytest.approx(informed)
 
 
 def test_predictions_exist_even_with_nothing_to_learn_from(spark, tmp_path):

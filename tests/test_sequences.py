@@ -87,4 +87,5 @@ def test_exact_median(rows, table):
         if value is not None:
             groups[key].append(value)
     expected = sorted((key, statistics.median(group)) for key, group in groups.items())
-    assert values(exact_median(table, ["key"], "value", "median"), "key", "median") == expected
+    counted = table.groupBy("key", "value").agg(F.count("*").alias("n"))
+    assert values(exact_median(counted, ["key"], "value", "median"), "key", "median") == expected

@@ -58,6 +58,25 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, root):
     assert values(Store(spark, root).read(PLAIN), "id") == [0]
 
 
+def test_a_store_can_be_moved(spark, tmp_path):
+    Store(spark, str(tmp_path / "here")).publish(append={PLAIN: spark.range(2)})
+    (tmp_path / "here").rename(tmp_path / "there")
+    moved = Store(spark, str(tmp_path / "there"))
+    assert values(moved.read(PLAIN), "id") == [0, 1]
+    assert moved.unused_folders() == []
+
+
+def test_folders_published_since_opening_are_not_called_unused(spark, root):
+    onlooker = Store(spark, root)
+    Store(spark, root).publish(append={PLAIN: spark.range(2)})
+    assert onlooker.unused_folders() == []
+
+
+def test_rows_that_lack_a_column_are_refused(spark, root):
+    with pytest.raises(ValueError, match="day"):
+        Store(spark, root).publish(append={SPLIT: spark.range(1)})
+
+
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     def folder_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).parent
