@@ -15,11 +15,20 @@ from pyspark.sql.types import ArrayType
 
 from fleetledger import schemas
 from fleetledger.functions.clock import moment, month_of
-from fleetledger.operators import alerts, catalog, history, incidents, ledger, report
+from fleetledger.operators import alerts, catalog, history, incidents
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.constraints import References, Unique, enforce_constraints
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.ledger import (
+    acknowledge,
+    apply_repairs,
+    exclude_logged,
+    filter_pending,
+    late_outcome_repairs,
+    new_ledger_rows,
+)
+from fleetledger.operators.report import failure_report
 from fleetledger.schemas import BOOLEAN, DATE, HISTORY_KEY, LONG, SENT, STRING, TIME, declare
 from fleetledger.scratch import materialize, scratch_scope
 from fleetledger.sources.store import Store, Table
@@ -83,11 +92,15 @@ class Monitor:
     def taking_over(cls, tables: FleetTables, state_dir: str) -> Monitor:
         """Open the state; if it is new, start from the ``jobs`` and ``failures`` among ``tables``.
 
-        Those are read in place, so taking over a large ledger costs nothing.
+        Those are read in place, so taking over a large ledger costs nothing. If there are none,
+        the monitor starts empty.
         """
         monitor = cls(tables.spark, state_dir)
         if not monitor.store.version:
-            monitor.store.adopt({JOBS: tables.path("jobs"), LEDGER: tables.path("failures")})
+            sources = {JOBS: "jobs", LEDGER: "failures"}
+            monitor.store.adopt(
+                {table: tables.path(name) for table, name in sources.items() if tables.has(name)}
+            )
         return monitor
 
     @property
@@ -98,7 +111,7 @@ class Monitor:
     @property
     def ledger(self) -> DataFrame:
         """The live ledger. ``failure_kind`` and ``logged_at`` are null in adopted rows."""
-        return ledger.acknowledge(self.store.read(LEDGER), self.store.read(ACKNOWLEDGED))
+        return acknowledge(self.store.read(LEDGER), self.store.read(ACKNOWLEDGED))
 
     @property
     def archive(self) -> DataFrame:
@@ -171,12 +184,12 @@ class Monitor:
         staged = history.stage_failures(run_history, as_of, minutes)
         rejected = history.rejected_failures(run_history, jobs, as_of, minutes)
         with scratch_scope(self.spark):
-            unlogged = ledger.exclude_logged(incidents.classify_failures(staged), live)
+            unlogged = exclude_logged(incidents.classify_failures(staged), live)
             if self.store.has(ARCHIVE):
                 archived = history.within_instances_of(archive, staged)
-                unlogged = ledger.exclude_logged(unlogged, archived)
+                unlogged = exclude_logged(unlogged, archived)
             ever_logged = live.unionByName(archive.drop("failure_month"))
-            new_rows = ledger.new_ledger_rows(unlogged, jobs, ever_logged)
+            new_rows = new_ledger_rows(unlogged, jobs, ever_logged)
             self.store.publish(
                 append={
                     LEDGER: new_rows.withColumn("logged_at", moment(as_of)),
@@ -189,7 +202,7 @@ class Monitor:
         # An earlier run may have died after writing its messages. Those rows must not go out again.
         self.mark_sent()
         with scratch_scope(self.spark):
-            pending = materialize(ledger.filter_pending(self.ledger))
+            pending = materialize(filter_pending(self.ledger))
             if pending.isEmpty():
                 return
             jobs = self.jobs
@@ -208,7 +221,7 @@ class Monitor:
 
     def report(self) -> DataFrame:
         """The numbered report of the live ledger."""
-        return report.failure_report(self.ledger, self.jobs)
+        return failure_report(self.ledger, self.jobs)
 
     def logged_incidents(self) -> DataFrame:
         """The ledger rows that this monitor logged itself, with their job's GUID."""
@@ -226,11 +239,11 @@ class Monitor:
         """Fill in the run's start and message where a step was logged before its outcome came."""
         with scratch_scope(self.spark):
             staged = history.stage_failures(run_history)
-            repairs = materialize(ledger.late_outcome_repairs(self.ledger, staged))
+            repairs = materialize(late_outcome_repairs(self.ledger, staged))
             if not repairs.isEmpty():
                 self.store.publish(
                     append={REPAIRS: repairs},
-                    replace={LEDGER: ledger.apply_repairs(self.ledger, repairs)},
+                    replace={LEDGER: apply_repairs(self.ledger, repairs)},
                     clear=[ACKNOWLEDGED],
                 )
 

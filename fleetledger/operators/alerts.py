@@ -118,7 +118,7 @@ def collect_digest_rows(
 ) -> DataFrame:
     """Gather the unsent rows of each job, or of each job ``within`` more columns, oldest first.
 
-    Gives ``failure_count``, ``job_failure_ids`` and the concatenated ``rows_html``.
+    To the columns of ``jobs`` this adds ``failure_count``, ``job_failure_ids`` and ``rows_html``.
     """
     key = ["job_id", *within]
     pending = filter_pending(ledger)
@@ -126,21 +126,25 @@ def collect_digest_rows(
     fullness = F.greatest(
         F.count("*") / policy.rows_per_message, text_bytes / policy.bytes_per_message
     )
-    sizes = pending.groupBy(key).agg(F.ceil(fullness).alias("parts"))
-    named = sizes.join(jobs.select("job_id", "job_name"), "job_id")
+    backlogs = pending.groupBy(key).agg(F.ceil(fullness).alias("parts")).join(jobs, "job_id")
     # An oversized backlog is salted by row id, and markup is added only after the shuffle.
     spread = (
-        lookup(pending, named, key)
+        lookup(pending, backlogs.select(*key, "parts", "job_name"), key)
         .withColumn("part", F.pmod(F.xxhash64("job_failure_id"), "parts"))
         .repartition(*key, "part")
     )
     entry = F.struct("job_failure_time", "instance_id", "job_failure_id", "row_html")
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    # An outer join on the part as well neither shuffles nor broadcasts the gathered text.
+    parts = backlogs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (
         _render(spread)
         .groupBy(*key, "part")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(entries)
+        .join(parts, [*key, "part"], "left")
         .select(
-            *key,
+            *jobs.columns,
+            *within,
             F.size("entries").cast("long").alias("failure_count"),
             F.col("entries.job_failure_id").alias("job_failure_ids"),
             F.array_join("entries.row_html", "").alias("rows_html"),
@@ -154,27 +158,25 @@ def render_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
     The banner counts the unsent rows of the whole server, ``failure_count`` those in the message.
     """
     envelopes = lookup(_envelopes(jobs, policy), count_pending(ledger), ["server_name"])
-    digests = collect_digest_rows(ledger, jobs, policy)
-    return lookup(digests, envelopes, ["job_id"]).withColumns(
-        {
-            "profile_name": F.lit(policy.profile),
-            "body_format": F.lit("html"),
-            "body": html.body("server_name", "server_unsent_rows", "rows_html"),
-        }
-    ).select(MESSAGE_COLUMNS)
+    content = {
+        "profile_name": F.lit(policy.profile),
+        "body_format": F.lit("html"),
+        "body": html.body("server_name", "server_unsent_rows", "rows_html"),
+    }
+    digests = collect_digest_rows(ledger, envelopes, policy)
+    return digests.withColumns(content).select(MESSAGE_COLUMNS)
 
 
 def outbox_messages(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
     """The digests that have a recipient."""
-    return render_digests(ledger, jobs, policy).where(F.col("recipients").isNotNull())
+    return render_digests(ledger, _routed(jobs, policy), policy)
 
 
 def hourly_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
     """The rendered unsent rows of each job and clock hour, for jobs that have a recipient."""
     by_hour = ledger.withColumn("hour_start", floor_time("job_failure_time", HOUR))
-    digests = collect_digest_rows(by_hour, jobs, policy, ["hour_start"])
-    envelopes = _envelopes(jobs, policy).where(F.col("recipients").isNotNull())
-    return lookup(digests, envelopes, ["job_id"]).select(
+    envelopes = _envelopes(_routed(jobs, policy), policy)
+    return collect_digest_rows(by_hour, envelopes, policy, ["hour_start"]).select(
         "job_id",
         "hour_start",
         "recipients",
@@ -187,10 +189,8 @@ def hourly_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
 
 def settled_failures(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
     """The ids that count as sent once the messages made from the same inputs are written."""
-    addressed = resolve_recipients(jobs, policy.default_recipient)
-    if policy.keep_unrouted:
-        addressed = addressed.where(F.col("recipients").isNotNull())
-    settled = lookup(filter_pending(ledger), addressed, ["job_id"], "left_semi")
+    covered_jobs = _routed(jobs, policy) if policy.keep_unrouted else jobs
+    settled = lookup(filter_pending(ledger), covered_jobs, ["job_id"], "left_semi")
     return settled.select("job_failure_id")
 
 
@@ -205,7 +205,11 @@ def _render(named: DataFrame) -> DataFrame:
     return format_alert_times(named).withColumn("row_html", row)
 
 
+def _routed(jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
+    return resolve_recipients(jobs, policy.default_recipient).where(F.col("recipients").isNotNull())
+
+
 def _envelopes(jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
-    return resolve_recipients(jobs, policy.default_recipient).select(
-        "job_id", "server_name", "recipients", html.subject("server_name").alias("subject")
-    )
+    subject = html.subject("server_name").alias("subject")
+    addressed = resolve_recipients(jobs, policy.default_recipient)
+    return addressed.select("job_id", "server_name", "job_name", "recipients", subject)

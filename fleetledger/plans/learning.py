@@ -1,15 +1,18 @@
 """Jobs that learn from the fleet's past.
 
-Each predictive job saves its model as ``<output_dir>/model``, scores with the saved model, and
-stores and logs how well that did on the held-out rows as the table ``metrics``.
+Each predictive job saves a new model under ``<output_dir>/models`` and scores with the saved one.
+It logs how well that did on the held-out rows, and stores this with the model's path as the table
+``metrics``.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.models import (
     error_numbers,
@@ -36,12 +39,12 @@ def predict_run_failure(
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from the runs before ``cutoff`` how likely each later run was to fail."""
-    folder = output_dir or new_folder(spark, "run_failure")
+    folder, model = _places(spark, output_dir)
     runs = materialize(run_failure.examples(FleetTables(spark, data_dir).run_history))
     training, later = past_runs.split_at(runs, cutoff)
-    run_failure.train(training, f"{folder}/model")
-    scored = run_failure.score(later, f"{folder}/model")
-    _report(run_failure.evaluate(scored, training), folder)
+    run_failure.train(training, model)
+    scored = run_failure.score(later, model)
+    _report(run_failure.evaluate(scored, training), folder, model)
     return scored
 
 
@@ -53,12 +56,12 @@ def predict_run_duration(
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from the runs before ``cutoff`` how long each later run should have taken at most."""
-    folder = output_dir or new_folder(spark, "run_duration")
+    folder, model = _places(spark, output_dir)
     runs = materialize(run_duration.examples(FleetTables(spark, data_dir).run_history))
     training, later = past_runs.split_at(runs, cutoff)
-    run_duration.train(training, f"{folder}/model")
-    scored = run_duration.score(later, f"{folder}/model")
-    _report(run_duration.evaluate(scored, training), folder)
+    run_duration.train(training, model)
+    scored = run_duration.score(later, model)
+    _report(run_duration.evaluate(scored, training), folder, model)
     return scored
 
 
@@ -70,14 +73,14 @@ def infer_error_number(
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn error numbers from messages, and suggest one for later and unnumbered failed steps."""
-    folder = output_dir or new_folder(spark, "error_numbers")
+    folder, model = _places(spark, output_dir)
     steps = materialize(error_numbers.examples(FleetTables(spark, data_dir).run_history))
     training, others = error_numbers.split_at(steps, cutoff)
     if training.isEmpty():
         return error_numbers.without_prediction(others)
-    error_numbers.train(training, f"{folder}/model")
-    scored = error_numbers.score(others, f"{folder}/model")
-    _report(error_numbers.evaluate(scored), folder)
+    error_numbers.train(training, model)
+    scored = error_numbers.score(others, model)
+    _report(error_numbers.evaluate(scored), folder, model)
     return scored
 
 
@@ -104,7 +107,12 @@ def detect_server_anomalies(
     return server_anomalies.detect_anomalies(tables.run_history, tables.backup_headers, as_of)
 
 
-def _report(metrics: DataFrame, folder: str) -> None:
-    _LOG.info(
-        "Model in %s: %s", folder, publish_result(metrics, folder, "metrics").first().asDict()
-    )
+def _places(spark: SparkSession, output_dir: str | None) -> tuple[str, str]:
+    """The job's folder, and an unused path in it for this run's model."""
+    folder = output_dir or new_folder(spark, "learning")
+    return folder, f"{folder}/models/{uuid.uuid4().hex}"
+
+
+def _report(metrics: DataFrame, folder: str, model: str) -> None:
+    stored = publish_result(metrics.withColumn("model_path", F.lit(model)), folder, "metrics")
+    _LOG.info("Held-out results: %s", stored.first().asDict())

@@ -1,7 +1,7 @@
 """The monitor's jobs: collect failures, alert on them, report them and maintain the ledger.
 
-A new ``state_dir`` starts from the ``jobs`` and ``failures`` tables in ``data_dir``, which are
-never changed. One that has been used before continues from its own state.
+A new ``state_dir`` starts from the ``jobs`` and ``failures`` tables in ``data_dir``, if there are
+any, and never changes them. One that has been used before continues from its own state.
 """
 
 from __future__ import annotations

@@ -233,7 +233,8 @@ def format_alert_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_digest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the table rows that each job's next alert will hold."""
     tables = FleetTables(spark, data_dir)
-    return alerts.collect_digest_rows(tables.failures, tables.jobs)
+    digests = alerts.collect_digest_rows(tables.failures, tables.jobs)
+    return digests.select("job_id", "failure_count", "job_failure_ids", "rows_html")
 
 
 def render_digests(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger import schemas
 from fleetledger.sources.exports import read_export
+from fleetledger.sources.filesystem import FileSystem
 
 
 def lower_guids(rows: DataFrame) -> DataFrame:
@@ -47,6 +48,10 @@ class FleetTables:
         """Where the named table lies."""
         return f"{self.folder}/{name}.{self.export_format or 'parquet'}"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the named table."""
+        return FileSystem(self.spark, self.folder).exists(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """Scan the named table."""
         schema, path = schemas.TABLES[name], self.path(name)

@@ -37,7 +37,7 @@ def test_failure_model_beats_the_failure_share(spark, medium_fleet, tmp_path):
     assert all(0 <= run.failure_probability <= 1 for run in runs)
     assert min(run.start_time for run in runs) >= TRAINING_CUTOFF
     assert error < 0.9 * baseline
-    assert tuple(stored_metrics(spark, tmp_path)) == pytest.approx((len(runs), error, baseline))
+    assert stored_metrics(spark, tmp_path)[:3] == pytest.approx((len(runs), error, baseline))
 
 
 def test_duration_model_beats_the_median_and_its_limit_holds(spark, medium_fleet, tmp_path):
@@ -101,11 +101,15 @@ def test_error_numbers_are_right_on_held_out_steps(spark, medium_fleet, tmp_path
     assert stored_metrics(spark, tmp_path).accuracy == pytest.approx(statistics.mean(hits))
 
 
-def test_error_numbers_can_be_learned_from_messages_without_words(spark, tmp_path):
+def test_error_numbers_can_be_learned_repeatedly_and_without_words(spark, tmp_path):
     early = TRAINING_CUTOFF - timedelta(days=1)
     rows = [history_row(1, step=1, start=early, message="404"), history_row(2, step=1, message="?")]
-    (step,) = learning.infer_error_number(spark, write_tables(tmp_path, run_history=rows)).collect()
-    assert step.predicted_message_id == rows[0]["sql_message_id"]
+    folder, models = write_tables(tmp_path, run_history=rows), set()
+    for _ in range(2):
+        (step,) = learning.infer_error_number(spark, folder, output_dir=folder).collect()
+        assert step.predicted_message_id == rows[0]["sql_message_id"]
+        models.add(stored_metrics(spark, tmp_path).model_path)
+    assert len(models) == 2
 
 
 def test_clusters_follow_error_numbers_and_keep_signatures_together(spark, medium_fleet, tmp_path):

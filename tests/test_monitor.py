@@ -178,6 +178,14 @@ def test_archived_rows_keep_their_ids_and_are_not_logged_again(tables, reopen, t
     assert list(tmp_path.glob("state/archive/*/failure_month=2023-01-01"))
 
 
+def test_a_first_cycle_needs_no_earlier_dimension_or_ledger(spark, tmp_path):
+    folder = write_tables(tmp_path, job_snapshot=[snapshot_row("a")], run_history=[history_row(1)])
+    for name in ("jobs", "failures"):
+        (tmp_path / f"{name}.parquet").unlink()
+    report = monitoring.monitor_cycle(spark, folder, as_of=NOW)
+    assert values(report, "row_no", "job_name", "mailed_now") == [(1, "job a", True)]
+
+
 def test_verify_finds_a_row_without_a_job(spark, tmp_path):
     tables = FleetTables(spark, write_tables(tmp_path, failures=[failure_row(1, job_id=99)]))
     with pytest.raises(ConstraintViolation, match="job_id"):

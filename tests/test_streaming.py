@@ -44,8 +44,8 @@ class Feed:
             pq.write_table(
                 arrow_table(table, rows), self.inboxes / table / f"{self.deliveries}.parquet"
             )
-        streams = [streaming.read_stream(self.spark, str(self.inboxes / t), t) for t in tables]
-        return job.start(*streams, state_partitions=2, **trigger)
+        inputs = [streaming.read_stream(self.spark, str(self.inboxes / t), t) for t in tables]
+        return job.start(*inputs, state_partitions=2, **trigger)
 
     def deliver(self, job, **tables):
         """Process one delivery and return how many rows the stateful operators then hold."""
