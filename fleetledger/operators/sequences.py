@@ -87,6 +87,7 @@ def scan(
     if slice_by is None:
         # Only a key that straddles a cut has a carry: at most one row per shuffle partition.
         carries = F.broadcast(carries)
+        sliced = _one_task_per_slice(sliced)
 
     local = {name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
     merged = {name: folds[name].merge(F.col(carry), F.col(name)) for carry, name in carried.items()}
@@ -117,7 +118,8 @@ def trailing(
 
     earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(-size, -1)
     return (
-        sliced.withColumn(name, F.collect_list(value).over(earlier_rows))
+        _one_task_per_slice(sliced)
+        .withColumn(name, F.collect_list(value).over(earlier_rows))
         # At most one carry of ``size`` values per shuffle partition.
         .join(F.broadcast(carries), place, "left")
         .withColumn(name, _last_elements(F.coalesce(F.concat("_carried", name), name), size))
@@ -166,5 +168,11 @@ def _cut(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_per_slice(cut_rows: DataFrame) -> DataFrame:
+    """Partition the result of :func:`_cut` by slice number; hashing would let slices pile up."""
+    slices = len(cut_rows.inputFiles())
+    return cut_rows.repartitionById(max(slices, 2), _SLICE)
+
+
 def _last_elements(array: Column, count: int) -> Column:
     return F.slice(array, F.greatest(F.size(array) - count + 1, F.lit(1)), count)
