@@ -6,10 +6,8 @@ cache it outlives the executors that computed it, and it gives the optimizer tru
 
 from __future__ import annotations
 
-import atexit
 import functools
-import shutil
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -57,15 +55,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return _single_machine_root()
+    return configured or _session_root(spark)
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    folder = tempfile.mkdtemp(prefix="fleetledger-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{folder}"
+def _session_root(spark: SparkSession) -> str:
+    """A new folder on the default file system, for a session that names no checkpoint folder."""
+    context = spark.sparkContext
+    location = f"{context._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/{uuid.uuid4().hex}"
+    files = FileSystem(spark, location)
+    folder = files.absolute(location)
+    if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    files.create_session_folder(folder)
+    return folder

@@ -42,13 +42,17 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Write a small new text file, which appears whole or not at all."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         if self.exists(path):
             raise FileExistsError(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path(path)):
@@ -57,3 +61,10 @@ class FileSystem:
     def remove_tree(self, folder: str) -> None:
         """Remove a folder that this run has made itself, under a new random name."""
         self._files.delete(self._path(folder), True)
+
+    def create_session_folder(self, folder: str) -> None:
+        """Make a folder of a new random name, to be removed when this application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
