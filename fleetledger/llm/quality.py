@@ -33,6 +33,8 @@ SCRIPTS = (
     *("Hangul", "Hiragana", "Katakana", "Han"),
 )
 _SCRIPT_PATTERNS = {name: rf"\p{{{name}}}" for name in SCRIPTS} | {"Other": r"\pL"}
+# Punctuation and symbols cost tokens but do not count as characters per token.
+_NO_CONTENT = r"[^\pL\pM\pN]+"
 _REPEAT_WINDOW = 8
 _MEASURES = {
     "n_words": "long",
@@ -59,12 +61,15 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    #: Characters per token, as multiples of the median. Both vocabularies must fall outside.
-    fertility_band: tuple[float, float] = (0.75, 1.6)
+    #: Letters and digits per token, as multiples of the median. Both vocabularies must agree.
+    fertility_band: tuple[float, float] = (0.7, 1.6)
     #: How far the share of pieces that are single fallback bytes may exceed the median.
     max_fallback_excess: float = 0.15
     #: Token entropy, as a multiple of the median.
     min_entropy_ratio: float = 0.85
+    #: Milder limits on fertility and entropy, which reject only together. Text that is padded with
+    #: a separator breaks both, while odd names lower the first and raise the second.
+    padding_limits: tuple[float, float] = (0.9, 0.94)
 
 
 def assess_quality(
@@ -128,12 +133,15 @@ def _outside_bands(rules: QualityRules) -> dict[str, Column]:
         return F.try_divide(name, f"usual_{name}")
 
     fertilities = relative("chars_per_piece"), relative("chars_per_token")
+    entropy = relative("token_entropy")
+    mild_fertility, mild_entropy = rules.padding_limits
     fallback_excess = F.col("byte_fallback_share") - F.col("usual_byte_fallback_share")
     return {
         "byte_fallback": fallback_excess > rules.max_fallback_excess,
         "short_tokens": F.greatest(*fertilities) < rules.fertility_band[0],
         "long_tokens": F.least(*fertilities) > rules.fertility_band[1],
-        "low_entropy": relative("token_entropy") < rules.min_entropy_ratio,
+        "low_entropy": entropy < rules.min_entropy_ratio,
+        "padded": (F.greatest(*fertilities) < mild_fertility) & (entropy < mild_entropy),
     }
 
 
@@ -192,7 +200,7 @@ class _FertilityMeter:
     def measure(self, words: Words) -> Columns:
         described = self._described(words.vocabulary)
         lengths = pc.utf8_length(words.vocabulary).to_numpy()
-        characters = words.totals(lengths)
+        characters = words.totals(described.field("n_alphanumeric").to_numpy())
         n_tokens = words.totals(described.field("n_tokens").to_numpy())
 
         pieces, bounds = arrays.from_lists(described.field("pieces").take(words.ids))
@@ -203,7 +211,7 @@ class _FertilityMeter:
         text, piece = np.divmod(keys[runs[:-1]], 1 << 32)
         share = np.diff(runs) / n_pieces[text]
         return {
-            "word_chars": characters,
+            "word_chars": words.totals(lengths),
             "script": _main_scripts(words, described.field("script").to_numpy(), lengths),
             "n_pieces": n_pieces,
             "chars_per_piece": characters / np.maximum(n_pieces, 1),
@@ -226,6 +234,7 @@ class _FertilityMeter:
         columns = {
             "pieces": arrays.as_lists(flat_pieces, arrays.offsets_of(list(map(len, pieces)))),
             "n_tokens": pa.array(n_tokens, pa.int32()),
+            "n_alphanumeric": pc.utf8_length(pc.replace_substring_regex(words, _NO_CONTENT, "")),
             "script": pa.array(script),
         }
         return pa.record_batch(columns).to_struct_array()
