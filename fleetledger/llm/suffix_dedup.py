@@ -35,7 +35,7 @@ _FOUND = SPAN.append(pa.field("boundary", pa.binary()))
 _SAMPLES_PER_BUCKET = 32
 # The sample takes one in this many suffixes of the documents that it reads.
 _SAMPLE_THINNING = 64
-_BUFFER_BYTES = 24 << 20
+_BUFFER_BYTES = 16 << 20
 _HOT_SUFFIXES_PER_STEP = 2048
 
 

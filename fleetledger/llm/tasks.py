@@ -50,8 +50,15 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
+
+    def run(batches: Batches) -> Batches:
+        # Arrow's own allocator holds on to freed memory, which NumPy then cannot reuse.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_code(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def annotate(
