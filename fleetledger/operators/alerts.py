@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import html
@@ -18,6 +18,8 @@ from fleetledger.operators.ledger import filter_pending
 
 # Alerts show this many characters of a job's name.
 JOB_NAME_WIDTH = 100
+# A message is one Spark row, which holds under 2 GiB with its envelope and its list of ids.
+MAX_DIGEST_BYTES = 1_900_000_000
 
 _TEXT_CELLS = ("job_failure_step_name", "job_failure_message", "job_step_failure_message")
 
@@ -43,16 +45,11 @@ class AlertPolicy:
         profile: Mail profile that the sender should use.
         keep_unrouted: Whether failures that reach nobody stay unsent, so that they go out once
             their job has an address. Otherwise they are marked sent with all the others.
-        rows_per_message: A job with a larger backlog gets several messages of about this many
-            rows, which together list every row. A single Spark value cannot exceed 2 GB.
-        bytes_per_message: The same limit for the size of the rows' texts.
     """
 
     default_recipient: str | None = None
     profile: str = "Default Public Profile"
     keep_unrouted: bool = True
-    rows_per_message: int = 200_000
-    bytes_per_message: int = 128 << 20
 
 
 def resolve_recipients(jobs: DataFrame, default: str | None = None) -> DataFrame:
@@ -111,39 +108,29 @@ def render_failure_rows(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def collect_digest_rows(
-    ledger: DataFrame,
-    jobs: DataFrame,
-    policy: AlertPolicy = AlertPolicy(),
-    within: Sequence[str] = (),
+    ledger: DataFrame, jobs: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Gather the unsent rows of each job, or of each job ``within`` more columns, oldest first.
 
     To the columns of ``jobs`` this adds ``failure_count``, ``job_failure_ids`` and ``rows_html``.
+    Rows that exceed :data:`MAX_DIGEST_BYTES` together fail the query; they are never cut or split.
     """
     key = ["job_id", *within]
-    pending = filter_pending(ledger)
-    text_bytes = F.sum(sum(F.octet_length(column) for column in _TEXT_CELLS))
-    fullness = F.greatest(
-        F.count("*") / policy.rows_per_message, text_bytes / policy.bytes_per_message
-    )
-    backlogs = pending.groupBy(key).agg(F.ceil(fullness).alias("parts")).join(jobs, "job_id")
-    # An oversized backlog is salted by row id, and markup is added only after the shuffle.
-    spread = (
-        lookup(pending, backlogs.select(*key, "parts", "job_name"), key)
-        .withColumn("part", F.pmod(F.xxhash64("job_failure_id"), "parts"))
-        .repartition(*key, "part")
-    )
+    named = jobs.select("job_id", "job_name", F.struct(*jobs.columns).alias("job"))
+    # Markup is added only after the shuffle.
+    rendered = _render(lookup(filter_pending(ledger), named, ["job_id"]).repartition(*key))
+
+    # A window can spill to disk, so the size is known before the rows are gathered in memory.
+    size = F.sum(F.octet_length("row_html")).over(Window.partitionBy(key))
+    too_large = F.format_string("The unsent rows of job %d do not fit into one message", "job_id")
+    checked = F.when(size > MAX_DIGEST_BYTES, F.raise_error(too_large)).otherwise(F.col("row_html"))
     entry = F.struct("job_failure_time", "instance_id", "job_failure_id", "row_html")
-    entries = F.sort_array(F.collect_list(entry)).alias("entries")
-    # An outer join on the part as well neither shuffles nor broadcasts the gathered text.
-    parts = backlogs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (
-        _render(spread)
-        .groupBy(*key, "part")
-        .agg(entries)
-        .join(parts, [*key, "part"], "left")
+        rendered.withColumn("row_html", checked)
+        .groupBy(*key, "job")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(
-            *jobs.columns,
+            "job.*",
             *within,
             F.size("entries").cast("long").alias("failure_count"),
             F.col("entries.job_failure_id").alias("job_failure_ids"),
@@ -163,7 +150,7 @@ def render_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
         "body_format": F.lit("html"),
         "body": html.body("server_name", "server_unsent_rows", "rows_html"),
     }
-    digests = collect_digest_rows(ledger, envelopes, policy)
+    digests = collect_digest_rows(ledger, envelopes)
     return digests.withColumns(content).select(MESSAGE_COLUMNS)
 
 
@@ -176,7 +163,7 @@ def hourly_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
     """The rendered unsent rows of each job and clock hour, for jobs that have a recipient."""
     by_hour = ledger.withColumn("hour_start", floor_time("job_failure_time", HOUR))
     envelopes = _envelopes(_routed(jobs, policy), policy)
-    return collect_digest_rows(by_hour, envelopes, policy, ["hour_start"]).select(
+    return collect_digest_rows(by_hour, envelopes, ["hour_start"]).select(
         "job_id",
         "hour_start",
         "recipients",

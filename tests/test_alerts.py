@@ -1,13 +1,16 @@
 """The text of alerts and how rows are gathered into them."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from fleetledger import FleetTables, Monitor
 from fleetledger.operators import alerts
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.schemas import SENT
-from tests.builders import NOW, failure_row, frame, job_row, values
+from tests.builders import NOW, failure_row, frame, job_row, values, write_tables
 
 
 def test_a_whole_message(spark):
@@ -50,16 +53,21 @@ def test_only_a_missing_address_falls_back(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", [{"rows_per_message": 50}, {"bytes_per_message": 1250}])
-def test_an_oversized_backlog_is_split_without_losing_rows(spark, limit):
-    backlog = [failure_row(n, at=NOW - timedelta(minutes=n)) for n in range(1, 201)]
-    ledger = frame(spark, "failures", [*backlog, failure_row(500, job_id=2)])
-    jobs = frame(spark, "jobs", [job_row(1, "a"), job_row(2, "b")])
-    policy = AlertPolicy("ops@x.example", **limit)
-    messages = alerts.outbox_messages(ledger, jobs, policy).collect()
+@pytest.mark.parametrize("digests", [alerts.outbox_messages, alerts.hourly_digests])
+def test_a_large_backlog_is_one_ordered_message(spark, digests):
+    count = 200_001
+    number = F.explode(F.sequence(F.lit(count), F.lit(1)).cast("array<long>"))
+    ledger = frame(spark, "failures", [failure_row(1)]).withColumn("job_failure_id", number)
+    jobs = frame(spark, "jobs", [job_row(1, "a")])
+    messages = digests(ledger, jobs, AlertPolicy("ops@x.example"))
+    assert values(messages, "failure_count", "job_failure_ids") == [(count, [*range(1, count + 1)])]
 
-    parts = [message.job_failure_ids for message in messages if message.job_id == 1]
-    assert len(parts) == 4 and len(messages) == 5
-    assert sorted(sum(parts, [])) == list(range(1, 201))
-    assert all(part == sorted(part, reverse=True) for part in parts)
-    assert all(message.body.count("<tr>") == message.failure_count + 2 for message in messages)
+
+def test_an_impossible_message_fails_before_anything_is_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "MAX_DIGEST_BYTES", 1000)
+    failures = [*map(failure_row, range(1, 9)), failure_row(9, job_id=2)]
+    folder = write_tables(tmp_path, jobs=[job_row(1, "a"), job_row(2, "b")], failures=failures)
+    monitor = Monitor.taking_over(FleetTables(spark, folder), str(tmp_path / "state"))
+    with pytest.raises(SparkRuntimeException, match="job 1 do not fit"):
+        monitor.write_alerts(NOW, AlertPolicy("ops@x.example"))
+    assert Monitor(spark, monitor.store.root).store.version == 1
