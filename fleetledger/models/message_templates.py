@@ -3,12 +3,14 @@
 Quoted names and numbers are variable by rule, and masking them shrinks the history to a far
 smaller set of *shapes*. Other variables are learned: a word is one if enough lines differ from its
 line in that word alone. Lines are mined one by one, and a line that repeats, such as a frame of a
-stack trace, counts once, so traces of any depth share a template.
+stack trace, stands once and is marked, so traces of any depth share a template.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds
@@ -18,24 +20,31 @@ from fleetledger.schemas import HISTORY_KEY
 from fleetledger.scratch import materialize
 
 SLOT = "<*>"
+#: Ends a line of a template that may stand several times in a row.
+REPEATS = "<+>"
 
-_VALUE = f"{QUOTED_NAME}|{NUMBER}"
+_VALUE = f"{QUOTED_NAME}|{NUMBER}|{re.escape(SLOT)}"
 _TOKEN = rf"(?:{QUOTED_NAME}|\S)++"
 
 
-def tag_messages(history: DataFrame, *, min_variants: int = 4, max_passes: int = 3) -> DataFrame:
+def tag_messages(history: DataFrame, *, min_variants: int = 4) -> DataFrame:
     """Each history row once, with its template and the ``slot_values`` that fill it.
 
-    All three are null for a row without a message. ``template_id`` depends only on the template.
-    Each pass can find variables that were hidden by others in the same line.
+    There is one list of values per slot: a single value, or one for each time that a repeating
+    line stands. All three are null for a row without a message. ``template_id`` depends only on
+    the template.
     """
     rows = history.select(*HISTORY_KEY, "message").distinct()
     shapes = materialize(history.select("message").dropna().distinct().select(_shape()).distinct())
-    templates = materialize(_mine(shapes, min_variants, max_passes))
+    templates = materialize(_mine(shapes, min_variants))
     tokens = F.regexp_extract_all("message", F.lit(_TOKEN), 0)
     values = F.flatten(F.zip_with(tokens, "pattern", _slot_values))
-    return lookup(rows.select("*", _shape()), templates, ["shape"], "left").select(
-        *HISTORY_KEY, "template_id", "template", values.alias("slot_values")
+    by_slot = F.transform("slots", lambda places: F.transform(places, lambda at: F.get("values", at)))
+    return (
+        lookup(rows.select("*", _shape()), templates, ["shape"], "left")
+        # As a generated column the values are computed once per row, not once per slot.
+        .withColumn("values", F.explode(F.array(values)))
+        .select(*HISTORY_KEY, "template_id", "template", by_slot.alias("slot_values"))
     )
 
 
@@ -53,27 +62,66 @@ def _slot_values(token: Column, pattern: Column) -> Column:
     )
 
 
-def _mine(shapes: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
-    """Each shape's template, and as ``pattern`` the template's word for each word of the shape."""
+def _mine(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """Each shape's template, and how its messages fill it.
+
+    ``pattern`` has the template's word for each word of the shape, and ``slots`` has for each slot
+    the places of its values among all those of a message.
+    """
     occurrences = shapes.select(
         "shape", F.posexplode(F.split("shape", r"[\r\n]+")).alias("place", "line")
     )
     lines = occurrences.select("line").distinct()
     lines = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
-    for _ in range(max_passes):
+    # A pass can uncover variables that others hid. It only turns words into slots, so this ends.
+    while True:
         lines = materialize(_generalise(lines.select("line", "tokens"), min_variants))
         if lines.where("changed").isEmpty():
             break
 
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
-    assembled = lookup(occurrences, lines, ["line"]).groupBy("shape").agg(in_order.alias("lines"))
-    unrepeated = F.filter("lines", lambda line, place: ~holds(line == F.get("lines", place - 1)))
-    template = F.array_join(F.transform(unrepeated, lambda line: F.array_join(line, " ")), "\n")
-    return assembled.select(
-        "shape",
-        F.xxhash64(template).alias("template_id"),
-        template.alias("template"),
-        F.flatten("lines").alias("pattern"),
+    runs = _runs_of_equal_lines(lookup(occurrences, lines, ["line"]))
+    repeating = runs.groupBy("text").agg((F.max("times") > 1).alias("repeats"))
+    times = F.sequence(F.lit(0), F.col("times") - 1)
+    slots = F.transform(
+        F.array_repeat("first_value", F.col("slot_count")),
+        lambda first, slot: F.transform(times, lambda time: first + time * F.col("slot_count") + slot),
+    )
+    line = F.struct(
+        "run",
+        F.concat_ws(" ", "text", F.when(F.col("repeats"), REPEATS)).alias("text"),
+        F.flatten(F.array_repeat("tokens", F.col("times"))).alias("tokens"),
+        slots.alias("slots"),
+    )
+    template = F.array_join("lines.text", "\n")
+    return (
+        lookup(runs, repeating, ["text"])
+        .groupBy("shape")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .select(
+            "shape",
+            F.xxhash64(template).alias("template_id"),
+            template.alias("template"),
+            F.flatten("lines.tokens").alias("pattern"),
+            F.flatten("lines.slots").alias("slots"),
+        )
+    )
+
+
+def _runs_of_equal_lines(lines: DataFrame) -> DataFrame:
+    """Each ``run`` of a shape's lines: how many ``times`` it stands, and where its values begin."""
+    in_order = Window.partitionBy("shape").orderBy("place")
+    starts_run = ~holds(F.col("text") == F.lag("text").over(in_order))
+    return (
+        lines.withColumn("text", F.array_join("tokens", " "))
+        .withColumn("slot_count", F.regexp_count("text", F.lit(re.escape(SLOT))))
+        .withColumn("starts_run", starts_run)
+        .withColumn("run", F.count_if("starts_run").over(in_order))
+        .withColumn("values_before", F.sum("slot_count").over(in_order) - F.col("slot_count"))
+        .groupBy("shape", "run", "text", "tokens", "slot_count")
+        .agg(
+            F.count("*").cast("int").alias("times"),
+            F.min("values_before").cast("int").alias("first_value"),
+        )
     )
 
 

@@ -6,14 +6,14 @@ that, so the unusual days themselves do not bend the baseline.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.analytics.backup_sets import set_catalog
 from fleetledger.functions.basic import or_zero
-from fleetledger.functions.packed import FAILED, RETRIED, SUCCEEDED, pack_date
+from fleetledger.functions.packed import FAILED, RETRIED, SUCCEEDED
 from fleetledger.operators.history import decode_times, has_status, is_outcome, is_step
 from fleetledger.schemas import HISTORY_KEY
 
@@ -31,41 +31,48 @@ def detect_anomalies(
     headers: DataFrame,
     as_of: datetime,
     *,
-    days: int = 366,
+    max_silent_days: int = 31,
     min_days: int = 7,
     threshold: float = 4.0,
 ) -> DataFrame:
-    """Each server's whole ``days`` before ``as_of``, with their measures and an ``anomaly_score``.
+    """All days of each server, with their measures and an ``anomaly_score``.
 
     The score is the greatest distance of a measure from its median, in units of its scale, and
     ``main_signal`` names that measure. Servers with fewer than ``min_days`` are never flagged.
+
+    Days from that of ``as_of`` on are not over: they stay out of the baseline, and can depart from
+    it only upwards. Days without any activity count as such, unless the silence lasts longer than
+    ``max_silent_days``, which means that the server was out of service or a date is stray.
     """
-    daily = _daily_measures(history, headers, as_of - timedelta(days=days), as_of)
+    daily = _daily_measures(history, headers, as_of, max_silent_days)
+    is_over = F.col("day") < as_of.date()
     measures = [*COUNTS, *SIZES]
     # Square roots and logarithms give large and small servers a comparable noise.
     levels = {name: F.sqrt(name) for name in COUNTS} | {name: F.log1p(name) for name in SIZES}
     server = Window.partitionBy("server_name")
 
+    def usual(value: Column) -> Column:
+        return F.median(F.when(is_over, value)).over(server)
+
     def standardised(name: str) -> Column:
-        scale = _MAD_TO_SIGMA * F.median(F.abs(f"{name}_off")).over(server)
+        scale = _MAD_TO_SIGMA * usual(F.abs(f"{name}_off"))
         return F.col(f"{name}_off") / F.greatest(scale, F.lit(_MIN_SCALE))
 
     def departure(name: str) -> Column:
-        distance = or_zero(f"{name}_off")
+        off = F.col(f"{name}_off")
+        distance = or_zero(F.when(is_over | (off > 0), off))
         signal = F.concat(F.lit(name), F.when(distance < 0, " low").otherwise(" high"))
         return F.struct(F.abs(distance).alias("score"), signal.alias("signal"))
 
     strongest = F.greatest(*map(departure, measures))
     return (
-        daily.withColumns(
-            {f"{name}_off": level - F.median(level).over(server) for name, level in levels.items()}
-        )
+        daily.withColumns({f"{name}_off": level - usual(level) for name, level in levels.items()})
         .withColumns({f"{name}_off": standardised(name) for name in measures})
         .select(
             "server_name",
             "day",
             *measures,
-            F.count("*").over(server).alias("baseline_days"),
+            F.count_if(is_over).over(server).alias("baseline_days"),
             strongest["score"].alias("anomaly_score"),
             F.when(strongest["score"] > 0, strongest["signal"]).alias("main_signal"),
         )
@@ -77,18 +84,16 @@ def detect_anomalies(
 
 
 def _daily_measures(
-    history: DataFrame, headers: DataFrame, since: datetime, until: datetime
+    history: DataFrame, headers: DataFrame, as_of: datetime, max_silent_days: int
 ) -> DataFrame:
-    """One row per server and day from its first activity on, so that silent days count too."""
-    in_range = (F.col("day") >= since.date()) & (F.col("day") < until.date())
+    """One row per server and day with activity, and for the silent days that follow such a day."""
     columns = ["step_id", "run_status", "sql_message_id", "run_date", "run_time", "run_duration"]
-    recent = history.where(F.col("run_date") >= pack_date(since)).select(*HISTORY_KEY, *columns)
     good_run = is_outcome() & has_status(SUCCEEDED) & (F.col("duration_seconds") >= 0)
     error = F.when(has_status(FAILED) & (F.col("sql_message_id") > 0), F.col("sql_message_id"))
     scheduled = (
-        decode_times(recent.distinct())
+        decode_times(history.select(*HISTORY_KEY, *columns).distinct())
         .withColumn("day", F.col("start_time").cast("date"))
-        .where(in_range)
+        .dropna(subset="day")
         .groupBy("server_name", "day")
         .agg(
             F.count_if(is_outcome()).alias("runs"),
@@ -102,7 +107,7 @@ def _daily_measures(
     backed_up = (
         set_catalog(headers, "source_server")
         .withColumn("day", F.col("backup_finish_date").cast("date"))
-        .where(in_range)
+        .dropna(subset="day")
         .groupBy(F.coalesce("source_server", "server_name").alias("server_name"), "day")
         .agg(
             F.count("*").alias("backup_sets"),
@@ -110,11 +115,12 @@ def _daily_measures(
         )
     )
     next_active = F.lead("day").over(Window.partitionBy("server_name").orderBy("day"))
+    silence = F.date_diff(F.least(next_active, F.lit(as_of.date())), "day") - 1
     is_active = F.col("covered_day") == F.col("day")
     return (
         scheduled.join(backed_up, ["server_name", "day"], "full")
-        .withColumn("next_active", F.coalesce(next_active, F.lit(until.date())))
-        .withColumn("covered_day", F.explode(F.sequence("day", F.date_sub("next_active", 1))))
+        .withColumn("silent_days", or_zero(F.when(silence.between(0, max_silent_days), silence)))
+        .withColumn("covered_day", F.explode(F.sequence("day", F.date_add("day", "silent_days"))))
         .select(
             "server_name",
             F.col("covered_day").alias("day"),

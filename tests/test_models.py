@@ -1,6 +1,8 @@
 """Models are scored on held-out rows, and must not see what they predict."""
 
+import itertools
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -148,23 +150,70 @@ def test_templates_are_found_with_their_slots(spark):
     tagged = message_templates.tag_messages(frame(spark, "run_history", rows + rows))
     found = [row[1:] for row in values(tagged, "instance_id", "template", "slot_values")]
     assert found == [
-        *[("Login of <*> on <*> failed", [user, host]) for user in users for host in hosts],
-        ("Copy of <*> took <*>:<*>.", ["'my file'", "1", "12"]),
+        *[("Login of <*> on <*> failed", [[user], [host]]) for user in users for host in hosts],
+        ("Copy of <*> took <*>:<*>.", [["'my file'"], ["1"], ["12"]]),
         ("Run ended well", []),
         ("Run ended badly", []),
         (None, None),
         ("", []),
-        ("Crash\nat line <*>\n", ["7"]),
-        ("Crash\nat line <*>\n", ["7", "7", "7"]),
+        ("Crash\nat line <*> <+>\n", [["7"]]),
+        ("Crash\nat line <*> <+>\n", [["7", "7", "7"]]),
     ]
 
 
+def test_mining_goes_on_until_nothing_changes(spark):
+    # A word gets its fourth variant only once the word before it has become a slot.
+    messages = [
+        " ".join(["Saw", *["1"] * place, word, *["w"] * (4 - place)])
+        for place in range(5)
+        for word in ("xyz" if place else "wxyz")
+    ]
+    rows = [history_row(number, message=text) for number, text in enumerate(messages)]
+    tagged = message_templates.tag_messages(frame(spark, "run_history", rows))
+    assert set(values(tagged, "template")) == {"Saw <*> <*> <*> <*> <*>"}
+
+
 def test_a_few_templates_explain_a_whole_history(spark, medium_fleet):
     tagged = learning.mine_message_templates(spark, medium_fleet).dropna()
     sizes = values(tagged.groupBy("template_id").count(), "count")
     assert sum(sizes[-50:]) > 0.99 * sum(sizes)
 
 
+def test_filling_the_slots_gives_back_every_message(spark, medium_fleet):
+    history = FleetTables(spark, medium_fleet).run_history
+    tagged = learning.mine_message_templates(spark, medium_fleet).dropna()
+    for row in tagged.join(history, ["server_name", "instance_id"]).collect():
+        slots, lines = iter(row.slot_values), []
+        for line in row.template.split("\n"):
+            text = line.removesuffix(message_templates.REPEATS).replace("%", "%%")
+            own = list(itertools.islice(slots, text.count(message_templates.SLOT)))
+            form = text.replace(message_templates.SLOT, "%s")
+            lines += [form % filling for filling in zip(*own, strict=True)] or [form % ()]
+        assert next(slots, None) is None
+        original = re.split(r"[\r\n]+", row.message)
+        assert distinct_runs(re.split(r"[\r\n]+", "\n".join(lines))) == distinct_runs(original)
+
+
+def distinct_runs(lines):
+    return [words for words, _ in itertools.groupby(map(str.split, lines)) if words]
+
+
+def test_anomalies_are_found_on_any_day_and_stray_dates_fill_nothing(spark):
+    days = {-number: 60 if number == 730 else 4 for number in range(720, 740)}
+    days |= {-40_000: 4, 0: 1, 3: 60}
+    history = [
+        history_row(100 * day + run, status=1, start=NOW + timedelta(days=day))
+        for day, runs in days.items()
+        for run in range(runs)
+    ]
+    scored = server_anomalies.detect_anomalies(
+        frame(spark, "run_history", history), frame(spark, "backup_headers", []), NOW
+    )
+    assert values(scored, "day", "is_anomaly") == [
+        ((NOW + timedelta(days=day)).date(), runs == 60) for day, runs in sorted(days.items())
+    ]
+
+
 def test_planted_anomalies_are_the_only_ones(spark):
     def day(number):
         return NOW - timedelta(days=number)
