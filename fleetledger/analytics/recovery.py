@@ -26,10 +26,13 @@ from fleetledger.functions.clock import moment
 from fleetledger.operators.graphs import follow_chains, follow_to_root
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.restore import collect_move_clauses, relocate_files
-from fleetledger.operators.sequences import highest, lowest, scan, total
+from fleetledger.operators.sequences import highest, lowest, scan, top_per_key, total
 from fleetledger.schemas import BACKUP_KEY, DATABASE_KEY
 from fleetledger.scratch import materialize
 
+# The most files that a backup set can be striped over.
+MAX_STRIPES = 64
+
 _FINISH = "backup_finish_date"
 _STEP_COLUMNS = [
     "backup_set_guid", "backup_type", "backup_path", "set_position", "last_lsn", _FINISH
@@ -123,36 +126,55 @@ def restore_script(
 ) -> DataFrame:
     """The ``statement`` for each step of :func:`restore_chains`, naming every stripe of its set.
 
-    The full set's files are moved if its backup lists them, and its statement is null if one of
-    them cannot be placed. Only the log that reaches the target recovers the database, so that a
-    chain that ends early can still be continued.
+    The first statement replaces the database and moves every file. If that cannot be done safely,
+    all statements of the chain are null and ``problem`` says why:
+
+    * ``not_first_set``: a backup lists the files of its first set only, and this is a later one;
+    * ``no_file_list``: the backup lists no files;
+    * ``unplaceable_file``: a file has no name, or the server no directory for it;
+    * ``too_many_stripes``: a set has more files than a restore can read.
+
+    Only the log that reaches the target recovers the database, so that a chain that ends early can
+    still be continued.
     """
-    steps = restore_chains(headers, target)
     device = fill_template(commands.DEVICE, path=commands.escape_literal("backup_path"))
-    # A set has at most 64 stripes.
+    stripes = headers.select("backup_set_guid", "backup_path").dropna().distinct()
     devices = (
-        headers.where(F.col("backup_set_guid").isNotNull())
+        top_per_key(stripes, ["backup_set_guid"], ["backup_path"], MAX_STRIPES + 1, "stripe")
         .groupBy("backup_set_guid")
-        .agg(F.array_join(F.sort_array(F.collect_set(device)), ", ").alias("devices"))
+        .agg(F.sort_array(F.collect_list(device)).alias("devices"))
     )
     moves = collect_move_clauses(relocate_files(files, servers))
-    is_listed = (F.col("set_position") == 1) & F.col("file_count").isNotNull()
-    move_clauses = F.when(is_listed, F.col("move_clauses")).otherwise("")
+    steps = restore_chains(headers, target).join(devices, "backup_set_guid")
+    placed = materialize(lookup(steps, moves, BACKUP_KEY, "left"))
+    problem = (
+        F.when(is_type(FULL) & (F.col("set_position") != 1), "not_first_set")
+        .when(is_type(FULL) & F.col("file_count").isNull(), "no_file_list")
+        .when(is_type(FULL) & F.col("move_clauses").isNull(), "unplaceable_file")
+        .when(F.size("devices") > MAX_STRIPES, "too_many_stripes")
+    )
+    problems = placed.groupBy(DATABASE_KEY).agg(F.min(problem).alias("problem"))
+
     stop = f"STOPAT = N'{target.isoformat(timespec='milliseconds')}', RECOVERY"
     statement = fill_template(
         commands.CHAIN_STEP,
         subject=F.when(is_type(LOG), "LOG").otherwise("DATABASE"),
         database=commands.bracketed("database_name"),
-        devices=F.col("devices"),
+        devices=F.array_join("devices", ", "),
         position=F.col("set_position"),
         options=(
-            F.when(is_type(FULL), F.concat(F.lit("REPLACE, NORECOVERY"), move_clauses))
+            F.when(is_type(FULL), F.concat(F.lit("REPLACE, NORECOVERY"), "move_clauses"))
             .when(is_type(LOG) & (F.col(_FINISH) >= moment(target)), stop)
             .otherwise("NORECOVERY")
         ),
     )
-    placed = lookup(steps.join(devices, "backup_set_guid"), moves, BACKUP_KEY, "left")
-    return placed.select(*DATABASE_KEY, "step_no", statement.alias("statement"), "reaches_target")
+    return lookup(placed, problems, DATABASE_KEY).select(
+        *DATABASE_KEY,
+        "step_no",
+        F.when(F.col("problem").isNull(), statement).alias("statement"),
+        "reaches_target",
+        "problem",
+    )
 
 
 def _logs(sets: DataFrame) -> DataFrame:
