@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.basic import or_zero
 from fleetledger.functions.clock import MINUTE, ceil_time, month_of, plus_seconds
 from fleetledger.operators import history as log
 from fleetledger.operators import incidents
@@ -15,6 +17,7 @@ from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY, SENT
 from fleetledger.scratch import materialize
+from fleetledger.sources.compaction import Rewrite
 
 
 def reconcile_ledger(history: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -182,3 +185,30 @@ def alert_deliveries(ledger_before: DataFrame, outbox: DataFrame) -> DataFrame:
     return ledger_before.join(mailed, "job_failure_id", "left").select(
         "job_failure_id", "server_name", "job_id", delivery.alias("delivery"), "recipients"
     )
+
+
+def compaction_by_server(rewrites: Sequence[Rewrite]) -> DataFrame:
+    """What each server has in the rewritten stores, and how many of its rows the rewrite changed."""
+    counted = {
+        "history_rows": ("run_history", F.lit(1)),
+        "ledger_rows": ("ledger", F.lit(1)),
+        "unsent_rows": ("ledger", ~F.col(SENT)),
+        "messages": ("outbox", F.lit(1)),
+        "mailed_rows": ("outbox", F.size("job_failure_ids")),
+        "plan_count": ("plan_revisions", F.lit(1)),
+    }
+    parts = []
+    for rewrite in rewrites:
+        counts = [
+            (count if table == rewrite.table.name else F.lit(0)).cast("long").alias(name)
+            for name, (table, count) in counted.items()
+        ]
+        parts.append(rewrite.after.select("server_name", *counts))
+        parts.append(rewrite.differences().select("server_name", "changed_rows"))
+    return (
+        functools.reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
+        .groupBy("server_name")
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in (*counted, "changed_rows")])
+        .withColumn("files_before", F.lit(sum(each.files_before for each in rewrites)).cast("long"))
+        .withColumn("files_after", F.lit(sum(each.files_after for each in rewrites)).cast("long"))
+    )

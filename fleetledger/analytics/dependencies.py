@@ -1,4 +1,8 @@
-"""Hidden dependencies between jobs, inferred from when they fail."""
+"""Hidden dependencies between jobs, inferred from the hours in which they fail.
+
+Jobs of one server that failed in exactly the same hours, as after an outage, share a *profile*.
+Only profiles are compared.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import or_zero, quotient
-from fleetledger.functions.clock import HOUR, MINUTE, period_number, plus_seconds
+from fleetledger.functions.clock import HOUR, period_number
 from fleetledger.operators.graphs import connected_components
 from fleetledger.operators.joins import lookup, tiled_join
 from fleetledger.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
 _BITMAP_WORDS = 8
 
 
@@ -43,86 +46,80 @@ def co_failing_job_pairs(ledger: DataFrame, similarity: Similarity = Similarity(
 
     The result is exact: candidates are ruled out only by bounds that no true pair can break.
     """
-    profiles = materialize(
-        _failing_hours(ledger)
-        .where(F.size("hours") >= similarity.min_shared_hours)
-        .withColumn("bitmap", _bitmap("hours"))
-    )
-    candidates = _candidate_pairs(profiles, similarity)
-    for side in "ab":
-        hours = profiles.select(F.col("job_id").alias(f"job_id_{side}"), F.col("hours").alias(side))
-        candidates = lookup(candidates, hours, [f"job_id_{side}"])
-    hours_a, hours_b, shared = F.col("hours_a"), F.col("hours_b"), F.col("shared_hours")
-    return (
-        candidates.select(
-            "server_name",
-            "job_id_a",
-            "job_id_b",
-            F.size("a").cast("long").alias("hours_a"),
-            F.size("b").cast("long").alias("hours_b"),
-            F.size(F.array_intersect("a", "b")).cast("long").alias("shared_hours"),
-        )
-        .where(shared >= similarity.needed(hours_a, hours_b))
-        .withColumn("overlap", shared / (hours_a + hours_b - shared))
+    members, profiles = _profiles(ledger, similarity)
+    with_itself = profiles.where("jobs > 1").select("profile", "profile", F.size("hours"))
+    links = _similar_profiles(profiles, similarity).union(with_itself)
+
+    def jobs_as(side: str) -> DataFrame:
+        job = F.struct("job_id", F.size("hours").cast("long").alias("hours"), "server_name")
+        return members.select(F.col("profile").alias(side), job.alias(f"job_{side}"))
+
+    pairs = tiled_join(materialize(tiled_join(links, jobs_as("a"), ["a"])), jobs_as("b"), ["b"])
+    first, second = F.least("job_a", "job_b"), F.greatest("job_a", "job_b")
+    shared = F.col("shared_hours")
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("job_a") < F.col("job_b"))).select(
+        "job_a.server_name",
+        first["job_id"].alias("job_id_a"),
+        second["job_id"].alias("job_id_b"),
+        first["hours"].alias("hours_a"),
+        second["hours"].alias("hours_b"),
+        shared.cast("long"),
+        (shared / (first["hours"] + second["hours"] - shared)).alias("overlap"),
     )
 
 
-def co_failure_groups(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The jobs of :func:`co_failing_job_pairs`, grouped by direct or indirect links."""
-    edges = materialize(pairs.select(F.col("job_id_a").alias("a"), F.col("job_id_b").alias("b")))
-    links = (
-        edges.select(F.explode(F.array("a", "b")).alias("job_id"))
-        .groupBy("job_id")
-        .agg(F.count("*").alias("linked_jobs"))
+def co_failure_groups(ledger: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The jobs of :func:`co_failing_job_pairs`, grouped by direct or indirect links.
+
+    The pairs themselves are never formed.
+    """
+    members, profiles = _profiles(ledger, similarity)
+    edges = _similar_profiles(profiles, similarity).select("a", "b")
+    both_ways = edges.union(edges.select("b", "a")).toDF("neighbour", "profile")
+    neighbours = (
+        lookup(both_ways, profiles.select("profile", "jobs"), ["profile"])
+        .groupBy(F.col("neighbour").alias("profile"))
+        .agg(F.sum("jobs").alias("neighbours"))
+    )
+    linked = (
+        profiles.join(neighbours, "profile", "left")
+        .join(connected_components(edges).toDF("profile", "component"), "profile", "left")
+        .withColumn("component", F.coalesce("component", "profile"))
+        .withColumn("linked_jobs", or_zero("neighbours") + F.col("jobs") - 1)
+        .where("linked_jobs > 0")
     )
-    members = connected_components(edges).toDF("job_id", "group_id")
     logged = ledger.groupBy("job_id").agg(F.count("*").alias("ledger_rows"))
-    groups = (
-        members.join(logged, "job_id")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), F.sum("ledger_rows").alias("group_ledger_rows"))
+    jobs = lookup(members.select("job_id", "profile"), linked, ["profile"]).join(logged, "job_id")
+    groups = jobs.groupBy("component").agg(
+        F.min("job_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("ledger_rows").alias("group_ledger_rows"),
     )
-    return lookup(members.join(links, "job_id"), groups, ["group_id"]).select(
+    return lookup(jobs, groups, ["component"]).select(
         "job_id", "group_id", "group_size", "linked_jobs", "group_ledger_rows"
     )
 
 
-def rank_root_causes(
-    ledger: DataFrame,
-    *,
-    within_seconds: int = 10 * MINUTE,
-    iterations: int = 10,
-    base_score: float = 0.15,
-    damping: float = 0.85,
-) -> DataFrame:
-    """Score jobs by PageRank over blame: a job blames those that failed just before it did."""
-    blame = materialize(_blame(ledger, within_seconds))
-    outgoing = blame.groupBy("job_id").agg(
-        F.count("*").alias("blames"), F.sum("weight").alias("total_weight")
-    )
-    shares = materialize(
-        lookup(blame, outgoing, ["job_id"]).select(
-            "job_id", "culprit", (F.col("weight") / F.col("total_weight")).alias("share")
-        )
-    )
-    # Only blamed jobs receive anything, so the others need no row until the end.
-    score, received = F.lit(1.0), None
-    for iteration in range(1, iterations + 1):
-        senders = shares if received is None else lookup(shares, received, ["job_id"], "left")
-        received = senders.groupBy(F.col("culprit").alias("job_id")).agg(
-            F.sum(score * F.col("share")).alias("received"), F.count("*").alias("blamed_by")
-        )
-        score = base_score + damping * or_zero("received")
-        if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
-            received = materialize(received)
-    return (
-        ledger.select("job_id")
-        .distinct()
-        .join(received, "job_id", "left")
-        .join(outgoing, "job_id", "left")
-        .select("job_id", score.alias("score"), "blamed_by", "blames")
-        .fillna(0, ["blamed_by", "blames"])
+def _profiles(ledger: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The jobs that fail often enough to be linked, and their profiles with the number of ``jobs``."""
+    members = materialize(
+        _failing_hours(ledger)
+        .where(F.size("hours") >= similarity.min_shared_hours)
+        .withColumn("profile", F.md5(F.to_json(F.struct("server_name", "hours"))))
     )
+    profiles = members.groupBy("profile", "server_name", "hours").agg(F.count("*").alias("jobs"))
+    return members, materialize(profiles.withColumn("bitmap", _bitmap("hours")))
+
+
+def _similar_profiles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each two different profiles ``a`` and ``b`` that are similar, with their ``shared_hours``."""
+    candidates = _candidate_pairs(profiles, similarity)
+    for side in "ab":
+        hours = profiles.select("profile", "hours").toDF(side, f"hours_{side}")
+        candidates = lookup(candidates, hours, [side])
+    shared = F.size(F.array_intersect("hours_a", "hours_b"))
+    similar = candidates.where(shared >= similarity.needed(F.size("hours_a"), F.size("hours_b")))
+    return materialize(similar.select("a", "b", shared.alias("shared_hours")))
 
 
 def _failing_hours(ledger: DataFrame) -> DataFrame:
@@ -162,7 +159,7 @@ def _candidate_pairs(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     dismisses chance meetings before any shuffle (Sandes et al., "Bitmap Filter", 2017).
     """
     size, remaining = F.col("job.size"), F.col("job.remaining")
-    job = F.struct("size", "job_id", (F.col("size") - F.col("at")).alias("remaining"), "bitmap")
+    job = F.struct("size", "profile", (F.col("size") - F.col("at")).alias("remaining"), "bitmap")
     entries = profiles.select(
         "*", F.size("hours").alias("size"), F.posexplode("hours").alias("at", "hour")
     ).select("server_name", "hour", job.alias("job"))
@@ -186,45 +183,6 @@ def _candidate_pairs(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     is_possible = could_share >= similarity.needed(small["size"], large["size"])
     return (
         meetings.where((small < large) & is_possible)
-        .select(
-            "server_name",
-            F.least("small.job_id", "large.job_id").alias("job_id_a"),
-            F.greatest("small.job_id", "large.job_id").alias("job_id_b"),
-        )
+        .select(small["profile"].alias("a"), large["profile"].alias("b"))
         .distinct()
     )
-
-
-def _blame(ledger: DataFrame, within_seconds: int) -> DataFrame:
-    """For each job and ``culprit``, how many of the job's failures closely followed the culprit's.
-
-    Time is cut into periods as long as the reach of blame. A culprit then matters to a period
-    only through its first failure in it and its last in the one before, so a job that fails every
-    second is matched once per period.
-    """
-    time = F.col("job_failure_time")
-    failures = (
-        ledger.select("server_name", "job_id", time)
-        .distinct()
-        .withColumn("period", period_number(time, within_seconds))
-    )
-    blamed_until = plus_seconds(time, within_seconds)
-    suspects = (
-        failures.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(
-            "server_name",
-            (F.col("period") + F.col("ahead")).alias("period"),
-            F.col("job_id").alias("culprit"),
-        )
-        .agg(
-            F.min(F.when(F.col("ahead") == 0, time)).alias("suspect_after"),
-            F.max(F.when(F.col("ahead") == 1, blamed_until)).alias("suspect_until"),
-        )
-    )
-    follows = (time > F.col("suspect_after")) | (time <= F.col("suspect_until"))
-    return (
-        tiled_join(failures, suspects, ["server_name", "period"])
-        .where(follows & (F.col("job_id") != F.col("culprit")))
-        .groupBy("job_id", "culprit")
-        .agg(F.count("*").alias("weight"))
-    )

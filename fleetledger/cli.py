@@ -31,6 +31,7 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 # The option for each keyword that some job takes.
 _OPTIONS = {
     "state_dir": {"help": "folder of the stored state; without it the run is a rehearsal"},
+    "plans_dir": {"help": "folder of a restore plan stream"},
     "output_dir": {"help": "folder to store the result in"},
     "as_of": {**_TIME, "help": "the present moment on the fleet's clock (default: now)"},
     "collected_at": {**_TIME, "help": "when the delivery arrived (default: now)"},

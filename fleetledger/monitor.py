@@ -6,6 +6,7 @@ what is already stored. So a run that dies at any point can simply be started ag
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from fleetledger import schemas
 from fleetledger.functions.clock import moment, month_of
-from fleetledger.operators import alerts, catalog, history, incidents
+from fleetledger.operators import alerts, catalog, history, incidents, routes
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.constraints import References, Unique, enforce_constraints
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
@@ -29,14 +30,18 @@ from fleetledger.operators.ledger import (
     new_ledger_rows,
 )
 from fleetledger.operators.report import failure_report
-from fleetledger.schemas import BOOLEAN, DATE, HISTORY_KEY, LONG, SENT, STRING, TIME, declare
+from fleetledger.operators.sequences import last_key
+from fleetledger.schemas import BOOLEAN, DATE, LONG, SENT, STRING, TIME, declare
 from fleetledger.scratch import materialize, scratch_scope
+from fleetledger.sources.compaction import Rewrite, compact
 from fleetledger.sources.store import Store, Table
 from fleetledger.sources.tables import FleetTables
 
 JOBS = Table("jobs", schemas.JOBS)
 LEDGER = Table("ledger", declare(schemas.FAILURES, failure_kind=STRING, logged_at=TIME))
 ARCHIVE = Table("archive", declare(LEDGER.schema, failure_month=DATE), "failure_month")
+# Each history row once, if the monitor is fed by a stream. A poll reads only its lookback's folders.
+LANDED = Table("run_history", schemas.RUN_HISTORY, "run_date")
 QUARANTINE = Table("quarantine", declare(schemas.RUN_HISTORY, reason=STRING))
 OUTBOX = Table(
     "outbox",
@@ -71,6 +76,8 @@ REPAIRS = Table(
 ALERTED = Table("alerted", declare(job_failure_id=LONG))
 ACKNOWLEDGED = Table("acknowledged", declare(job_failure_id=LONG))
 
+_LAST_FAILURE_ID = "last_failure_id"
+
 
 class Stage(str, Enum):
     """The steps of a monitor cycle, in order."""
@@ -170,6 +177,17 @@ class Monitor:
             synced = catalog.sync_jobs(self.jobs, catalog.enrich_category(snapshot, categories))
             self.store.publish(replace={JOBS: synced})
 
+    def edit_routes(self, edits: DataFrame) -> DataFrame:
+        """Set or clear alert routes, and return what became of each edit.
+
+        See :mod:`fleetledger.operators.routes`. Repeating the edits writes nothing.
+        """
+        reviewed = materialize(routes.review_edits(self.jobs, edits))
+        edited = routes.apply_edits(self.jobs, reviewed)
+        if not edited.where("changed").isEmpty():
+            self.store.publish(replace={JOBS: edited})
+        return reviewed
+
     def log_failures(
         self,
         run_history: DataFrame,
@@ -180,21 +198,22 @@ class Monitor:
 
         Failed rows with impossible times, missing values or unknown jobs are quarantined.
         """
-        jobs, live, archive = self.jobs, self.store.read(LEDGER), self.archive
+        jobs = self.jobs
+        ever_logged = self.store.read(LEDGER).unionByName(self.archive.drop("failure_month"))
         staged = history.stage_failures(run_history, as_of, minutes)
-        rejected = history.rejected_failures(run_history, jobs, as_of, minutes)
+        rejected = history.rejected_failures(run_history, jobs, as_of, minutes, self.quarantine)
+        # Only the first run has to search the ledger for its highest id.
+        last_id = self.store.mark(_LAST_FAILURE_ID) or last_key(ever_logged, "job_failure_id")
         with scratch_scope(self.spark):
-            unlogged = exclude_logged(incidents.classify_failures(staged), live)
-            if self.store.has(ARCHIVE):
-                archived = history.within_instances_of(archive, staged)
-                unlogged = exclude_logged(unlogged, archived)
-            ever_logged = live.unionByName(archive.drop("failure_month"))
-            new_rows = new_ledger_rows(unlogged, jobs, ever_logged)
+            nearby = history.within_instances_of(ever_logged, staged)
+            unlogged = exclude_logged(incidents.classify_failures(staged), nearby)
+            new_rows = new_ledger_rows(unlogged, jobs, last_id)
             self.store.publish(
                 append={
                     LEDGER: new_rows.withColumn("logged_at", moment(as_of)),
-                    QUARANTINE: rejected.join(self.quarantine, HISTORY_KEY, "left_anti"),
-                }
+                    QUARANTINE: rejected,
+                },
+                marks={_LAST_FAILURE_ID: last_id + new_rows.count()},
             )
 
     def write_alerts(self, as_of: datetime, policy: AlertPolicy = AlertPolicy()) -> None:
@@ -256,6 +275,11 @@ class Monitor:
             append={ARCHIVE: moved}, replace={LEDGER: rows.where(~is_old)}, clear=[ACKNOWLEDGED]
         )
 
+    def compact(self) -> list[Rewrite]:
+        """Rewrite the tables that grow with every cycle into few files, changing no current row."""
+        appended = {table: self.store.read(table) for table in (LANDED, QUARANTINE, OUTBOX, REPAIRS)}
+        return compact(self.store, {**appended, LEDGER: self.ledger}, clear=[ACKNOWLEDGED])
+
     def verify(self) -> None:
         """Raise ``ConstraintViolation`` if an id is used twice or a ledger row has no job."""
         rules = [
@@ -264,3 +288,27 @@ class Monitor:
             References(LEDGER.name, "job_id", JOBS.name),
         ]
         enforce_constraints({JOBS.name: self.jobs, LEDGER.name: self.store.read(LEDGER)}, rules)
+
+
+def current_tables(spark: SparkSession, data_dir: str, state_dir: str | None) -> FleetTables:
+    """The tables of ``data_dir``, but ``jobs`` and ``failures`` as a monitor last published them.
+
+    Both come from one version of the state, and reading writes nothing. Without ``state_dir`` they
+    too are those of ``data_dir``.
+    """
+    if state_dir is None:
+        return FleetTables(spark, data_dir)
+    monitor = Monitor(spark, state_dir)
+    if not monitor.store.version:
+        raise FileNotFoundError(f"{state_dir} holds no monitor state")
+    return _MonitoredTables(spark, data_dir, monitor=monitor)
+
+
+@dataclass(frozen=True)
+class _MonitoredTables(FleetTables):
+    monitor: Monitor = field(kw_only=True)
+
+    def read(self, name: str) -> DataFrame:
+        if name == "failures":
+            return self.monitor.ledger.select(schemas.FAILURES.names)
+        return self.monitor.jobs if name == "jobs" else super().read(name)

@@ -19,6 +19,7 @@ from fleetledger.schemas import HISTORY_KEY, JOB_KEY
 from fleetledger.scratch import materialize
 
 DEFAULT_LOOKBACK_MINUTES = 1440
+_MAX_LISTED_DATES = 1000
 
 # A failed row can become a ledger row only if it has these values.
 REQUIRED_VALUES = ("step_name", "sql_severity", "sql_message_id", "retries_attempted")
@@ -129,17 +130,25 @@ def rejected_failures(
     known_jobs: DataFrame,
     as_of: datetime | None = None,
     minutes: int | None = None,
+    quarantined: DataFrame | None = None,
 ) -> DataFrame:
     """The failed rows that cannot become ledger rows, whole, each with its ``reason``.
 
     With a lookback, only rows that are certainly older than it are left out: a row whose date
-    cannot be read might be recent.
+    cannot be read might be recent. Such dates are found first, from keys and dates alone, so that
+    the scan of whole rows can skip all other old days. Rows already ``quarantined`` are left out.
     """
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        return rows if quarantined is None else rows.join(quarantined, HISTORY_KEY, "left_anti")
+
     failed = decode_start_time(filter_failed(history))
     if minutes is not None:
         cutoff = as_of - timedelta(minutes=minutes)
-        undated = packed.unpack_date("run_date").isNull()
-        failed = failed.where((F.col("run_date") >= packed.pack_date(cutoff)) | undated).where(
+        undated = unseen(failed.where(packed.unpack_date("run_date").isNull()))
+        recent_date = F.col("run_date") >= packed.pack_date(cutoff)
+        could_be_recent = recent_date | packed.unpack_date("run_date").isNull()
+        failed = failed.where((recent_date | has_date_among(undated)) & could_be_recent).where(
             F.coalesce(F.col("start_time") > moment(cutoff), F.lit(True))
         )
     known = known_jobs.select(JOB_KEY).distinct().withColumn("is_known", F.lit(True))
@@ -148,7 +157,7 @@ def rejected_failures(
         .when(~all_present(*REQUIRED_VALUES), "null_required")
         .when(F.col("is_known").isNull(), "unknown_job")
     )
-    return (
+    return unseen(
         lookup(failed, known, JOB_KEY, "left")
         .select(*history.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -156,6 +165,16 @@ def rejected_failures(
     )
 
 
+def has_date_among(rows: DataFrame) -> Column:
+    """A condition on ``run_date`` that holds for all of ``rows`` and that a scan can apply itself."""
+    dates = [date for (date,) in rows.select("run_date").distinct().take(_MAX_LISTED_DATES + 1)]
+    if len(dates) > _MAX_LISTED_DATES:
+        return F.lit(True)
+    known = [date for date in dates if date is not None]
+    listed = F.col("run_date").isin(known) if known else F.lit(False)
+    return listed | F.col("run_date").isNull() if None in dates else listed
+
+
 def within_instances_of(stored: DataFrame, recent: DataFrame) -> DataFrame:
     """The keys in a large table that lie within each server's range of recent instance ids.
 

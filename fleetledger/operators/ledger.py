@@ -9,7 +9,7 @@ from fleetledger.functions.basic import holds
 from fleetledger.operators.history import is_step
 from fleetledger.operators.incidents import step_caused_failures
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.sequences import assign_keys, first_per_key
+from fleetledger.operators.sequences import first_per_key, keys_after
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY, SENT
 
 
@@ -23,10 +23,10 @@ def exclude_logged(incidents: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(incidents, ledger.select(HISTORY_KEY).distinct(), HISTORY_KEY, "left_anti")
 
 
-def new_ledger_rows(unlogged: DataFrame, jobs: DataFrame, ever_logged: DataFrame) -> DataFrame:
-    """Unsent ledger rows for the incidents of known jobs, with ids that were never used before."""
+def new_ledger_rows(unlogged: DataFrame, jobs: DataFrame, last_id: int) -> DataFrame:
+    """Unsent ledger rows for the incidents of known jobs, with the ids after ``last_id``."""
     order = ["job_start_time", "server_name", "incident_id"]
-    keyed = assign_keys(attach_job_key(unlogged, jobs), ever_logged, "job_failure_id", order)
+    keyed = keys_after(attach_job_key(unlogged, jobs), last_id, "job_failure_id", order)
     return keyed.withColumn(SENT, F.lit(False))
 
 

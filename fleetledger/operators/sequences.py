@@ -139,10 +139,19 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return placed.withColumn(name, F.col(name) + F.get(first_numbers, _SLICE)).drop(_SLICE)
 
 
+def last_key(existing: DataFrame, name: str) -> int:
+    """The greatest id in column ``name``, or 0 if there is no positive one."""
+    return existing.agg(F.greatest(F.max(name), F.lit(0))).first()[0]
+
+
+def keys_after(new: DataFrame, last_id: int, name: str, order: Order) -> DataFrame:
+    """Give new rows the consecutive ids that follow ``last_id``, in column ``name``."""
+    return number_rows(new, order, name).withColumn(name, F.col(name) + last_id)
+
+
 def assign_keys(new: DataFrame, existing: DataFrame, name: str, order: Order) -> DataFrame:
     """Give new rows consecutive ids in column ``name``, above every id in ``existing``."""
-    last_id = existing.agg(F.greatest(F.max(name), F.lit(0))).first()[0]
-    return number_rows(new, order, name).withColumn(name, F.col(name) + last_id)
+    return keys_after(new, last_key(existing, name), name, order)
 
 
 def top_per_key(

@@ -1,4 +1,7 @@
-"""Reports on failures: their trends, their causes, their alerts and the monitor's own gaps."""
+"""Reports on failures: their trends, their causes, their alerts and the monitor's own gaps.
+
+Given a ``state_dir``, a report reads the ledger and the jobs that the monitor keeps there.
+"""
 
 from __future__ import annotations
 
@@ -12,40 +15,55 @@ from fleetledger.analytics import (
     backup_health,
     catalog_history,
     dependencies,
+    root_causes,
     sketches,
     trends,
 )
+from fleetledger.monitor import current_tables
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.plans.defaults import ALERT_POLICY, AS_OF
 from fleetledger.sources.store import publish_result
 from fleetledger.sources.tables import FleetTables
 
 
-def failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rollup(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Total the ledger by server, job category and month, with subtotals."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return trends.failure_rollup(tables.failures, tables.jobs)
 
 
-def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_failure_trend(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Give each server a daily series of failures, each week set against the one before."""
-    return trends.daily_failure_trend(FleetTables(spark, data_dir).failures)
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return trends.daily_failure_trend(ledger)
 
 
-def top_failing_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_failing_steps(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """List the five steps that fail most on each server, with their latest error."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return trends.top_failing_steps(tables.failures, tables.jobs)
 
 
-def error_signatures(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def error_signatures(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Count step errors by signature and flag those first seen within the last day."""
-    return trends.error_signatures(FleetTables(spark, data_dir).failures, as_of - timedelta(days=1))
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return trends.error_signatures(ledger, as_of - timedelta(days=1))
 
 
-def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_bursts(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Group failures that follow each other closely on a server, so an outage is one event."""
-    return trends.failure_bursts(FleetTables(spark, data_dir).failures)
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return trends.failure_bursts(ledger)
 
 
 def fleet_wide_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,52 +71,73 @@ def fleet_wide_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.fleet_wide_errors(FleetTables(spark, data_dir).run_history)
 
 
-def failures_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_with_catalog_as_of(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Show each logged failure with the name and state that its job had at the time."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return catalog_history.failures_with_catalog_as_of(
         tables.failures, tables.jobs, tables.job_snapshot_archive
     )
 
 
-def failures_during_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_during_backups(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Find logged failures whose run overlapped a backup on the same server."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return backup_health.failures_during_backups(tables.failures, tables.backup_headers)
 
 
-def co_failing_job_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_failing_job_pairs(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Find pairs of jobs on one server that keep failing in the same hours."""
-    return dependencies.co_failing_job_pairs(FleetTables(spark, data_dir).failures)
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return dependencies.co_failing_job_pairs(ledger)
 
 
-def co_failure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_failure_groups(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Group jobs that fail together, directly or through others, into one problem each."""
-    ledger = FleetTables(spark, data_dir).failures
-    return dependencies.co_failure_groups(ledger, dependencies.co_failing_job_pairs(ledger))
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return dependencies.co_failure_groups(ledger)
 
 
-def rank_root_cause_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_root_cause_jobs(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Score jobs by how much their failures precede those of other jobs."""
-    return dependencies.rank_root_causes(FleetTables(spark, data_dir).failures)
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return root_causes.rank_root_causes(ledger)
 
 
 def alert_load_by_recipient(
-    spark: SparkSession, data_dir: str, *, policy: AlertPolicy = ALERT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state_dir: str | None = None,
+    policy: AlertPolicy = ALERT_POLICY,
 ) -> DataFrame:
     """Show how many jobs and failures each alert address answers for."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return alert_volume.load_by_recipient(tables.failures, tables.jobs, policy.default_recipient)
 
 
-def throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def throttle_alerts(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Show the alerts that remain if each one silences its job for an hour."""
-    return alert_volume.throttle_alerts(FleetTables(spark, data_dir).failures)
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    return alert_volume.throttle_alerts(ledger)
 
 
-def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_ledger(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Audit the ledger against retained history for missing, unexpected and doubled rows."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return audits.reconcile_ledger(tables.run_history, tables.failures)
 
 
@@ -113,10 +152,15 @@ def pair_split_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_failing_jobs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store a sketch of each day's failing jobs and estimate daily, weekly and monthly counts."""
-    daily = sketches.daily_job_sketches(FleetTables(spark, data_dir).failures)
+    ledger = current_tables(spark, data_dir, state_dir).failures
+    daily = sketches.daily_job_sketches(ledger)
     return sketches.distinct_failing_jobs(publish_result(daily, output_dir, "daily_job_sketches"))
 
 

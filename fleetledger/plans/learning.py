@@ -23,6 +23,7 @@ from fleetledger.models import (
     run_failure,
     server_anomalies,
 )
+from fleetledger.monitor import current_tables
 from fleetledger.plans.defaults import AS_OF, TRAINING_CUTOFF
 from fleetledger.scratch import materialize, new_folder
 from fleetledger.sources.store import publish_result
@@ -85,10 +86,14 @@ def infer_error_number(
 
 
 def cluster_failure_messages(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Sort logged step errors into at most 40 clusters, stored with their size and an example."""
-    ledger = FleetTables(spark, data_dir).failures
+    ledger = current_tables(spark, data_dir, state_dir).failures
     clustered = message_clusters.cluster_signatures(ledger)
     clusters = publish_result(message_clusters.describe_clusters(clustered), output_dir, "clusters")
     return message_clusters.assign_clusters(ledger, clustered, clusters)

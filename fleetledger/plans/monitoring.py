@@ -1,11 +1,13 @@
 """The monitor's jobs: collect failures, alert on them, report them and maintain the ledger.
 
 A new ``state_dir`` starts from the ``jobs`` and ``failures`` tables in ``data_dir``, if there are
-any, and never changes them. One that has been used before continues from its own state.
+any, and never changes them. One that has been used before continues from its own state. Reports
+only read a ``state_dir``; without one they show the tables in ``data_dir``.
 """
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +15,18 @@ from pyspark.sql import functions as F
 
 from fleetledger.analytics import audits
 from fleetledger.concurrency import side_by_side
-from fleetledger.functions.basic import holds
+from fleetledger.functions.basic import holds, or_zero
 from fleetledger.functions.clock import moment
-from fleetledger.monitor import Monitor, Stage
-from fleetledger.operators import alerts, history, incidents, report
+from fleetledger.monitor import Monitor, Stage, current_tables
+from fleetledger.operators import alerts, history, incidents, report, routes
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
+from fleetledger.operators.joins import lookup
 from fleetledger.plans.defaults import ALERT_POLICY, AS_OF
 from fleetledger.schemas import SENT
 from fleetledger.scratch import new_folder
 from fleetledger.sources.tables import FleetTables
+from fleetledger.streaming import RestorePlanStream
 
 REPORT_VIEW = "failure_report"
 
@@ -109,13 +113,47 @@ def acknowledge_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime =
     return deliveries
 
 
-def failure_report(spark: SparkSession, data_dir: str, *, view: str = REPORT_VIEW) -> DataFrame:
-    """Number every logged failure, newest first, and offer the report to SQL as a view."""
-    tables = FleetTables(spark, data_dir)
+def failure_report(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None, view: str = REPORT_VIEW
+) -> DataFrame:
+    """Number every logged failure, newest first, and offer the report to SQL as a view.
+
+    The view shows the state as it is at this call; call again to move it on.
+    """
+    tables = current_tables(spark, data_dir, state_dir)
     report.failure_report(tables.failures, tables.jobs).createOrReplaceTempView(view)
     return spark.table(view)
 
 
+def live_failure_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    minutes: int = DEFAULT_LOOKBACK_MINUTES,
+    policy: AlertPolicy = ALERT_POLICY,
+) -> DataFrame:
+    """Run a cycle, and show the report and the backlog as a reader sees them at each ``stage``."""
+    state_dir = _open_monitor(FleetTables(spark, data_dir), state_dir).store.root
+
+    def reading(stage: str) -> DataFrame:
+        rows = failure_report(spark, data_dir, state_dir=state_dir)
+        backlog = pending_alert_backlog(spark, data_dir, state_dir=state_dir, policy=policy)
+        unsent = backlog.select("server_name", "server_unsent_rows").distinct()
+        return lookup(rows, unsent, ["server_name"], "left").select(
+            F.lit(stage).alias("stage"),
+            *rows.columns,
+            or_zero("server_unsent_rows").alias("server_unsent_rows"),
+        )
+
+    readings = [reading("before")]
+    monitor_failures(spark, data_dir, state_dir=state_dir, as_of=as_of, minutes=minutes)
+    readings.append(reading("collected"))
+    build_alerts(spark, data_dir, state_dir=state_dir, as_of=as_of, policy=policy)
+    return functools.reduce(DataFrame.union, [*readings, reading("alerted")])
+
+
 def monitor_cycle(
     spark: SparkSession,
     data_dir: str,
@@ -194,18 +232,48 @@ def archive_ledger(
     return audits.ledger_by_month(monitor.ledger, monitor.archive)
 
 
-def render_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every unsent failure as the HTML table row that its alert will show."""
+def compact_stores(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None, plans_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the tables of a monitor and of a restore plan stream into few files, and count those.
+
+    Neither may be running meanwhile. Both resume afterwards as if nothing had happened.
+    """
+    rewrites = Monitor(spark, state_dir).compact() if state_dir else []
+    if plans_dir:
+        rewrites += RestorePlanStream(spark, plans_dir, FleetTables(spark, data_dir).servers).compact()
+    counts = [(each.table.name, each.files_before, each.files_after) for each in rewrites]
+    return spark.createDataFrame(counts, "table string, files_before long, files_after long")
+
+
+def edit_alert_routes(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
+    """Apply the table ``route_edits``, if there is one, and show what became of each edit."""
     tables = FleetTables(spark, data_dir)
+    paths = [tables.path("route_edits")] if tables.has("route_edits") else []
+    edits = spark.read.schema(routes.ROUTE_EDITS).parquet(*paths)
+    return _open_monitor(tables, state_dir).edit_routes(edits)
+
+
+def render_failure_rows(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
+    """Render every unsent failure as the HTML table row that its alert will show."""
+    tables = current_tables(spark, data_dir, state_dir)
     rendered = alerts.render_failure_rows(tables.failures, tables.jobs)
     return rendered.select("job_failure_id", "job_id", "start_text", "failure_text", "row_html")
 
 
 def pending_alert_backlog(
-    spark: SparkSession, data_dir: str, *, policy: AlertPolicy = ALERT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state_dir: str | None = None,
+    policy: AlertPolicy = ALERT_POLICY,
 ) -> DataFrame:
     """Show which jobs have unsent failures and who would be told, without writing anything."""
-    tables = FleetTables(spark, data_dir)
+    tables = current_tables(spark, data_dir, state_dir)
     return alerts.pending_backlog(tables.failures, tables.jobs, policy.default_recipient)
 
 

@@ -16,6 +16,7 @@ from fleetledger.monitor import Monitor
 from fleetledger.operators import alerts, catalog, history, incidents, ledger, report, restore
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
+from fleetledger.operators.sequences import last_key
 from fleetledger.plans.defaults import ALERT_POLICY, AS_OF
 from fleetledger.schemas import HISTORY_KEY
 from fleetledger.scratch import new_folder
@@ -171,7 +172,8 @@ def exclude_logged(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id that a backfill would give each incident that the ledger lacks."""
     tables = FleetTables(spark, data_dir)
-    new_rows = ledger.new_ledger_rows(exclude_logged(spark, data_dir), tables.jobs, tables.failures)
+    last_id = last_key(tables.failures, "job_failure_id")
+    new_rows = ledger.new_ledger_rows(exclude_logged(spark, data_dir), tables.jobs, last_id)
     return new_rows.select("job_failure_id", "server_name", "incident_id", "job_start_time")
 
 

@@ -94,11 +94,11 @@ def stream_digests(
     state_dir: str | None = None,
     policy: AlertPolicy = ALERT_POLICY,
 ) -> DataFrame:
-    """Write one digest per job for each hour that the ledger has passed."""
+    """Write one digest per job for each hour that the ledger has passed, and any follow-ups."""
     tables, folder = _locate(spark, data_dir, state_dir)
     job = streaming.HourlyAlertStream(spark, folder, tables.jobs, policy)
     _catch_up(job, tables, "failures")
-    return job.outbox
+    return job.outbox.union(job.follow_ups)
 
 
 def stream_plans(

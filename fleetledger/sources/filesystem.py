@@ -33,6 +33,10 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(path))

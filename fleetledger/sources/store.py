@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +86,12 @@ class Store:
         replace: Mapping[Table, DataFrame] | None = None,
         clear: Iterable[Table] = (),
         marks: Mapping[str, str | int] | None = None,
+        check: Callable[[Table, DataFrame], None] | None = None,
     ) -> None:
         """Write the given rows, then make all changes and marks visible in one step.
 
-        Appending no rows is no change, and without any change there is no new version.
+        Appending no rows is no change, and without any change there is no new version. ``check``
+        sees each replacement as it was written, and can stop the publication by raising.
         """
         append, replace = append or {}, replace or {}
         batch = f"{_BATCH}{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -98,6 +100,8 @@ class Store:
             folder = f"{self.root}/{table.name}/{batch}"
             if table in replace:
                 _write(replace[table], table, folder)
+                if check:
+                    check(table, self._scan(table, folder))
                 return table.name, [batch]
             _write(append[table], table, folder)
             earlier = self._folders.get(table.name, [])

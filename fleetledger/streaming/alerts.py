@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from fleetledger.functions.clock import HOUR, period_begin, period_number
+from fleetledger.functions.clock import HOUR, floor_time, period_begin, period_number
 from fleetledger.operators.alerts import AlertPolicy, hourly_digests, settled_failures
 from fleetledger.operators.ledger import filter_pending
 from fleetledger.schemas import LONG, STRING, TIME, declare
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import SideTable, StoreStreamJob, current
+from fleetledger.streaming.jobs import SideTable, current
+from fleetledger.streaming.stragglers import WatermarkedJob, never_seen
 from fleetledger.streaming.watermarks import DEFAULT_DISORDER_SECONDS, ArrivalClock
 
 OUTBOX = Table(
@@ -28,11 +30,21 @@ OUTBOX = Table(
         rows_html=STRING,
     ),
 )
+FOLLOW_UPS = Table("follow_ups", OUTBOX.schema)
 ACKNOWLEDGED = Table("acknowledged", declare(job_failure_id=LONG))
+SEEN_FAILURES = Table("seen", declare(job_failure_id=LONG))
 
 
-class HourlyAlertStream(StoreStreamJob):
-    """Writes a job's digest for an hour when the ledger, ordered by failure time, has passed it."""
+class HourlyAlertStream(WatermarkedJob):
+    """Writes a job's digest for an hour when the arriving ledger rows have passed that hour.
+
+    Rows arrive at their ``logged_at``, or at their failure time if they have none. A row that
+    misses its hour is still alerted, at once: in the hour's digest if it has none yet, and
+    otherwise in a follow-up. A mail sender should pick up both.
+    """
+
+    seen = SEEN_FAILURES
+    appended = (OUTBOX, FOLLOW_UPS, ACKNOWLEDGED, SEEN_FAILURES)
 
     def __init__(
         self,
@@ -44,13 +56,18 @@ class HourlyAlertStream(StoreStreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.jobs, self.policy = jobs, policy
-        self.clock = ArrivalClock(spark, folder, "job_failure_time", disorder_seconds)
+        self.clock = ArrivalClock(spark, folder, "arrived_at", disorder_seconds)
 
     @property
     def outbox(self) -> DataFrame:
         """The digests written so far."""
         return self.store.read(OUTBOX)
 
+    @property
+    def follow_ups(self) -> DataFrame:
+        """Digests of the rows that came after the digest of their job and hour was written."""
+        return self.store.read(FOLLOW_UPS)
+
     @property
     def acknowledged(self) -> DataFrame:
         """The ids of the ledger rows that count as sent."""
@@ -58,15 +75,22 @@ class HourlyAlertStream(StoreStreamJob):
 
     def _transform(self, ledger: DataFrame) -> DataFrame:
         end_of_hour = period_begin(period_number("job_failure_time", HOUR) + 1, HOUR)
-        return self.clock.hold(filter_pending(ledger), ledger, until=end_of_hour)
+        times = [name for name in ("logged_at", "job_failure_time") if name in ledger.columns]
+        arrivals, pending = ledger.withColumn("arrived_at", F.coalesce(*times)), filter_pending(ledger)
+        return self._with_bypass(self.clock.hold(pending, arrivals, end_of_hour), pending, end_of_hour)
 
-    def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
+    def _outputs(
+        self, released: DataFrame, stragglers: DataFrame, store: Store
+    ) -> Mapping[Table, DataFrame]:
         jobs = current(self.jobs)
-        output = {
-            OUTBOX: hourly_digests(rows, jobs, self.policy),
-            ACKNOWLEDGED: settled_failures(rows, jobs, self.policy),
+        by_hour = stragglers.withColumn("hour_start", floor_time("job_failure_time", HOUR))
+        written = store.read(OUTBOX).select("job_id", "hour_start")
+        first_of_hour = never_seen(by_hour, written).select(released.columns)
+        return {
+            OUTBOX: hourly_digests(released.union(first_of_hour), jobs, self.policy),
+            FOLLOW_UPS: hourly_digests(stragglers.subtract(first_of_hour), jobs, self.policy),
+            ACKNOWLEDGED: settled_failures(released.union(stragglers), jobs, self.policy),
         }
-        store.publish(append=output, marks=marks)
 
     def _flush(self, query: StreamingQuery) -> None:
         self.clock.run_out(query)

@@ -8,38 +8,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger import schemas
-from fleetledger.functions.basic import holds
 from fleetledger.operators.catalog import SNAPSHOT_TO_DIMENSION, enrich_category
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.sequences import assign_keys
-from fleetledger.schemas import JOB_KEY, LONG, STRING, TIME, declare, subset
+from fleetledger.operators.sequences import assign_keys, first_per_key
+from fleetledger.schemas import JOB_KEY, TIME, declare, subset
 from fleetledger.scratch import materialize
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import SideTable, StoreStreamJob, current
+from fleetledger.streaming.jobs import SideTable, StreamJob, current
 
 _MIRRORED = list(SNAPSHOT_TO_DIMENSION.values())
 
-# A job as the snapshot of ``applied_at`` showed it, and how many snapshots from then on have it.
+# A job as the snapshot of ``applied_at`` showed it.
 TRACKED_JOBS = Table(
-    "jobs",
-    declare(
-        subset(schemas.JOBS, *JOB_KEY, "job_id", *_MIRRORED),
-        applied_at=TIME,
-        last_seen_at=TIME,
-        sightings=LONG,
-    ),
+    "jobs", declare(subset(schemas.JOBS, *JOB_KEY, "job_id", *_MIRRORED), applied_at=TIME)
 )
-SNAPSHOTS = Table("snapshots", declare(server_name=STRING, snapshot_at=TIME))
+SIGHTINGS = Table("sightings", declare(subset(schemas.JOBS, *JOB_KEY), snapshot_at=TIME))
 
 
-class CatalogSyncStream(StoreStreamJob):
-    """Applies each server's snapshots in order, with newer-only updates and soft deletes.
+class CatalogSyncStream(StreamJob):
+    """Keeps the dimension that applying each server's snapshots in order of time would give.
 
-    A batch with many snapshots is not looped over. A job takes the values of the first snapshot
-    with its greatest modified time, and is deleted if its server has had more snapshots since
-    than the job was seen in. That also holds when one snapshot is spread over several batches.
+    Snapshots are not looped over. A job takes the values of the first snapshot with its greatest
+    modified time, and is deleted if its server has had more snapshots since than the job was seen
+    in. Neither depends on the order in which rows arrive, or on how they are cut into batches.
     """
 
+    appended = (SIGHTINGS,)
+
     def __init__(self, spark: SparkSession, folder: str, categories: SideTable) -> None:
         super().__init__(spark, folder)
         self.categories = categories
@@ -48,15 +43,21 @@ class CatalogSyncStream(StoreStreamJob):
     def jobs(self) -> DataFrame:
         """The dimension, with the time of the snapshot that each job's values came from."""
         store = self.store
-        newest_first = Window.partitionBy("server_name").orderBy(F.desc("snapshot_at"))
-        chances = store.read(SNAPSHOTS).select(
-            "server_name",
-            F.col("snapshot_at").alias("applied_at"),
-            F.row_number().over(newest_first).alias("snapshots_since"),
+        tracked, sightings = store.read(TRACKED_JOBS), store.read(SIGHTINGS).distinct()
+        newest_first = Window.partitionBy("server_name").orderBy(F.desc("applied_at"))
+        chances = (
+            sightings.select("server_name", F.col("snapshot_at").alias("applied_at"))
+            .distinct()
+            .withColumn("snapshots_since", F.row_number().over(newest_first))
+        )
+        seen_since = (
+            lookup(sightings, tracked.select(*JOB_KEY, "applied_at"), JOB_KEY)
+            .groupBy(JOB_KEY)
+            .agg(F.count_if(F.col("snapshot_at") >= F.col("applied_at")).alias("sightings"))
         )
         is_deleted = F.col("sightings") < F.col("snapshots_since")
         return (
-            lookup(store.read(TRACKED_JOBS), chances, ["server_name", "applied_at"])
+            lookup(tracked.join(seen_since, JOB_KEY), chances, ["server_name", "applied_at"])
             .withColumns(
                 {"is_enabled": F.col("is_enabled") & ~is_deleted, "is_deleted": is_deleted}
             )
@@ -65,39 +66,17 @@ class CatalogSyncStream(StoreStreamJob):
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         stored = store.read(TRACKED_JOBS)
-        sightings = enrich_category(rows, current(self.categories))
-        merged = materialize(_merge_sightings(stored, sightings))
+        columns = [*JOB_KEY, *_MIRRORED, "applied_at"]
+        offered = enrich_category(rows, current(self.categories)).withColumnsRenamed(
+            {**SNAPSHOT_TO_DIMENSION, "snapshot_at": "applied_at"}
+        )
+        precedence = [F.desc("job_last_modified_datetime"), "applied_at"]
+        chosen = first_per_key(stored.select(columns).union(offered.select(columns)), JOB_KEY, precedence)
+        merged = materialize(chosen.join(stored.select(*JOB_KEY, "job_id"), JOB_KEY, "left"))
         is_new = F.col("job_id").isNull()
         inserted = assign_keys(merged.where(is_new).drop("job_id"), stored, "job_id", JOB_KEY)
-        snapshots = store.read(SNAPSHOTS).union(rows.select(SNAPSHOTS.schema.names)).distinct()
         store.publish(
-            replace={
-                TRACKED_JOBS: merged.where(~is_new).unionByName(inserted), SNAPSHOTS: snapshots
-            },
+            append={SIGHTINGS: rows},
+            replace={TRACKED_JOBS: merged.where(~is_new).unionByName(inserted)},
             marks=marks,
         )
-
-
-def _merge_sightings(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Fold a batch into the tracked jobs. A job has one stored row and one per new snapshot."""
-    unseen = (
-        snapshots.join(stored.select(*JOB_KEY, "job_id", "last_seen_at"), JOB_KEY, "left")
-        .where(~holds(F.col("snapshot_at") <= F.col("last_seen_at")))
-        .withColumnsRenamed({**SNAPSHOT_TO_DIMENSION, "snapshot_at": "applied_at"})
-        .withColumns({"last_seen_at": F.col("applied_at"), "sightings": F.lit(1)})
-    )
-    job = Window.partitionBy(JOB_KEY)
-    precedence = job.orderBy(F.desc("job_last_modified_datetime"), "applied_at")
-    from_here_on = job.orderBy(F.desc("applied_at"))
-    return (
-        stored.union(unseen.select(stored.columns))
-        .withColumns(
-            {
-                "rank": F.row_number().over(precedence),
-                "last_seen_at": F.max("last_seen_at").over(from_here_on),
-                "sightings": F.sum("sightings").over(from_here_on),
-            }
-        )
-        .where(F.col("rank") == 1)
-        .drop("rank")
-    )

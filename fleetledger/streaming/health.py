@@ -13,10 +13,12 @@ from fleetledger.functions.packed import FAILED, SUCCEEDED
 from fleetledger.operators.history import has_status, is_outcome
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key, top_per_key
-from fleetledger.schemas import JOB_KEY, LONG, RUN_HISTORY, STRING, declare, subset
+from fleetledger.schemas import HISTORY_KEY, INT, JOB_KEY, LONG, RUN_HISTORY, STRING, declare, subset
 from fleetledger.scratch import materialize
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import StoreStreamJob
+from fleetledger.streaming.history import SEEN_HISTORY
+from fleetledger.streaming.jobs import StreamJob
+from fleetledger.streaming.stragglers import never_seen
 
 _ORDER = ["collected_at", "instance_id"]
 _OUTCOME = subset(RUN_HISTORY, "server_name", "instance_id", "job_id_guid", "collected_at")
@@ -24,15 +26,18 @@ _OUTCOME = subset(RUN_HISTORY, "server_name", "instance_id", "job_id_guid", "col
 EVENTS = Table("events", declare(_OUTCOME, new_state=STRING, failed_runs=LONG))
 # Each job's last outcome and the number of failures in a row up to it.
 STREAKS = Table("streaks", declare(_OUTCOME, failed_runs=LONG))
+LATE_OUTCOMES = Table("late_rows", declare(_OUTCOME, run_status=INT))
 
 
-class JobHealthStream(StoreStreamJob):
+class JobHealthStream(StreamJob):
     """A job goes ``down`` at its ``threshold``-th failure in a row and ``up`` at its next success.
 
     The state is a table and not a per-key state function, which would have to sort all of the
     busiest job's rows in one task.
     """
 
+    appended = (EVENTS, LATE_OUTCOMES, SEEN_HISTORY)
+
     def __init__(self, spark: SparkSession, folder: str, threshold: int = 3) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
@@ -42,13 +47,22 @@ class JobHealthStream(StoreStreamJob):
         """The changes of state so far, each with the outcome that caused it."""
         return self.store.read(EVENTS)
 
+    @property
+    def late_rows(self) -> DataFrame:
+        """The outcomes that arrived after a later one of their job, and so count in no streak."""
+        return self.store.read(LATE_OUTCOMES)
+
     def _transform(self, history: DataFrame) -> DataFrame:
         outcomes = history.where(is_outcome() & has_status(FAILED, SUCCEEDED))
         return outcomes.select(*_OUTCOME.names, "run_status")
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         stored = store.read(STREAKS)
-        runs = materialize(_continue_streaks(rows, stored))
+        before = stored.select(*JOB_KEY, F.struct(*_ORDER).alias("seen_up_to"), "failed_runs")
+        outcomes = lookup(rows.distinct(), before, JOB_KEY, "left")
+        is_overdue = holds(F.struct(*_ORDER) <= F.col("seen_up_to"))
+        late = never_seen(outcomes.where(is_overdue), store.read(SEEN_HISTORY))
+        runs = materialize(_continue_streaks(outcomes.where(~is_overdue).drop("seen_up_to")))
         streaks = (
             runs.groupBy(*JOB_KEY, "streak")
             .agg(
@@ -73,16 +87,11 @@ class JobHealthStream(StoreStreamJob):
         still_failing = F.when(has_status(FAILED), F.col("failed_runs")).otherwise(0)
         latest = streaks.withColumn("failed_runs", still_failing).select(STREAKS.schema.names)
         current = first_per_key(stored.union(latest), JOB_KEY, [F.desc(name) for name in _ORDER])
-        store.publish(append={EVENTS: events}, replace={STREAKS: current}, marks=marks)
+        appended = {EVENTS: events, LATE_OUTCOMES: late, SEEN_HISTORY: rows.select(HISTORY_KEY)}
+        store.publish(append=appended, replace={STREAKS: current}, marks=marks)
 
 
-def _continue_streaks(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The unseen outcomes with their ``streak``, and the failures ``carried`` into that streak."""
-    before = stored.select(*JOB_KEY, F.struct(*_ORDER).alias("seen_up_to"), "failed_runs")
-    unseen = (
-        lookup(outcomes.distinct(), before, JOB_KEY, "left")
-        .where(~holds(F.struct(*_ORDER) <= F.col("seen_up_to")))
-        .drop("seen_up_to")
-    )
+def _continue_streaks(unseen: DataFrame) -> DataFrame:
+    """Outcomes with their ``streak``, and the stored failures ``carried`` into that streak."""
     carried = or_zero(F.when(F.col("streak") == 0, F.col("failed_runs")))
     return number_streaks(unseen, _ORDER).withColumn("carried", carried).drop("failed_runs")

@@ -1,51 +1,80 @@
-"""Streams over arriving run history that Spark's own stateful operators express in full."""
+"""Streams over arriving run history: landing each row once, and failure rates."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetledger.functions.clock import DAY, as_instant, as_wall_clock, plus_seconds
+from fleetledger.functions.basic import holds
+from fleetledger.functions.clock import DAY, as_instant, as_wall_clock, moment, plus_seconds
 from fleetledger.functions.packed import FAILED, SUCCEEDED
 from fleetledger.operators.history import decode_times, has_status, is_outcome
-from fleetledger.schemas import DOUBLE, HISTORY_KEY, LONG, RUN_HISTORY, STRING, TIME, declare
-from fleetledger.streaming.jobs import FileStreamJob
+from fleetledger.schemas import DOUBLE, HISTORY_KEY, LONG, RUN_HISTORY, STRING, TIME, declare, subset
+from fleetledger.sources.store import Store, Table
+from fleetledger.streaming.stragglers import WatermarkedJob
 from fleetledger.streaming.watermarks import DEFAULT_DISORDER_SECONDS, EVENT_TIME, ArrivalClock
 
+SEEN_HISTORY = Table("seen", subset(RUN_HISTORY, *HISTORY_KEY))
+UNIQUE_ROWS = Table("history", RUN_HISTORY)
+PERIODS = Table(
+    "periods",
+    declare(
+        server_name=STRING, period_start=TIME, run_count=LONG, failed_runs=LONG, failure_rate=DOUBLE
+    ),
+)
+LATE_RUNS = Table(
+    "late_runs",
+    declare(subset(RUN_HISTORY, *HISTORY_KEY, "run_status", "collected_at"), end_time=TIME),
+)
+
 
-class DedupHistoryStream(FileStreamJob):
-    """Lands each history row exactly once.
+class DedupHistoryStream(WatermarkedJob):
+    """Lands each history row exactly once, in whatever order the rows arrive.
 
-    Keys are forgotten ``memory_seconds`` after their ``collected_at``. A copy carries the same
-    ``collected_at`` as its original, so one that comes later still is discarded as late. The
-    scheduler's own dates play no part, and rows with impossible ones are landed like any other.
+    The query forgets a key ``memory_seconds`` after its ``collected_at``. Rows older than that are
+    checked against the stored keys instead. The scheduler's own dates play no part, and rows with
+    impossible ones are landed like any other.
     """
 
-    schema = RUN_HISTORY
+    seen = SEEN_HISTORY
+    appended = (UNIQUE_ROWS, SEEN_HISTORY)
 
     def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = DAY) -> None:
         super().__init__(spark, folder)
         self.memory_seconds = memory_seconds
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows landed so far."""
+        return self.store.read(UNIQUE_ROWS)
+
     def _transform(self, history: DataFrame) -> DataFrame:
-        return (
+        unique = (
             history.withColumn(EVENT_TIME, as_instant("collected_at"))
             .withWatermark(EVENT_TIME, f"{self.memory_seconds} seconds")
             .dropDuplicatesWithinWatermark(HISTORY_KEY)
         )
+        return self._with_bypass(unique.drop(EVENT_TIME), history, "collected_at")
+
+    def _outputs(
+        self, released: DataFrame, stragglers: DataFrame, store: Store
+    ) -> Mapping[Table, DataFrame]:
+        return {UNIQUE_ROWS: released.union(stragglers)}
 
 
-class FailureRateStream(FileStreamJob):
+class FailureRateStream(WatermarkedJob):
     """Writes each server's failure rate over sliding periods that hold at least one failure.
 
     A period is written once no run can arrive for it any more. Runs that are collected over
-    ``wait_seconds`` after they ended are left out.
+    ``wait_seconds`` after they ended, or that arrive too far out of order, become late rows.
     """
 
-    schema = declare(
-        server_name=STRING, period_start=TIME, run_count=LONG, failed_runs=LONG, failure_rate=DOUBLE
-    )
+    seen = SEEN_HISTORY
+    appended = (PERIODS, LATE_RUNS, SEEN_HISTORY)
 
     def __init__(
         self,
@@ -60,14 +89,25 @@ class FailureRateStream(FileStreamJob):
         self.period, self.slide, self.wait_seconds = period, slide, wait_seconds
         self.clock = ArrivalClock(spark, folder, "collected_at", disorder_seconds)
 
+    @property
+    def rows(self) -> DataFrame:
+        """The periods written so far."""
+        return self.store.read(PERIODS)
+
+    @property
+    def late_rows(self) -> DataFrame:
+        """The runs that came too late to count in a period."""
+        return self.store.read(LATE_RUNS)
+
     def _transform(self, history: DataFrame) -> DataFrame:
         runs = (
             decode_times(history.where(is_outcome() & has_status(FAILED, SUCCEEDED)))
-            .where(F.col("collected_at") <= plus_seconds("end_time", self.wait_seconds))
-            .select(*HISTORY_KEY, "run_status", "end_time")
+            .where(F.col("end_time").isNotNull())
+            .select(LATE_RUNS.schema.names)
         )
-        return (
-            self.clock.watermark(runs, history, "end_time", self.wait_seconds)
+        in_time = holds(F.col("collected_at") <= plus_seconds("end_time", self.wait_seconds))
+        periods = (
+            self.clock.watermark(runs.where(in_time), history, "end_time", self.wait_seconds)
             # Unlike dropDuplicates, an aggregation merges a row's copies before it shuffles them.
             .groupBy(*HISTORY_KEY, "run_status", F.window(EVENT_TIME, "1 second"))
             .count()
@@ -79,6 +119,13 @@ class FailureRateStream(FileStreamJob):
             .withColumn("period_start", as_wall_clock("window.start"))
             .withColumn("failure_rate", F.col("failed_runs") / F.col("run_count"))
         )
+        due = F.when(in_time, plus_seconds("end_time", 1)).otherwise(moment(datetime.min))
+        return self._with_bypass(periods.select(PERIODS.schema.names), runs, due)
+
+    def _outputs(
+        self, released: DataFrame, stragglers: DataFrame, store: Store
+    ) -> Mapping[Table, DataFrame]:
+        return {PERIODS: released, LATE_RUNS: stragglers}
 
     def _flush(self, query: StreamingQuery) -> None:
         self.clock.run_out(query)

@@ -12,23 +12,30 @@ from fleetledger.functions.basic import holds
 from fleetledger.functions.clock import DAY, plus_seconds
 from fleetledger.operators.history import decode_times, filter_failed, stage_failures
 from fleetledger.operators.incidents import INCIDENT_COLUMNS, classify_failures
-from fleetledger.schemas import FAILURES, LONG, RUN_HISTORY, STRING, declare, subset
+from fleetledger.schemas import FAILURES, JOB_KEY, LONG, RUN_HISTORY, STRING, TIME, declare, subset
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import StoreStreamJob
+from fleetledger.streaming.history import SEEN_HISTORY
+from fleetledger.streaming.stragglers import WatermarkedJob, never_seen
 from fleetledger.streaming.watermarks import DEFAULT_DISORDER_SECONDS, ArrivalClock
 
 _INCIDENT_TYPES = declare(FAILURES, incident_id=LONG, job_id_guid=STRING, failure_kind=STRING)
 INCIDENTS = Table("incidents", subset(_INCIDENT_TYPES, *INCIDENT_COLUMNS))
 LATE_ROWS = Table("late_rows", RUN_HISTORY)
+# Each job and second whose incidents are out, named by the deadline of its rows.
+CLOSED = Table("closed", declare(subset(RUN_HISTORY, *JOB_KEY), deadline=TIME))
 
 
-class IncidentStream(StoreStreamJob):
+class IncidentStream(WatermarkedJob):
     """Emits each incident once, ``wait_seconds`` after it happened, and never changes it.
 
     Unlike the polling monitor it does not log a step before its outcome has had time to arrive.
-    Failed rows that come later than that are kept apart as late rows.
+    Failed rows that come later than that are kept apart as late rows. Rows that were collected in
+    time but arrive out of order are classified at once, or are late if their incident is out.
     """
 
+    seen = SEEN_HISTORY
+    appended = (INCIDENTS, LATE_ROWS, CLOSED, SEEN_HISTORY)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -57,12 +64,20 @@ class IncidentStream(StoreStreamJob):
             .where(F.col("end_time").isNotNull())
             .select(*RUN_HISTORY.names, deadline.alias("deadline"))
         )
-        return self.clock.hold(failed, history, until=F.greatest("deadline", "collected_at"))
+        due = F.greatest("deadline", "collected_at")
+        return self._with_bypass(self.clock.hold(failed, history, due), failed, due)
 
-    def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
+    def _outputs(
+        self, released: DataFrame, stragglers: DataFrame, store: Store
+    ) -> Mapping[Table, DataFrame]:
+        still_open = never_seen(stragglers, store.read(CLOSED)).select(released.columns)
+        due = released.union(still_open)
         is_late = holds(F.col("collected_at") > F.col("deadline"))
-        closed = classify_failures(stage_failures(rows.where(~is_late)))
-        store.publish(append={INCIDENTS: closed, LATE_ROWS: rows.where(is_late)}, marks=marks)
+        return {
+            INCIDENTS: classify_failures(stage_failures(due.where(~is_late))),
+            CLOSED: due.where(~is_late),
+            LATE_ROWS: due.where(is_late).union(stragglers.subtract(still_open)),
+        }
 
     def _flush(self, query: StreamingQuery) -> None:
         self.clock.run_out(query)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger import schemas
 from fleetledger.scratch import materialize, scratch_scope
-from fleetledger.sources.store import Store
+from fleetledger.sources.compaction import Rewrite, compact
+from fleetledger.sources.store import Store, Table
 from fleetledger.sources.tables import lower_guids
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -29,8 +29,13 @@ def current(table: SideTable) -> DataFrame:
 def read_stream(
     spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear under ``path`` as rows of the named fleet table."""
+    """Stream the Parquet files that appear under ``path`` as rows of the named fleet table.
+
+    Ledger rows also get the ``logged_at`` that a monitor wrote with them, or else null.
+    """
     schema = schemas.TABLES[table]
+    if table == "failures":
+        schema = schemas.declare(schema, logged_at=schemas.TIME)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -38,12 +43,23 @@ def read_stream(
 
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and output lie under ``folder``."""
+    """A streaming query whose checkpoint and output tables lie under ``folder``.
+
+    Each micro-batch's number is published together with its output, so a replayed one is skipped.
+    """
+
+    #: The tables that gain a folder with every batch.
+    appended: Sequence[Table] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    @property
+    def store(self) -> Store:
+        """The job's tables as they are now."""
+        return Store(self.spark, self.folder)
+
     def start(
         self, *streams: DataFrame, state_partitions: int | None = None, **trigger: str | bool
     ) -> StreamingQuery:
@@ -52,7 +68,7 @@ class StreamJob(ABC):
         The first start fixes for good into how many parts the query's state is split. That is the
         session's number of shuffle partitions, unless ``state_partitions`` says otherwise.
         """
-        writer = self._sink(self._transform(*streams))
+        writer = self._transform(*streams).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
@@ -72,49 +88,20 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def compact(self) -> list[Rewrite]:
+        """Rewrite the appended tables into few files, while the query is stopped."""
+        store = self.store
+        return compact(store, {table: store.read(table) for table in self.appended})
+
     def _transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    @abstractmethod
-    def _sink(self, rows: DataFrame) -> DataStreamWriter:
-        """Where the transformed rows go."""
-
-    def _flush(self, query: StreamingQuery) -> None:
-        """Emit what was waiting for later input. Most jobs hold nothing back."""
-
-
-class FileStreamJob(StreamJob):
-    """A job that appends its rows to one table, through Spark's exactly-once file sink."""
-
-    schema: StructType
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows written so far."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows")
-
-    def _sink(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.select(self.schema.names).writeStream.format("parquet")
-        return writer.option("path", f"{self.folder}/rows")
-
-
-class StoreStreamJob(StreamJob):
-    """A job that applies batch operators to each micro-batch and publishes to a store.
-
-    The batch's number is published together with its output, so a replayed batch is skipped.
-    """
-
-    @property
-    def store(self) -> Store:
-        """The job's tables as they are now."""
-        return Store(self.spark, self.folder)
-
     @abstractmethod
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         """Process one non-empty batch and publish the outcome together with ``marks``."""
 
-    def _sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._on_batch)
+    def _flush(self, query: StreamingQuery) -> None:
+        """Emit what was waiting for later input. Most jobs hold nothing back."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

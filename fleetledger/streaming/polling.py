@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.clock import moment
-from fleetledger.monitor import Monitor
+from fleetledger.monitor import LANDED, Monitor
 from fleetledger.operators.alerts import AlertPolicy
-from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
-from fleetledger.schemas import HISTORY_KEY, RUN_HISTORY
-from fleetledger.sources.store import Store, Table
+from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES, has_date_among
+from fleetledger.schemas import HISTORY_KEY
+from fleetledger.sources.compaction import Rewrite
+from fleetledger.sources.store import Store
 from fleetledger.sources.tables import FleetTables
-from fleetledger.streaming.jobs import StoreStreamJob
+from fleetledger.streaming.jobs import StreamJob
 
-# Each history row once. A poll reads only the folders of its lookback.
-LANDED = Table("run_history", RUN_HISTORY, "run_date")
 
-
-class MonitorStream(StoreStreamJob):
+class MonitorStream(StreamJob):
     """Lands arriving history and runs a monitor cycle whenever it has passed a poll time.
 
     Polls follow ``collected_at`` and not the machine's clock, and each sees exactly the rows
@@ -57,12 +55,17 @@ class MonitorStream(StoreStreamJob):
         """All history that has arrived."""
         return self.store.read(LANDED)
 
+    def compact(self) -> list[Rewrite]:
+        """Compact the landed history and the monitor's tables, while the query is stopped."""
+        return self.monitor.compact()
+
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         oldest, newest = rows.agg(F.min("collected_at"), F.max("collected_at")).first()
         reached, unseen = self._marked_time("collected_up_to"), rows.distinct()
         # A copy has its original's collected_at, so only an overlap in that can repeat landed rows.
         if reached and oldest <= reached:
-            overlap = store.read(LANDED).where(F.col("collected_at") >= moment(oldest))
+            could_repeat = has_date_among(rows) & (F.col("collected_at") >= moment(oldest))
+            overlap = store.read(LANDED).where(could_repeat)
             unseen = unseen.join(overlap, HISTORY_KEY, "left_anti")
         progress = {"collected_up_to": max(newest, reached or newest).isoformat()}
         store.publish(append={LANDED: unseen}, marks={**marks, **progress})

@@ -13,8 +13,9 @@ from fleetledger.operators import restore
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import BACKUP_KEY, LONG, STRING, declare, subset
+from fleetledger.sources.compaction import Rewrite, compact
 from fleetledger.sources.store import Store, Table
-from fleetledger.streaming.jobs import SideTable, StoreStreamJob, current
+from fleetledger.streaming.jobs import SideTable, StreamJob, current
 
 # Header rows and file rows side by side; each leaves the other's columns null.
 MANIFESTS = Table(
@@ -37,7 +38,7 @@ PLAN_REVISIONS = Table(
 )
 
 
-class RestorePlanStream(StoreStreamJob):
+class RestorePlanStream(StreamJob):
     """Replans the backups that each batch touches. Start it with a header and a file stream.
 
     A batch appends revisions and leaves the other plans alone, so it writes in proportion to its
@@ -57,8 +58,13 @@ class RestorePlanStream(StoreStreamJob):
     @property
     def plans(self) -> DataFrame:
         """The current plan of every restorable backup."""
-        latest = first_per_key(self.store.read(PLAN_REVISIONS), BACKUP_KEY, [F.desc("revision")])
-        return restore.filter_restorable(latest).drop("revision")
+        return _current_revisions(self.store).drop("revision")
+
+    def compact(self) -> list[Rewrite]:
+        """Keep only the current plans, in few files, while the query is stopped."""
+        store = self.store
+        current_rows = {PLAN_REVISIONS: _current_revisions(store), MANIFESTS: store.read(MANIFESTS)}
+        return compact(store, current_rows)
 
     def _transform(self, headers: DataFrame, files: DataFrame) -> DataFrame:
         return headers.select(restore.HEADER_COLUMNS).unionByName(
@@ -76,3 +82,8 @@ class RestorePlanStream(StoreStreamJob):
             self.quoting,
         ).withColumn("revision", F.lit(store.version))
         store.publish(append={MANIFESTS: rows, PLAN_REVISIONS: revisions}, marks=marks)
+
+
+def _current_revisions(store: Store) -> DataFrame:
+    latest = first_per_key(store.read(PLAN_REVISIONS), BACKUP_KEY, [F.desc("revision")])
+    return restore.filter_restorable(latest)

@@ -13,7 +13,7 @@ from fleetledger.functions.clock import MINUTE, as_instant, moment
 
 EVENT_TIME = "event_time"
 
-# How far rows may be out of arrival order before Spark discards them as late.
+# How far rows may be out of arrival order before they miss their turn.
 DEFAULT_DISORDER_SECONDS = 15 * MINUTE
 
 # Seconds from 1970 to an instant long after the year 9999, where the schedulers' dates end.
@@ -32,7 +32,7 @@ class ArrivalClock:
         self,
         spark: SparkSession,
         folder: str,
-        arrival: str,
+        arrival: Column | str,
         disorder_seconds: int = DEFAULT_DISORDER_SECONDS,
     ) -> None:
         self._spark = spark

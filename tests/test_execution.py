@@ -6,11 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger import FleetTables
 from fleetledger.operators import history
 from fleetledger.operators.joins import lookup
 from fleetledger.plans import backups, failure_reports, job_reports, monitoring
 from fleetledger.sources.history_store import HistoryStore
-from tests.builders import NOW, frame, history_row, job_row, values
+from tests.builders import NOW, frame, history_row, job_row, values, write_tables
 
 
 def executed_plan(rows):
@@ -45,6 +46,18 @@ def test_a_lookback_never_opens_the_folders_of_older_days(spark, tmp_path):
     assert values(history.rejected_failures(store.rows, jobs, NOW, 1440), "instance_id") == [3]
 
 
+def test_a_poll_reads_messages_only_of_recent_days_and_of_new_rejects(spark, tmp_path):
+    dates = {1: 20240305, 2: 20240101, 3: 20230231, 4: 0, 5: None}
+    rows = [history_row(instance, "unknown", run_date=date) for instance, date in dates.items()]
+    tables = FleetTables(spark, write_tables(tmp_path, run_history=rows))
+    quarantined = frame(spark, "run_history", [rows[3]])
+    rejected = history.rejected_failures(tables.run_history, tables.jobs, NOW, 1440, quarantined)
+    assert values(rejected, "instance_id") == [1, 3, 5]
+    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema: .*message", executed_plan(rejected))
+    wanted = "Or(EqualTo(run_date,20230231),IsNull(run_date))"
+    assert f"Or(GreaterThanOrEqual(run_date,20240305),{wanted})" in pushed
+
+
 def test_backup_reports_read_only_the_columns_they_use(spark, small_fleet):
     plan = executed_plan(backups.restore_readiness(spark, small_fleet))
     assert max(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)) == 6

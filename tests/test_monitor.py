@@ -7,6 +7,7 @@ import pytest
 from fleetledger import AlertPolicy, FleetTables, Monitor
 from fleetledger.monitor import Stage
 from fleetledger.operators.constraints import ConstraintViolation
+from fleetledger.operators.routes import ROUTE_EDITS, ROUTES
 from fleetledger.plans import monitoring
 from fleetledger.schemas import SENT
 from fleetledger.sources.filesystem import FileSystem
@@ -196,3 +197,61 @@ def test_the_report_can_be_queried_with_sql(spark, tables):
     monitoring.failure_report(spark, tables.folder, view="newest_failures")
     newest = spark.sql("SELECT job_start_time FROM newest_failures WHERE row_no = 1")
     assert values(newest, "job_start_time") == [NOW]
+
+
+def test_only_the_first_poll_searches_for_the_highest_id(tables, reopen, spark, monkeypatch):
+    cycle(reopen(), tables)
+    monkeypatch.delattr("fleetledger.monitor.last_key")
+    reopen().log_failures(frame(spark, "run_history", [history_row(7)]), LATER)
+    assert values(reopen().ledger, "job_failure_id") == [3, 9, 10, 11, 12]
+
+
+def test_reports_follow_the_state_without_changing_it(spark, tables, reopen, tmp_path):
+    cycle(reopen(), tables)
+    state, written = {"state_dir": str(tmp_path / "state")}, sorted(tmp_path.rglob("*"))
+    monitoring.failure_report(spark, "no tables are read", **state)
+    assert values(spark.sql("SELECT * FROM failure_report"), SENT) == [True] * 4
+    assert monitoring.pending_alert_backlog(spark, tables.folder, **state).isEmpty()
+    assert not monitoring.pending_alert_backlog(spark, tables.folder).isEmpty()
+    assert sorted(tmp_path.rglob("*")) == written
+    with pytest.raises(FileNotFoundError):
+        monitoring.failure_report(spark, tables.folder, state_dir=str(tmp_path / "mistyped"))
+
+
+def test_edited_routes_survive_a_sync_and_address_the_next_alert(spark, tables, reopen):
+    reopen().sync_catalog(tables.job_snapshot, tables.job_categories)
+    outcomes = {
+        ("srv", "A", "email", None): "cleared",
+        ("srv", "a", "sms", "555"): "set",
+        ("srv", "b", "pager", "1"): "rejected",
+        ("srv", "b", "ticket", "queue"): "rejected",
+        ("srv", "c", "email", "c@x.example"): "set",
+        ("srv", "z", "email", "z@x.example"): "rejected",
+    }
+    edits = spark.createDataFrame([*outcomes, *outcomes, ("srv", "b", "ticket", None)], ROUTE_EDITS)
+    reviewed = values(reopen().edit_routes(edits), "job_id_guid", "route", "edit_result")
+    assert [row[-1] for row in reviewed] == list(outcomes.values())
+    version = reopen().store.version
+    reopen().edit_routes(edits)
+    assert reopen().store.version == version
+
+    renamed = frame(spark, "job_snapshot", [snapshot_row(job, date_modified=NOW) for job in "abc"])
+    reopen().run_cycle(renamed, tables.job_categories, tables.run_history, NOW, policy=TO_OPS)
+    assert values(reopen().jobs, "job_id", *ROUTES.values()) == [
+        (1, "555", None, None), (5, None, None, None), (6, None, "c@x.example", None)
+    ]
+    assert values(reopen().outbox, "job_id", "recipients") == [
+        (1, "ops@x.example"), (5, "ops@x.example"), (6, "c@x.example")
+    ]
+
+
+def test_compaction_keeps_every_row_even_if_it_is_interrupted(spark, tables, reopen, monkeypatch):
+    cycle(reopen(), tables)
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="would change"):
+        broken.setattr("fleetledger.sources.compaction._checksum", lambda rows: object())
+        reopen().compact()
+    assert len(reopen().store.folders("ledger")) == 2
+    files = monitoring.compact_stores(spark, tables.folder, state_dir=reopen().store.root)
+    assert ("ledger", 2, 1) in values(files, *files.columns)
+    cycle(reopen(), tables, LATER)
+    assert_state_of_one_cycle(reopen())

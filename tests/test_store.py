@@ -99,7 +99,14 @@ def test_scratch_goes_to_the_configured_folder():
     assert scratch.new_folder(session, "x").startswith("hdfs:///shared/x-")
 
 
-def test_only_a_single_machine_may_fall_back_to_its_own_disk():
-    assert scratch.new_folder(session_on("local[2]", {}), "x").startswith("file:")
+def test_only_a_single_machine_may_fall_back_to_its_own_disk(spark, monkeypatch):
+    def unconfigured():
+        session = spark.newSession()
+        monkeypatch.setattr(session.conf, "get", lambda name, default: default)
+        return session
+
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.new_folder(unconfigured(), "x").startswith("file:")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.new_folder(session_on("yarn", {}), "x")
+        scratch.new_folder(unconfigured(), "x")

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -208,6 +209,7 @@ def test_plans_follow_headers_and_files_in_any_order(spark, feed):
         backup_files=[],
     )
     assert moves() == {"/a": ("later", 1), "/c": ("shop", 0)}
+    assert [rewrite.files_after for rewrite in job.compact()] == [1, 1]
     feed.forget_last_commit()
     feed.finish(
         job, backup_headers=[header_row("/a")], backup_files=[early_file, file_row("/a", 2, "log")]
@@ -244,10 +246,89 @@ def test_polls_see_exactly_what_was_collected_by_their_time(spark, feed, tmp_pat
         (2, "job_only", at(1), True),
         (4, "job_only", at(2), True),
     ]
+    assert all(rewrite.differences().isEmpty() for rewrite in job.compact())
+    feed.finish(job, run_history=rows)
+    assert [len(job.store.folders(name)) for name in ("run_history", "ledger", "outbox")] == [1] * 3
     assert values(job.landed, "instance_id") == [1, 2, 3, 4, 5]
     assert job.monitor.outbox.count() == 3
 
 
+def test_a_second_servers_older_file_is_landed_whole(spark, feed):
+    job = streaming.DedupHistoryStream(spark, str(feed.folder))
+    first = [history_row(hour, start=at(hour)) for hour in (0, 75, 76, 77, 100)]
+    second = [{**row, "server_name": "second"} for row in first]
+    feed.deliver(job, run_history=first)
+    # The state keeps the first server's last four keys, and the second's that were not overdue.
+    assert feed.deliver(job, run_history=first + second + second) == 4 + 2
+    job.compact()
+    feed.forget_last_commit()
+    feed.finish(job, run_history=second)
+    assert values(job.rows, "instance_id") == [0, 0, 75, 75, 76, 76, 77, 77, 100, 100]
+
+
+def test_rows_out_of_order_are_classified_or_kept_as_late(spark, feed):
+    job = streaming.IncidentStream(spark, str(feed.folder))
+    step, recent = history_row(1, step=1, start=at(0)), history_row(2, start=at(100))
+    feed.deliver(job, run_history=[step, recent])
+    outcome = history_row(3, start=at(0))
+    second = [{**row, "server_name": "second"} for row in (step, outcome, recent)]
+    for _ in range(2):
+        assert feed.deliver(job, run_history=[step, outcome, *second]) == 2
+        assert values(job.incidents, "server_name", "failure_kind") == [
+            ("second", "step_caused"), ("srv", "step_only")
+        ]
+        assert values(job.late_rows, "server_name", "instance_id") == [("srv", 3)]
+
+
+def test_runs_that_miss_their_periods_are_kept_as_late(spark, feed):
+    job = streaming.FailureRateStream(spark, str(feed.folder), disorder_seconds=0)
+    counted = [history_row(1, start=at(0)), history_row(2, status=1, start=at(100))]
+    feed.deliver(job, run_history=counted)
+    on_the_edge = [history_row(3, start=at(76) - timedelta(seconds=1)), history_row(4, start=at(76))]
+    collected_late = history_row(5, start=at(80), collected_at=at(105))
+    feed.finish(job, run_history=[*counted, *on_the_edge, collected_late])
+    assert values(job.late_rows, "instance_id") == [3, 5]
+    assert values(job.rows, "failed_runs") == [1] * 8
+
+
+@pytest.mark.parametrize("has_arrival_time", [False, True])
+def test_a_row_from_the_future_costs_no_other_row_its_alert(spark, tmp_path, has_arrival_time):
+    folder = write_tables(tmp_path, jobs=[job_row(1, "a"), job_row(2, "b")])
+    inbox = tmp_path / "failures.parquet"
+    inbox.unlink()
+    inbox.mkdir()
+    deliveries = {
+        0.2: [failure_row(1, at=at(0.1)), failure_row(2, at=at(1.75))],
+        0.4: [failure_row(3, at=at(0.3)), failure_row(4, 2, at=at(0.3))],
+        3: [failure_row(5, at=at(3))],
+    }
+    for hour, rows in deliveries.items():
+        arrival = pa.array([at(hour) if has_arrival_time else None] * len(rows), pa.timestamp("us"))
+        delivery = arrow_table("failures", rows).append_column("logged_at", arrival)
+        pq.write_table(delivery, inbox / f"{hour}.parquet")
+        digests = streams.stream_digests(spark, folder, state_dir=str(tmp_path / "state"))
+    expected = [[1, 3], [2], [4]] if has_arrival_time else [[1], [2], [3], [4]]
+    assert values(digests, "job_failure_ids") == expected
+
+
+def test_an_outcome_behind_its_jobs_streak_is_kept_as_late(spark, feed):
+    job = streaming.JobHealthStream(spark, str(feed.folder))
+    rows = [history_row(hour, start=at(hour)) for hour in range(3)]
+    feed.deliver(job, run_history=[rows[0], rows[2]])
+    feed.finish(job, run_history=rows)
+    assert values(job.late_rows, "instance_id") == [1]
+
+
+def test_snapshots_may_arrive_in_any_order(spark, feed):
+    job = streaming.CatalogSyncStream(spark, str(feed.folder), frame(spark, "job_categories", []))
+    feed.deliver(job, job_snapshot_archive=[snapshot_row("stays", snapshot_at=at(2))])
+    earlier = [snapshot_row(name, snapshot_at=at(1)) for name in ("stays", "gone")]
+    feed.finish(job, job_snapshot_archive=earlier)
+    assert values(job.jobs, "job_id_guid", "applied_at", "is_deleted") == [
+        ("gone", at(1), True), ("stays", at(1), False)
+    ]
+
+
 @pytest.mark.parametrize(
     ("catch_up", "table", "row_at", "options"),
     [
