@@ -29,11 +29,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     stripped = boilerplate.strip_boilerplate(docs, keep=COLUMNS)
     has_content = (F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S")
-    return stripped.where(has_content).select(*COLUMNS[:-1], F.length("text").cast("long").alias("n_chars"))
+    return stripped.where(has_content).select(
+        *COLUMNS[:-1], F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of copies, near copies or repeated rows."""
+    """Keep the row with the least id from each group of copies, near copies or repeated rows."""
     return jaccard.drop_near_duplicates(docs, COLUMNS)
 
 
@@ -60,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply all stages to the folder's ``documents``, passing each result on as Parquet."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

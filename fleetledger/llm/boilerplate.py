@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.basic import as_column
-from fleetledger.llm.rows import join_findings, with_results, with_row_key
+from fleetledger.functions.basic import as_column, or_zero
+from fleetledger.llm.rows import join_findings, let, with_results, with_row_key
 from fleetledger.operators.joins import lookup
 
 _PAGE = ["id", "tag", "site"]
@@ -39,8 +39,8 @@ def strip_boilerplate(
     so a large host is spread like any other. An empty table gives no rows.
     """
     pages = with_row_key(documents, keep, site=F.xxhash64(as_column(host)))
-    pages = pages.withColumn("lines", F.split("text", "\n"))
-    hashed = pages.select(*_PAGE, F.transform("lines", _line_hash).alias("hashes"))
+    all_lines = F.split("text", "\n")
+    hashed = pages.select(*_PAGE, F.transform(all_lines, _line_hash).alias("hashes"))
 
     page_totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
     frequent = (
@@ -61,15 +61,15 @@ def strip_boilerplate(
         .agg(F.collect_set("place").alias("dropped"))
     )
 
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rebuilt = F.array_join(F.transform(staying, lambda place: F.get("lines", place)), "\n")
+    def rebuilt(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(staying, lambda place: F.get(lines, place)), "\n")
+
     return with_results(
-        join_findings(pages.drop("lines"), drops, _PAGE, elements=F.size("dropped")).withColumn(
-            "lines", F.split("text", "\n")
-        ),
-        text=F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rebuilt),
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-        n_lines_dropped=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
+        join_findings(pages, drops, _PAGE, elements=F.size("dropped")),
+        text=F.when(F.col("dropped").isNull(), F.col("text")).otherwise(let(all_lines, rebuilt)),
+        n_lines=or_zero(F.array_size(all_lines)).cast("long"),
+        n_lines_dropped=or_zero(F.array_size("dropped")).cast("long"),
     )
 
 

@@ -115,7 +115,9 @@ class _Codec:
     def encode(self, texts: pa.StringArray) -> Columns:
         data, text_offsets = arrays.from_strings(texts)
         fragments = _fragments(data, text_offsets)
-        ids, bounds = arrays.from_lists(self._fragment_ids(fragments.vocabulary).take(fragments.ids))
+        ids, bounds = arrays.from_lists(
+            self._fragment_ids(fragments.vocabulary).take(fragments.ids)
+        )
         offsets = bounds[fragments.offsets]
 
         characters_before = arrays.offsets_of((data & 0xC0) != 0x80)
@@ -143,7 +145,9 @@ class _Codec:
         found: list[int] = []
         for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
             part = fragments.slice(start, _FRAGMENTS_PER_CALL).to_pylist()
-            found += self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False).ids
+            found += self._tokenizer.encode(
+                part, is_pretokenized=True, add_special_tokens=False
+            ).ids
         ids = np.array(found, np.int32)
         token_offsets = arrays.offsets_of(self._token_sizes[ids])
         _, fragment_offsets = arrays.from_strings(fragments)

@@ -67,7 +67,9 @@ def drop_near_duplicates(
     rows = documents.select(_row_hash(), F.struct(*keep).alias("kept"))
     judged = join_findings(rows, verdicts, ["row"])
     once = judged.where("is_first").groupBy("row").agg(F.min("kept").alias("kept"))
-    return judged.where(F.col("is_first").isNull()).select(once.columns).union(once).select("kept.*")
+    return judged.where(
+        F.col("is_first").isNull()
+    ).select(once.columns).union(once).select("kept.*")
 
 
 def _row_hash() -> Column:
@@ -89,7 +91,9 @@ def _classes(documents: DataFrame, width: int, min_percent: int) -> DataFrame:
     families = _families(shingle_order.shared_ranks(texts, profiles, width), sets, min_percent)
     links = materialize(_multiply(_tiles(texts, families.join(sets, "row")), width, min_percent))
 
-    components = connected_components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))
+    components = connected_components(
+        links.select(F.col("row").alias("a"), F.col("root").alias("b"))
+    )
     linked = (
         links.groupBy("row")
         .agg(F.sum("links").alias("links"))
@@ -142,7 +146,7 @@ def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _multiply(tiles: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """For each tile and ``row`` linked in it: the rows it ``links`` to, and a ``root`` it reaches."""
+    """For each tile and linked ``row``: the rows it ``links`` to, and a ``root`` it reaches."""
 
     def multiply_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("row", "ascending")])
@@ -163,7 +167,9 @@ def _multiply(tiles: DataFrame, width: int, min_percent: int) -> DataFrame:
         links = np.bincount(first, copies[second], len(tile))
         links += np.bincount(second, copies[first], len(tile))
         roots = rows[least_connected(len(tile), first, second)]
-        return pa.table({"row": rows, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+        return pa.table(
+            {"row": rows, "root": roots, "links": links.astype(np.int64)}
+        ).filter(links > 0)
 
     tasks.ship_code(tiles.sparkSession)
     return tiles.groupBy("task", "family", "tile").applyInArrow(

@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from fleetledger.llm.arrays import from_strings
+from fleetledger.llm import arrays
 
+#: A longer word is given a forced cut at least this often, since its bytes are passed one by one.
+SEGMENT_BYTES = 256
 _CELLS_PER_PASS = 1 << 15
 
 
@@ -38,35 +40,35 @@ class PieceLattice:
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> PieceLattice:
-        """The ordinary pieces of a SentencePiece model, with a blank as the mark of a word start."""
+        """The ordinary pieces of a SentencePiece model, with a blank marking a word start."""
         model = SentencePieceProcessor(model_file=path)
-        return cls(
-            [
-                model.id_to_piece(number).replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
-                for number in range(len(model))
-                if not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
-            ]
-        )
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = [n for n in range(len(model)) if not any(test(n) for test in special)]
+        pieces = model.id_to_piece(ordinary)
+        return cls([piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode() for piece in pieces])
 
     def log_likelihoods(self, words: pa.StringArray, probabilities: np.ndarray) -> np.ndarray:
         """For each word and each row of piece probabilities, the log of the sum over all cuts."""
-        totals = np.zeros((len(probabilities), len(words)))
+        segments, offsets = _segments(words)
+        totals = np.zeros((len(probabilities), len(segments)))
         size = max(_CELLS_PER_PASS // len(probabilities), 1)
-        for first in range(0, len(words), size):
-            for step in self._forward(words.slice(first, size), probabilities):
+        for first in range(0, len(segments), size):
+            for step in self._forward(segments.slice(first, size), probabilities):
                 totals[:, first + step.words] += np.log(step.growth)
-        return totals.T
+        return np.add.reduceat(totals.T, offsets[:-1])
 
     def expected_counts(
         self, words: pa.StringArray, counts: np.ndarray, probabilities: np.ndarray
     ) -> np.ndarray:
         """How often each piece is used in words of given counts, averaged over their cuts."""
         expected = np.zeros(len(self.pieces))
-        for first in range(0, len(words), _CELLS_PER_PASS):
-            part = words.slice(first, _CELLS_PER_PASS)
+        segments, offsets = _segments(words)
+        counts = np.repeat(counts, np.diff(offsets))
+        for first in range(0, len(segments), _CELLS_PER_PASS):
+            part = segments.slice(first, _CELLS_PER_PASS)
             steps = list(self._forward(part, probabilities[None]))
             # The expected number of cuts at each place, passed back from the end of each word.
-            ends = np.cumsum(pc.binary_length(part).to_numpy() + 2) - 1
+            ends = np.cumsum(pc.binary_length(part).to_numpy() + 1) - 1
             cuts = np.zeros(ends[-1] + 1)
             cuts[ends] = counts[first : first + len(part)]
             for step in reversed(steps):
@@ -87,15 +89,15 @@ class PieceLattice:
         piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
         return children, piece_at
 
-    def _forward(self, words: pa.StringArray, probabilities: np.ndarray) -> Iterator[_Step]:
-        """The forward algorithm on all words at once, each with a blank before it.
+    def _forward(self, words: pa.BinaryArray, probabilities: np.ndarray) -> Iterator[_Step]:
+        """The forward algorithm on all words at once.
 
         A *match* is a stretch of a word that may still become a piece. Its weight is the forward
         probability at its start relative to that at the current byte, so no word underflows.
         Places are numbered through all words, with one more place per word than it has bytes.
         """
         children, piece_at = self._trie
-        data, offsets = from_strings(pc.binary_join_element_wise("", words, " "))
+        data, offsets = arrays.from_strings(words)
         lengths = np.diff(offsets)
         longest_first = np.argsort(-lengths, kind="stable")
         first_bytes = offsets[longest_first]
@@ -120,5 +122,21 @@ class PieceLattice:
             weight /= growth.take(rank, axis=1)
             place = first_places[rank]
             yield _Step(
-                longest_first[:running], growth, piece, place + start, place + at + 1, weight * chance
+                longest_first[:running],
+                growth,
+                piece,
+                place + start,
+                place + at + 1,
+                weight * chance,
             )
+
+
+def _segments(words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words with a blank before each, long ones cut between characters, and their offsets."""
+    data, offsets = arrays.from_strings(pc.binary_join_element_wise("", words, " "))
+    counts = -(-np.diff(offsets) // SEGMENT_BYTES)
+    starts = np.repeat(offsets[:-1], counts) + SEGMENT_BYTES * arrays.ranges(0 * counts, counts)
+    while (is_inside_character := (data[starts] & 0xC0) == 0x80).any():
+        starts -= is_inside_character
+    segments = arrays.as_strings(data, np.append(starts, len(data)), pa.binary())
+    return segments, arrays.offsets_of(counts)

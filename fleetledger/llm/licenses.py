@@ -55,7 +55,9 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(templates, min_dice))
     scanned = tasks.annotate(
-        documents, keep, lambda chunk: {"matches": scanner.value.scan(tasks.texts_of(chunk))}, _MATCHES
+        documents, keep, lambda chunk: {
+            "matches": scanner.value.scan(tasks.texts_of(chunk))
+        }, _MATCHES
     )
     best = F.get("matches", 0)
     return scanned.withColumns(

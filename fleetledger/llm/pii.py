@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds, or_zero
 from fleetledger.llm.pii_candidates import KINDS, propose
-from fleetledger.llm.rows import join_findings, with_results, with_row_key
+from fleetledger.llm.rows import join_findings, let, with_results, with_row_key
 from fleetledger.scratch import materialize
 
 #: How many needless redactions one missed value of each kind is worth. A span is redacted if its
@@ -26,7 +26,9 @@ from fleetledger.scratch import materialize
 MISS_COSTS = {"email": 2, "ip": 1, "card": 3, "phone": 1, "iban": 3, "national_id": 3, "secret": 3}
 
 _ROW = ["id", "tag"]
-_SPANS = "array<struct<start: long, end: long, kind: string, certain: boolean, probability: double>>"
+_SPANS = (
+    "array<struct<start: long, end: long, kind: string, certain: boolean, probability: double>>"
+)
 _EXAMPLES_PER_TASK = 25_000
 
 
@@ -46,7 +48,9 @@ def train_span_model(
     )
 
     def is_candidate(span: Column) -> Column:
-        return (span.kind == F.col("kind")) & (span.start == F.col("start")) & (span.end == F.col("end"))
+        return (span.kind == F.col("kind")) & (
+            span.start == F.col("start")
+        ) & (span.end == F.col("end"))
 
     candidates = materialize(
         propose(materialize(sample), ["example", "spans"])
@@ -85,16 +89,26 @@ def find_personal_data(
     rows each get the same result, null ids pass through, and an empty table gives no rows.
     """
     keyed = with_row_key(documents, keep)
-    scored = model.transform(propose(keyed, _ROW).withColumn("features", array_to_vector("features")))
-    costs = F.map_from_arrays(F.lit(list(KINDS)), F.lit([float(miss_costs[kind]) for kind in KINDS]))
+    scored = model.transform(
+        propose(keyed, _ROW).withColumn("features", array_to_vector("features"))
+    )
+    costs = F.map_from_arrays(
+        F.lit(list(KINDS)), F.lit([float(miss_costs[kind]) for kind in KINDS])
+    )
     judged = materialize(scored.select(*_ROW, "start", "end", "kind", "is_certain", "calibrated"))
-    accepted = judged.where(F.col("is_certain") | (F.col("calibrated") * (1 + costs[F.col("kind")]) >= 1))
+    accepted = judged.where(
+        F.col("is_certain") | (F.col("calibrated") * (1 + costs[F.col("kind")]) >= 1)
+    )
 
-    widest_first = Window.partitionBy(_ROW).orderBy("start", F.desc("end"), F.desc("is_certain"), "kind")
+    widest_first = Window.partitionBy(_ROW).orderBy(
+        "start", F.desc("end"), F.desc("is_certain"), "kind"
+    )
     covered = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct("start", "end", "kind", "is_certain", "calibrated").alias("span")
     spans = (
-        accepted.withColumns({"place": F.row_number().over(widest_first), "covered": or_zero(covered)})
+        accepted.withColumns(
+            {"place": F.row_number().over(widest_first), "covered": or_zero(covered)}
+        )
         .where(F.col("is_certain") | (F.col("end") > F.col("covered")))
         .groupBy(_ROW)
         .agg(F.sort_array(F.collect_list(F.struct("place", "covered", span))).alias("found"))
@@ -108,7 +122,7 @@ def find_personal_data(
 
 
 def _redacted() -> Column:
-    """The text with marks for ``spans``, given how far the spans before each have ``covered`` it."""
+    """The text with marks for ``spans``, given how far earlier spans have ``covered`` it."""
     spans = F.col("spans")
 
     def assemble(characters: Column) -> Column:
@@ -124,5 +138,5 @@ def _redacted() -> Column:
         rest = between(F.array_max(spans["end"]), F.size(characters))
         return F.concat(F.array_join(pieces, ""), rest)
 
-    # Slicing an array costs only the slice, while each substring would walk the text from its start.
-    return F.transform(F.array(F.split("text", "")), assemble)[0]
+    # Slicing an array costs only the slice; each substring would walk the text from its start.
+    return let(F.split("text", ""), assemble)

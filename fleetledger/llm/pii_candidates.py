@@ -156,7 +156,9 @@ def propose(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     candidates = (
         texts.where(F.col("text").rlike(_TRIGGER))
         .select(*key, F.posexplode(proposals).alias("generator", "found"))
-        .select(*key, "generator", F.posexplode(_in_context(F.col("found"))).alias("number", "match"))
+        .select(
+            *key, "generator", F.posexplode(_in_context(F.col("found"))).alias("number", "match")
+        )
         .select(*key, "generator", "number", "match.*")
         .distinct()
     )
@@ -177,7 +179,9 @@ def propose(texts: DataFrame, key: Sequence[str]) -> DataFrame:
             "kind",
             (F.col("end") - F.length("value")).alias("start"),
             "end",
-            (F.col("well_formed") & _by_generator(lambda each: F.lit(each.certain))).alias("is_certain"),
+            (
+                F.col("well_formed") & _by_generator(lambda each: F.lit(each.certain))
+            ).alias("is_certain"),
             F.array(*[feature.cast("double") for feature in _features()]).alias("features"),
         )
     )

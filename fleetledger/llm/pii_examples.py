@@ -37,31 +37,55 @@ class _Recipe(NamedTuple):
 
 _RECIPES = (
     _Recipe("email", "~~~~.~~~~~@~~~~~.org|~~~##@~~~~.~~~~.com", "|mail |contact: "),
-    _Recipe("email", "~~~~~ [at] ~~~~~ [dot] com|~~~.~~~(at)~~~~.de|~~~~{at}~~~{dot}org", "|write to "),
+    _Recipe(
+        "email", "~~~~~ [at] ~~~~~ [dot] com|~~~.~~~(at)~~~~.de|~~~~{at}~~~{dot}org", "|write to "
+    ),
     _Recipe("ip", "1##.%#.1##.%#|%#.1##.#.1##", "|client |IP: "),
-    _Recipe("ip", "2001:^^^:^^^^:^^^^:^^:^^^^:^^^:^^^^|fe80::^^^^:^^^:^^^^|2a0^:^^^^::^^", "|host "),
-    _Recipe("card", "4##############!|%##############!|5### #### #### ###!", "|card |paid by visa "),
-    _Recipe("card", "37## ###### ####!|34############!|4###.####.####.###!|4###########!", "|amex "),
-    _Recipe("card", "4### #### #### ####|5###-####-####-####|4###############", "card |Karte: |visa no. "),
+    _Recipe(
+        "ip", "2001:^^^:^^^^:^^^^:^^:^^^^:^^^:^^^^|fe80::^^^^:^^^:^^^^|2a0^:^^^^::^^", "|host "
+    ),
+    _Recipe(
+        "card", "4##############!|%##############!|5### #### #### ###!", "|card |paid by visa "
+    ),
+    _Recipe(
+        "card", "37## ###### ####!|34############!|4###.####.####.###!|4###########!", "|amex "
+    ),
+    _Recipe(
+        "card",
+        "4### #### #### ####|5###-####-####-####|4###############",
+        "card |Karte: |visa no. ",
+    ),
     _Recipe("phone", "+1 (%##) %##-####|+49 %# #######|+33 % ## ## ## ##", "|call |Tel. "),
-    _Recipe("phone", "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##", "|call |phone: |at "),
+    _Recipe(
+        "phone", "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##", "|call |phone: |at "
+    ),
     _Recipe("phone", "0%# #######|(0%##) ######|0%##/######|0%# #### ####", "|Tel. |mobile |fax: "),
     _Recipe("phone", "%##-####|%## ### ###|%## ## ## ##", "call |phone: |teléfono |call me on "),
     _Recipe("iban", "DE!! #### #### #### #### ##|FR!!#######################", "|IBAN |account: "),
-    _Recipe("iban", "GB!! WEST #### #### #### ##|ES!! #### #### #### #### ####", "|pay to |cuenta "),
+    _Recipe(
+        "iban", "GB!! WEST #### #### #### ##|ES!! #### #### #### #### ####", "|pay to |cuenta "
+    ),
     _Recipe("national_id", "1##-%#-%###|4##-%#-%###|5##-%#-%###", "|SSN |social security number "),
     _Recipe("national_id", "1##%#%###|4## %# %###", "SSN: |taxpayer number |ssn "),
     _Recipe("secret", f"ghp_#{'*' * 35}|sk-#{'*' * 31}|xoxb-###########-{'*' * 24}", "|use |key "),
-    _Recipe("secret", f"{'^' * 40}|{'^' * 32}|#{'*' * 27}", 'token = "|api_key: |Bearer |SECRET=|token '),
+    _Recipe(
+        "secret", f"{'^' * 40}|{'^' * 32}|#{'*' * 27}", 'token = "|api_key: |Bearer |SECRET=|token '
+    ),
     _Recipe("secret", "~~~~~~##|*#**~***$*|~#~#~~##~~~~", 'password: |pwd=|password = "'),
-    _Recipe(None, "20##-0%-1#|1#.0%.20##|19##-20##|20##-1#-2# 1#|19## 19## 20##", "|on |dated |years "),
+    _Recipe(
+        None, "20##-0%-1#|1#.0%.20##|19##-20##|20##-1#-2# 1#|19## 19## 20##", "|on |dated |years "
+    ),
     _Recipe(None, "1#:%#:%#|0#:1#:%#|1:%:1#", "|at |ratio "),
     _Recipe(None, "%#|%##|%###|%####|%.#|%#.##|%#-%#|1##-2##|%#/%#", "|about |pages |only "),
-    _Recipe(None, "%# ### ###|%##.###.###|%## ###.##|%# %# %# %#|%# ###", "|total |$|about |score "),
+    _Recipe(
+        None, "%# ### ###|%##.###.###|%## ###.##|%# %# %# %#|%# ###", "|total |$|about |score "
+    ),
     _Recipe(None, "1#.#.%###.%##|#.#.%##1.#", "|version |build |v"),
     _Recipe(None, "978-#-###-#####-#|978##########|9###############", "|ISBN |order |tracking "),
     _Recipe(None, "%########|1############|################|%#####-####", "|id |invoice |no. "),
-    _Recipe(None, "%##-%##-####|%##-%#-%###|####-####-####-####", "order |part |SKU |serial |ticket "),
+    _Recipe(
+        None, "%##-%##-####|%##-%#-%###|####-####-####-####", "order |part |SKU |serial |ticket "
+    ),
     _Recipe(None, f"{'^' * 40}|{'^' * 32}|{'^' * 64}", "|commit |sha256: |md5=|checksum "),
     _Recipe(None, "^^^^^^^^-^^^^-4^^^-a^^^-^^^^^^^^^^^^|~~~~~_~~~~~~_20##_~~~~~#", "|id |file "),
     _Recipe(None, "~~~~/20##/0%/~~~~~-~~~-~~~~~~|/~~~/~~~~~/~~~~~~#/~~~~~~", "|example.org/|see "),

@@ -14,6 +14,7 @@ from fleetledger.llm import (
     licenses,
     pii,
     quality,
+    quotations,
     suffix_dedup,
 )
 from fleetledger.llm.pii_candidates import GENERATORS, KINDS
@@ -51,6 +52,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message: the message that it answers, its place in reply order and its unquoted text."""
+    return quotations.link_quotations(read_table(spark, data_dir, "conversations"))
+
+
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licences that it states, and where."""
     return licenses.scan_licenses(read_table(spark, data_dir))
@@ -65,7 +71,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: surface counts, whether it is kept, and the fertility measures behind that."""
     assessed = quality.assess_quality(read_table(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assessed.select(*dict.fromkeys(["doc_id", *counts, "base_failed", "kept", *assessed.columns]))
+    return assessed.select(
+        *dict.fromkeys(["doc_id", *counts, "base_failed", "kept", *assessed.columns])
+    )
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +82,13 @@ def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its number of tokens, digests of the ids and of their decoding, and its length."""
+    """Per document: its number of tokens, and digests of the ids and of their decoding."""
     return bpe.round_trip(read_table(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
+        ).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("last_offset"),
     )
@@ -107,6 +117,8 @@ def _listed(spans: Column) -> Column:
 
     def sortable(span: Column) -> Column:
         label = F.concat_ws(":", span.kind, span.start, span.end).alias("label")
-        return F.struct(F.array_position(F.lit(list(KINDS)), span.kind), span.start, span.end, label)
+        return F.struct(
+            F.array_position(F.lit(list(KINDS)), span.kind), span.start, span.end, label
+        )
 
     return F.array_join(F.sort_array(F.transform(spans, sortable))["label"], ",")

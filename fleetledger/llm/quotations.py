@@ -66,7 +66,9 @@ def link_quotations(messages: DataFrame, *, min_passage_chars: int = 8) -> DataF
             "link",
             "depth",
             or_zero(F.array_max("blocks.level")).alias("quote_levels"),
-            F.coalesce(quotes, F.array()).cast("array<struct<level: int, turn: long>>").alias("quotes"),
+            F.coalesce(quotes, F.array()).cast(
+                "array<struct<level: int, turn: long>>"
+            ).alias("quotes"),
         )
     )
 
@@ -78,7 +80,9 @@ def render_conversations(
 
     A long conversation continues in further parts, so that no value grows without bound.
     """
-    rendered = fill_template(template, role=F.coalesce("role", F.lit("unknown")), text=F.col("text"))
+    rendered = fill_template(
+        template, role=F.coalesce("role", F.lit("unknown")), text=F.col("text")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("position", rendered.alias("rendered"))))
     return threads.groupBy("conv_id", quotient("position", messages_per_part).alias("part")).agg(
         F.count("*").alias("n_messages"), F.array_join(in_order["rendered"], "").alias("text")
@@ -90,7 +94,9 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     def describe(block: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(block, f"^{_MARKS}", 0), F.lit(">"))
-        unmarked = F.when(level > 0, F.regexp_replace(block, f"(?dm)^{_MARKS}", "")).otherwise(block)
+        unmarked = F.when(
+            level > 0, F.regexp_replace(block, f"(?dm)^{_MARKS}", "")
+        ).otherwise(block)
         return F.struct(level.alias("level"), unmarked.alias("text"))
 
     columns = ["conv_id", "turn", "role", "text"]
@@ -126,7 +132,9 @@ def _quote_sources(parsed: DataFrame, min_passage_chars: int) -> DataFrame:
     def normalised(passage: Column) -> Column:
         return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]++", " "))
 
-    parts = F.transform(F.concat(F.split("text", _SENTENCE_BREAK), F.split("text", "\n")), normalised)
+    parts = F.transform(
+        F.concat(F.split("text", _SENTENCE_BREAK), F.split("text", "\n")), normalised
+    )
     long_parts = F.filter(parts, lambda part: F.length(part) >= min_passage_chars)
     all_passages = F.array_union(long_parts, F.array(normalised(F.col("text"))))
     passages = materialize(
@@ -142,7 +150,9 @@ def _quote_sources(parsed: DataFrame, min_passage_chars: int) -> DataFrame:
         )
     )
     # One row per passage, however many messages repeat it, so the join never multiplies rows.
-    originals = passages.where("level = 0").groupBy("hash", "thread").agg(F.min("holder").alias("source"))
+    originals = passages.where("level = 0").groupBy("hash", "thread").agg(
+        F.min("holder").alias("source")
+    )
     votes = (
         lookup(passages.where("level > 0"), originals, ["hash", "thread"])
         .where(F.col("source") < F.col("holder"))
@@ -187,7 +197,9 @@ def _parents(parsed: DataFrame, sources: DataFrame) -> DataFrame:
             *_FIRST_IN_ORDER,
             "sources",
             F.coalesce(*evidence.values()).alias("parent"),
-            F.coalesce(*[F.when(value.isNotNull(), kind) for kind, value in evidence.items()]).alias("link"),
+            F.coalesce(
+                *[F.when(value.isNotNull(), kind) for kind, value in evidence.items()]
+            ).alias("link"),
         )
     )
 
@@ -226,4 +238,6 @@ def _reply_order(linked: DataFrame) -> DataFrame:
     by_steps = quotient("step", _TOUR_STEPS_PER_SLICE)
     ranked = scan(entered, ["thread"], ["step"], slice_by=by_steps, position=total(F.lit(1)))
     # Every message entered earlier has been left again, except for the ancestors.
-    return ranked.select("message", "position", (2 * F.col("position") - F.col("step")).alias("depth"))
+    return ranked.select(
+        "message", "position", (2 * F.col("position") - F.col("step")).alias("depth")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def carried(keep: Sequence[str], result_columns: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(keep) if name.lower() not in taken]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, even if it is used in the loop over an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -65,7 +65,9 @@ def window_counts(suffixes: pa.Table, window: int) -> np.ndarray:
     return pc.binary_length(suffixes["context"]).to_numpy() - window + 1
 
 
-def window_suffixes(suffixes: pa.Table, rows: np.ndarray, shifts: np.ndarray, window: int) -> pa.Table:
+def window_suffixes(
+    suffixes: pa.Table, rows: np.ndarray, shifts: np.ndarray, window: int
+) -> pa.Table:
     """The suffixes that begin with the windows ``shifts`` bytes into the contexts of ``rows``."""
     data, offsets = _contexts(suffixes)
     columns = {
@@ -139,7 +141,9 @@ def repeats(suffixes: pa.Table, window: int) -> tuple[np.ndarray, pa.Table]:
     found = farthest >= 0
     anchor = (suffixes["start"].to_numpy() + lead)[rows[found]]
     owners = suffixes.select(["id", "tag"]).take(rows[found])
-    return rows[found], _joined_spans(owners, anchor - farthest[found], anchor - nearest[found] + window)
+    return rows[found], _joined_spans(
+        owners, anchor - farthest[found], anchor - nearest[found] + window
+    )
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
@@ -204,7 +208,7 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
 def _sorted_with_common_prefixes(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The order of some strings, padded with zeros, and the bytes each shares with the one before."""
+    """The order of some zero-padded strings, and the bytes each shares with the one before."""
     width = 8 * (depth // 8 + 1)
     strings = _byte_rows(data, starts, width)
     strings *= _within(lengths, width)

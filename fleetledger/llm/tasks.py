@@ -99,7 +99,9 @@ def sum_arrays(
         for part in parts(batches):
             total += part
         flat = total.ravel()
-        slabs = {at: flat[at : at + _VALUES_PER_SLAB] for at in range(0, flat.size, _VALUES_PER_SLAB)}
+        slabs = {
+            at: flat[at : at + _VALUES_PER_SLAB] for at in range(0, flat.size, _VALUES_PER_SLAB)
+        }
         yield _slab_batch({at: slab for at, slab in slabs.items() if slab.any()})
 
     def add_across_tasks(batches: Batches) -> Batches:

@@ -50,8 +50,13 @@ ODD_ROWS = [
     (6, prose(3, 60, "de"), "de", "a"),
     (6, prose(4, 60, "ru"), "ru", "a"),
     (7, "\0 😀  é  <|endoftext|> 12345 !!!", "en", "a"),
-    (8, f"{prose(5, 150_000)}\n{LEAKED_ITEM} a@b.example. Released under the MIT License.", "en", "a"),
-    (-9, "a" * 5000, "en", "a"),
+    (
+        8,
+        f"{prose(5, 150_000)}\n{LEAKED_ITEM} a@b.example. Released under the MIT License.",
+        "en",
+        "a",
+    ),
+    (-9, "a" * 300_000, "en", "a"),
 ]
 
 
@@ -78,7 +83,9 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def in_order(rows: DataFrame, column: str) -> list:
     """One column of the result for :func:`numbered` texts."""
-    return [row[1] for row in sorted(rows.select("doc_id", column).collect(), key=lambda row: row[0])]
+    return [
+        row[1] for row in sorted(rows.select("doc_id", column).collect(), key=lambda row: row[0])
+    ]
 
 
 def bag(rows: DataFrame) -> Counter:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from fleetledger.llm import licenses, queries
+from fleetledger.llm.__main__ import main
 from fleetledger.llm.license_templates import Template, standard_templates
 from tests.llm.corpus import ODD_ROWS, bag, edited, in_order, numbered, prose
 
@@ -17,10 +18,14 @@ def named(scanned):
 
 def test_every_template_is_told_from_all_others(spark):
     templates = standard_templates()
-    texts = [f"{prose(n, 30)}\n{each.text.upper()}\n{prose(n, 9)}" for n, each in enumerate(templates)]
+    texts = [
+        f"{prose(n, 30)}\n{each.text.upper()}\n{prose(n, 9)}" for n, each in enumerate(templates)
+    ]
     scanned = licenses.scan_licenses(numbered(spark, texts))
     assert named(scanned) == [[template.license_id] for template in templates]
-    assert {(matches[0].start, matches[0].dice) for matches in in_order(scanned, "matches")} == {(30, 1)}
+    assert {
+        (matches[0].start, matches[0].dice) for matches in in_order(scanned, "matches")
+    } == {(30, 1)}
 
 
 def test_variants_several_licences_and_mere_mentions(spark):
@@ -43,7 +48,9 @@ def test_size_bounds_lose_no_best_match(spark):
 
     def best_dice(text):
         words = text.split()
-        stretches = [bigrams(words[a:b]) for a, b in itertools.combinations(range(len(words) + 1), 2)]
+        stretches = [
+            bigrams(words[a:b]) for a, b in itertools.combinations(range(len(words) + 1), 2)
+        ]
         scores = [
             2 * len(stretch & own) / (len(stretch) + len(own))
             for own in (bigrams(template.text.split()) for template in templates)
@@ -62,7 +69,9 @@ def test_size_bounds_lose_no_best_match(spark):
 
 
 def test_ties_and_templates_without_bigrams(spark):
-    templates = [Template("b", "use it freely"), Template("a", "Use it, freely"), Template("c", "use")]
+    templates = [
+        Template("b", "use it freely"), Template("a", "Use it, freely"), Template("c", "use")
+    ]
     assert named(licenses.scan_licenses(numbered(spark, ["use it freely"]), templates)) == [["a"]]
     assert named(licenses.scan_licenses(numbered(spark, ["use it freely"]), [])) == [[]]
 
@@ -71,3 +80,8 @@ def test_odd_rows(spark, odd_corpus, empty_corpus):
     found = queries.license_matches(spark, odd_corpus).select("doc_id", "license_id")
     assert bag(found) == Counter((row[0], "MIT" if row[0] == 8 else None) for row in ODD_ROWS)
     assert queries.license_matches(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_stores_the_result(spark, odd_corpus, tmp_path):
+    main(["license_matches", odd_corpus, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(ODD_ROWS)

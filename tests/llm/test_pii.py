@@ -72,7 +72,9 @@ def test_accuracy_on_unseen_examples(spark, model):
     unseen = synthetic_examples(spark, 11_000).join(synthetic_examples(spark), "text", "left_anti")
     labelled = unseen.select(F.lit(0).alias("doc_id"), "text", F.col("spans").alias("truth"))
     rows = pii.find_personal_data(labelled, model, keep=["truth"]).collect()
-    right = [[(s.kind, s.start, s.end) for s in row.spans] == list(map(tuple, row.truth)) for row in rows]
+    right = [
+        [(s.kind, s.start, s.end) for s in row.spans] == list(map(tuple, row.truth)) for row in rows
+    ]
     assert sum(right) >= 0.95 * len(rows) > 1000
 
 

@@ -49,7 +49,9 @@ def test_bands_follow_the_script(spark):
     junk = {
         "short_tokens": prose(20, 100).replace(" ", " %$ ;# "),
         "byte_fallback": prose(21, 100).replace(" ", "\x80\x81 "),
-        "low_entropy": " ".join(f"ation ation ation ation {word}" for word in prose(22, 30).split()),
+        "low_entropy": " ".join(
+            f"ation ation ation ation {word}" for word in prose(22, 30).split()
+        ),
     }
     rows = [(number, text, None, None) for number, text in enumerate([*clean, *junk.values()])]
     assessed = quality.assess_quality(documents(spark, rows))

@@ -77,7 +77,9 @@ def test_code_empty_texts_and_quotes_from_other_conversations(threads):
 
 
 def test_long_texts_repeats_ties_and_nulls(threads):
-    assert values(threads.where("conv_id = 4 AND turn > 2"), "turn", "parent_turn") == [(3, 0), (4, 1)]
+    assert values(
+        threads.where("conv_id = 4 AND turn > 2"), "turn", "parent_turn"
+    ) == [(3, 0), (4, 1)]
     assert values(threads.where("conv_id = 5"), "position", "turn") == [(0, 1), (1, 1), (2, None)]
     assert values(threads.where("conv_id IS NULL"), "turn", "link") == [(0, None), (1, "quote")]
 
@@ -102,7 +104,10 @@ def test_a_random_tree_is_walked_depth_first(spark, many_slices):
     def quoted(turn):
         return textwrap.indent(textwrap.fill(prose(turn, 30), 40), "> ")
 
-    rows = [(0, turn, "user", f"{quoted(parent)}\n{prose(turn, 30)}") for turn, parent in parents.items()]
+    rows = [
+        (0, turn, "user", f"{quoted(parent)}\n{prose(turn, 30)}")
+        for turn, parent in parents.items()
+    ]
     linked = quotations.link_quotations(messages(spark, [(0, 0, "user", prose(0, 30)), *rows]))
     assert values(linked, "position", "turn", "parent_turn", "depth") == [
         (position, *step) for position, step in enumerate(walk(0, 0))

@@ -16,7 +16,9 @@ def assert_equals_brute_force(spark, texts, window, **options):
     rows = list(enumerate(texts))
     random.Random(0).shuffle(rows)
     found = suffix_dedup.remove_repeats(documents(spark, rows), min_bytes=window, **options)
-    results = {row.doc_id: (list(map(tuple, row.removed)), row.kept_bytes) for row in found.collect()}
+    results = {
+        row.doc_id: (list(map(tuple, row.removed)), row.kept_bytes) for row in found.collect()
+    }
     assert results == plain.without_repeats(rows, window)
 
 
@@ -73,6 +75,9 @@ def test_a_cut_character_stays_exact_in_the_bytes(spark):
 
 def test_odd_rows(spark, odd_corpus, empty_corpus):
     rows = queries.repeated_strings(spark, odd_corpus).collect()
-    assert sorted(row.n_bytes for row in rows) == sorted(len((r[1] or "").encode()) for r in ODD_ROWS)
-    assert {row.doc_id: row.n_removed for row in rows if row.n_spans} == {5: len(prose(2, 60)), -9: 4999}
+    assert sorted(row.n_bytes for row in rows) == sorted(
+        len((r[1] or "").encode()) for r in ODD_ROWS
+    )
+    removed = {row.doc_id: row.n_removed for row in rows if row.n_spans}
+    assert removed == {5: len(prose(2, 60)), -9: 299_999}
     assert queries.repeated_strings(spark, empty_corpus).collect() == []
