@@ -188,7 +188,7 @@ def alert_deliveries(ledger_before: DataFrame, outbox: DataFrame) -> DataFrame:
 
 
 def compaction_by_server(rewrites: Sequence[Rewrite]) -> DataFrame:
-    """What each server has in the rewritten stores, and how many of its rows the rewrite changed."""
+    """What each server has in the rewritten stores, and how many of its rows have changed."""
     counted = {
         "history_rows": ("run_history", F.lit(1)),
         "ledger_rows": ("ledger", F.lit(1)),
@@ -206,7 +206,9 @@ def compaction_by_server(rewrites: Sequence[Rewrite]) -> DataFrame:
         parts.append(rewrite.after.select("server_name", *counts))
         parts.append(rewrite.differences().select("server_name", "changed_rows"))
     return (
-        functools.reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
+        functools.reduce(
+            lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts
+        )
         .groupBy("server_name")
         .agg(*[or_zero(F.sum(name)).alias(name) for name in (*counted, "changed_rows")])
         .withColumn("files_before", F.lit(sum(each.files_before for each in rewrites)).cast("long"))

@@ -101,7 +101,7 @@ def co_failure_groups(ledger: DataFrame, similarity: Similarity = Similarity())
 
 
 def _profiles(ledger: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The jobs that fail often enough to be linked, and their profiles with the number of ``jobs``."""
+    """The jobs that fail often enough to be linked, and each profile's number of ``jobs``."""
     members = materialize(
         _failing_hours(ledger)
         .where(F.size("hours") >= similarity.min_shared_hours)

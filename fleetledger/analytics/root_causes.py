@@ -71,7 +71,7 @@ def rank_root_causes(
 
 
 def _suspects(failures: DataFrame) -> DataFrame:
-    """For each job and period: ``after``, ``until``, and the offset of its ``last`` failure there."""
+    """For each job and period: ``after``, ``until``, and the offset of its ``last`` failure."""
     here = F.when(F.col("ahead") == 0, F.col("offset"))
     return (
         failures.withColumn("ahead", F.explode(F.lit([0, 1])))
@@ -92,7 +92,9 @@ def _taps(suspects: DataFrame, period_end: int) -> DataFrame:
         (F.when(has_gap, F.col("after")), -1),
         (F.when(F.col("after").isNotNull(), period_end), 1),
     ]
-    taps = [F.struct(at.cast("long").alias("offset"), F.lit(sign).alias("sign")) for at, sign in points]
+    taps = [
+        F.struct(at.cast("long").alias("offset"), F.lit(sign).alias("sign")) for at, sign in points
+    ]
     return suspects.select("job", *_PERIOD, F.inline(F.array(*taps))).dropna()
 
 
@@ -159,7 +161,9 @@ def _partner_counts(suspects: DataFrame) -> DataFrame:
         (F.col("value") + 1).alias("bound"),
         *[_own_bit(number).alias(word) for number, word in enumerate(_BITMAP_WORDS)],
     )
-    probes = askers.select(*cell, "bound").distinct().join(members.select(*cell, "block").distinct(), cell)
+    probes = askers.select(*cell, "bound").distinct().join(
+        members.select(*cell, "block").distinct(), cell
+    )
     rising = Window.partitionBy(*cell, "block").orderBy("bound")
     below = (
         members.unionByName(probes, allowMissingColumns=True)

@@ -39,7 +39,9 @@ def tag_messages(history: DataFrame, *, min_variants: int = 4) -> DataFrame:
     templates = materialize(_mine(shapes, min_variants))
     tokens = F.regexp_extract_all("message", F.lit(_TOKEN), 0)
     values = F.flatten(F.zip_with(tokens, "pattern", _slot_values))
-    by_slot = F.transform("slots", lambda places: F.transform(places, lambda at: F.get("values", at)))
+    by_slot = F.transform(
+        "slots", lambda places: F.transform(places, lambda at: F.get("values", at))
+    )
     return (
         lookup(rows.select("*", _shape()), templates, ["shape"], "left")
         # As a generated column the values are computed once per row, not once per slot.
@@ -84,7 +86,9 @@ def _mine(shapes: DataFrame, min_variants: int) -> DataFrame:
     times = F.sequence(F.lit(0), F.col("times") - 1)
     slots = F.transform(
         F.array_repeat("first_value", F.col("slot_count")),
-        lambda first, slot: F.transform(times, lambda time: first + time * F.col("slot_count") + slot),
+        lambda first, slot: F.transform(
+            times, lambda time: first + time * F.col("slot_count") + slot
+        ),
     )
     line = F.struct(
         "run",

@@ -40,7 +40,7 @@ from fleetledger.sources.tables import FleetTables
 JOBS = Table("jobs", schemas.JOBS)
 LEDGER = Table("ledger", declare(schemas.FAILURES, failure_kind=STRING, logged_at=TIME))
 ARCHIVE = Table("archive", declare(LEDGER.schema, failure_month=DATE), "failure_month")
-# Each history row once, if the monitor is fed by a stream. A poll reads only its lookback's folders.
+# Each history row once, if a stream feeds the monitor. A poll reads only its lookback's folders.
 LANDED = Table("run_history", schemas.RUN_HISTORY, "run_date")
 QUARANTINE = Table("quarantine", declare(schemas.RUN_HISTORY, reason=STRING))
 OUTBOX = Table(
@@ -277,7 +277,9 @@ class Monitor:
 
     def compact(self) -> list[Rewrite]:
         """Rewrite the tables that grow with every cycle into few files, changing no current row."""
-        appended = {table: self.store.read(table) for table in (LANDED, QUARANTINE, OUTBOX, REPAIRS)}
+        appended = {
+            table: self.store.read(table) for table in (LANDED, QUARANTINE, OUTBOX, REPAIRS)
+        }
         return compact(self.store, {**appended, LEDGER: self.ledger}, clear=[ACKNOWLEDGED])
 
     def verify(self) -> None:

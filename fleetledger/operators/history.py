@@ -166,7 +166,7 @@ def rejected_failures(
 
 
 def has_date_among(rows: DataFrame) -> Column:
-    """A condition on ``run_date`` that holds for all of ``rows`` and that a scan can apply itself."""
+    """A condition on ``run_date`` that holds for all of ``rows`` and that a scan can apply."""
     dates = [date for (date,) in rows.select("run_date").distinct().take(_MAX_LISTED_DATES + 1)]
     if len(dates) > _MAX_LISTED_DATES:
         return F.lit(True)

@@ -69,7 +69,7 @@ def apply_edits(jobs: DataFrame, reviewed: DataFrame) -> DataFrame:
 
 
 def routes_in_use(jobs: DataFrame, reviewed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every job's routes, with the outcome of an edit of its address and whom its message reached."""
+    """Every job's routes, the outcome of an edit of its address and whom its message reached."""
     outcomes = reviewed.where(F.col("route") == "email").select(*JOB_KEY, "edit_result")
     return (
         jobs.join(messages.select("job_id", "recipients", "failure_count"), "job_id", "left")

@@ -233,7 +233,11 @@ def archive_ledger(
 
 
 def compact_stores(
-    spark: SparkSession, data_dir: str, *, state_dir: str | None = None, plans_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state_dir: str | None = None,
+    plans_dir: str | None = None,
 ) -> DataFrame:
     """Rewrite the tables of a monitor and of a restore plan stream into few files, and count those.
 
@@ -241,7 +245,9 @@ def compact_stores(
     """
     rewrites = Monitor(spark, state_dir).compact() if state_dir else []
     if plans_dir:
-        rewrites += RestorePlanStream(spark, plans_dir, FleetTables(spark, data_dir).servers).compact()
+        rewrites += RestorePlanStream(
+            spark, plans_dir, FleetTables(spark, data_dir).servers
+        ).compact()
     counts = [(each.table.name, each.files_before, each.files_after) for each in rewrites]
     return spark.createDataFrame(counts, "table string, files_before long, files_after long")
 

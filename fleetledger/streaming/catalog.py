@@ -71,7 +71,9 @@ class CatalogSyncStream(StreamJob):
             {**SNAPSHOT_TO_DIMENSION, "snapshot_at": "applied_at"}
         )
         precedence = [F.desc("job_last_modified_datetime"), "applied_at"]
-        chosen = first_per_key(stored.select(columns).union(offered.select(columns)), JOB_KEY, precedence)
+        chosen = first_per_key(
+            stored.select(columns).union(offered.select(columns)), JOB_KEY, precedence
+        )
         merged = materialize(chosen.join(stored.select(*JOB_KEY, "job_id"), JOB_KEY, "left"))
         is_new = F.col("job_id").isNull()
         inserted = assign_keys(merged.where(is_new).drop("job_id"), stored, "job_id", JOB_KEY)

@@ -13,7 +13,16 @@ from fleetledger.functions.packed import FAILED, SUCCEEDED
 from fleetledger.operators.history import has_status, is_outcome
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key, top_per_key
-from fleetledger.schemas import HISTORY_KEY, INT, JOB_KEY, LONG, RUN_HISTORY, STRING, declare, subset
+from fleetledger.schemas import (
+    HISTORY_KEY,
+    INT,
+    JOB_KEY,
+    LONG,
+    RUN_HISTORY,
+    STRING,
+    declare,
+    subset,
+)
 from fleetledger.scratch import materialize
 from fleetledger.sources.store import Store, Table
 from fleetledger.streaming.history import SEEN_HISTORY

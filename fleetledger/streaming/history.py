@@ -13,7 +13,16 @@ from fleetledger.functions.basic import holds
 from fleetledger.functions.clock import DAY, as_instant, as_wall_clock, moment, plus_seconds
 from fleetledger.functions.packed import FAILED, SUCCEEDED
 from fleetledger.operators.history import decode_times, has_status, is_outcome
-from fleetledger.schemas import DOUBLE, HISTORY_KEY, LONG, RUN_HISTORY, STRING, TIME, declare, subset
+from fleetledger.schemas import (
+    DOUBLE,
+    HISTORY_KEY,
+    LONG,
+    RUN_HISTORY,
+    STRING,
+    TIME,
+    declare,
+    subset,
+)
 from fleetledger.sources.store import Store, Table
 from fleetledger.streaming.stragglers import WatermarkedJob
 from fleetledger.streaming.watermarks import DEFAULT_DISORDER_SECONDS, EVENT_TIME, ArrivalClock

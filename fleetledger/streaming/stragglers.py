@@ -40,7 +40,7 @@ class WatermarkedJob(StreamJob):
 
     @staticmethod
     def _with_bypass(released: DataFrame, arriving: DataFrame, due: Column | str) -> DataFrame:
-        """One stream of the operator's output and its input, which it drops once ``due`` is past."""
+        """The operator's output together with its input, which it drops once ``due`` is past."""
         bypass = arriving.select(
             F.struct("*").alias("arriving"), F.unix_micros(as_instant(due)).alias("due")
         )

@@ -55,7 +55,9 @@ def test_silence_lasts_an_hour_from_the_alert_and_is_not_prolonged(spark):
 
 def test_a_run_is_active_up_to_but_not_at_its_end(spark):
     runs = [(1800, 1800), (3600, 600), (4200, 600), (3000, 7800), (5000, 0), (5000, -5)]
-    rows = [history_row(n, start=at(start), seconds=length) for n, (start, length) in enumerate(runs)]
+    rows = [
+        history_row(n, start=at(start), seconds=length) for n, (start, length) in enumerate(runs)
+    ]
     hours = load.server_hourly_load(frame(spark, "run_history", rows + rows))
     assert values(hours, *hours.columns[1:]) == [
         (at(0), 2, 2400, 2), (at(3600), 3, 4800, 2), (at(7200), 1, 3600, 1)

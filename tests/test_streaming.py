@@ -284,7 +284,9 @@ def test_runs_that_miss_their_periods_are_kept_as_late(spark, feed):
     job = streaming.FailureRateStream(spark, str(feed.folder), disorder_seconds=0)
     counted = [history_row(1, start=at(0)), history_row(2, status=1, start=at(100))]
     feed.deliver(job, run_history=counted)
-    on_the_edge = [history_row(3, start=at(76) - timedelta(seconds=1)), history_row(4, start=at(76))]
+    on_the_edge = [
+        history_row(3, start=at(76) - timedelta(seconds=1)), history_row(4, start=at(76))
+    ]
     collected_late = history_row(5, start=at(80), collected_at=at(105))
     feed.finish(job, run_history=[*counted, *on_the_edge, collected_late])
     assert values(job.late_rows, "instance_id") == [3, 5]
