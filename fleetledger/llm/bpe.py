@@ -25,6 +25,7 @@ from fleetledger.llm.words import Memo, Words
 
 _ENCODED = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 _DECODED = "decoded_bytes binary"
+_CHUNK_BYTES = 1 << 20
 _FRAGMENTS_PER_CALL = 2048
 # Unicode's white space outside ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -40,7 +41,11 @@ def encode_texts(
     text. Rows are independent, so repeated rows and null ids pass through.
     """
     codec = _broadcast_codec(documents, tokenizer_dir)
-    return annotate(documents, keep, lambda chunk: codec.value.encode(texts_of(chunk)), _ENCODED)
+
+    def encode(chunk: pa.RecordBatch) -> Columns:
+        return codec.value.encode(texts_of(chunk))
+
+    return annotate(documents, keep, encode, _ENCODED, chunk_size=_CHUNK_BYTES)
 
 
 def decode_tokens(
@@ -70,7 +75,9 @@ def round_trip(
         encoded = codec.value.encode(texts_of(chunk))
         return {**encoded, **codec.value.decode(encoded["token_ids"])}
 
-    return _with_decoded_text(annotate(documents, keep, there_and_back, f"{_ENCODED}, {_DECODED}"))
+    fields = f"{_ENCODED}, {_DECODED}"
+    both = annotate(documents, keep, there_and_back, fields, chunk_size=_CHUNK_BYTES)
+    return _with_decoded_text(both)
 
 
 def byte_alphabet() -> dict[str, int]:

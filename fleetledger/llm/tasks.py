@@ -26,6 +26,8 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 CHUNK_SIZE = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_POOL = pa.default_memory_pool()
 _VALUES_PER_SLAB = 2048
 _contexts_with_code: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -49,16 +51,14 @@ def texts_of(batch: pa.RecordBatch | pa.Table) -> pa.StringArray:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-
-    def run(batches: Batches) -> Batches:
-        # Arrow's own allocator holds on to freed memory, which NumPy then cannot reuse.
-        pa.set_memory_pool(pa.system_memory_pool())
-        yield from function(batches)
-        pa.default_memory_pool().release_unused()
+    """``mapInArrow`` for a function of this library.
 
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one of 8 MB.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(4 * CHUNK_SIZE)))
     ship_code(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: _frugally(function, batches), schema)
 
 
 def annotate(
@@ -141,6 +141,14 @@ def ship_code(spark: SparkSession) -> None:
     _contexts_with_code.add(context)
 
 
+def _frugally(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    # Arrow's own allocator holds on to freed memory, which NumPy then cannot reuse.
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from function(batches)
+    for pool in (pa.system_memory_pool(), _ARROW_POOL):
+        pool.release_unused()
+
+
 def _slab_batch(slabs: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     content = pa.array([slab.tobytes() for slab in slabs.values()], pa.binary())
     return pa.record_batch({"at": pa.array(list(slabs), pa.int64()), "slab": content})
