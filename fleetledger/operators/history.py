@@ -145,10 +145,9 @@ def rejected_failures(
     failed = decode_start_time(filter_failed(history))
     if minutes is not None:
         cutoff = as_of - timedelta(minutes=minutes)
-        undated = unseen(failed.where(packed.unpack_date("run_date").isNull()))
-        recent_date = F.col("run_date") >= packed.pack_date(cutoff)
-        could_be_recent = recent_date | packed.unpack_date("run_date").isNull()
-        failed = failed.where((recent_date | has_date_among(undated)) & could_be_recent).where(
+        is_undated = packed.unpack_date("run_date").isNull()
+        undated = has_date_among(unseen(failed.where(is_undated)), otherwise=is_undated)
+        failed = failed.where((F.col("run_date") >= packed.pack_date(cutoff)) | undated).where(
             F.coalesce(F.col("start_time") > moment(cutoff), F.lit(True))
         )
     known = known_jobs.select(JOB_KEY).distinct().withColumn("is_known", F.lit(True))
@@ -165,11 +164,14 @@ def rejected_failures(
     )
 
 
-def has_date_among(rows: DataFrame) -> Column:
-    """A condition on ``run_date`` that holds for all of ``rows`` and that a scan can apply."""
+def has_date_among(rows: DataFrame, otherwise: Column | bool = True) -> Column:
+    """A condition on ``run_date`` that holds for all of ``rows`` and that a scan can apply.
+
+    If they have too many dates to list, it is ``otherwise``, which must hold for them too.
+    """
     dates = [date for (date,) in rows.select("run_date").distinct().take(_MAX_LISTED_DATES + 1)]
     if len(dates) > _MAX_LISTED_DATES:
-        return F.lit(True)
+        return F.lit(otherwise)
     known = [date for date in dates if date is not None]
     listed = F.col("run_date").isin(known) if known else F.lit(False)
     return listed | F.col("run_date").isNull() if None in dates else listed
