@@ -48,7 +48,7 @@ def test_bands_follow_the_script(spark):
     clean += [prose(seed, 100).translate(ethiopic) for seed in range(3)]
     junk = {
         "short_tokens": prose(20, 100).replace(" ", " %$ ;# "),
-        "byte_fallback": prose(21, 100).replace(" ", "\x80\x81 "),
+        "byte_fallback": prose(21, 100).replace(" ", "ꙮ "),
         "low_entropy": " ".join(
             f"ation ation ation ation {word}" for word in prose(22, 30).split()
         ),
