@@ -28,7 +28,7 @@ from fleetledger.operators.graphs import connected_components
 from fleetledger.operators.joins import lookup
 from fleetledger.scratch import materialize
 
-_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS, _MAX_BLOCK_SHINGLES = 128, 1500, 750_000
+_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS, _MAX_BLOCK_SHINGLES = 128, 1000, 500_000
 _SET = ["n_shingles", "set_hash"]
 
 

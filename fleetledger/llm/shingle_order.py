@@ -3,12 +3,13 @@
 The *rank* of a shingle is its number of documents and, to break ties, the least of them. Shingles
 of equal rank are never told apart, so all that a document learns is how many it has of each rank.
 
-Every shingle is counted. They travel in packed lists, as 40-bit keys within buckets of about a
+Every shingle is counted. They travel in packed lists, as 40-bit keys within buckets of a few
 million. Two shingles that share bucket and key act as one, which can only add candidates.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm import arrays, tasks
 from fleetledger.llm.incidence import Incidence
-from fleetledger.llm.rows import shuffle_partitions
 
 #: The most shingles that are salted. Their ranks are broadcast, at 24 bytes each.
 MAX_HOT_SHINGLES = 100_000
-_SHINGLES_PER_BUCKET = 2_000_000
+# The fewer the buckets, the fewer times a document is named. They are sorted in smaller ranges.
+_SHINGLES_PER_BUCKET, _SHINGLES_PER_SORT = 8_000_000, 500_000
+_ROWS_PER_BATCH = 50_000
 _KEY_BYTES = 5
 _KEY_MASK = np.uint64(256**_KEY_BYTES - 1)
 # Only shingles that this many documents of one chunk hold, and many more overall, can be hot.
@@ -64,8 +66,9 @@ def shared_ranks(texts: DataFrame, profiles: DataFrame, width: int) -> DataFrame
     over all buckets by row, and take the rank that :func:`profile_rows` found for them.
     """
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(texts), math.ceil(total / _SHINGLES_PER_BUCKET))
-    hot = texts.sparkSession.sparkContext.broadcast(_HotShingles.among(profiles))
+    context = texts.sparkSession.sparkContext
+    buckets = max(context.defaultParallelism, math.ceil(total / _SHINGLES_PER_BUCKET))
+    hot = context.broadcast(_HotShingles.among(profiles))
 
     def deal(batches: tasks.Batches) -> tasks.Batches:
         for chunk in tasks.chunks(batches, 2 * tasks.CHUNK_SIZE):
@@ -74,7 +77,7 @@ def shared_ranks(texts: DataFrame, profiles: DataFrame, width: int) -> DataFrame
 
     def rank(batches: tasks.Batches) -> tasks.Batches:
         if packs := list(batches):
-            yield from _count_ranks(pa.concat_batches(packs), hot.value).to_batches()
+            yield from _rank_bucket(packs, hot.value).sort_by("row").to_batches(_ROWS_PER_BATCH)
 
     schema = "bucket int, keys binary, rows array<long>, sizes array<int>"
     dealt = tasks.map_batches(texts.select("row", "text"), deal, schema)
@@ -132,14 +135,29 @@ def _pack(matrix: Incidence, rows: np.ndarray, buckets: int, hot: _HotShingles)
     )
 
 
-def _count_ranks(packs: pa.RecordBatch, hot: _HotShingles) -> pa.Table:
-    key_bytes, _ = arrays.from_strings(packs["keys"].cast(pa.binary()))
-    keys = np.pad(key_bytes.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES)))
-    keys = keys.view("<i8").ravel()
-    order = np.argsort(keys)
-    keys = keys[order]
-    rows = np.repeat(packs["rows"].flatten().to_numpy(), packs["sizes"].flatten().to_numpy())[order]
+def _rank_bucket(packs: list[pa.RecordBatch], hot: _HotShingles) -> pa.Table:
+    shingles = sum(pack["keys"].nbytes for pack in packs) / _KEY_BYTES
+    ranges = max(math.ceil(shingles / _SHINGLES_PER_SORT), 1)
+    counts = (_count_ranks(*_unpack(packs, number, ranges), hot) for number in range(ranges))
+    return functools.reduce(lambda *both: _add_up(pa.concat_tables(both)), counts)
+
+
+def _unpack(packs: list[pa.RecordBatch], number: int, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in one of a bucket's ranges, and the row that holds each."""
+    is_wanted = np.arange(256) % ranges == number
+    keys, rows = [], []
+    for pack in packs:
+        key_bytes = arrays.from_strings(pack["keys"].cast(pa.binary()))[0].reshape(-1, _KEY_BYTES)
+        places = np.flatnonzero(is_wanted[key_bytes[:, 0]])
+        keys.append(np.pad(key_bytes[places], ((0, 0), (0, 8 - _KEY_BYTES))).view("<i8").ravel())
+        runs = np.searchsorted(places, arrays.offsets_of(pack["sizes"].flatten().to_numpy()))
+        rows.append(np.repeat(pack["rows"].flatten().to_numpy(), np.diff(runs)))
+    return np.concatenate(keys), np.concatenate(rows)
+
 
+def _count_ranks(keys: np.ndarray, rows: np.ndarray, hot: _HotShingles) -> pa.Table:
+    order = np.argsort(keys)
+    keys, rows = keys[order], rows[order]
     runs = arrays.run_offsets(keys)
     present = np.diff(runs)
     holders, leaders = present.copy(), np.minimum.reduceat(rows, runs[:-1])
@@ -153,7 +171,12 @@ def _count_ranks(packs: pa.RecordBatch, hot: _HotShingles) -> pa.Table:
             "row": rows[np.repeat(shared, present)],
             "holders": np.repeat(holders[shared], present[shared]),
             "leader": np.repeat(leaders[shared], present[shared]),
+            "n": np.ones(present[shared].sum(), np.int64),
         }
     )
-    counted = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "n"}).select([*entries.column_names, "n"])
+    return _add_up(entries)
+
+
+def _add_up(counts: pa.Table) -> pa.Table:
+    totals = counts.group_by(counts.column_names[:-1], use_threads=False).aggregate([("n", "sum")])
+    return totals.rename_columns({"n_sum": "n"}).select(counts.column_names)
