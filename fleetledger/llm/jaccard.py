@@ -6,8 +6,10 @@ document of ``n`` shingles needs an overlap of ``t n``, so the rarest shingle th
 partner cannot lie among its last ``t n - 1``. Documents connected by such early shingles form a
 *family*. No link leaves a family, so only the families' squares on the diagonal are multiplied.
 
-A large family is cut into blocks of rows, and each pair of blocks is a *tile* for one task. Tiles
-return link counts and a spanning forest, never pairs. Equal sets enter once, with a weight.
+A large family is cut into blocks of rows, and each pair of blocks is a *tile* for one task. A row
+enters only the tiles whose other block holds one of its early shingles, so a long chain of
+revisions costs no more than its candidates. Tiles return link counts and a spanning forest, never
+pairs. Equal sets enter once, with a weight.
 """
 
 from __future__ import annotations
@@ -67,9 +69,8 @@ def drop_near_duplicates(
     rows = documents.select(_row_hash(), F.struct(*keep).alias("kept"))
     judged = join_findings(rows, verdicts, ["row"])
     once = judged.where("is_first").groupBy("row").agg(F.min("kept").alias("kept"))
-    return judged.where(
-        F.col("is_first").isNull()
-    ).select(once.columns).union(once).select("kept.*")
+    untouched = judged.where(F.col("is_first").isNull()).select(once.columns)
+    return untouched.union(once).select("kept.*")
 
 
 def _row_hash() -> Column:
@@ -88,8 +89,9 @@ def _classes(documents: DataFrame, width: int, min_percent: int) -> DataFrame:
         .groupBy(_SET)
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min(itself).alias("first"))
     )
-    families = _families(shingle_order.shared_ranks(texts, profiles, width), sets, min_percent)
-    links = materialize(_multiply(_tiles(texts, families.join(sets, "row")), width, min_percent))
+    early = _early_ranks(shingle_order.shared_ranks(texts, profiles, width), sets, min_percent)
+    visits = _visits(_families(early).join(sets, "row"), early)
+    links = materialize(_multiply(_tiles(texts, visits), width, min_percent))
 
     components = connected_components(
         links.select(F.col("row").alias("a"), F.col("root").alias("b"))
@@ -109,36 +111,55 @@ def _classes(documents: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
 
 
-def _families(ranks: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The ``family`` of each ``row`` that the size bound leaves a possible partner."""
+def _early_ranks(ranks: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``rank`` in which the size bound lets a ``row`` first meet a partner."""
     commonest_first = Window.partitionBy("row").orderBy(F.desc("holders"), F.desc("leader"))
-    early = materialize(
+    return materialize(
         ranks.join(sets.select("row", "n_shingles"), "row")
         .groupBy("row", "n_shingles", "holders", "leader")
         .agg(F.sum("n").alias("n"))
         .withColumn("remaining", F.sum("n").over(commonest_first))
         .where(100 * F.col("remaining") >= min_percent * F.col("n_shingles"))
-        .select(F.col("row").alias("a"), F.xxhash64("holders", "leader").alias("rank"))
+        .select("row", F.xxhash64("holders", "leader").alias("rank"))
     )
-    edges = lookup(early, early.groupBy("rank").agg(F.min("a").alias("b")), ["rank"])
+
+
+def _families(early: DataFrame) -> DataFrame:
+    """The ``family`` of each ``row`` that shares an early rank with another."""
+    hubs = early.groupBy("rank").agg(F.min("row").alias("b"))
+    edges = lookup(early.withColumnRenamed("row", "a"), hubs, ["rank"])
     return connected_components(edges).toDF("row", "family")
 
 
-def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's text once for every tile in its block's row of the product."""
-    partitions = shuffle_partitions(texts)
+def _visits(members: DataFrame, early: DataFrame) -> DataFrame:
+    """Each member's own ``block``, and the blocks ``facing`` it that may hold a partner."""
+    partitions = shuffle_partitions(members)
     # Enough blocks for each to fit in memory, and more while there are tasks without a tile.
     to_fit = F.greatest(F.count("*") / _MAX_BLOCK_ROWS, F.sum("n_shingles") / _MAX_BLOCK_SHINGLES)
     to_spread = F.least(F.count("*") / _MIN_BLOCK_ROWS, F.lit(math.sqrt(2 * partitions)))
     blocks = members.groupBy("family").agg(F.ceil(F.greatest(to_fit, to_spread)).alias("blocks"))
-    placed = lookup(members.select("row", "family", "copies"), blocks, ["family"])
+    member = ["row", "family", "copies"]
+    entries = materialize(
+        lookup(members.select(member), blocks, ["family"])
+        .join(early, "row")
+        .select(*member, F.pmod("row", "blocks").alias("block"), "rank")
+    )
+    holding = entries.groupBy("rank").agg(F.sort_array(F.collect_set("block")).alias("holding"))
+    return (
+        lookup(entries, holding, ["rank"])
+        .groupBy(*member, "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("holding"))).alias("facing"))
+    )
 
+
+def _tiles(texts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each member's text once for every tile that it enters."""
+    partitions = shuffle_partitions(texts)
     low, high = F.least("block", "facing"), F.greatest("block", "facing")
     return (
-        join_findings(texts.select("row", "text"), placed, ["row"], "inner")
+        join_findings(texts.select("row", "text"), visits, ["row"], "inner", F.size("facing"))
         .dropDuplicates(["row"])
-        .withColumn("block", F.pmod("row", "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("facing", F.explode("facing"))
         .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
         .withColumn("task", F.pmod(F.hash("family") + F.col("tile"), partitions).cast("int"))
         .repartitionById(partitions, "task")

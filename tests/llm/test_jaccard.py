@@ -42,6 +42,23 @@ def test_large_families_chains_and_hot_shingles(spark, monkeypatch, many_slices)
     assert bag(found) == Counter(plain.jaccard_components(rows))
 
 
+def test_a_chain_of_revisions_enters_only_the_tiles_of_its_neighbours(spark, monkeypatch):
+    multiply, entered = jaccard._multiply, []
+
+    def counting(tiles, *settings):
+        entered.append(tiles.count())
+        return multiply(tiles, *settings)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    monkeypatch.setattr(jaccard, "_MAX_BLOCK_ROWS", 2)
+    road = prose(1, 220).split()
+    rows = [(start, " ".join(road[start : start + 14])) for start in range(200)]
+    found = jaccard.jaccard_components(documents(spark, rows))
+    assert bag(found) == Counter(plain.jaccard_components(rows))
+    # There are 100 blocks, but a text shares shingles with only 18 others.
+    assert entered[0] <= 19 * len(rows)
+
+
 def test_other_widths_and_thresholds_on_a_tiny_vocabulary(spark):
     draw = random.Random(1)
     rows = [(n, " ".join(draw.choices("abcde", k=draw.randrange(14)))) for n in range(300)]
