@@ -2,7 +2,8 @@
 
 Mail, forum and chat archives rarely say which message answers which, but replies quote what they
 answer behind ``>`` marks. Hashes of quoted passages are joined to those of original passages,
-which gives every message a parent. No step holds a whole conversation in one task.
+which gives every message a parent. Quotes are hashed where they are read and never shuffled, and
+no step holds a whole conversation in one task.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import fill_template, or_zero, quotient
+from fleetledger.llm.rows import let
 from fleetledger.operators.graphs import follow_to_root
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.sequences import highest, scan, total
+from fleetledger.operators.sequences import highest, number_rows, scan, total
 from fleetledger.scratch import materialize
 
 CHATML = "<|im_start|>{role}\n{text}<|im_end|>\n"
@@ -24,12 +26,12 @@ _FENCED_CODE = r"```[^\n]*+(?:\n(?!```)[^\n]*+)*+\n```[^\n]*+"
 _BLOCK = rf"(?dm)^(?:{_FENCED_CODE}|({_MARKS})[^\n]*+(?:\n(?!```)\1(?![ \t]*+>)[^\n]*+)*+)"
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = (
-    rf"(?dm)^({_MARKS})[^\n]*(?:wrote|writes|schrieb[^\n:]{{0,80}}|a écrit|escribió) ?:[ \t]*+\n"
-    r"(?=(?:\1[ \t]*+\n)*+\1[ \t]*+>)"
+    rf"(?dm)^({_MARKS})(?=[^\n]*+\n(?:\1[ \t]*+\n)*+\1[ \t]*+>)"
+    r"[^\n]*(?:wrote|writes|schrieb[^\n:]{0,80}|a écrit|escribió) ?:[ \t]*+\n"
 )
-_SENTENCE_BREAK = r"(?<=[.!?])\s++|(?<=[。！？])|\n\s*\n"
-_FIRST_IN_ORDER = ["turn_order", "message"]
-_TOUR_STEPS_PER_SLICE = 4096
+_SENTENCE_END = r"[.!?。！？\n](?:(?<=[.!?])(?=\s)|(?<=[。！？])|(?<=\n)(?=[ \t>]*+\n))"
+_BREAK = "\x1f"
+_ROWS_PER_SLICE = 4096
 
 
 def link_quotations(messages: DataFrame, *, min_passage_chars: int = 8) -> DataFrame:
@@ -37,8 +39,8 @@ def link_quotations(messages: DataFrame, *, min_passage_chars: int = 8) -> DataF
 
     ``text`` loses its quotes and the lines that introduce them. ``quotes`` lists, for each quote
     ``level``, the ``turn`` of the earlier message of the conversation that first wrote most of it;
-    ties go to the later one. Passages are sentences and lines, compared without regard to case,
-    punctuation and wrapping. Those under ``min_passage_chars`` count only as a whole block.
+    ties go to the later one. Passages are sentences and lines, compared by their letters and digits
+    in lower case. Those with under ``min_passage_chars`` of them count only as a whole block.
 
     ``parent_turn`` is the source of the shallowest level. A message without a linked quote takes
     the parent that other messages' nested quotes show for it, or else the message before it;
@@ -49,26 +51,25 @@ def link_quotations(messages: DataFrame, *, min_passage_chars: int = 8) -> DataF
     hash, and null ``conv_id`` values form one conversation. Long texts are read whole, other
     columns are ignored, and an empty table gives no rows.
     """
-    parsed = materialize(_parse(messages))
-    sources = materialize(_quote_sources(parsed, min_passage_chars))
-    linked = materialize(_parents(parsed, sources))
+    in_order = ["conv_id", F.asc_nulls_last("turn"), "digest"]
+    parsed = number_rows(_parse(messages, min_passage_chars).distinct(), in_order, "message")
+    linked = materialize(_parents(parsed, materialize(_quote_sources(parsed))))
     quotes = F.transform("sources", lambda quote: F.struct(quote.level, quote.source.turn))
+    quotes = F.coalesce(quotes, F.array()).cast("array<struct<level: int, turn: long>>")
     return (
-        parsed.join(linked.select("message", "parent", "link", "sources"), "message")
+        parsed.join(linked, "message")
         .join(_reply_order(linked), "message")
         .select(
             "conv_id",
             "position",
             "turn",
             "role",
-            _own_text(F.col("blocks")).alias("text"),
+            "text",
             F.col("parent.turn").alias("parent_turn"),
             "link",
             "depth",
-            or_zero(F.array_max("blocks.level")).alias("quote_levels"),
-            F.coalesce(quotes, F.array()).cast(
-                "array<struct<level: int, turn: long>>"
-            ).alias("quotes"),
+            "quote_levels",
+            quotes.alias("quotes"),
         )
     )
 
@@ -89,74 +90,82 @@ def render_conversations(
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Each distinct message with its ``blocks``: runs of lines of one quote ``level``, unmarked."""
+def _parse(messages: DataFrame, min_passage_chars: int) -> DataFrame:
+    """Each row's own ``text``, and the hashes of the ``passages`` at each of its quote levels."""
 
     def describe(block: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(block, f"^{_MARKS}", 0), F.lit(">"))
-        unmarked = F.when(
-            level > 0, F.regexp_replace(block, f"(?dm)^{_MARKS}", "")
-        ).otherwise(block)
-        return F.struct(level.alias("level"), unmarked.alias("text"))
+        return F.struct(level.alias("level"), block.alias("text"))
+
+    def hashed(block: Column) -> Column:
+        return F.transform(
+            _passages(block.text, min_passage_chars),
+            lambda passage: F.struct(
+                F.xxhash64("conv_id", passage).alias("hash"),
+                block.level.alias("level"),
+                F.length(passage).alias("chars"),
+            ),
+        )
 
-    columns = ["conv_id", "turn", "role", "text"]
     text = F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n?", "\n")
     blocks = F.regexp_extract_all(F.regexp_replace(text, _ATTRIBUTION, ""), F.lit(_BLOCK), 0)
     return (
-        messages.select(columns)
-        .distinct()
+        messages.select("conv_id", "turn", "role", "text")
+        .withColumn("blocks", F.transform(blocks, describe))
         .select(
-            *columns[:-1],
-            F.md5(F.to_json(F.struct(*columns))).alias("message"),
-            F.to_json(F.struct("conv_id")).alias("thread"),
-            F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn_order"),
-            F.transform(blocks, describe).alias("blocks"),
+            "conv_id",
+            F.col("turn").cast("long"),
+            "role",
+            F.xxhash64("role", "text").alias("digest"),
+            _own_text(F.col("blocks")).alias("text"),
+            or_zero(F.array_max("blocks.level")).alias("quote_levels"),
+            F.flatten(F.transform("blocks", hashed)).alias("passages"),
         )
     )
 
 
 def _own_text(blocks: Column) -> Column:
     """The unquoted blocks, without the blank lines that set quotes off at either end."""
-    own = F.filter(blocks, lambda block: block.level == 0)["text"]
-    return F.regexp_replace(F.array_join(own, "\n"), r"\A\s*\n|(?<!\s)\s++\z", "")
+    own = F.array_join(F.filter(blocks, lambda block: block.level == 0)["text"], "\n")
+    return F.regexp_replace(F.rtrim(own, F.lit(" \t\n\v\f")), r"\A\s*\n", "")
 
 
-def _reference() -> Column:
-    """A message as others refer to it. References sort in the order of the conversation."""
-    return F.struct(*_FIRST_IN_ORDER, "turn")
+def _passages(block: Column, min_chars: int) -> Column:
+    """A block's distinct sentences, lines and whole text, as lower-case letters and digits."""
 
+    def without(text: Column, character: str) -> Column:
+        return F.replace(text, F.lit(character))
 
-def _quote_sources(parsed: DataFrame, min_passage_chars: int) -> DataFrame:
-    """For each message with linked quotes, the ``sources`` of its levels, shallowest first."""
+    def cut(bare: Column) -> Column:
+        sentences, lines = without(bare, "\n"), without(bare, _BREAK)
+        parts = F.concat(F.split(sentences, _BREAK), F.split(lines, "\n"))
+        long_parts = F.filter(parts, lambda part: F.length(part) >= min_chars)
+        return F.array_remove(F.array_union(long_parts, F.array(without(lines, "\n"))), "")
 
-    def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]++", " "))
+    # Both kinds of break survive normalising, so that is done once. Blanks need no pattern.
+    marked = without(F.regexp_replace(F.lower(block), _SENTENCE_END, f"$0{_BREAK}"), " ")
+    return let(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\n{_BREAK}]", ""), cut)
 
-    parts = F.transform(
-        F.concat(F.split("text", _SENTENCE_BREAK), F.split("text", "\n")), normalised
-    )
-    long_parts = F.filter(parts, lambda part: F.length(part) >= min_passage_chars)
-    all_passages = F.array_union(long_parts, F.array(normalised(F.col("text"))))
-    passages = materialize(
-        parsed.select("thread", _reference().alias("holder"), F.inline("blocks"))
-        .withColumn("passage", F.explode_outer(all_passages))
-        .where(F.col("passage") != "")
-        .select(
-            F.xxhash64("thread", "passage").alias("hash"),
-            "thread",
-            "holder",
-            "level",
-            F.length("passage").alias("chars"),
-        )
-    )
+
+def _reference(message: Column, turn: Column) -> Column:
+    """A message as others refer to it. References sort in the order of the conversation."""
+    return F.struct(message.alias("message"), turn.alias("turn"))
+
+
+def _quote_sources(parsed: DataFrame) -> DataFrame:
+    """For each message with linked quotes, the ``sources`` of its levels, shallowest first."""
+    passages = parsed.select("message", "conv_id", "turn", F.inline("passages"))
     # One row per passage, however many messages repeat it, so the join never multiplies rows.
-    originals = passages.where("level = 0").groupBy("hash", "thread").agg(
-        F.min("holder").alias("source")
+    originals = (
+        passages.where("level = 0")
+        .groupBy("hash", F.col("conv_id").alias("home"))
+        .agg(_reference(F.min("message"), F.min("turn")).alias("source"))
     )
     votes = (
-        lookup(passages.where("level > 0"), originals, ["hash", "thread"])
-        .where(F.col("source") < F.col("holder"))
-        .groupBy(F.col("holder.message").alias("message"), "level", "source")
+        lookup(passages.where("level > 0"), originals, ["hash"])
+        .where(F.col("conv_id").eqNullSafe(F.col("home")))
+        .where(F.col("source.message") < F.col("message"))
+        .groupBy("message", "level", "source")
         .agg(F.sum("chars").alias("chars"))
     )
     return (
@@ -182,24 +191,27 @@ def _parents(parsed: DataFrame, sources: DataFrame) -> DataFrame:
         .groupBy(F.col("outer.source.message").alias("message"))
         .agg(F.max("inner.source").alias("nested"))
     )
-    narrow = parsed.select("thread", *_FIRST_IN_ORDER, "turn")
+    predecessors = parsed.select(
+        (F.col("message") + 1).alias("message"),
+        F.col("conv_id").alias("home"),
+        _reference(F.col("message"), F.col("turn")).alias("previous"),
+    )
     evidence = {
         "quote": F.get("sources", 0)["source"],
         "nested_quote": F.col("nested"),
-        "sequence": F.col("previous"),
+        "sequence": F.when(F.col("conv_id").eqNullSafe(F.col("home")), F.col("previous")),
     }
+    kinds = [F.when(value.isNotNull(), kind) for kind, value in evidence.items()]
     return (
-        scan(narrow, ["thread"], _FIRST_IN_ORDER, previous=highest(_reference()))
+        parsed.select("message", "conv_id")
+        .join(predecessors, "message", "left")
         .join(sources, "message", "left")
         .join(nested, "message", "left")
         .select(
-            "thread",
-            *_FIRST_IN_ORDER,
+            "message",
             "sources",
             F.coalesce(*evidence.values()).alias("parent"),
-            F.coalesce(
-                *[F.when(value.isNotNull(), kind) for kind, value in evidence.items()]
-            ).alias("link"),
+            F.coalesce(*kinds).alias("link"),
         )
     )
 
@@ -211,18 +223,18 @@ def _reply_order(linked: DataFrame) -> DataFrame:
     child alone, and ranking that list takes a logarithmic number of passes.
     """
 
-    def entering(message: Column | str) -> Column:
-        return F.concat(F.lit("+"), message)
+    def entering(message: str) -> Column:
+        return 2 * F.col(message)
 
-    def leaving(message: Column | str) -> Column:
-        return F.concat(F.lit("-"), message)
+    def leaving(message: str) -> Column:
+        return entering(message) + 1
 
-    in_order = F.struct(*_FIRST_IN_ORDER)
-    replies = linked.select(F.col("parent.message").alias("above"), *_FIRST_IN_ORDER).dropna()
-    siblings = scan(replies, ["above"], _FIRST_IN_ORDER, elder=highest(in_order))
-    youngest = replies.groupBy("above").agg(F.max(in_order)["message"]).toDF("message", "youngest")
+    replies = linked.select(F.col("parent.message").alias("above"), "message").dropna()
+    by_number = quotient("message", _ROWS_PER_SLICE)
+    siblings = scan(replies, ["above"], ["message"], slice_by=by_number, elder=highest("message"))
+    youngest = replies.groupBy("above").agg(F.max("message")).toDF("message", "youngest")
     steps = F.array(
-        F.struct(entering("message"), F.coalesce(leaving("elder.message"), entering("above"))),
+        F.struct(entering("message"), F.coalesce(leaving("elder"), entering("above"))),
         F.struct(leaving("message"), F.coalesce(leaving("youngest"), entering("message"))),
     )
     tour = follow_to_root(
@@ -232,11 +244,11 @@ def _reply_order(linked: DataFrame) -> DataFrame:
         .select(F.inline(steps))
         .toDF("node", "parent")
     )
-    entered = linked.select("thread", "message").join(
-        tour.select("node", F.col("depth").alias("step")), F.col("node") == entering("message")
+    entered = tour.where(F.col("node") % 2 == 0).select(
+        quotient("node", 2).alias("message"), "root", F.col("depth").alias("step")
     )
-    by_steps = quotient("step", _TOUR_STEPS_PER_SLICE)
-    ranked = scan(entered, ["thread"], ["step"], slice_by=by_steps, position=total(F.lit(1)))
+    by_steps = quotient("step", _ROWS_PER_SLICE)
+    ranked = scan(entered, ["root"], ["step"], slice_by=by_steps, position=total(F.lit(1)))
     # Every message entered earlier has been left again, except for the ancestors.
     return ranked.select(
         "message", "position", (2 * F.col("position") - F.col("step")).alias("depth")

@@ -30,6 +30,13 @@ CONVERSATIONS = {
     ],
     3: [CODE, None, "", "> Shall we meet on Monday?"],
     4: [LONG, "Same words here.", "Same words here.", f"> {LONG}\nToo long.", "> Same words here."],
+    6: [
+        "会议改到星期一下午举行。请准时参加。",
+        "A heading without a stop\n\nThe word is hyphenated here. More follows.",
+        "> 会议改到星期\n> 一下午举行。\n好的。",
+        "> The word is hyphen-\n> ated here.\nIndeed.",
+        "> A heading\n> without a stop\n>\n> [cut]\nWhy?",
+    ],
     None: ["No conversation.", "> No conversation.\nNone."],
 }
 
@@ -70,6 +77,12 @@ def test_a_nested_quote_reveals_the_parent_of_a_message_that_quotes_nothing(thre
     ]
 
 
+def test_quotes_wrapped_within_words_or_cut_after_a_paragraph(threads):
+    assert values(threads.where("conv_id = 6 AND turn > 1"), "turn", "parent_turn", "link") == [
+        (2, 0, "quote"), (3, 1, "quote"), (4, 1, "quote")
+    ]
+
+
 def test_code_empty_texts_and_quotes_from_other_conversations(threads):
     assert values(threads.where("conv_id = 3"), "turn", "link", "text") == [
         (0, None, CODE), (1, "sequence", ""), (2, "sequence", ""), (3, "sequence", "")
@@ -92,7 +105,8 @@ def test_rendering_in_parts(threads):
     ]
 
 
-def test_a_random_tree_is_walked_depth_first(spark, many_slices):
+def test_a_random_tree_is_walked_depth_first(spark, monkeypatch, many_slices):
+    monkeypatch.setattr(quotations, "_ROWS_PER_SLICE", 7)
     draw = random.Random(0)
     parents = {turn: draw.randrange(turn) for turn in range(1, 60)}
 
