@@ -23,7 +23,8 @@ from fleetledger.llm.tasks import Columns, annotate, texts_of
 from fleetledger.llm.vocabularies import BYTE_BPE, vocabulary_path
 from fleetledger.llm.words import Memo, Words
 
-_ENCODED = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+_IDS = "token_ids array<int>"
+_ENCODED = f"{_IDS}, token_starts array<int>, token_ends array<int>"
 _DECODED = "decoded_bytes binary"
 _CHUNK_BYTES = 1 << 20
 _FRAGMENTS_PER_CALL = 2048
@@ -32,20 +33,25 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 
 
 def encode_texts(
-    documents: DataFrame, *, keep: Sequence[str] = ("doc_id",), tokenizer_dir: str | None = None
+    documents: DataFrame,
+    *,
+    offsets: bool = True,
+    keep: Sequence[str] = ("doc_id",),
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Give every row ``token_ids``, and ``token_starts`` and ``token_ends`` in code points.
+    """Give every row ``token_ids`` and, with ``offsets``, ``token_starts`` and ``token_ends``.
 
-    Tokens that share the bytes of one character all cover that character. Null and empty texts
-    have no tokens, long ones are encoded whole, and the spelling of a special token is ordinary
-    text. Rows are independent, so repeated rows and null ids pass through.
+    Offsets count code points, and tokens that share the bytes of one character all cover that
+    character. Null and empty texts have no tokens, long ones are encoded whole, and the spelling
+    of a special token is ordinary text. Rows are independent, so repeated rows and null ids pass
+    through. A kept column gives way to a result of the same name. An empty table gives no rows.
     """
     codec = _broadcast_codec(documents, tokenizer_dir)
 
     def encode(chunk: pa.RecordBatch) -> Columns:
-        return codec.value.encode(texts_of(chunk))
+        return codec.value.encode(texts_of(chunk), offsets)
 
-    return annotate(documents, keep, encode, _ENCODED, chunk_size=_CHUNK_BYTES)
+    return annotate(documents, keep, encode, _ENCODED if offsets else _IDS, chunk_size=_CHUNK_BYTES)
 
 
 def decode_tokens(
@@ -119,13 +125,15 @@ class _Codec:
     def _fragment_ids(self) -> Memo:
         return Memo(self._encode_fragments)
 
-    def encode(self, texts: pa.StringArray) -> Columns:
+    def encode(self, texts: pa.StringArray, with_offsets: bool = True) -> Columns:
         data, text_offsets = arrays.from_strings(texts)
         fragments = _fragments(data, text_offsets)
         ids, bounds = arrays.from_lists(
             self._fragment_ids(fragments.vocabulary).take(fragments.ids)
         )
         offsets = bounds[fragments.offsets]
+        if not with_offsets:
+            return {"token_ids": arrays.as_lists(ids, offsets)}
 
         characters_before = arrays.offsets_of((data & 0xC0) != 0x80)
         token_offsets = arrays.offsets_of(self._token_sizes[ids])

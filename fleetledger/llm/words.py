@@ -90,13 +90,17 @@ class Memo:
 
     def __call__(self, distinct_words: pa.StringArray) -> pa.Array:
         """One result for each word."""
-        asked = pc.index_in(self._words, value_set=distinct_words).fill_null(-1).to_numpy()
-        places = np.full(len(distinct_words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen = np.flatnonzero(places < 0)
-        places[unseen] = len(self._words) + np.arange(len(unseen))
+        asked = pc.index_in(self._words, value_set=distinct_words)
+        seen = asked.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct_words)), seen)
         new_words = distinct_words.take(unseen)
-        results = pa.concat_arrays([*self._results, self._compute(new_words)])
-        if self._words.nbytes + new_words.nbytes + results.nbytes <= self._max_bytes:
-            self._words, self._results = pa.concat_arrays([self._words, new_words]), [results]
-        return results.take(places)
+        computed = self._compute(new_words)
+        recalled = [results.filter(asked.is_valid()) for results in self._results]
+
+        size = sum(part.nbytes for part in (self._words, new_words, *self._results, computed))
+        if size <= self._max_bytes:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._results = [pa.concat_arrays([*self._results, computed])]
+        places = np.empty(len(distinct_words), np.int64)
+        places[np.concatenate([seen, unseen])] = np.arange(len(places))
+        return pa.concat_arrays([*recalled, computed]).take(places)

@@ -51,6 +51,14 @@ def test_decoding_cut_characters_and_unknown_ids(spark):
     assert in_order(decoded, "decoded_bytes")[1] == "😀".encode()[:3]
 
 
+def test_offsets_can_be_left_out(spark):
+    texts = ["Ids alone, déjà vu 😀", None, ""]
+    encoded = bpe.encode_texts(numbered(spark, texts), offsets=False)
+    assert encoded.columns == ["doc_id", "token_ids"]
+    expected = [plain.rank_encoder().encode_ordinary(texts[0]), [], []]
+    assert in_order(encoded, "token_ids") == expected
+
+
 def test_a_result_column_replaces_a_kept_one_of_its_name(spark):
     encoded = bpe.encode_texts(numbered(spark, ["a"]), keep=["token_ids", "text", "tag"])
     assert encoded.columns == ["text", "tag", "token_ids", "token_starts", "token_ends"]
