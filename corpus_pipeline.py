@@ -48,7 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
     labels = ["doc_id", "lang", "source"]
-    encoded = bpe.encode_texts(docs, keep=labels)
+    encoded = bpe.encode_texts(docs, offsets=False, keep=labels)
     return encoded.select(*labels, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
