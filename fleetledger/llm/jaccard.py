@@ -188,9 +188,8 @@ def _multiply(tiles: DataFrame, width: int, min_percent: int) -> DataFrame:
         links = np.bincount(first, copies[second], len(tile))
         links += np.bincount(second, copies[first], len(tile))
         roots = rows[least_connected(len(tile), first, second)]
-        return pa.table(
-            {"row": rows, "root": roots, "links": links.astype(np.int64)}
-        ).filter(links > 0)
+        found = pa.table({"row": rows, "root": roots, "links": links.astype(np.int64)})
+        return found.filter(links > 0)
 
     tasks.ship_code(tiles.sparkSession)
     return tiles.groupBy("task", "family", "tile").applyInArrow(

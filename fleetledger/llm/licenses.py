@@ -54,11 +54,11 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(templates, min_dice))
-    scanned = tasks.annotate(
-        documents, keep, lambda chunk: {
-            "matches": scanner.value.scan(tasks.texts_of(chunk))
-        }, _MATCHES
-    )
+
+    def scan(chunk: pa.RecordBatch) -> tasks.Columns:
+        return {"matches": scanner.value.scan(tasks.texts_of(chunk))}
+
+    scanned = tasks.annotate(documents, keep, scan, _MATCHES)
     best = F.get("matches", 0)
     return scanned.withColumns(
         {"license_id": best["license_id"], "dice": F.coalesce(best["dice"], F.lit(0.0))}

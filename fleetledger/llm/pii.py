@@ -48,9 +48,8 @@ def train_span_model(
     )
 
     def is_candidate(span: Column) -> Column:
-        return (span.kind == F.col("kind")) & (
-            span.start == F.col("start")
-        ) & (span.end == F.col("end"))
+        is_same_place = (span.start == F.col("start")) & (span.end == F.col("end"))
+        return is_same_place & (span.kind == F.col("kind"))
 
     candidates = materialize(
         propose(materialize(sample), ["example", "spans"])
@@ -89,9 +88,8 @@ def find_personal_data(
     rows each get the same result, null ids pass through, and an empty table gives no rows.
     """
     keyed = with_row_key(documents, keep)
-    scored = model.transform(
-        propose(keyed, _ROW).withColumn("features", array_to_vector("features"))
-    )
+    candidates = propose(keyed, _ROW).withColumn("features", array_to_vector("features"))
+    scored = model.transform(candidates)
     costs = F.map_from_arrays(
         F.lit(list(KINDS)), F.lit([float(miss_costs[kind]) for kind in KINDS])
     )

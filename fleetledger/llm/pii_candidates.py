@@ -165,6 +165,7 @@ def propose(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     # Patterns report no positions, so each follows from the gaps and matches before it.
     so_far = Window.partitionBy(*key, "generator").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
+    is_certain = F.col("well_formed") & _by_generator(lambda each: F.lit(each.certain))
     return (
         candidates.withColumns(
             {
@@ -179,9 +180,7 @@ def propose(texts: DataFrame, key: Sequence[str]) -> DataFrame:
             "kind",
             (F.col("end") - F.length("value")).alias("start"),
             "end",
-            (
-                F.col("well_formed") & _by_generator(lambda each: F.lit(each.certain))
-            ).alias("is_certain"),
+            is_certain.alias("is_certain"),
             F.array(*[feature.cast("double") for feature in _features()]).alias("features"),
         )
     )

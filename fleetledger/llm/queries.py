@@ -83,12 +83,11 @@ def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of their decoding."""
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.round_trip(read_table(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(
-            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
-        ).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("last_offset"),
     )

@@ -74,9 +74,8 @@ def remove_repeats(
     found = None
     for number in range(sweeps):
         sweep = _Sweep(min_bytes, number, sweeps)
-        spans = materialize(
-            _sort_buckets(texts, sweep, _Splitters.sample(texts, sweep, sample_rate))
-        )
+        splitters = _Splitters.sample(texts, sweep, sample_rate)
+        spans = materialize(_sort_buckets(texts, sweep, splitters))
         found = spans if found is None else found.union(spans)
     removals = _maximal_spans(_compare_across_boundaries(found))
     return _cut_out(join_findings(keyed, removals, _DOCUMENT, elements=F.size("starts")))
@@ -163,12 +162,10 @@ class _Splitters:
         for first in range(0, len(hot), _HOT_SUFFIXES_PER_STEP):
             part = hot.slice(first, _HOT_SUFFIXES_PER_STEP)
             counts = suffixes.window_counts(part, window)
-            rows, shifts = np.repeat(
-                np.arange(len(part)), counts
-            ), arrays.ranges(0 * counts, counts)
-            part, settled = suffixes.without_copies(
-                suffixes.window_suffixes(part, rows, shifts, window)
-            )
+            rows = np.repeat(np.arange(len(part)), counts)
+            shifts = arrays.ranges(0 * counts, counts)
+            windows = suffixes.window_suffixes(part, rows, shifts, window)
+            part, settled = suffixes.without_copies(windows)
             strings = suffixes.leading_bytes(part, window)
             low, high = (np.searchsorted(self.windows, strings, side) for side in ("left", "right"))
             bucket = low + (_lots(part) * (high - low + 1)).astype(np.int64)
@@ -235,9 +232,8 @@ def _compare_across_boundaries(found: DataFrame) -> DataFrame:
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """Each document's ascending ``starts`` and ``ends`` of the runs that its spans cover."""
-    before = Window.partitionBy(_DOCUMENT).orderBy("start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_start = Window.partitionBy(_DOCUMENT).orderBy("start")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
     opens_run = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
     return (
         spans.withColumn("covered", F.max("end").over(before))
@@ -280,9 +276,8 @@ def _cut_out(documents: DataFrame) -> DataFrame:
 def _lots(placed: pa.Table) -> np.ndarray:
     """For each row, a number from 0 to 1 that depends only on its place, so retries agree."""
     ids, starts = placed["id"].to_numpy(), placed["start"].to_numpy()
-    return (
-        arrays.scramble(arrays.scramble(ids) + starts.astype(np.uint64)) >> np.uint64(32)
-    ) / 2**32
+    hashes = arrays.scramble(arrays.scramble(ids) + starts.astype(np.uint64))
+    return (hashes >> np.uint64(32)) / 2**32
 
 
 def _quantiles(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:

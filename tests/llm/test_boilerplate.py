@@ -18,9 +18,9 @@ def test_equals_counting_in_plain_python(spark, request, corpus):
 
     pages = Counter(host for _, _, host in rows)
     containing = Counter(
-        (host, line) for _, text, host in rows for line in set(
-            map(content, (text or "").split("\n"))
-        )
+        (host, line)
+        for _, text, host in rows
+        for line in set(map(content, (text or "").split("\n")))
     )
     dropped = {
         key for key, n in containing.items() if key[1] and n >= 3 and n / pages[key[0]] > 0.01

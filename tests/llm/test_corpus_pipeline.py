@@ -32,9 +32,8 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     ]
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).collect()
     encoder = plain.rank_encoder()
-    assert sorted(
-        (row.doc_id, encoder.decode(row.token_ids)) for row in tokens
-    ) == list(clean.items())
+    decoded = sorted((row.doc_id, encoder.decode(row.token_ids)) for row in tokens)
+    assert decoded == list(clean.items())
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -59,9 +59,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_odd_rows(spark, odd_corpus, empty_corpus):
     rows = queries.languages(spark, odd_corpus).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ODD_ROWS)
-    assert {
-        row.doc_id for row in rows if (row.lang_pred, row.score) == ("und", 0)
-    } == {1, 2, 3, None}
+    undetermined = {row.doc_id for row in rows if (row.lang_pred, row.score) == ("und", 0)}
+    assert undetermined == {1, 2, 3, None}
     assert all(0 <= row.score <= 1 and row.held_out is not None for row in rows)
     assert queries.languages(spark, empty_corpus).collect() == []
 

@@ -23,9 +23,8 @@ def test_every_template_is_told_from_all_others(spark):
     ]
     scanned = licenses.scan_licenses(numbered(spark, texts))
     assert named(scanned) == [[template.license_id] for template in templates]
-    assert {
-        (matches[0].start, matches[0].dice) for matches in in_order(scanned, "matches")
-    } == {(30, 1)}
+    best = [matches[0] for matches in in_order(scanned, "matches")]
+    assert {(match.start, match.dice) for match in best} == {(30, 1)}
 
 
 def test_variants_several_licences_and_mere_mentions(spark):

@@ -90,9 +90,8 @@ def test_code_empty_texts_and_quotes_from_other_conversations(threads):
 
 
 def test_long_texts_repeats_ties_and_nulls(threads):
-    assert values(
-        threads.where("conv_id = 4 AND turn > 2"), "turn", "parent_turn"
-    ) == [(3, 0), (4, 1)]
+    quoting = threads.where("conv_id = 4 AND turn > 2")
+    assert values(quoting, "turn", "parent_turn") == [(3, 0), (4, 1)]
     assert values(threads.where("conv_id = 5"), "position", "turn") == [(0, 1), (1, 1), (2, None)]
     assert values(threads.where("conv_id IS NULL"), "turn", "link") == [(0, None), (1, "quote")]
 
