@@ -161,9 +161,8 @@ def _partner_counts(suspects: DataFrame) -> DataFrame:
         (F.col("value") + 1).alias("bound"),
         *[_own_bit(number).alias(word) for number, word in enumerate(_BITMAP_WORDS)],
     )
-    probes = askers.select(*cell, "bound").distinct().join(
-        members.select(*cell, "block").distinct(), cell
-    )
+    filled_blocks = members.select(*cell, "block").distinct()
+    probes = askers.select(*cell, "bound").distinct().join(filled_blocks, cell)
     rising = Window.partitionBy(*cell, "block").orderBy("bound")
     below = (
         members.unionByName(probes, allowMissingColumns=True)

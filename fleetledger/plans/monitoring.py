@@ -245,9 +245,8 @@ def compact_stores(
     """
     rewrites = Monitor(spark, state_dir).compact() if state_dir else []
     if plans_dir:
-        rewrites += RestorePlanStream(
-            spark, plans_dir, FleetTables(spark, data_dir).servers
-        ).compact()
+        servers = FleetTables(spark, data_dir).servers
+        rewrites += RestorePlanStream(spark, plans_dir, servers).compact()
     counts = [(each.table.name, each.files_before, each.files_after) for each in rewrites]
     return spark.createDataFrame(counts, "table string, files_before long, files_after long")
 

@@ -27,13 +27,14 @@ class Rewrite:
 
     def differences(self) -> DataFrame:
         """The rows that one side has more often than the other, by ``changed_rows`` copies."""
-        signed = self.before.withColumn("sign", F.lit(1)).union(
-            self.after.withColumn("sign", F.lit(-1))
+        before = self.before.withColumn("sign", F.lit(1))
+        after = self.after.withColumn("sign", F.lit(-1))
+        return (
+            before.union(after)
+            .groupBy(self.before.columns)
+            .agg(F.abs(F.sum("sign")).alias("changed_rows"))
+            .where("changed_rows > 0")
         )
-        balances = signed.groupBy(self.before.columns).agg(
-            F.abs(F.sum("sign")).alias("changed_rows")
-        )
-        return balances.where("changed_rows > 0")
 
 
 def compact(
@@ -52,9 +53,8 @@ def compact(
         if table.partition_by:
             return current[table]
         size = sum(FileSystem(store.spark, path).size(path) for path in store.folders(table.name))
-        return current[table].repartition(
-            max(min(math.ceil(size / _BYTES_PER_FILE), before[table]), 1)
-        )
+        files = min(math.ceil(size / _BYTES_PER_FILE), before[table])
+        return current[table].repartition(max(files, 1))
 
     def require_unchanged(table: Table, written: DataFrame) -> None:
         if _checksum(written) != _checksum(current[table].to(table.schema)):

@@ -76,12 +76,10 @@ class HourlyAlertStream(WatermarkedJob):
     def _transform(self, ledger: DataFrame) -> DataFrame:
         end_of_hour = period_begin(period_number("job_failure_time", HOUR) + 1, HOUR)
         times = [name for name in ("logged_at", "job_failure_time") if name in ledger.columns]
-        arrivals, pending = ledger.withColumn(
-            "arrived_at", F.coalesce(*times)
-        ), filter_pending(ledger)
-        return self._with_bypass(
-            self.clock.hold(pending, arrivals, end_of_hour), pending, end_of_hour
-        )
+        arrivals = ledger.withColumn("arrived_at", F.coalesce(*times))
+        pending = filter_pending(ledger)
+        released = self.clock.hold(pending, arrivals, end_of_hour)
+        return self._with_bypass(released, pending, end_of_hour)
 
     def _outputs(
         self, released: DataFrame, stragglers: DataFrame, store: Store
