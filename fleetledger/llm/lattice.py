@@ -1,4 +1,8 @@
-"""Sums over all the ways to cut words into the pieces of a fixed vocabulary."""
+"""Sums over all the ways to cut words into the pieces of a fixed vocabulary.
+
+Ordinary words advance together, a byte at a time. A very long word would hold them all up, so it
+is summed on its own. Both ways are exact.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +17,9 @@ from sentencepiece import SentencePieceProcessor
 
 from fleetledger.llm import arrays
 
-#: A longer word is given a forced cut at least this often, since its bytes are passed one by one.
-SEGMENT_BYTES = 256
+_LONG_WORD_BYTES = 512
 _CELLS_PER_PASS = 1 << 15
+_BYTES_PER_BLOCK = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -49,34 +53,44 @@ class PieceLattice:
 
     def log_likelihoods(self, words: pa.StringArray, probabilities: np.ndarray) -> np.ndarray:
         """For each word and each row of piece probabilities, the log of the sum over all cuts."""
-        segments, offsets = _segments(words)
-        totals = np.zeros((len(probabilities), len(segments)))
+        marked, short, long = _marked_by_length(words)
+        totals = np.zeros((len(probabilities), len(words)))
         size = max(_CELLS_PER_PASS // len(probabilities), 1)
-        for first in range(0, len(segments), size):
-            for step in self._forward(segments.slice(first, size), probabilities):
-                totals[:, first + step.words] += np.log(step.growth)
-        return np.add.reduceat(totals.T, offsets[:-1])
+        for first in range(0, len(short), size):
+            chosen = short[first : first + size]
+            for step in self._forward(marked.take(chosen), probabilities):
+                totals[:, chosen[step.words]] += np.log(step.growth)
+        for place in long:
+            for forward in self._forward_alone(marked[place].as_py(), probabilities):
+                totals[:, place] = forward[-1]
+        return totals.T
 
     def expected_counts(
         self, words: pa.StringArray, counts: np.ndarray, probabilities: np.ndarray
     ) -> np.ndarray:
         """How often each piece is used in words of given counts, averaged over their cuts."""
         expected = np.zeros(len(self.pieces))
-        segments, offsets = _segments(words)
-        counts = np.repeat(counts, np.diff(offsets))
-        for first in range(0, len(segments), _CELLS_PER_PASS):
-            part = segments.slice(first, _CELLS_PER_PASS)
+        marked, short, long = _marked_by_length(words)
+        for place in long:
+            expected += counts[place] * self._expected_alone(marked[place].as_py(), probabilities)
+        for first in range(0, len(short), _CELLS_PER_PASS):
+            chosen = short[first : first + _CELLS_PER_PASS]
+            part = marked.take(chosen)
             steps = list(self._forward(part, probabilities[None]))
             # The expected number of cuts at each place, passed back from the end of each word.
             ends = np.cumsum(pc.binary_length(part).to_numpy() + 1) - 1
             cuts = np.zeros(ends[-1] + 1)
-            cuts[ends] = counts[first : first + len(part)]
+            cuts[ends] = counts[chosen]
             for step in reversed(steps):
                 uses = step.edge_shares[0] * cuts[step.edge_ends]
                 cuts[step.edge_starts] += uses
                 np.add.at(expected, step.edge_pieces, uses)
         return expected
 
+    @cached_property
+    def _longest(self) -> int:
+        return max(map(len, self.pieces))
+
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray]:
         """The node reached from each node by each byte (0: none), and each node's piece (or -1)."""
@@ -130,13 +144,63 @@ class PieceLattice:
                 weight * chance,
             )
 
+    def _forward_alone(self, word: bytes, probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        """Block by block, the log forward probability after each byte under each model."""
+        reach = self._longest
+        carried = np.full((reach, len(probabilities)), -np.inf)
+        carried[0] = 0
+        for first in range(0, len(word), _BYTES_PER_BLOCK):
+            pieces = self._pieces_from(word, first)
+            used, edges = np.unique(pieces, return_inverse=True)
+            logs = _log_chances(probabilities, used).T
+            forward = np.pad(carried, ((0, len(pieces)), (0, 0)), constant_values=-np.inf)
+            for at, leaving in enumerate(edges.reshape(pieces.shape)):
+                ahead = forward[at + 1 : at + 1 + reach]
+                np.logaddexp(ahead, forward[at] + logs[leaving], out=ahead)
+            carried = forward[len(pieces) :]
+            yield forward[1 : len(pieces) + 1]
+
+    def _expected_alone(self, word: bytes, probabilities: np.ndarray) -> np.ndarray:
+        """How often each piece is used in one word, averaged over its cuts."""
+        reach = self._longest
+        blocks = [block[:, 0] for block in self._forward_alone(word, probabilities[None])]
+        forward = np.concatenate([[0], *blocks, np.zeros(reach)])
+        cuts = np.zeros(len(forward))
+        cuts[len(word)] = 1
+        expected = np.zeros(len(self.pieces))
+        for first in reversed(range(0, len(word), _BYTES_PER_BLOCK)):
+            pieces = self._pieces_from(word, first)
+            starts = first + np.arange(len(pieces))[:, None]
+            ends = starts + 1 + np.arange(reach)
+            shares = np.exp(forward[starts] + _log_chances(probabilities, pieces) - forward[ends])
+            for at in reversed(range(first, first + len(pieces))):
+                cuts[at] = shares[at - first].dot(cuts[at + 1 : at + 1 + reach])
+            is_piece = pieces >= 0
+            np.add.at(expected, pieces[is_piece], (shares * cuts[ends])[is_piece])
+        return expected
 
-def _segments(words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The words with a blank before each, long ones cut between characters, and their offsets."""
-    data, offsets = arrays.from_strings(pc.binary_join_element_wise("", words, " "))
-    counts = -(-np.diff(offsets) // SEGMENT_BYTES)
-    starts = np.repeat(offsets[:-1], counts) + SEGMENT_BYTES * arrays.ranges(0 * counts, counts)
-    while (is_inside_character := (data[starts] & 0xC0) == 0x80).any():
-        starts -= is_inside_character
-    segments = arrays.as_strings(data, np.append(starts, len(data)), pa.binary())
-    return segments, arrays.offsets_of(counts)
+    def _pieces_from(self, word: bytes, first: int) -> np.ndarray:
+        """For each byte of the block at ``first`` and each length, the piece there (or -1)."""
+        children, piece_at = self._trie
+        data = np.frombuffer(word, np.uint8, offset=first)
+        start = np.arange(min(len(data), _BYTES_PER_BLOCK))
+        node = np.zeros_like(start)
+        pieces = np.full((len(start), self._longest), -1)
+        for last in range(self._longest):
+            node = children[node, data.take(start + last, mode="clip")]
+            is_alive = (node > 0) & (start + last < len(data))
+            start, node = start[is_alive], node[is_alive]
+            pieces[start, last] = piece_at[node]
+        return pieces
+
+
+def _marked_by_length(words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+    """The words with a blank before each, and the places of the short and of the long ones."""
+    marked = pc.binary_join_element_wise("", words, " ").cast(pa.binary())
+    is_long = pc.binary_length(marked).to_numpy() > _LONG_WORD_BYTES
+    return marked, np.flatnonzero(~is_long), np.flatnonzero(is_long)
+
+
+def _log_chances(probabilities: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The log probabilities of pieces, where -1 stands for an impossible one."""
+    return np.where(pieces >= 0, np.log(probabilities[..., pieces]), -np.inf)

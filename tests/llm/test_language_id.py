@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetledger.llm import language_id, queries
+from fleetledger.llm import language_id, lattice, queries
 from fleetledger.llm.lattice import PieceLattice
 from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose, read_rows, write_corpus
 
@@ -23,7 +23,10 @@ def segmentations(content):
             yield from ([number, *rest] for rest in segmentations(content[len(piece) :]))
 
 
-def test_scores_and_expected_counts_sum_over_all_segmentations():
+@pytest.mark.parametrize("long_word_bytes", [0, 5, 512])
+def test_scores_and_expected_counts_sum_over_all_segmentations(monkeypatch, long_word_bytes):
+    monkeypatch.setattr(lattice, "_LONG_WORD_BYTES", long_word_bytes)
+    monkeypatch.setattr(lattice, "_BYTES_PER_BLOCK", 3)
     models = np.random.default_rng(0).dirichlet(np.ones(len(LATTICE.pieces)), 2)
     counts = np.arange(1, len(WORDS) + 1)
     scores, expected = np.zeros((len(WORDS), 2)), np.zeros(len(LATTICE.pieces))
@@ -43,6 +46,18 @@ def test_a_long_word_does_not_underflow():
     assert score == pytest.approx(2001 * math.log(1e-3))
 
 
+def test_a_long_word_loses_no_segmentation():
+    # With pieces of one and two letters, the cuts of a word number a Fibonacci number.
+    pairs = PieceLattice([b"zz"])
+    before, cuts = 0, 1
+    for _ in range(10_000):
+        before, cuts = cuts, before + cuts
+    word, ones = pa.array(["z" * 10_000]), np.ones(len(pairs.pieces))
+    assert pairs.log_likelihoods(word, ones[None])[0, 0] == pytest.approx(math.log(cuts), rel=1e-9)
+    expected = pairs.expected_counts(word, np.array([2]), ones)
+    assert expected @ list(map(len, pairs.pieces)) == pytest.approx(2 * 10_001)
+
+
 def test_held_out_accuracy(spark, medium_fleet):
     truth = dict(read_rows(medium_fleet, columns=("doc_id", "lang")))
     held_out = queries.languages(spark, medium_fleet).where("held_out").collect()
