@@ -36,8 +36,8 @@ _SCRIPT_PATTERNS = {name: rf"\p{{{name}}}" for name in SCRIPTS} | {"Other": r"\p
 # Punctuation and symbols cost tokens but do not count as characters per token.
 _NO_CONTENT = r"[^\pL\pM\pN]+"
 _REPEAT_WINDOW = 8
-# Merging takes time quadratic in a word's length, so a longer word is counted in parts.
-_MAX_MERGED_CHARS = 2048
+# Single words need no look-ahead behind white space, and a very long run would overflow on it.
+_WORD_PATTERN = vocabularies.SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 _MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -192,9 +192,8 @@ class _FertilityMeter:
 
     @cached_property
     def _tokens(self) -> tiktoken.Encoding:
-        pattern = vocabularies.SPLIT_PATTERN
         return tiktoken.Encoding(
-            "", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            "", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     @cached_property
@@ -226,17 +225,11 @@ class _FertilityMeter:
             "token_entropy": np.bincount(text, -share * np.log2(share), len(n_pieces)),
         }
 
-    def _count_tokens(self, word: str) -> int:
-        if len(word) <= _MAX_MERGED_CHARS:
-            return len(self._tokens.encode_ordinary(word))
-        middle = len(word) // 2
-        return self._count_tokens(word[:middle]) + self._count_tokens(word[middle:])
-
     def _describe(self, words: pa.StringArray) -> pa.StructArray:
         spellings = words.to_pylist()
         pieces = self._pieces.encode(spellings, num_threads=1)
         flat_pieces = np.fromiter(itertools.chain.from_iterable(pieces), np.int32)
-        n_tokens = [self._count_tokens(f" {word}") for word in spellings]
+        n_tokens = [len(self._tokens.encode_ordinary(f" {word}")) for word in spellings]
         script = np.full(len(words), len(_SCRIPT_PATTERNS), np.int8)
         undecided = np.arange(len(words))
         for number, pattern in enumerate(_SCRIPT_PATTERNS.values()):

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from fleetledger.llm import quality, queries, vocabularies
@@ -42,6 +43,16 @@ def test_measures_equal_those_of_the_whole_text(spark):
     assert row.token_entropy == pytest.approx(-sum(share * math.log2(share) for share in shares))
 
 
+def test_very_long_words_are_merged_whole(spark):
+    word = prose(1, 2000).replace(" ", "")
+    ranks = vocabularies.read_ranks(vocabularies.vocabulary_path(vocabularies.MULTILINGUAL_RANKS))
+    encoder = tiktoken.Encoding(
+        "", pat_str=vocabularies.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    assessed = quality.assess_quality(numbered(spark, [word, "\N{NO-BREAK SPACE}" * 1_100_000]))
+    assert in_order(assessed, "chars_per_token") == [len(word) / len(encoder.encode(f" {word}")), 0]
+
+
 def test_bands_follow_the_script(spark):
     clean = [prose(seed, 100, language) for language in ("en", "ru") for seed in range(15)]
     ethiopic = {letter: 0x1200 + letter - ord("a") for letter in range(ord("a"), ord("z") + 1)}
