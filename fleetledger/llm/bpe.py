@@ -102,6 +102,7 @@ class _Codec:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
+        self._memo = Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -121,16 +122,11 @@ class _Codec:
     def _token_sizes(self) -> np.ndarray:
         return pc.binary_length(self._token_bytes).to_numpy()
 
-    @cached_property
-    def _fragment_ids(self) -> Memo:
-        return Memo(self._encode_fragments)
-
     def encode(self, texts: pa.StringArray, with_offsets: bool = True) -> Columns:
         data, text_offsets = arrays.from_strings(texts)
         fragments = _fragments(data, text_offsets)
-        ids, bounds = arrays.from_lists(
-            self._fragment_ids(fragments.vocabulary).take(fragments.ids)
-        )
+        distinct_ids = self._memo.results(fragments.vocabulary, self._encode_fragments)
+        ids, bounds = arrays.from_lists(distinct_ids.take(fragments.ids))
         offsets = bounds[fragments.offsets]
         if not with_offsets:
             return {"token_ids": arrays.as_lists(ids, offsets)}

@@ -13,7 +13,7 @@ from fleetledger.llm.words import split_words
 
 # A column that adds to more than this share of a product's cells is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 256
-_CELLS_PER_STEP = 1 << 21
+_CELLS_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,7 @@ class LanguageModel:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = plain_words(texts)
-        by_word = self._word_scores(words.vocabulary).flatten().to_numpy()
+        by_word = self._memo.results(words.vocabulary, self._score).flatten().to_numpy()
         by_language = by_word.reshape(-1, len(self.languages)).T
         evidence = np.stack([words.totals(row, np.float64) for row in by_language], axis=1)
         evidence += np.log(self.priors)
@@ -60,12 +60,12 @@ class LanguageModel:
         }
 
     @cached_property
-    def _word_scores(self) -> Memo:
-        def score(words: pa.StringArray) -> pa.Array:
-            values = self.lattice.log_likelihoods(words, self.probabilities).astype(np.float32)
-            return pa.FixedSizeListArray.from_arrays(values.ravel(), len(self.languages))
+    def _memo(self) -> Memo:
+        return Memo()
 
-        return Memo(score)
+    def _score(self, words: pa.StringArray) -> pa.Array:
+        values = self.lattice.log_likelihoods(words, self.probabilities).astype(np.float32)
+        return pa.FixedSizeListArray.from_arrays(values.ravel(), len(self.languages))
 
 
 def train_language_model(

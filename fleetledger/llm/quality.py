@@ -189,6 +189,7 @@ class _FertilityMeter:
         self._pieces = SentencePieceProcessor(model_proto=Path(pieces).read_bytes())
         self._is_fallback = np.array(self._pieces.is_byte(list(range(len(self._pieces)))))
         self._ranks = vocabularies.read_ranks(ranks)
+        self._memo = Memo()
 
     @cached_property
     def _tokens(self) -> tiktoken.Encoding:
@@ -196,12 +197,8 @@ class _FertilityMeter:
             "", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
-    @cached_property
-    def _described(self) -> Memo:
-        return Memo(self._describe)
-
     def measure(self, words: Words) -> Columns:
-        described = self._described(words.vocabulary)
+        described = self._memo.results(words.vocabulary, self._describe)
         lengths = pc.utf8_length(words.vocabulary).to_numpy()
         characters = words.totals(described.field("n_alphanumeric").to_numpy())
         n_tokens = words.totals(described.field("n_tokens").to_numpy())

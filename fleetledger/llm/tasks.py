@@ -53,10 +53,10 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library.
 
-    Unless the session has its own limit on the bytes of an Arrow batch, it is given one of 8 MB.
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one of 4 MB.
     """
     settings = rows.sparkSession.conf
-    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(4 * CHUNK_SIZE)))
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(2 * CHUNK_SIZE)))
     ship_code(rows.sparkSession)
     return rows.mapInArrow(lambda batches: _frugally(function, batches), schema)
 
@@ -144,7 +144,12 @@ def ship_code(spark: SparkSession) -> None:
 def _frugally(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
     # Arrow's own allocator holds on to freed memory, which NumPy then cannot reuse.
     pa.set_memory_pool(pa.system_memory_pool())
+    _release_unused()
     yield from function(batches)
+    _release_unused()
+
+
+def _release_unused() -> None:
     for pool in (pa.system_memory_pool(), _ARROW_POOL):
         pool.release_unused()
 

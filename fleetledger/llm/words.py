@@ -80,21 +80,26 @@ def plain_words(texts: pa.StringArray) -> Words:
 
 
 class Memo:
-    """Remembers a function's results for the words seen first, which include the frequent ones."""
+    """Remembers a function's results for the words seen first, which include the frequent ones.
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 24 << 20):
-        self._compute = compute
+    It does not hold the function, which usually belongs to the memo's owner. Such a cycle would
+    keep a finished job's vocabulary in the worker while the next job builds its own.
+    """
+
+    def __init__(self, max_bytes: int = 16 << 20) -> None:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._results: list[pa.Array] = []
 
-    def __call__(self, distinct_words: pa.StringArray) -> pa.Array:
-        """One result for each word."""
+    def results(
+        self, distinct_words: pa.StringArray, compute: Callable[[pa.StringArray], pa.Array]
+    ) -> pa.Array:
+        """One result for each word. ``compute`` must be the same function on every call."""
         asked = pc.index_in(self._words, value_set=distinct_words)
         seen = asked.drop_null().to_numpy()
         unseen = np.delete(np.arange(len(distinct_words)), seen)
         new_words = distinct_words.take(unseen)
-        computed = self._compute(new_words)
+        computed = compute(new_words)
         recalled = [results.filter(asked.is_valid()) for results in self._results]
 
         size = sum(part.nbytes for part in (self._words, new_words, *self._results, computed))

@@ -16,7 +16,7 @@ def code_points(words):
 @settings(database=None, deadline=None)
 @given(CHUNKS, st.sampled_from([0, 100, 1 << 20]))
 def test_a_memo_changes_no_result(chunks, max_bytes):
-    memo = Memo(code_points, max_bytes)
+    memo = Memo(max_bytes)
     for chunk in chunks:
         words = pa.array(chunk, pa.string())
-        assert memo(words) == code_points(words)
+        assert memo.results(words, code_points) == code_points(words)
