@@ -25,9 +25,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines and recount ``n_chars``.
 
-    A document that consisted of nothing else goes. One that was null or blank before stays.
+    Copies and near copies count as one page, so a much-copied text reaches the next stage whole.
+    A document that consisted only of boilerplate goes. One that was null or blank before stays.
     """
-    stripped = boilerplate.strip_boilerplate(docs, keep=COLUMNS)
+    grouped = jaccard.with_copy_group(docs.select(COLUMNS))
+    stripped = boilerplate.strip_boilerplate(grouped, copy_group="copy_group", keep=COLUMNS)
     has_content = (F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S")
     return stripped.where(has_content).select(
         *COLUMNS[:-1], F.length("text").cast("long").alias("n_chars")

@@ -25,6 +25,7 @@ def strip_boilerplate(
     *,
     max_ratio: float = 0.01,
     min_pages: int = 3,
+    copy_group: Column | str | None = None,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Give every row its ``text`` without boilerplate, ``n_lines`` and ``n_lines_dropped``.
@@ -37,16 +38,22 @@ def strip_boilerplate(
     page. Rows with a null host form one host. A null text stays null and has no lines, and texts
     of any length are read whole. Only line hashes are shuffled to count, and never by host alone,
     so a large host is spread like any other. An empty table gives no rows.
+
+    With ``copy_group``, the rows of a host that agree in it count as one page, both among the pages
+    that contain a line and in the host's total. Copying a text then does not make it boilerplate.
     """
-    pages = with_row_key(documents, keep, site=F.xxhash64(as_column(host)))
+    group = {} if copy_group is None else {"group": F.xxhash64(as_column(copy_group))}
+    page_count = F.count_distinct("group") if group else F.count("*")
+    pages = with_row_key(documents, keep, site=F.xxhash64(as_column(host)), **group)
     all_lines = F.split("text", "\n")
-    hashed = pages.select(*_PAGE, F.transform(all_lines, _line_hash).alias("hashes"))
+    hashed = pages.select(*_PAGE, *group, F.transform(all_lines, _line_hash).alias("hashes"))
 
-    page_totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
+    page_totals = pages.groupBy("site").agg(page_count.alias("n_pages"))
     frequent = (
-        hashed.select("site", F.explode_outer(F.array_distinct("hashes")).alias("line"))
+        hashed.select("site", *group, F.explode_outer(F.array_distinct("hashes")).alias("line"))
+        .where(F.col("line").isNotNull())
         .groupBy("site", "line")
-        .agg(F.count("line").alias("n_containing"))
+        .agg(page_count.alias("n_containing"))
         .where(F.col("n_containing") >= min_pages)
     )
     boilerplate = (

@@ -73,6 +73,24 @@ def drop_near_duplicates(
     return untouched.union(once).select("kept.*")
 
 
+def with_copy_group(documents: DataFrame, *, width: int = 5, min_percent: int = 80) -> DataFrame:
+    """Give every row ``copy_group``, a hash that stands for its component and is never null.
+
+    The groups are those of which :func:`drop_near_duplicates` keeps one row each.
+    """
+    later_copies = (
+        _classes(documents, width, min_percent)
+        .where(F.col("row") != F.col("first.row"))
+        .select("row", F.col("first.row").alias("first"))
+        .distinct()
+    )
+    columns = documents.drop("copy_group").columns
+    rows = documents.select(_row_hash(), F.struct(*columns).alias("kept"))
+    return join_findings(rows, later_copies, ["row"]).select(
+        "kept.*", F.coalesce("first", "row").alias("copy_group")
+    )
+
+
 def _row_hash() -> Column:
     return F.xxhash64("doc_id", "text").alias("row")
 

@@ -53,3 +53,10 @@ def test_the_ratio_is_exceeded_per_host(spark, monkeypatch, broadcast_bytes):
     assert in_order(stripped, "text") == [
         "half\n\nfirst", "half\n", "", "often\noften\noften\n", "menu\nalone", "a", "b"
     ]
+
+
+def test_a_group_of_copies_counts_once_for_lines_and_for_the_total(spark):
+    texts = ["menu\na", "menu\nb", "menu\nc", *["much\ncopied"] * 20]
+    rows = documents(spark, enumerate(texts))
+    stripped = boilerplate.strip_boilerplate(rows, max_ratio=0.5, copy_group="text")
+    assert in_order(stripped, "text") == ["a", "b", "c", *texts[3:]]

@@ -36,6 +36,21 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     assert decoded == list(clean.items())
 
 
+def test_large_groups_of_copies_each_leave_one_whole_document(spark, tmp_path):
+    clean = {doc_id: prose(doc_id, 150) for doc_id in range(2, 32)}
+    clean[0] = "\n".join(prose(seed, 50) for seed in (100, 101, 102))
+    # Most edits fall into the long line, so the lines that near copies share are their lesser part.
+    clean[1] = "\n".join([prose(103, 30), prose(104, 200), prose(105, 40)])
+    footer = prose(50, 25)
+    rows = [(doc_id, f"{text}\n{footer}") for doc_id, text in clean.items()]
+    rows += [(100 + n, f"{clean[0]}\n{footer}") for n in range(29)]
+    rows += [(200 + n, f"{edited(clean[1], n, 1)}\n{footer}") for n in range(29)]
+    tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).collect()
+    encoder = plain.rank_encoder()
+    decoded = sorted((row.doc_id, encoder.decode(row.token_ids)) for row in tokens)
+    assert decoded == sorted(clean.items())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, odd_corpus, name, stage):
     docs = read_table(spark, odd_corpus)
