@@ -43,9 +43,23 @@ class Template(NamedTuple):
 
 
 def standard_templates() -> list[Template]:
-    """The texts or headers of common licences, and the usual notices for these and others."""
+    """The texts and headers of common licences, and the usual notices for these and others.
+
+    ``<id>.txt`` holds a short licence or the header of a long one. ``<id>_terms.txt`` holds a long
+    one without its appendix on how to apply it, which copies often leave out.
+    """
     files = sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=str)
-    texts = [Template(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    texts = [
+        Template(file.name.removesuffix(".txt").removesuffix("_terms"), file.read_text("utf-8"))
+        for file in files
+    ]
+    # GNU headers differ in so few words that what they call the work must not decide between them.
+    texts += [
+        Template(license_id, text.replace(work, other))
+        for license_id, text in texts
+        for work, other in itertools.permutations(["This program", "This library"])
+        if text.startswith(work)
+    ]
     commons = {
         f"CC-{code}-{version}": [f"CC {code} {version}", f"a Creative Commons {name} {version}"]
         for (code, name), version in itertools.product(_COMMONS.items(), _COMMONS_VERSIONS)

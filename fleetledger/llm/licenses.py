@@ -152,18 +152,29 @@ class _Scanner:
         self, pattern: _Pattern, bigrams: np.ndarray, starts: np.ndarray
     ) -> Iterator[_Match]:
         """For each start, the stretch with the highest coefficient, if that is high enough."""
+        # A long licence has thousands of starts, so its words are sorted once for all of them.
+        origin, longest = starts[0], self._longest(pattern)
+        region = bigrams[origin : starts[-1] + longest]
+        in_pattern, previous = np.isin(region, pattern.bigrams), _previous_places(region)
         for start in starts.tolist():
-            stretch = bigrams[start : start + self._longest(pattern)]
-            firsts = np.sort(np.unique(stretch, return_index=True)[1])
-            new = stretch[firsts]
-            in_pattern = pattern.bigrams.take(pattern.bigrams.searchsorted(new), mode="clip") == new
-            sizes = len(pattern.bigrams) + np.arange(1, len(new) + 1)
-            dice = 2 * np.cumsum(in_pattern) / sizes
+            at = start - origin
+            firsts = np.flatnonzero(previous[at : at + longest] < at)
+            sizes = len(pattern.bigrams) + np.arange(1, len(firsts) + 1)
+            dice = 2 * np.cumsum(in_pattern[at:][firsts]) / sizes
             best = dice.argmax()
             if dice[best] >= self._min_dice - _ROUNDING:
                 yield _Match(pattern, dice[best], start, start + firsts[best] + 2)
 
 
+def _previous_places(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    order = np.argsort(values, kind="stable")
+    repeats = values[order[1:]] == values[order[:-1]]
+    previous = np.full(len(values), -1)
+    previous[order[1:][repeats]] = order[:-1][repeats]
+    return previous
+
+
 def _without_overlaps(matches: list[_Match]) -> list[tuple]:
     """The matches, best first, without those whose words better ones mostly cover."""
     staying = []

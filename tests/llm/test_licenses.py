@@ -41,6 +41,48 @@ def test_variants_several_licences_and_mere_mentions(spark):
     assert named(scanned) == [expected for _, expected in cases]
 
 
+def test_the_terms_of_long_licences_are_found_without_a_header(spark):
+    clauses = {
+        "Apache-2.0": "Grant of Patent License",
+        "CC0-1.0": "Public License Fallback",
+        "GFDL-1.3": "COPYING IN QUANTITY",
+        "GPL-2.0": "END OF TERMS AND CONDITIONS",
+        "GPL-3.0": "Conveying Non-Source Forms",
+        "LGPL-2.1": "work that uses the Library",
+        "LGPL-3.0": "Combined Libraries",
+        "MPL-2.0": "Distribution of a Larger Work",
+    }
+    terms = {
+        license_id: text
+        for license_id, text in standard_templates()
+        if license_id in clauses and clauses[license_id] in text
+    }
+    assert terms.keys() == clauses.keys()
+    texts = [edited(text, 0, 10) for text in terms.values()]
+    assert named(licenses.scan_licenses(numbered(spark, texts))) == [[name] for name in terms]
+
+
+def test_the_headers_of_the_gnu_licences_are_told_apart(spark):
+    header = (
+        "This {0} is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU {1} Public License as published by the Free Software Foundation, either version "
+        "{2} of the License, or (at your option) any later version. This {0} is distributed in the "
+        "hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+        "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} Public License "
+        "for more details."
+    )
+    kinds = {
+        "AGPL-3.0": ("Affero General", "3"),
+        "GPL-2.0": ("General", "2"),
+        "GPL-3.0": ("General", "3"),
+        "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3"),
+    }
+    cases = list(itertools.product(kinds, ["program", "library"]))
+    texts = [header.format(work, *kinds[name]) for name, work in cases]
+    assert named(licenses.scan_licenses(numbered(spark, texts))) == [[name] for name, _ in cases]
+
+
 def test_size_bounds_lose_no_best_match(spark):
     def bigrams(words):
         return set(itertools.pairwise(words))
