@@ -43,6 +43,31 @@ def test_recall_of_edited_items_in_a_space_of_low_rank(spark):
     assert not any(found[len(items) :])
 
 
+def test_every_run_of_thirteen_words_is_found_and_none_of_twelve(spark):
+    # Common words weigh little, so these excerpts hardly move the passages around them.
+    common = prose(0, 100, "de").split()
+    items = [" ".join(random.Random(seed).sample(common, 80)) for seed in range(100)]
+    cases = [(n, length) for n in range(len(items)) for length in range(12, 17)]
+    texts = [embedded(n, " ".join(items[n].split()[n % 65 :][:length])) for n, length in cases]
+    leaks = decontamination.find_leaks(numbered(spark, texts), benchmark(spark, items))
+    assert matched_items(leaks) == [[n] if length >= 13 else [] for n, length in cases]
+
+
+def test_short_items_and_runs_across_two_texts(spark):
+    short, words = prose(1, 6), prose(2, 80).split()
+    cases = [
+        ("Yes, or no?", [0]),
+        (embedded(5, "yes or no"), []),
+        (embedded(6, short), [1]),
+        (f"{prose(3, 40)} {' '.join(words[:7])}", []),
+        (f"{' '.join(words[7:14])} {prose(4, 40)}", []),
+        (f"{prose(5, 40)} {' '.join(words[-13:])}", [2]),
+    ]
+    texts = numbered(spark, [text for text, _ in cases]).coalesce(1)
+    items = benchmark(spark, ["yes or no", short, " ".join(words)])
+    assert matched_items(decontamination.find_leaks(texts, items)) == [found for _, found in cases]
+
+
 def test_paraphrases_answers_and_parts_over_several_slices(spark):
     question, answer, long_item = prose(1, 30), prose(2, 3), prose(3, 300)
     shuffled = question.split()
