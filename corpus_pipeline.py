@@ -48,10 +48,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Replace each text by ``n_tokens``, its ``token_ids`` and a digest of what they decode to.
+
+    ``decoded_sha256`` equals the text's own digest if nothing was lost. A null text has no tokens
+    and decodes as empty.
+    """
     labels = ["doc_id", "lang", "source"]
-    encoded = bpe.encode_texts(docs, offsets=False, keep=labels)
-    return encoded.select(*labels, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return bpe.round_trip(docs, offsets=False, keep=labels).select(
+        *labels,
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

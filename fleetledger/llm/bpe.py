@@ -72,16 +72,20 @@ def decode_tokens(
 
 
 def round_trip(
-    documents: DataFrame, *, keep: Sequence[str] = ("doc_id",), tokenizer_dir: str | None = None
+    documents: DataFrame,
+    *,
+    offsets: bool = True,
+    keep: Sequence[str] = ("doc_id",),
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """The columns of :func:`encode_texts` and of :func:`decode_tokens`, made in one pass."""
     codec = _broadcast_codec(documents, tokenizer_dir)
 
     def there_and_back(chunk: pa.RecordBatch) -> Columns:
-        encoded = codec.value.encode(texts_of(chunk))
+        encoded = codec.value.encode(texts_of(chunk), offsets)
         return {**encoded, **codec.value.decode(encoded["token_ids"])}
 
-    fields = f"{_ENCODED}, {_DECODED}"
+    fields = f"{_ENCODED if offsets else _IDS}, {_DECODED}"
     both = annotate(documents, keep, there_and_back, fields, chunk_size=_CHUNK_BYTES)
     return _with_decoded_text(both)
 

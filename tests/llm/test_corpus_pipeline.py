@@ -1,6 +1,7 @@
 """The whole pipeline: every stage's decisions take effect, and clean documents come through."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -61,5 +62,11 @@ def test_each_stage_takes_odd_rows(spark, odd_corpus, name, stage):
     assert kept == ALL_IDS - Counter(DROPPED_ODD_IDS[name])
 
 
+def test_the_last_stage_decodes_every_text_again(spark, odd_corpus):
+    tokens = corpus_pipeline.tokenize(spark, read_table(spark, odd_corpus), odd_corpus)
+    expected = Counter((row[0], sha256((row[1] or "").encode()).hexdigest()) for row in ODD_ROWS)
+    assert bag(tokens.select("doc_id", "decoded_sha256")) == expected
+
+
 def test_an_empty_table(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
