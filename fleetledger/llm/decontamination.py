@@ -31,6 +31,7 @@ _MATCHES = (
 )
 _ANSWER_AFTER_MARKER = r"(?is)\banswer\s*:(.*)"
 _COSINES_PER_STEP = 1 << 21
+_FIT_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,6 @@ def find_leaks(
     *,
     answer: str | None = None,
     rank: int = 192,
-    fit_bytes: int = 4 << 20,
     slice_bytes: int = 1 << 20,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
@@ -66,8 +66,8 @@ def find_leaks(
     or else whatever follows "Answer:" in its text. Case and punctuation are ignored.
 
     Term weights are counted over all documents. The latent space of ``rank`` dimensions is fitted
-    to the benchmark and a sample of about ``fit_bytes`` of the corpus, at equal total weight. The
-    benchmark is broadcast in slices of about ``slice_bytes``, with one search of the corpus each.
+    to the benchmark and every passage of the corpus, at equal total weight. The benchmark is
+    broadcast in slices of about ``slice_bytes``, with one fit and one search of the corpus each.
 
     Null and empty texts, on either side, match nothing, and long ones are searched whole. Rows are
     judged independently, so repeated rows and null ids pass through. Repeated items count once, an
@@ -82,8 +82,10 @@ def find_leaks(
 
     idf = latent_space.inverse_frequencies(documents)
     corpus_bytes = max(_total_bytes(documents, F.col("text")), 1)
-    fraction = min(fit_bytes / corpus_bytes, 1.0)
-    sample = materialize(documents.select("text").sample(fraction, seed=0).hint("rebalance"))
+    # Every task of the fit hands in a whole matrix, so small partitions share a task.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(corpus_bytes / (cores * _FIT_BYTES_PER_TASK))
+    corpus = documents.select("text").coalesce(cores * waves)
 
     kept = carried(keep, ["matches", "contaminated", "found"])
     searched = documents.select(
@@ -91,7 +93,7 @@ def find_leaks(
     )
     for number in range(slices):
         own = items.where(F.pmod(F.xxhash64(*items.columns), slices) == number)
-        index = _Index.fit(own, sample, fraction * corpus_bytes, idf, rank, rules)
+        index = _Index.fit(own, corpus, corpus_bytes, idf, rank, rules)
         is_last = number == slices - 1
         searched = _search(searched, index, kept if is_last else [*kept, "text"])
         searched = searched if is_last else materialize(searched)
@@ -159,8 +161,8 @@ class _Index:
     def fit(
         cls,
         items: DataFrame,
-        sample: DataFrame,
-        sample_bytes: float,
+        corpus: DataFrame,
+        corpus_bytes: int,
         idf: np.ndarray,
         rank: int,
         rules: LeakRules,
@@ -171,7 +173,7 @@ class _Index:
         answers = Passages.of(pa.array([row.answer for row in rows], pa.string()))
         space = TermSpace(idf, np.unique(passages.terms[passages.terms < TERMS]))
         weighted = items.select("text", F.lit(1.0).alias("weight")).union(
-            sample.withColumn("weight", F.lit(texts.nbytes / sample_bytes))
+            corpus.withColumn("weight", F.lit(texts.nbytes / corpus_bytes))
         )
         basis = latent_space.randomised_svd(weighted, space, rank)
 

@@ -21,6 +21,7 @@ TERMS = 1 << 20
 _NO_TERM = TERMS
 _OVERSAMPLING = 16
 _ROWS_PER_STEP = 1024
+_SINGLE_PRECISION = 1e-6
 
 
 @dataclass(frozen=True)
@@ -66,25 +67,17 @@ class TermSpace:
 
     def project(self, passages: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """The passage by term matrix times ``basis``, which has a row for each chosen term."""
+        return _sparse_product(*self._entries(passages), len(passages), basis)
+
+    def gram_times(
+        self, passages: np.ndarray, weights: np.ndarray, matrix: np.ndarray
+    ) -> np.ndarray:
+        """``AᵀWA`` times ``matrix``, for the passage by term matrix ``A`` and its rows' weights."""
         rows, columns, values = self._entries(passages)
-        counts = np.bincount(rows, minlength=len(passages))
-        firsts = arrays.offsets_of(counts)[:-1]
-        product = np.zeros((len(passages), basis.shape[1]), np.float32)
-        # Passages with equally many entries form a batch of small dense products.
-        for count in np.unique(counts[counts > 0]):
-            alike = np.flatnonzero(counts == count)
-            for part in np.array_split(alike, len(alike) * count // _ROWS_PER_STEP + 1):
-                entries = firsts[part, None] + np.arange(count)
-                product[part] = (values[entries][:, None] @ basis[columns[entries]])[:, 0]
-        return product
-
-    def back_project(self, passages: np.ndarray, latent: np.ndarray) -> np.ndarray:
-        """The term by passage matrix times ``latent``, which has a row for each passage."""
-        rows, columns, values = self._entries(passages)
-        product = np.zeros((latent.shape[1], len(self.terms)))
-        for axis, coordinates in enumerate(np.ascontiguousarray(latent.T)):
-            product[axis] = np.bincount(columns, values * coordinates[rows], len(self.terms))
-        return product.T
+        latent = _sparse_product(rows, columns, values, len(passages), matrix)
+        by_term = np.argsort(columns.astype(np.min_scalar_type(len(self.terms))), kind="stable")
+        weighted = (values * weights.astype(np.float32)[rows])[by_term]
+        return _sparse_product(columns[by_term], rows[by_term], weighted, len(self.terms), latent)
 
     @cached_property
     def _columns(self) -> np.ndarray:
@@ -120,7 +113,8 @@ def randomised_svd(texts: DataFrame, space: TermSpace, rank: int, power: int = 1
     """The leading right singular vectors of the passages of ``text``, each of a given ``weight``.
 
     This is the range finder of Halko, Martinsson and Tropp (2011). The matrix ``A`` is never
-    formed: each pass multiplies a thin matrix by ``AᵀA`` partition by partition.
+    formed: each pass multiplies a thin matrix by ``AᵀA`` partition by partition. Their Nyström form
+    orders the directions from the last product, so the texts are read only ``power`` times.
     """
     context = texts.sparkSession.sparkContext
     shared_space = context.broadcast(space)
@@ -131,15 +125,35 @@ def randomised_svd(texts: DataFrame, space: TermSpace, rank: int, power: int = 1
         def multiply(batches: tasks.Batches) -> Iterator[np.ndarray]:
             for chunk in tasks.chunks(batches):
                 passages = Passages.of(tasks.texts_of(chunk))
-                latent = shared_space.value.project(passages.terms, shared_matrix.value)
-                latent *= chunk["weight"].to_numpy()[passages.texts, None]
-                yield shared_space.value.back_project(passages.terms, latent)
+                weights = chunk["weight"].to_numpy()[passages.texts]
+                yield shared_space.value.gram_times(passages.terms, weights, shared_matrix.value)
 
         return tasks.sum_arrays(texts, multiply, matrix.shape)
 
     width = min(rank + _OVERSAMPLING, len(space.terms))
     frame = np.random.default_rng(0).standard_normal((len(space.terms), width))
-    for _ in range(power):
-        frame, _ = np.linalg.qr(gram_times(frame))
-    _, rotation = np.linalg.eigh(frame.T @ gram_times(frame))
+    for _ in range(max(power, 1)):
+        probes, image = frame, gram_times(frame)
+        frame, triangle = np.linalg.qr(image)
+    inverse = np.linalg.pinv(probes.T @ image, _SINGLE_PRECISION, hermitian=True)
+    _, rotation = np.linalg.eigh(triangle @ inverse @ triangle.T)
     return np.ascontiguousarray(frame @ rotation[:, ::-1][:, :rank], np.float32)
+
+
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, dense: np.ndarray
+) -> np.ndarray:
+    """A sparse matrix of ``height`` rows, whose entries are given row by row, times ``dense``."""
+    counts = np.bincount(rows, minlength=height)
+    firsts = arrays.offsets_of(counts)[:-1]
+    product = np.zeros((height, dense.shape[1]), np.float32)
+    # Rows with equally many entries form a batch of small dense products.
+    for count in np.unique(counts[counts > 0]).tolist():
+        alike = np.flatnonzero(counts == count)
+        entries = firsts[alike, None] + np.arange(count)
+        factors, places = values[entries][:, None], columns[entries]
+        step = max(_ROWS_PER_STEP // count, 1)
+        for first in range(0, len(alike), step):
+            part = slice(first, first + step)
+            product[alike[part]] = (factors[part] @ dense.take(places[part], axis=0))[:, 0]
+    return product

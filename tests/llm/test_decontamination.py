@@ -89,6 +89,21 @@ def test_paraphrases_answers_and_parts_over_several_slices(spark):
     assert matched_items(leaks) == [expected for _, expected in passages]
 
 
+def test_the_latent_space_is_fitted_to_the_whole_of_a_large_corpus(spark):
+    items = [prose(seed, 60) for seed in range(40)]
+    texts = [embedded(n, edited(item, n, 12)) for n, item in enumerate(items)]
+    texts += [prose(1000 + seed, 300) + " " * 100_000 for seed in range(100)]
+
+    def cosines(corpus):
+        leaks = decontamination.find_leaks(numbered(spark, corpus), benchmark(spark, items))
+        return dict(leaks.select(F.inline("matches")).select("item_id", "cosine").collect())
+
+    # A sum over all passages is the same in any order, unlike one over some of them.
+    forwards = cosines(texts)
+    assert len(forwards) == len(items)
+    assert cosines(texts[::-1]) == pytest.approx(forwards, abs=1e-4)
+
+
 def test_the_randomised_svd_finds_the_leading_subspace(spark):
     texts = [edited(prose(seed % 5, 30), seed, 2) for seed in range(100)]
     rows = numbered(spark, texts).select("text", F.lit(1.0).alias("weight"))
