@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
+from fleetledger.llm import latent_space
 from fleetledger.llm.queries import read_table
 from tests.llm import plain
 from tests.llm.corpus import LEAKED_ITEM, ODD_ROWS, bag, edited, prose, write_corpus
@@ -62,6 +63,21 @@ def test_each_stage_takes_odd_rows(spark, odd_corpus, name, stage):
     assert kept == ALL_IDS - Counter(DROPPED_ODD_IDS[name])
 
 
+def test_decontamination_learns_from_every_document(spark, tmp_path, monkeypatch):
+    fitted, fit = [], latent_space.randomised_svd
+
+    def counting(texts, *arguments):
+        fitted.append(texts.count())
+        return fit(texts, *arguments)
+
+    monkeypatch.setattr(latent_space, "randomised_svd", counting)
+    rows = [(doc_id, prose(doc_id, 100) + " " * 100_000) for doc_id in range(100)]
+    folder = write_corpus(tmp_path, [*rows, (100, LEAKED_ITEM)], benchmark=[LEAKED_ITEM])
+    clean = corpus_pipeline.decontaminate(spark, read_table(spark, folder), folder)
+    assert bag(clean.select("doc_id")) == Counter((doc_id,) for doc_id, _ in rows)
+    assert fitted == [101 + 1]
+
+
 def test_the_last_stage_decodes_every_text_again(spark, odd_corpus):
     tokens = corpus_pipeline.tokenize(spark, read_table(spark, odd_corpus), odd_corpus)
     expected = Counter((row[0], sha256((row[1] or "").encode()).hexdigest()) for row in ODD_ROWS)
