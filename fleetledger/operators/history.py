@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions import packed
 from fleetledger.functions.basic import all_present, or_zero
 from fleetledger.functions.clock import moment, plus_seconds
+from fleetledger.operators.copies import drop_copies
 from fleetledger.operators.joins import lookup
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY
 from fleetledger.scratch import materialize
@@ -80,6 +81,11 @@ def decode_history(history: DataFrame) -> DataFrame:
     )
 
 
+def distinct_by_date(history: DataFrame) -> DataFrame:
+    """Each whole row once, arranged so that a task has the rows of few dates."""
+    return drop_copies(history, ["run_date", *HISTORY_KEY], in_ranges=True)
+
+
 def job_runs(history: DataFrame, *statuses: int) -> DataFrame:
     """The decoded outcome rows that have a start time; if statuses are given, only those."""
     outcomes = history.where(is_outcome() & has_status(*statuses) if statuses else is_outcome())

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.sources.filesystem import FileSystem
 from fleetledger.sources.store import Store, Table
 
 _BYTES_PER_FILE = 256 << 20
+# A task sorts the rows that it writes into a split table, so those files are bounded in rows.
+_ROWS_PER_SPLIT_FILE = 1_000_000
+_ROWS_OF_LARGE_FOLDER = 20_000
+_CHECKSUM_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -26,9 +31,14 @@ class Rewrite:
     files_after: int
 
     def differences(self) -> DataFrame:
-        """The rows that one side has more often than the other, by ``changed_rows`` copies."""
-        before = self.before.withColumn("sign", F.lit(1))
-        after = self.after.withColumn("sign", F.lit(-1))
+        """The rows that one side has more often than the other, by ``changed_rows`` copies.
+
+        Every row enters the checksum of its bucket. Only buckets that differ are shuffled.
+        """
+        unequal = _checksum(self.before) ^ _checksum(self.after)
+        is_suspect = _bucket(self.before).isin(sorted({bucket for bucket, *_ in unequal}))
+        before = self.before.where(is_suspect).withColumn("sign", F.lit(1))
+        after = self.after.where(is_suspect).withColumn("sign", F.lit(-1))
         return (
             before.union(after)
             .groupBy(self.before.columns)
@@ -51,7 +61,7 @@ def compact(
 
     def packed(table: Table) -> DataFrame:
         if table.partition_by:
-            return current[table]
+            return _packed_by_folder(current[table], store.read(table), table)
         size = sum(FileSystem(store.spark, path).size(path) for path in store.folders(table.name))
         files = min(math.ceil(size / _BYTES_PER_FILE), before[table])
         return current[table].repartition(max(files, 1))
@@ -62,14 +72,44 @@ def compact(
 
     before = {table: file_count(table) for table in current}
     replacements = {table: packed(table) for table in current if store.has(table)}
-    store.publish(replace=replacements, clear=clear, check=require_unchanged)
+    store.publish(replace=replacements, clear=clear, check=require_unchanged, arranged=True)
     return [
         Rewrite(table, rows.to(table.schema), store.read(table), before[table], file_count(table))
         for table, rows in current.items()
     ]
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes, which depend on no order."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+def _packed_by_folder(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """A split table's rows in few tasks per folder. Only those of small folders are shuffled."""
+    value = F.col(table.partition_by)
+    large = (
+        stored.where(value.isNotNull())
+        .select(value.alias("value"), F.input_file_name().alias("file"))
+        .groupBy("value")
+        .agg(F.count("*").alias("size"), F.count_distinct("file").alias("files"))
+        .where(F.col("size") >= _ROWS_OF_LARGE_FOLDER)
+        .collect()
+    )
+    merged = [
+        rows.where(value == own).coalesce(min(math.ceil(size / _ROWS_PER_SPLIT_FILE), files))
+        for own, size, files in large
+    ]
+    small = rows.where(value.isNull() | ~value.isin([folder.value for folder in large]))
+    # Spark runs a union in one task if all its parts have one partition. This part has none.
+    nothing = rows.sparkSession.range(0).drop("id").to(table.schema)
+    parts = [nothing, *merged, small.hint("rebalance", table.partition_by)]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _checksum(rows: DataFrame) -> set[tuple]:
+    """Each bucket's number of rows and two sums of their hashes, which depend on no order."""
+    sums = [F.sum(_row_hash(rows, seed).cast("decimal(28,0)")) for seed in (1, 2)]
+    return set(map(tuple, rows.groupBy(_bucket(rows)).agg(F.count("*"), *sums).collect()))
+
+
+def _bucket(rows: DataFrame) -> Column:
+    return F.pmod(_row_hash(rows, 1), _CHECKSUM_BUCKETS)
+
+
+def _row_hash(rows: DataFrame, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))

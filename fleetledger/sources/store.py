@@ -87,11 +87,13 @@ class Store:
         clear: Iterable[Table] = (),
         marks: Mapping[str, str | int] | None = None,
         check: Callable[[Table, DataFrame], None] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Write the given rows, then make all changes and marks visible in one step.
 
         Appending no rows is no change, and without any change there is no new version. ``check``
-        sees each replacement as it was written, and can stop the publication by raising.
+        sees each replacement as it was written, and can stop the publication by raising. Rows are
+        shuffled by the column that their table is split by, unless they are ``arranged`` already.
         """
         append, replace = append or {}, replace or {}
         batch = f"{_BATCH}{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -99,11 +101,11 @@ class Store:
         def write(table: Table) -> tuple[str, list[str]]:
             folder = f"{self.root}/{table.name}/{batch}"
             if table in replace:
-                _write(replace[table], table, folder)
+                _write(replace[table], table, folder, arranged)
                 if check:
                     check(table, self._scan(table, folder))
                 return table.name, [batch]
-            _write(append[table], table, folder)
+            _write(append[table], table, folder, arranged)
             earlier = self._folders.get(table.name, [])
             if self._scan(table, folder).isEmpty():
                 self._files.remove_tree(folder)
@@ -170,11 +172,11 @@ def read_result(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
-def _write(rows: DataFrame, table: Table, folder: str) -> None:
+def _write(rows: DataFrame, table: Table, folder: str, arranged: bool) -> None:
     if missing := set(table.schema.names).difference(rows.columns):
         raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
     rows = rows.to(table.schema)
-    if table.partition_by:
+    if table.partition_by and not arranged:
         # Unlike a repartition, a rebalance spreads one large value over several tasks.
         rows = rows.hint("rebalance", table.partition_by)
-    rows.write.parquet(folder, partitionBy=table.partition_by)
+    rows.write.parquet(folder, partitionBy=table.partition_by, compression="zstd")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetledger.functions.clock import moment
 from fleetledger.monitor import LANDED, Monitor
 from fleetledger.operators.alerts import AlertPolicy
-from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES, has_date_among
+from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES, distinct_by_date, has_date_among
 from fleetledger.schemas import HISTORY_KEY
 from fleetledger.sources.compaction import Rewrite
 from fleetledger.sources.store import Store
@@ -61,14 +61,16 @@ class MonitorStream(StreamJob):
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         oldest, newest = rows.agg(F.min("collected_at"), F.max("collected_at")).first()
-        reached, unseen = self._marked_time("collected_up_to"), rows.distinct()
+        reached, unseen = self._marked_time("collected_up_to"), rows
         # A copy has its original's collected_at, so only an overlap in that can repeat landed rows.
         if reached and oldest <= reached:
             could_repeat = has_date_among(rows) & (F.col("collected_at") >= moment(oldest))
             overlap = store.read(LANDED).where(could_repeat)
             unseen = unseen.join(overlap, HISTORY_KEY, "left_anti")
         progress = {"collected_up_to": max(newest, reached or newest).isoformat()}
-        store.publish(append={LANDED: unseen}, marks={**marks, **progress})
+        store.publish(
+            append={LANDED: distinct_by_date(unseen)}, marks={**marks, **progress}, arranged=True
+        )
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         super()._on_batch(batch, batch_id)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from fleetledger import schemas
 from fleetledger.functions.commands import Quoting
 from fleetledger.operators import restore
+from fleetledger.operators.copies import drop_copies
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import BACKUP_KEY, LONG, STRING, declare, subset
+from fleetledger.scratch import materialize
 from fleetledger.sources.compaction import Rewrite, compact
 from fleetledger.sources.store import Store, Table
 from fleetledger.streaming.jobs import SideTable, StreamJob, current
@@ -73,7 +75,9 @@ class RestorePlanStream(StreamJob):
 
     def _apply(self, rows: DataFrame, store: Store, marks: Mapping[str, int]) -> None:
         touched = rows.select(BACKUP_KEY).distinct()
-        known = lookup(store.read(MANIFESTS), touched, BACKUP_KEY, "left_semi").unionByName(rows)
+        earlier = lookup(store.read(MANIFESTS), touched, BACKUP_KEY, "left_semi")
+        # Partitioned by backup here, the rows need no further shuffle once they are long texts.
+        known = drop_copies(materialize(earlier, compression="zstd").unionByName(rows), BACKUP_KEY)
         is_file = F.col("file_id").isNotNull()
         relocated = restore.relocate_files(known.where(is_file), current(self.servers))
         revisions = restore.render_restore_commands(
