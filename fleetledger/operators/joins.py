@@ -28,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def unbroadcast(table: DataFrame) -> DataFrame:
+    """Have the next join of a table that grows with the data merged, with no side broadcast.
+
+    Spark judges by the size of compressed files, so it collects tables of many times its broadcast
+    threshold, and does so again in every pass of a loop.
+    """
+    return table.hint("merge")
+
+
 def asof_join(
     events: DataFrame, versions: DataFrame, key: Sequence[str], event_time: str, version_time: str
 ) -> DataFrame:

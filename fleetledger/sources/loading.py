@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds
 from fleetledger.operators.catalog import enrich_category
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.copies import drop_copies
+from fleetledger.operators.joins import unbroadcast
 from fleetledger.schemas import BACKUP_KEY
 from fleetledger.sources.store import publish_result
 from fleetledger.sources.tables import FleetTables
@@ -38,7 +39,9 @@ def load_backup_files(
 
     ``has_header`` is false for lists that came without a header, from which no plan can be made.
     """
-    files = FleetTables(spark, export_dir, fmt).backup_files.distinct()
+    files = drop_copies(FleetTables(spark, export_dir, fmt).backup_files, BACKUP_KEY)
     known = headers.select(BACKUP_KEY).distinct().withColumn("has_header", F.lit(True))
-    flagged = lookup(files, known, BACKUP_KEY, "left").withColumn("has_header", holds("has_header"))
+    # The lists are partitioned by backup already, so only the headers' keys move.
+    paired = files.join(unbroadcast(known), list(BACKUP_KEY), "left")
+    flagged = paired.withColumn("has_header", holds("has_header"))
     return publish_result(flagged, output_dir, "backup_files")

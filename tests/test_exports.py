@@ -65,6 +65,20 @@ def test_manifests_are_stored_once_and_orphaned_lists_are_flagged(spark, tmp_pat
     assert values(files, "backup_path", "has_header") == [("/a", True), ("/b", False)]
 
 
+def test_compressed_file_lists_are_shuffled_once(spark, tmp_path, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = frame(spark, "backup_files", [file_row("/a", 1, "main"), file_row("/b", 1, "main")] * 3)
+    export = tmp_path / "backup_files.csv"
+    write_export(rows.coalesce(1), str(export), "csv", compression="gzip", rows_per_file=2)
+    assert len(list(export.glob("*.csv.gz"))) == 3
+
+    headers = frame(spark, "backup_headers", [header_row("/a")])
+    files = loading.load_backup_files(spark, str(tmp_path), "csv", headers)
+    assert values(files, "backup_path", "has_header") == [("/a", True), ("/b", False)]
+    # One shuffle is for the lists and one for the headers' keys.
+    assert [plan.count("Exchange") for plan in written_plans] == [2]
+
+
 def test_a_value_of_the_wrong_type_fails_the_load(spark, tmp_path):
     # The record is corrupted on purpose, and made up for this test.
     (tmp_path / "job_categories.json").write_text('{"server_name": "srv", "category_id": "seven"}')
