@@ -3,7 +3,8 @@
 A failure blames every other job of its server that failed shortly before it. Time is cut into
 periods of that reach. Within a period, a job is then a *suspect* for all failures ``until`` the
 offset of its last one in the period before, and for all ``after`` its first one in this period.
-What it receives is thus a difference of running sums along the period.
+What it receives is thus a difference of running sums along the period. A period without a
+failure, or with a single suspect, passes no blame and stays out of the iteration.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.basic import holds, or_zero, quotient
 from fleetledger.functions.clock import MINUTE, exact_seconds_between, floor_time, period_number
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.operators.sequences import number_rows
 from fleetledger.scratch import materialize
 
-_PERIOD = ["server_name", "period"]
+_SERVER_PERIOD = ["server_name", "period"]
+_PERIOD = ["period_id"]
 _POINT = [*_PERIOD, "offset"]
 _MICROSECONDS = 10**6
 _BITMAP_WORDS = [f"word_{number}" for number in range(8)]
@@ -40,28 +42,36 @@ def rank_root_causes(
     # Jobs are numbered server by server, which packs the bitmaps of their sets tightly.
     homes = ledger.groupBy("job_id").agg(F.min("server_name").alias("home"))
     jobs = number_rows(homes, ["home", "job_id"], "job").drop("home")
-    failures = materialize(
-        lookup(ledger, jobs, ["job_id"])
+    all_failures = materialize(
+        lookup(ledger, unbroadcast(jobs), ["job_id"])
         .select("job", "server_name", period_number(time, within_seconds), offset.cast("long"))
-        .toDF("job", *_POINT)
+        .toDF("job", *_SERVER_PERIOD, "offset")
+        .dropna()
         .distinct()
     )
-    suspects = materialize(_suspects(failures))
+    failures, suspects = _in_shared_periods(all_failures)
     taps = _taps(suspects, within_seconds * _MICROSECONDS)
-    state = materialize(_weights(failures, suspects, taps).withColumn("score", F.lit(1.0)))
+    state = materialize(
+        all_failures.select("job")
+        .distinct()
+        .join(unbroadcast(_weights(failures, suspects, taps)), "job", "left")
+        .fillna(0)
+        .withColumn("score", F.lit(1.0))
+    )
     for _ in range(iterations):
         state = state.withColumn("share", or_zero(F.try_divide("score", "weight")))
-        shares = lookup(failures, state.where("weight > 0").select("job", "share"), ["job"])
+        blaming = unbroadcast(state.where("weight > 0").select("job", "share"))
+        received = unbroadcast(_sums_up_to(taps, lookup(failures, blaming, ["job"])))
         from_others = F.greatest(F.col("sum") - F.col("own") * F.col("share"), F.lit(0.0))
         state = materialize(
-            state.join(_sums_up_to(taps, shares), "job").select(
+            state.join(received, "job", "left").select(
                 "job", "weight", "own", (base_score + damping * from_others).alias("score")
             )
         )
     itself = (F.col("own") > 0).cast("long")
     return (
-        state.join(jobs, "job")
-        .join(_partner_counts(suspects), "job", "left")
+        state.join(unbroadcast(jobs), "job")
+        .join(unbroadcast(_partner_counts(suspects)), "job", "left")
         .select(
             "job_id",
             "score",
@@ -70,6 +80,22 @@ def rank_root_causes(
     )
 
 
+def _in_shared_periods(failures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The failures and suspects of the periods that can pass blame, by a short ``period_id``."""
+    suspects = materialize(_suspects(failures))
+    periods = materialize(
+        suspects.groupBy(_SERVER_PERIOD)
+        .agg(((F.count("*") > 1) & (F.count("after") > 0)).alias("is_shared"))
+        .where("is_shared")
+        .select(*_SERVER_PERIOD, F.monotonically_increasing_id().alias("period_id"))
+    )
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return materialize(lookup(rows, unbroadcast(periods), _SERVER_PERIOD).drop(*_SERVER_PERIOD))
+
+    return shared(failures), shared(suspects)
+
+
 def _suspects(failures: DataFrame) -> DataFrame:
     """For each job and period: ``after``, ``until``, and the offset of its ``last`` failure."""
     here = F.when(F.col("ahead") == 0, F.col("offset"))
@@ -110,8 +136,9 @@ def _sums_up_to(taps: DataFrame, shares: DataFrame) -> DataFrame:
         .groupBy(_POINT)
         .agg(so_far.alias("so_far"))
     )
+    tapped = lookup(taps, unbroadcast(running), _POINT)
     signed = F.col("sign") * F.col("so_far")
-    return lookup(taps, running, _POINT).groupBy("job").agg(F.sum(signed).alias("sum"))
+    return tapped.groupBy("job").agg(F.sum(signed).alias("sum"))
 
 
 def _weights(failures: DataFrame, suspects: DataFrame, taps: DataFrame) -> DataFrame:
@@ -124,10 +151,10 @@ def _weights(failures: DataFrame, suspects: DataFrame, taps: DataFrame) -> DataF
     )
     follows = (F.col("offset") > F.col("after")) | (F.col("offset") <= F.col("until"))
     return (
-        failures.join(suspects, ["job", *_PERIOD])
+        failures.join(unbroadcast(suspects), ["job", *_PERIOD])
         .groupBy("job")
         .agg(F.count_if(follows).alias("own"))
-        .join(suspected, "job")
+        .join(unbroadcast(suspected), "job")
         .select("job", (F.col("sum") - F.col("own")).alias("weight"), "own")
     )
 
@@ -161,7 +188,7 @@ def _partner_counts(suspects: DataFrame) -> DataFrame:
         (F.col("value") + 1).alias("bound"),
         *[_own_bit(number).alias(word) for number, word in enumerate(_BITMAP_WORDS)],
     )
-    filled_blocks = members.select(*cell, "block").distinct()
+    filled_blocks = unbroadcast(members.select(*cell, "block").distinct())
     probes = askers.select(*cell, "bound").distinct().join(filled_blocks, cell)
     rising = Window.partitionBy(*cell, "block").orderBy("bound")
     below = (
@@ -171,7 +198,7 @@ def _partner_counts(suspects: DataFrame) -> DataFrame:
     )
     partners = sum(or_zero(F.bit_count(F.bit_or(word))) for word in _BITMAP_WORDS)
     return (
-        lookup(askers, below, [*cell, "bound"])
+        lookup(askers, unbroadcast(below), [*cell, "bound"])
         .groupBy("job", "answer", "block")
         .agg(partners.alias("partners"))
         .groupBy("job")

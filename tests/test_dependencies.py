@@ -44,6 +44,22 @@ def test_root_causes_equal_pagerank_over_all_pairs(spark):
     ]
 
 
+def test_lone_failures_are_scored_without_entering_the_iteration(spark, monkeypatch):
+    sizes, sums_up_to = [], root_causes._sums_up_to
+
+    def counting(taps, shares):
+        sizes.append(taps.count())
+        return sums_up_to(taps, shares)
+
+    monkeypatch.setattr(root_causes, "_sums_up_to", counting)
+    lone = [(job, 3600 * (10 * turn + job)) for job in (2, 4, 6) for turn in range(50)]
+    ranked = root_causes.rank_root_causes(ledger_of(spark, [(2, 0), (4, 60), *lone]), iterations=2)
+    assert values(ranked, *ranked.columns) == [
+        (2, pytest.approx(0.15 + 0.85 * 0.15), 1, 0), (4, 0.15, 0, 1), (6, 0.15, 0, 0)
+    ]
+    assert max(sizes) == 4
+
+
 def test_pairs_and_groups_of_equal_and_similar_profiles(spark):
     hours = {2: [0, 1, 2], 8: [0, 1, 2], 4: range(12), 6: range(9, 13), 10: range(13), 12: [0, 1]}
     hours |= {1: [0, 1, 2], 3: [0, 1, 2], 5: [50, 51, 52]}
