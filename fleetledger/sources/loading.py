@@ -25,7 +25,7 @@ def load_backup_headers(
 ) -> DataFrame:
     """Store the distinct rows of exported backup headers as a table and return it."""
     headers = FleetTables(spark, export_dir, fmt).backup_headers
-    return publish_result(headers.distinct(), output_dir, "backup_headers")
+    return publish_result(drop_copies(headers, BACKUP_KEY), output_dir, "backup_headers")
 
 
 def load_backup_files(

@@ -89,3 +89,13 @@ def test_a_value_of_the_wrong_type_fails_the_load(spark, tmp_path):
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="xml"):
         read_export(spark, "anywhere", schemas.SERVERS, "xml")
+
+
+def test_more_headers_are_loaded_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetledger.operators.copies._ROWS_PER_TASK", 50)
+    paths = [f"/{number:03d}" for number in range(300)]
+    rows = frame(spark, "backup_headers", [header_row(path) for path in paths] * 2)
+    write_export(rows, f"{tmp_path}/backup_headers.json", "json", compression="gzip")
+    headers = loading.load_backup_headers(spark, str(tmp_path), "json")
+    assert values(headers, "backup_path") == paths
+    assert len(headers.inputFiles()) == 12
