@@ -20,7 +20,7 @@ from fleetledger.operators import alerts, catalog, history, incidents, routes
 from fleetledger.operators.alerts import AlertPolicy
 from fleetledger.operators.constraints import References, Unique, enforce_constraints
 from fleetledger.operators.history import DEFAULT_LOOKBACK_MINUTES
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.operators.ledger import (
     acknowledge,
     apply_repairs,
@@ -245,7 +245,8 @@ class Monitor:
     def logged_incidents(self) -> DataFrame:
         """The ledger rows that this monitor logged itself, with their job's GUID."""
         own_rows = self.ledger.where(F.col("logged_at").isNotNull())
-        return lookup(own_rows, self.jobs.select("job_id", "job_id_guid"), ["job_id"]).select(
+        guids = unbroadcast(self.jobs.select("job_id", "job_id_guid"))
+        return lookup(own_rows, guids, ["job_id"]).select(
             "job_failure_id",
             "logged_at",
             "server_name",

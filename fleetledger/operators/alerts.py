@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import html
 from fleetledger.functions.clock import HOUR, floor_time
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.operators.ledger import filter_pending
 
 # Alerts show this many characters of a job's name.
@@ -116,7 +116,7 @@ def collect_digest_rows(
     Rows that exceed :data:`MAX_DIGEST_BYTES` together fail the query; they are never cut or split.
     """
     key = ["job_id", *within]
-    named = jobs.select("job_id", "job_name", F.struct(*jobs.columns).alias("job"))
+    named = unbroadcast(jobs.select("job_id", "job_name", F.struct(*jobs.columns).alias("job")))
     # Markup is added only after the shuffle.
     rendered = _render(lookup(filter_pending(ledger), named, ["job_id"]).repartition(*key))
 
@@ -177,7 +177,7 @@ def hourly_digests(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> D
 def settled_failures(ledger: DataFrame, jobs: DataFrame, policy: AlertPolicy) -> DataFrame:
     """The ids that count as sent once the messages made from the same inputs are written."""
     covered_jobs = _routed(jobs, policy) if policy.keep_unrouted else jobs
-    settled = lookup(filter_pending(ledger), covered_jobs, ["job_id"], "left_semi")
+    settled = lookup(filter_pending(ledger), unbroadcast(covered_jobs), ["job_id"], "left_semi")
     return settled.select("job_failure_id")
 
 

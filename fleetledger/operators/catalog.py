@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.operators.sequences import assign_keys
 from fleetledger.schemas import JOB_KEY, JOBS
 
@@ -97,7 +97,7 @@ def catalog_drift(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
 def _as_dimension(catalog: DataFrame) -> DataFrame:
     mirrored = [F.col(source).alias(target) for source, target in SNAPSHOT_TO_DIMENSION.items()]
     live = F.struct(*mirrored, F.lit(False).alias("is_deleted"))
-    return catalog.select(*JOB_KEY, live.alias("live"))
+    return unbroadcast(catalog.select(*JOB_KEY, live.alias("live")))
 
 
 def _beside_catalog(jobs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from fleetledger.functions import packed
 from fleetledger.functions.basic import all_present, or_zero
 from fleetledger.functions.clock import moment, plus_seconds
 from fleetledger.operators.copies import drop_copies
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY
 from fleetledger.scratch import materialize
 
@@ -163,7 +163,7 @@ def rejected_failures(
         .when(F.col("is_known").isNull(), "unknown_job")
     )
     return unseen(
-        lookup(failed, known, JOB_KEY, "left")
+        lookup(failed, unbroadcast(known), JOB_KEY, "left")
         .select(*history.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .distinct()

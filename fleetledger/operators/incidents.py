@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.history import is_outcome, is_step
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.operators.sequences import first_per_key
 from fleetledger.schemas import JOB_KEY
 
@@ -95,7 +95,7 @@ def classify_failures(staged: DataFrame) -> DataFrame:
     is_lone_step = (F.col("outcomes") == 0) & (F.col("incident_id") == F.col("top.instance_id"))
     kind = F.when(is_lone_step, STEP_ONLY).when(F.isnull("top"), JOB_ONLY).otherwise(STEP_CAUSED)
     return (
-        lookup(members, groups, CORRELATION_KEY)
+        lookup(members, unbroadcast(groups), CORRELATION_KEY)
         .where(F.col("is_outcome") | is_lone_step)
         .withColumns(
             {

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from fleetledger.functions.basic import holds
 from fleetledger.operators.history import is_step
 from fleetledger.operators.incidents import step_caused_failures
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, unbroadcast
 from fleetledger.operators.sequences import first_per_key, keys_after
 from fleetledger.schemas import HISTORY_KEY, JOB_KEY, SENT
 
 
 def attach_job_key(incidents: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``job_id``. Deleted and disabled jobs match; incidents of unknown jobs are left out."""
-    return lookup(incidents, jobs.select(*JOB_KEY, "job_id"), JOB_KEY)
+    return lookup(incidents, unbroadcast(jobs.select(*JOB_KEY, "job_id")), JOB_KEY)
 
 
 def exclude_logged(incidents: DataFrame, ledger: DataFrame) -> DataFrame:
     """Drop incidents whose history row is in the ledger, so that lookbacks may overlap."""
-    return lookup(incidents, ledger.select(HISTORY_KEY).distinct(), HISTORY_KEY, "left_anti")
+    logged = unbroadcast(ledger.select(HISTORY_KEY).distinct())
+    return lookup(incidents, logged, HISTORY_KEY, "left_anti")
 
 
 def new_ledger_rows(unlogged: DataFrame, jobs: DataFrame, last_id: int) -> DataFrame:

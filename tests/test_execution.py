@@ -58,6 +58,14 @@ def test_a_poll_reads_messages_only_of_recent_days_and_of_new_rejects(spark, tmp
     assert f"Or(GreaterThanOrEqual(run_date,20240305),{wanted})" in pushed
 
 
+def test_a_poll_broadcasts_no_jobs_or_incidents(spark, small_fleet, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert not monitoring.monitor_failures(spark, small_fleet).isEmpty()
+    assert not monitoring.build_alerts(spark, small_fleet).isEmpty()
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", "".join(written_plans))
+    assert keys and not [key for key in keys if re.search("job_id|instance_id", key)]
+
+
 def test_backup_reports_read_only_the_columns_they_use(spark, small_fleet):
     plan = executed_plan(backups.restore_readiness(spark, small_fleet))
     assert max(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)) == 6
