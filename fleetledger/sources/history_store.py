@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import moment
 from fleetledger.operators.constraints import Unique, enforce_constraints
-from fleetledger.operators.history import within_instances_of
+from fleetledger.operators.history import distinct_by_date, within_instances_of
 from fleetledger.schemas import HISTORY_EXPORTS, HISTORY_KEY, LONG, RUN_HISTORY, STRING, declare
 from fleetledger.scratch import materialize, scratch_scope
 from fleetledger.sources.raw_history import accepted_records, malformed_records, parse_records
@@ -58,7 +58,8 @@ class HistoryStore:
         if not self.is_empty:
             raise ValueError(f"{self.store.root} already holds history")
         no_origin = {"export_file": F.lit(None), "record_no": F.lit(None)}
-        self.store.publish(append={HISTORY: history.distinct().withColumns(no_origin)})
+        rows = distinct_by_date(history).withColumns(no_origin)
+        self.store.publish(append={HISTORY: rows}, arranged=True)
 
     def merge(self, exports: DataFrame, collected_at: datetime) -> DataFrame:
         """Land the unseen rows of a raw delivery and quarantine its malformed records.

@@ -169,3 +169,12 @@ def test_verify_finds_two_different_rows_with_one_key(spark, tmp_path):
     store.load(frame(spark, "run_history", [history_row(1), history_row(1, message="other")]))
     with pytest.raises(ConstraintViolation, match="instance_id"):
         store.verify()
+
+
+def test_a_load_gives_each_task_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetledger.operators.copies._ROWS_PER_TASK", 100)
+    store = HistoryStore(spark, str(tmp_path))
+    store.load(frame(spark, "run_history", [history_row(number) for number in range(1000)] * 2))
+    assert values(store.rows, "instance_id") == list(range(1000))
+    sizes = store.rows.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(values(sizes, "count")) <= 100
