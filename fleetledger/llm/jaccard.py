@@ -209,7 +209,7 @@ def _multiply(tiles: DataFrame, width: int, min_percent: int) -> DataFrame:
         found = pa.table({"row": rows, "root": roots, "links": links.astype(np.int64)})
         return found.filter(links > 0)
 
-    tasks.ship_code(tiles.sparkSession)
+    tasks.prepare_workers(tiles.sparkSession)
     return tiles.groupBy("task", "family", "tile").applyInArrow(
         multiply_tile, "row long, root long, links long"
     )
